@@ -1,0 +1,23 @@
+"""The Spark session that the command line runs with. The library accepts any session."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even when the next stage then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session with ``DEFAULTS``, overridden by ``settings``."""
+    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
