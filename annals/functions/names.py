@@ -16,4 +16,4 @@ def normalized_name(name: Column) -> Column:
     def composed(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC")
 
-    return F.trim(F.regexp_replace(F.lower(composed(name)), "[  ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(composed(name)), "[ \N{NO-BREAK SPACE}]+", " "))
