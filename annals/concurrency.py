@@ -1,0 +1,20 @@
+"""Submitting independent Spark jobs at once, so that one fills the cores that another leaves."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run jobs that write different tables, and raise the first failure once all have ended.
+
+    The jobs keep the caller's job group and tags, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()

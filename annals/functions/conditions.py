@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True when every condition is, and when there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """True when each of one or more conditions is."""
+    return reduce(operator.and_, conditions)
 
 
 def all_present(*names: str) -> Column:
     """True when none of the named columns is null. Never null itself."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return all_of(map(F.isnotnull, names))
 
 
 def indicator(condition: Column) -> Column:
     """1 where the condition is true, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def or_zero(value: Column | str) -> Column:
+    """A number, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))

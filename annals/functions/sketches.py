@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**14 HyperLogLog buckets: 16 kB per sketch and a standard error of 0.8%.
-LOG_BUCKETS = 14
 # A percentile's rank is off by at most the inverse of this.
 RANK_ACCURACY = 2_000
 
 
-def distinct_sketch(column: Column | str) -> Column:
-    """Aggregate the non-null values of a column into a sketch of their distinct count."""
-    return F.hll_sketch_agg(column, LOG_BUCKETS)
+def distinct_sketch(column: Column | str, standard_error: float) -> Column:
+    """Aggregate the non-null values of a column into a HyperLogLog sketch of their number.
+
+    The sketch takes about ``1 / standard_error**2`` bytes.
+    """
+    buckets = (1.04 / standard_error) ** 2
+    return F.hll_sketch_agg(column, math.ceil(math.log2(buckets)))
 
 
 def merged_estimate(sketch: Column | str) -> Column:

@@ -5,7 +5,8 @@ period has facts, and carries forward the list of all facts so far, the band of
 with a measure, and the latest known value of each descriptive column.
 
 Facts are always reduced to one row per entity and period first, so every window here is bounded
-by the number of periods however many facts one entity has.
+by the number of periods however many facts one entity has. Only the list grows with an entity's
+facts, being the table's very content. Jobs that do not return it use ``without_items``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from annals.functions.bands import Bands, band_classify
 from annals.functions.conditions import all_present
 from annals.functions.lists import collect_sorted, extend
 
-_UNTIL = "_until"
+# An entity whose snapshots hold more list entries than this is spread over several tasks.
+ENTRIES_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -85,73 +87,95 @@ def cumulate_seed(facts: DataFrame, spec: Cumulation, period: int) -> DataFrame:
     return _snapshots(_compress(facts, spec, period, period), spec, F.lit(True), F.lit(period))
 
 
-def cumulate_step(previous: DataFrame, facts: DataFrame, spec: Cumulation, period: int) -> DataFrame:
+def cumulate_step(
+    previous: DataFrame, facts: DataFrame, spec: Cumulation, period: int
+) -> DataFrame:
     """The snapshot of ``period`` from the one before it and that period's facts only."""
     values = F.struct(*spec.values)
     old = previous.select(*spec.key, values.alias("old"))
     new = _compress(facts, spec, period, period).select(*spec.key, values.alias("new"))
     merged = {name: F.coalesce(f"new.{name}", f"old.{name}") for name in spec.carried}
     if items := spec.items:
-        merged[items.name] = extend(F.col("old")[items.name], F.col("new")[items.name])
+        merged[items.name] = extend(F.col(f"old.{items.name}"), F.col(f"new.{items.name}"))
     rows = old.join(new, list(spec.key), "full").withColumns(merged)
-    return _snapshots(rows, spec, F.col("new").isNotNull(), F.lit(period))
-
-
-def cumulate_backfill(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
-    """Every snapshot from ``first`` to ``last``; equal to a seed followed by steps."""
-    active = _active_snapshots(facts, spec, first, last)
-    if spec.items:
-        # Copying the lists into the idle periods multiplies the data. Spread a busy entity's
-        # periods over the tasks before that happens.
-        active = active.repartition(*spec.key, spec.period)
-    dense = active.withColumn("_as_of", F.explode(F.sequence(spec.period, _UNTIL)))
-    return _snapshots(dense, spec, F.col("_as_of") == F.col(spec.period), F.col("_as_of"))
+    return _snapshots(rows, spec, F.isnotnull("new"), F.lit(period))
 
 
 def cumulate_as_of(facts: DataFrame, spec: Cumulation, first: int, period: int) -> DataFrame:
     """The snapshot of ``period`` alone, without building those from ``first`` up to it."""
-    aggregates = [F.max(spec.period).alias(spec.period)]
-    for name in spec.carried:
-        known_in = F.when(F.col(name).isNotNull(), F.col(spec.period))
-        aggregates.append(F.max_by(name, known_in).alias(name))
-    if items := spec.items:
-        by_period = F.sort_array(F.collect_list(F.struct(spec.period, items.name)))
-        aggregates.append(F.flatten(by_period[items.name]).alias(items.name))
-    rows = _compress(facts, spec, first, period).groupBy(*spec.key).agg(*aggregates)
-    return _snapshots(rows, spec, F.col(spec.period) == period, F.lit(period))
+    return _snapshots_of_past(_pasts(facts, spec, first, period), spec, F.lit(period))
+
+
+def cumulate_backfill(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
+    """Every snapshot from ``first`` to ``last``; equal to a seed followed by steps.
+
+    The result repeats each fact once per later period, but only the facts themselves are shuffled:
+    an entity's snapshots are cut from its whole past in the last stage. A very busy entity is
+    copied into pieces first, each of which makes every n-th of its snapshots.
+    """
+    debut = F.col("_past")[0][spec.period]
+    periods = (last + 1 - debut).cast("bigint")
+    entries = F.size(F.flatten(f"_past.{spec.items.name}")) if spec.items else F.lit(1)
+    piece_count = F.least(periods, F.ceil(periods * entries / ENTRIES_PER_PIECE)).cast("int")
+    pieces = (
+        _pasts(facts, spec, first, last)
+        .withColumn("_pieces", piece_count)
+        .withColumn("_from", F.explode(F.sequence(debut, debut + F.expr("_pieces - 1"))))
+        .repartition(*spec.key, "_from")
+    )
+    as_of = F.col("_as_of")
+    dense = pieces.withColumn("_as_of", F.explode(F.sequence("_from", F.lit(last), "_pieces")))
+    known = dense.withColumn("_past", F.filter("_past", lambda then: then[spec.period] <= as_of))
+    return _snapshots_of_past(known, spec, as_of)
 
 
 def cumulate_spans(
     facts: DataFrame, spec: Cumulation, first: int, last: int, start: str, end: str
 ) -> DataFrame:
-    """The backfill in short form: each stretch of idle snapshots is one row.
+    """The backfill in short form: without lists, and with one row per stretch of idle snapshots.
 
     Rows hold from ``start`` to ``end`` inclusive, so their number follows the active periods and
     not the length of the calendar.
     """
-    period = F.col(spec.period)
+    in_order = Window.partitionBy(*spec.key).orderBy(spec.period)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = _compress(facts, spec.without_items(), first, last).withColumns(
+        {
+            **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
+            "_next_active": F.lead(spec.period, default=last + 1).over(in_order),
+        }
+    )
+
+    def span(is_active: bool, low: Column, high: Column) -> Column:
+        return F.struct(F.lit(is_active).alias(spec.active), low.alias(start), high.alias(end))
 
-    def span(active: bool, low: Column, high: Column) -> Column:
-        return F.struct(F.lit(active).alias(spec.active), low.alias(start), high.alias(end))
-
-    both = F.array(span(True, period, period), span(False, period + 1, F.col(_UNTIL)))
-    active = _active_snapshots(facts, spec, first, last)
-    return active.select(*spec.key, *spec.values, F.inline(both)).where(F.col(start) <= F.col(end))
+    period = F.col(spec.period)
+    both = F.array(span(True, period, period), span(False, period + 1, F.expr("_next_active - 1")))
+    spans = active.select(*spec.key, *spec.carried, F.inline(both))
+    return spans.where(F.col(start) <= F.col(end))
 
 
 def _compress(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
     return period_compress(facts.where(F.col(spec.period).between(first, last)), spec)
 
 
-def _active_snapshots(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
-    """The snapshots of periods with facts, each with the last period that inherits from it."""
-    history = Window.partitionBy(*spec.key).orderBy(spec.period)
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried}
-    columns[_UNTIL] = F.lead(spec.period, default=last + 1).over(history) - 1
+def _pasts(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
+    """One row per key with ``_past``: its compressed periods in order."""
+    past = F.sort_array(F.collect_list(F.struct(spec.period, *spec.values)))
+    return _compress(facts, spec, first, last).groupBy(*spec.key).agg(past.alias("_past"))
+
+
+def _snapshots_of_past(rows: DataFrame, spec: Cumulation, as_of: Column) -> DataFrame:
+    """The snapshots of rows whose ``_past`` ends in or before ``as_of``."""
+
+    def latest(name: str) -> Column:
+        return F.try_element_at(F.array_compact(f"_past.{name}"), F.lit(-1))
+
+    values = {name: latest(name) for name in spec.carried}
     if items := spec.items:
-        columns[items.name] = F.flatten(F.collect_list(items.name).over(so_far))
-    return _compress(facts, spec, first, last).withColumns(columns)
+        values[items.name] = F.flatten(f"_past.{items.name}")
+    is_active = F.array_max(f"_past.{spec.period}") == as_of
+    return _snapshots(rows.withColumns(values), spec, is_active, as_of)
 
 
 def _snapshots(rows: DataFrame, spec: Cumulation, active: Column, as_of: Column) -> DataFrame:

@@ -4,45 +4,55 @@ Members are never paired within a group: everything passes through one aggregate
 group costs as much as its size. Each pass is written to scratch space, which keeps plans short
 and lets a lost executor cost one pass at most. Joins read those written tables, so Spark can
 broadcast the small ones and split hot keys of the large ones.
+
+``memberships`` has one or more rows per member and group, and no nulls. It is read several times,
+so it should be a plain scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.operators.joins import splittable, union_all
+from annals.operators.joins import join_null_safe, union_all
 from annals.sources.scratch import materialize
 
+# Once contraction has left no more links than this, one task costs less than further passes.
+FINISH_LINKS = 50_000
 # How many levels a search runs between dropping the members that it has reached.
-_LEVELS_PER_SWEEP = 8
+LEVELS_PER_SWEEP = 8
 
 
-def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
+def connected_members(
+    memberships: DataFrame, member: str, group: str, finish_links: int = FINISH_LINKS
+) -> DataFrame:
     """Each member with its ``component`` and that component's ``members`` and ``groups``.
 
     A component is named after its smallest member.
     """
     # Linking every member of a group to one of them, its hub, connects the group.
     hubs = materialize(memberships.groupBy(group).agg(F.min(member).alias("hub")), "hubs")
-    linked = _contract(_links(memberships.join(hubs, group), F.col(member), F.col("hub")))
-    hosted = hubs.select(F.col("hub").alias(member), F.lit(1).alias("groups"))
-    everyone = memberships.select(member, F.lit(0).alias("groups")).unionByName(hosted)
+    merged = _contract(_links(memberships.join(hubs, group), member, "hub"), finish_links)
+
+    hosted = hubs.select(F.col("hub").alias(member), F.expr("1 AS groups"))
+    everyone = memberships.select(member, F.expr("0 AS groups")).unionByName(hosted)
     labelled = (
         everyone.groupBy(member)
-        .agg(F.sum("groups").alias("groups"))
-        .join(linked.toDF(member, "label"), member, "left")
+        .agg(F.expr("sum(groups) AS groups"))
+        .join(merged.toDF(member, "label"), member, "left")
         .withColumn("label", F.coalesce("label", member))
     )
     labelled = materialize(labelled, "labels")
     components = labelled.groupBy("label").agg(
         F.min(member).alias("component"),
-        F.count("*").alias("members"),
-        F.sum("groups").alias("groups"),
+        F.expr("count(*) AS members"),
+        F.expr("sum(groups) AS groups"),
     )
-    return labelled.drop("groups").join(splittable(components), "label").drop("label")
+    return join_null_safe(labelled.drop("groups"), components, ["label"], "inner").drop("label")
 
 
 def member_distances(
@@ -53,25 +63,27 @@ def member_distances(
     ``via`` is the smallest member that shares a group with it and is one step nearer.
     """
     nobody = F.lit(None).cast(memberships.schema[member].dataType)
-    start = sources.select(member, F.lit(0).alias("distance"), nobody.alias("via"))
-    levels = [materialize(start, "level")]
+    levels = [sources.select(member, F.expr("0 AS distance"), nobody.alias("via"))]
     for distance in count(1):
         frontier = memberships.join(levels[-1], member, "left_semi")
         entered = frontier.groupBy(group).agg(F.min(member).alias("via"))
+        neighbours = (
+            join_null_safe(memberships, entered, [group], "inner")
+            .groupBy(member)
+            .agg(F.lit(distance).alias("distance"), F.expr("min(via) AS via"))
+        )
         # A neighbour of the frontier that was reached before lies in one of the last two levels.
-        unreached = memberships.join(union_all(levels[-2:]), member, "left_anti")
-        reached = unreached.join(splittable(entered), group).groupBy(member)
-        level = reached.agg(F.lit(distance).alias("distance"), F.min("via").alias("via"))
-        level = materialize(level, "level")
+        level = materialize(neighbours.join(union_all(levels[-2:]), member, "left_anti"), "level")
         if level.isEmpty():
-            return union_all(levels)
-        if distance % _LEVELS_PER_SWEEP == 0:
-            passed = union_all(levels[-_LEVELS_PER_SWEEP:])
+            break
+        if distance % LEVELS_PER_SWEEP == 0:
+            passed = union_all(levels[-LEVELS_PER_SWEEP:])
             memberships = materialize(memberships.join(passed, member, "left_anti"), "unreached")
         levels.append(level)
+    return union_all(levels)
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, finish_links: int) -> DataFrame:
     """Each linked ``node`` and the one node ``into`` which its whole component is merged.
 
     Every pass merges each node into the lowest by hash of itself and its neighbours. That removes
@@ -80,30 +92,52 @@ def _contract(links: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     merges = []
-    while not links.isEmpty():
+    while not merges or links.count() > finish_links:
         merge = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
         merges.append(merge)
         moved = links.join(merge.toDF("a", "into_a"), "a").join(merge.toDF("b", "into_b"), "b")
-        links = _links(moved, F.col("into_a"), F.col("into_b"))
+        links = _links(moved, "into_a", "into_b")
 
     # Follow the merges from the last and smallest back to the first.
-    resolved = merges.pop() if merges else links.toDF("node", "into")
+    resolved = _finish(links)
     for merge in reversed(merges):
         followed = merge.join(resolved.toDF("into", "finally"), "into", "left")
         resolved = followed.select("node", F.coalesce("finally", "into").alias("into"))
     return resolved
 
 
-def _links(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-    return materialize(rows.where(one != other).select(*ends).distinct(), "links")
+def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
+    ends = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return materialize(ends.where("a <> b").distinct(), "links")
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
 
-    ends = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower")
-    )
+    lower = F.least(ranked("a"), ranked("b")).alias("lower")
+    ends = links.select(F.expr("explode(array(a, b)) AS node"), lower)
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("into"))
+
+
+def _finish(few_links: DataFrame) -> DataFrame:
+    """The result of ``_contract`` for a counted, small remainder, by union-find in one task."""
+
+    # Nested, so that it travels with the job and executors need not have this package.
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, schema = {}, None
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
+    return few_links.coalesce(1).mapInArrow(merge_all, few_links.schema).toDF("node", "into")

@@ -1,30 +1,24 @@
-"""The checks that a database makes through primary keys, enumerations and foreign keys."""
+"""The checks that a database makes through primary keys, enumerations and foreign keys.
+
+Each is an aggregate, so any number of copies of a key is reduced before the shuffle.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annals.errors import IntegrityError
 from annals.functions.conditions import all_present
 
-_REFUSAL = "row refused: "
-
-
-class IntegrityError(ValueError):
-    """Data broke a declared rule, and nothing was stored."""
-
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that are 'null_key' or 'duplicate' (``problem``), with their ``row_count``."""
-    problem = F.when(~all_present(*key), "null_key").when(F.col("row_count") > 1, "duplicate")
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counted.select(*key, problem.alias("problem"), "row_count").where(F.isnotnull("problem"))
+    problem = F.when(~all_present(*key), "null_key").when(F.expr("row_count > 1"), "duplicate")
+    counted = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
+    return counted.select(*key, problem.alias("problem"), "row_count").where("problem IS NOT NULL")
 
 
 def domain_violations(rows: DataFrame, labels: Mapping[str, Sequence[object]]) -> DataFrame:
@@ -39,63 +33,38 @@ def domain_violations(rows: DataFrame, labels: Mapping[str, Sequence[object]]) -
         )
         for name, allowed in labels.items()
     ]
-    found = rows.select(F.inline(F.array(*checks))).where(F.isnotnull("bad_value"))
-    return found.groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
-
-
-def require_labels(rows: DataFrame, labels: Mapping[str, Sequence[object]]) -> None:
-    """Raise ``IntegrityError``, naming the value, if a column holds one outside its labels."""
-    if found := domain_violations(rows, labels).orderBy("column_name", "bad_value").first():
-        raise IntegrityError(
-            f"unknown label {found.bad_value!r} in {found.row_count} rows of {found.column_name}"
-        )
+    found = rows.select(F.inline(F.array(*checks))).where("bad_value IS NOT NULL")
+    return found.groupBy("column_name", "bad_value").agg(F.expr("count(*) AS row_count"))
 
 
 def orphans(rows: DataFrame, counterpart: DataFrame, column: str) -> DataFrame:
     """Each non-null ``missing_id`` of ``column`` that the counterpart lacks, with its rows."""
-    used = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+    used = rows.where(F.isnotnull(column)).groupBy(column).agg(F.expr("count(*) AS row_count"))
     missing = used.join(counterpart.select(column).distinct(), column, "left_anti")
     return missing.withColumnRenamed(column, "missing_id")
 
 
-def key_rules(key: Sequence[str], allow_null: bool = False) -> list[Column]:
-    """Rules for ``enforce`` that refuse repeated keys and, unless allowed, null ones."""
-    shown = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
-    rules = [F.when(copy_no > 1, F.concat(F.lit("repeated key "), shown))]
-    if not allow_null:
-        rules.insert(0, F.when(~all_present(*key), F.concat(F.lit("null key "), shown)))
-    return rules
-
-
-def label_rules(labels: Mapping[str, Sequence[object]]) -> list[Column]:
-    """Rules for ``enforce`` that refuse non-null values outside each column's labels."""
-    return [
-        F.when(~F.col(name).isin(*allowed), F.format_string(f"unknown label '%s' in {name}", name))
-        for name, allowed in labels.items()
-    ]
+def require_labels(rows: DataFrame, labels: Mapping[str, Sequence[object]], table: str) -> None:
+    """Raise ``IntegrityError``, naming the value, if a column holds one outside its labels."""
+    if found := domain_violations(rows, labels).orderBy("column_name", "bad_value").first():
+        raise IntegrityError(
+            f"{table}: unknown label {found.bad_value!r} in {found.row_count} rows "
+            f"of {found.column_name}"
+        )
 
 
-def enforce(rows: DataFrame, rules: Sequence[Column]) -> DataFrame:
-    """The same rows, failing the job that reads them at the first one that breaks a rule.
+def require_primary_key(
+    rows: DataFrame, key: Sequence[str], labels: Mapping[str, Sequence[object]], table: str
+) -> None:
+    """Raise ``IntegrityError`` on a null key, a repeated key or an unknown label, in one pass.
 
-    A rule is a column that is null for a good row and says what is wrong with a bad one. Checking
-    inside the job that writes the rows saves computing them twice.
+    The message names the smallest key at fault.
     """
-    if not rules:
-        return rows
-    problem = F.col("_problem")
-    failure = F.raise_error(F.concat(F.lit(_REFUSAL), problem))
-    judged = rows.withColumn("_problem", F.coalesce(*rules))
-    return judged.where(F.when(problem.isNull(), True).otherwise(failure)).drop("_problem")
-
-
-@contextmanager
-def refusals(subject: str) -> Iterator[None]:
-    """Turn the job failure that ``enforce`` causes into an ``IntegrityError`` about ``subject``."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        if refusal := re.search(f"{_REFUSAL}(.*?)(?: SQLSTATE|$)", str(error), re.MULTILINE):
-            raise IntegrityError(f"{subject}: {refusal[1]}") from error
-        raise
+    faults = [F.when(~all_present(*key), "null key")]
+    for name, allowed in labels.items():
+        message = F.format_string(f"unknown label '%s' in {name}", name)
+        faults.append(F.when(~F.col(name).isin(*allowed), message))
+    counted = rows.groupBy(*key, F.coalesce(*faults).alias("_fault")).count()
+    if found := counted.where("_fault IS NOT NULL OR count > 1").orderBy(*key).first():
+        place = ", ".join(f"{name}={found[name]!r}" for name in key)
+        raise IntegrityError(f"{table}: {found['_fault'] or 'repeated key'} at {place}")

@@ -8,33 +8,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_of
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name and keeping repeats."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """An aggregate that can be joined on its own key to rows that have a hot key.
-
-    Spark splits a hot join key over several tasks only if both sides come straight from a shuffle,
-    and it would skip that shuffle for a side that is already grouped by the key.
-    """
-    return aggregate.hint("rebalance")
+    return reduce(lambda so_far, frame: so_far.unionByName(frame), frames)
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, also: Column | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *also: Column
 ) -> DataFrame:
     """Join on equal ``on`` columns, null equalling null, keeping the left side's copy of them.
 
-    ``also`` is a further join condition over the other columns.
+    ``also`` are further join conditions over the other columns.
+
+    This is also the join to use next to an aggregate on a key that may be hot. A plain join would
+    share that aggregate's partitioning, which stops adaptive execution from splitting the key; a
+    null-safe join always has shuffles of its own.
     """
     renamed = {name: f"_right_{name}" for name in on}
-    conditions = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    if also is not None:
-        conditions.append(also)
-    joined = left.join(right.withColumnsRenamed(renamed), all_of(conditions), how)
+    equal = [F.equal_null(name, other) for name, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*equal, *also], how)
     return joined.drop(*renamed.values())
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns. Either may have hot keys."""
+    return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")

@@ -14,12 +14,14 @@ def latest_per_key(
     """The row of each key with the greatest ``precedence`` values, nulls lowest.
 
     The other columns break any remaining tie, so the choice does not depend on input order.
-    ``aggregates`` are computed over all rows of the key and added by name. This is an aggregate
-    and not a window: each task keeps one candidate per key, so a hot key never gathers anywhere.
+    ``aggregates`` are computed over all rows of the key, and add or replace columns by name. This
+    is an aggregate and not a window: each task keeps one candidate per key, so a hot key never
+    gathers anywhere.
     """
-    others = [name for name in rows.columns if name not in (*key, *precedence)]
+    kept = [name for name in rows.columns if name not in aggregates]
+    others = [name for name in kept if name not in (*key, *precedence)]
     winners = rows.groupBy(*key).agg(
         F.max(F.struct(*precedence, *others)).alias("_winner"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    return winners.select(*key, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
+    return winners.select(*key, "_winner.*", *aggregates).select(*kept, *aggregates)

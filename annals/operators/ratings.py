@@ -1,5 +1,7 @@
 """Strength ratings from pairwise results."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,22 +27,40 @@ def bradley_terry(sides: DataFrame, league: str, team: str, opponent: str, won:
     )
     rated = meetings.drop(opponent).withColumn("strength", F.lit(None).cast("double"))
 
-    # Nested, so that it travels with the job and executors need not have this package.
+    # These are nested, so that they travel with the job and executors need not have this package.
+    def solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, which needs no matrix of all teams against all teams."""
+        solution, residual, direction = np.zeros_like(target), target, target
+        for _ in range(_MAX_STEPS):
+            error = residual @ residual
+            if error <= _TOLERANCE * (target @ target):
+                break
+            image = multiply(direction)
+            length = error / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            direction = residual + (residual @ residual) / error * direction
+        return solution
+
     def fit(pairs: pd.DataFrame) -> pd.DataFrame:
+        pairs = pairs.sort_values([team, opponent])
         teams = pairs.groupby([league, team], as_index=False)[["games_played", "wins"]].sum()
         own, other = (np.searchsorted(teams[team], pairs[side]) for side in (team, opponent))
         games, wins = pairs["games_played"].to_numpy(), teams["wins"].to_numpy() + 1
-        skill = np.zeros(len(teams))
-        for _ in range(_MAX_STEPS):
+
+        def newton_step(skill: np.ndarray) -> np.ndarray:
             chance = 1 / (1 + np.exp(skill[other] - skill[own]))
             anchor = 1 / (1 + np.exp(-skill))
-            expected = np.bincount(own, games * chance) + 2 * anchor
-            spread = games * chance * (1 - chance)
-            curvature = np.diag(np.bincount(own, spread) + 2 * anchor * (1 - anchor))
-            curvature[own, other] -= spread
-            # Newton's method, with long steps shortened so that it cannot overshoot.
-            step = np.linalg.solve(curvature, wins - expected)
+            spread, anchor_spread = games * chance * (1 - chance), 2 * anchor * (1 - anchor)
+            return solve(
+                lambda v: np.bincount(own, spread * (v[own] - v[other])) + anchor_spread * v,
+                wins - np.bincount(own, games * chance) - 2 * anchor,
+            )
+
+        skill = np.zeros(len(teams))
+        for _ in range(_MAX_STEPS):
+            step = newton_step(skill)
             longest = np.abs(step).max()
+            # Shortening long steps keeps Newton's method from overshooting.
             skill += step / max(1.0, 2 * longest)
             if longest < _TOLERANCE:
                 break

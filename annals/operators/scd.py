@@ -68,7 +68,8 @@ def change_run_ids(snapshots: DataFrame, spec: Versioning) -> DataFrame:
 
 def merge_adjacent(spans: DataFrame, spec: Versioning) -> DataFrame:
     """Merge spans that touch and have equal tracked values. The spans must not overlap."""
-    run_id = F.sum(_breaks_run(spec, spec.in_order, spec.start, spec.end)).over(spec.in_order)
+    in_order = spec.in_order
+    run_id = F.sum(_breaks_run(spec, in_order, spec.start, spec.end)).over(in_order)
     runs = spans.withColumn("run_id", run_id).groupBy(*spec.key, "run_id", *spec.tracked)
     versions = runs.agg(
         *[F.max(name).alias(name) for name in spec.carry],
@@ -85,6 +86,11 @@ def scd2_backfill(snapshots: DataFrame, spec: Versioning, as_of: int) -> DataFra
     return merge_adjacent(spans, spec).withColumn(spec.period, F.lit(as_of))
 
 
+def scd2_expand(versions: DataFrame, spec: Versioning) -> DataFrame:
+    """The inverse of the backfill: each version once for every ``period`` that it covers."""
+    return versions.withColumn(spec.period, F.explode(F.sequence(spec.start, spec.end)))
+
+
 def scd2_rewind(history: DataFrame, spec: Versioning, as_of: Column | int) -> DataFrame:
     """The history as it stood in an earlier period: later versions go, running ones are cut."""
     as_of = F.lit(as_of)

@@ -10,18 +10,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import indicator
-from annals.operators.grains import leaders
+from annals.functions.conditions import indicator, or_zero
+from annals.functions.windows import trailing_sum
+from annals.operators.slicing import min_slice_rows
 from annals.operators.timeline import Timeline
 
 
 def running_totals(timeline: Timeline, **measures: Column) -> DataFrame:
     """Add each measure's sum over the key's rows so far. A null counts as 0."""
     local = timeline.rows.withColumns(
-        {name: F.sum(_or_zero(value)).over(timeline.so_far) for name, value in measures.items()}
+        {name: F.sum(or_zero(value)).over(timeline.so_far) for name, value in measures.items()}
     )
     carry = {f"_{name}_before": F.sum(name).over(timeline.earlier_slices) for name in measures}
-    totals = {name: F.col(name) + _or_zero(f"_{name}_before") for name in measures}
+    totals = {name: F.col(name) + or_zero(f"_{name}_before") for name in measures}
     return timeline.with_carry(local, carry).withColumns(totals).drop(*carry)
 
 
@@ -49,7 +50,7 @@ def with_lookback(
     """
     if not timeline.is_sliced:
         return numbered(timeline).withColumns(dict(columns(timeline.in_slice)))
-    block_rows = max(timeline.slice_rows, rows)
+    block_rows = max(min_slice_rows(timeline.rows.sparkSession), rows)
     own_block = F.expr(f"position div {block_rows}")
     last_reader = F.expr(f"(position + {rows}) div {block_rows}")
     copies = numbered(timeline).withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
@@ -62,33 +63,38 @@ def rolling_sum(timeline: Timeline, length: int, **measures: Column) -> DataFram
     """Add each measure's sum over a stretch: the row and up to ``length - 1`` rows before it.
 
     Also adds ``position`` and ``stretch_start``, the last order column of the stretch's first row.
-    A sum is a difference of two running sums, so its cost does not depend on ``length``. That is
-    exact for integers and decimals.
     """
     if length < 1:
         raise ValueError(f"a stretch has at least one row, not {length}")
 
     def stretch_columns(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before_stretch = window.rowsBetween(Window.unboundedPreceding, -length)
         sums = {
-            name: _or_zero(F.sum(value).over(so_far)) - _or_zero(F.sum(value).over(before_stretch))
+            name: trailing_sum(value, window.rowsBetween, 1 - length, 0)
             for name, value in measures.items()
         }
         event = timeline.order[-1]
-        start = F.when(F.col("position") < length, F.first(event).over(so_far)).otherwise(
-            F.lag(event, length - 1).over(window)
-        )
+        very_first = F.first(event).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        is_short = F.col("position") < length
+        start = F.when(is_short, very_first).otherwise(F.lag(event, length - 1).over(window))
         return {**sums, "stretch_start": start}
 
     return with_lookback(timeline, length - 1, stretch_columns)
 
 
-def best_stretch(timeline: Timeline, length: int, measure: str, k: int = 1) -> DataFrame:
-    """The ``k`` keys with the greatest sum of ``measure`` over any stretch, and that sum."""
-    stretches = rolling_sum(timeline, length, _stretch=F.col(measure))
-    best = stretches.groupBy(*timeline.key).agg(F.max("_stretch").alias(measure))
-    return leaders(best, timeline.key, measure, k)
+def best_stretches(timeline: Timeline, length: int, measure: Column) -> DataFrame:
+    """One row per key: its stretch with the greatest ``total`` of a measure, the earliest of equals.
+
+    Gives ``stretch_rows``, ``stretch_start`` and the order columns of the stretch's last row.
+    """
+    ranked = F.struct(
+        "total",
+        F.expr("-position AS earliness"),
+        F.least("position", F.lit(length)).alias("stretch_rows"),
+        "stretch_start",
+        *timeline.order,
+    )
+    keys = rolling_sum(timeline, length, total=measure).groupBy(*timeline.key)
+    return keys.agg(F.max(ranked).alias("best")).select(*timeline.key, "best.*").drop("earliness")
 
 
 def streak_ids(timeline: Timeline, passes: Column) -> DataFrame:
@@ -111,16 +117,16 @@ def streak_ids(timeline: Timeline, passes: Column) -> DataFrame:
         .withColumn("_broken_at", F.max(F.when(~passed, F.col("_passes"))).over(timeline.so_far))
     )
     earlier = timeline.earlier_slices
-    passes_before = _or_zero(F.sum("_passes").over(earlier))
+    passes_before = or_zero(F.sum("_passes").over(earlier))
     last_broken_at = F.max(passes_before + F.col("_broken_at")).over(earlier)
     carry = {
         "_failures_before": F.sum("streak_id").over(earlier),
-        "_streak_before": passes_before - _or_zero(last_broken_at),
+        "_streak_before": passes_before - or_zero(last_broken_at),
     }
-    streak_from = F.coalesce("_broken_at", -_or_zero("_streak_before"))
+    streak_from = F.coalesce("_broken_at", -or_zero("_streak_before"))
     labelled = timeline.with_carry(local, carry).withColumns(
         {
-            "streak_id": F.col("streak_id") + _or_zero("_failures_before"),
+            "streak_id": F.col("streak_id") + or_zero("_failures_before"),
             "streak_so_far": F.col("_passes") - streak_from,
         }
     )
@@ -219,7 +225,7 @@ def value_runs(timeline: Timeline, values: Sequence[str]) -> DataFrame:
     }
     labelled = timeline.with_carry(local, carry).withColumns(
         {
-            "run_no": F.col("_ended") + _or_zero("_ended_before") + 1,
+            "run_no": F.col("_ended") + or_zero("_ended_before") + 1,
             "next": F.coalesce("next", "_next_head"),
         }
     )
@@ -229,7 +235,3 @@ def value_runs(timeline: Timeline, values: Sequence[str]) -> DataFrame:
         F.max(at).alias("run_end"),
         F.max(F.when(ends_run(F.col("next")), F.col("next"))).alias("next"),
     )
-
-
-def _or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))

@@ -1,0 +1,76 @@
+"""Finding the keys that are too large for one task, and cutting them along an order.
+
+Both steps look at a small set of rows picked by hash. Those rows fall on the keys in proportion to
+their size, and evenly along each key's order however its values are distributed. They decide only
+where work runs: any cuts give the same result. Once picked they are constants of the plan, so a
+retried task finds the same slices.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from annals.functions.ordering import sort_key
+
+SLICE_ROWS_SETTING = "spark.annals.minSliceRows"
+DEFAULT_SLICE_ROWS = 20_000
+# Many slices per shuffle partition even out their sizes.
+PICKS_PER_PARTITION = 16
+# Bounds what is collected and broadcast. Beyond it slices grow instead of multiplying.
+MAX_PICKS = 32_767
+# A key is large if it would fill this many average partitions, and is too often picked for chance.
+LARGE_KEY_PARTITIONS, LARGE_KEY_PICKS = 1.25, 4
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The average number of rows below which slices are not made any smaller."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def large_keys(rows: DataFrame, key: Sequence[str], event: str) -> Column | None:
+    """A condition for the rows of keys with very many distinct events; ``None`` without any."""
+    picks = set(_pick(rows, key, event).select(F.xxhash64(*key), "_draw").collect())
+    fair_share = len(picks) / _partitions(rows.sparkSession)
+    threshold = max(LARGE_KEY_PICKS, LARGE_KEY_PARTITIONS * fair_share)
+    picks_per_key = Counter(key_hash for key_hash, _ in picks)
+    large = sorted(key_hash for key_hash, count in picks_per_key.items() if count >= threshold)
+    return F.xxhash64(*key).isin(large) if large else None
+
+
+def slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
+    """A number that never falls along a key's order and cuts ``rows`` into slices of like size."""
+    place = F.struct(F.xxhash64(*key).alias("key_hash"), sort_key(*order).alias("at"))
+    cuts = _pick(rows, key, order[-1]).select(place.alias("cut"))
+    listed, cut_count = cuts.selectExpr("to_json(sort_array(collect_list(cut)))", "count(*)").first()
+    # Spark folds this into one array constant, where a literal per cut would swell the plan.
+    sorted_cuts = F.from_json(F.lit(listed), ArrayType(cuts.schema["cut"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(sorted_cuts, passed + step) <= place
+        return F.when(reached, passed + step).otherwise(passed)
+
+    # Count the cuts at or before the row by binary search.
+    steps = [1 << bit for bit in reversed(range(max(1, cut_count).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _pick(rows: DataFrame, key: Sequence[str], event: str) -> DataFrame:
+    """The rows with the lowest hashes, at most ``MAX_PICKS`` and about one per slice.
+
+    The filter names only the key and the event, so Spark pushes it below joins and aggregates.
+    """
+    spark = rows.sparkSession
+    drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*key, event), 1))
+    candidates = drawn.where(f"_draw <= {(2**63 - 1) // min_slice_rows(spark)}")
+    wanted = min(MAX_PICKS, PICKS_PER_PARTITION * _partitions(spark))
+    return candidates.orderBy("_draw").limit(wanted)
+
+
+def _partitions(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -4,32 +4,21 @@ A plain window sorts all rows of a key in one task. That fails for a few dozen t
 all the games, or for one player with a third of the rows. A ``Timeline`` cuts such keys into
 slices along their order. Operators evaluate their windows per slice, and then correct the result
 with a *carry*: a few values that a slice needs from the slices before or after it, computed from
-the last row of each slice.
-
-The cuts are rows picked by hash, so they fall on the keys in proportion to their size, however
-the order values are distributed. They decide only where work runs: any cuts give the same result.
-Once picked they are constants of the plan, so a retried task finds the same slices.
+the last row of each slice. A running sum, for instance, adds the totals of the earlier slices.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from annals.functions.ordering import ascending, sort_key
+from annals.functions.ordering import ascending
 from annals.operators.joins import join_null_safe
-
-SLICE_ROWS_SETTING = "spark.annals.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-# Bounds what is collected and broadcast. Beyond it slices grow instead of multiplying.
-MAX_CUTS = 32_767
-# Any small key can draw a cut or two by chance; that is no reason to slice it.
-MIN_CUTS_PER_KEY = 3
+from annals.operators.slicing import large_keys, slice_number
 
 _SLICE = "_slice"
 
@@ -41,20 +30,27 @@ class Timeline:
     rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    slice_rows: int
     slice_of: Column | None
 
     @classmethod
-    def of(cls, events: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Find the large keys of ``events`` and slice them. An empty key orders the whole table.
-
-        The last ``order`` column should tell a key's rows apart, as an event id does. Finding the
-        cuts runs one Spark job, whose filter Spark pushes below joins and aggregates to the scan.
+    def of(
+        cls,
+        events: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        raw: DataFrame | None = None,
+    ) -> Timeline:
+        """Find the large keys of ``events`` and slice them.
+
+        The last ``order`` column must tell a key's rows apart, as an event id does. Looking for
+        large keys scans that column and the key once. If ``events`` is the result of joins, pass
+        the ``raw`` rows that it comes from, and they are scanned instead.
         """
-        conf = events.sparkSession.conf
-        slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_of = _slicer(events, key, order, slice_rows)
-        return cls(events, tuple(key), tuple(order), slice_rows, slice_of).over(events)
+        is_large = large_keys(events if raw is None else raw, key, order[-1])
+        slice_of = None
+        if is_large is not None:
+            slice_of = F.when(is_large, slice_number(events.where(is_large), key, order))
+        return cls(events, tuple(key), tuple(order), slice_of).over(events)
 
     def over(self, events: DataFrame) -> Timeline:
         """The same cuts applied to other rows that have the key and order columns."""
@@ -67,28 +63,28 @@ class Timeline:
         """Whether any key was large enough to be cut."""
         return self.slice_of is not None
 
-    @property
+    @cached_property
     def in_slice(self) -> WindowSpec:
         """The ordered rows of one slice, which for a small key are all its rows."""
         slice_key = (*self.key, _SLICE) if self.is_sliced else self.key
         return Window.partitionBy(*slice_key).orderBy(*ascending(*self.order))
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The rows of a slice up to and including the current one."""
         return self.in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def before(self) -> WindowSpec:
         """The rows of a slice before the current one."""
         return self.in_slice.rowsBetween(Window.unboundedPreceding, -1)
 
-    @property
+    @cached_property
     def slices(self) -> WindowSpec:
         """For carries: the last rows of a key's slices, in order."""
         return Window.partitionBy(*self.key).orderBy(_SLICE)
 
-    @property
+    @cached_property
     def earlier_slices(self) -> WindowSpec:
         """For carries: the last rows of the key's slices before the current one."""
         return self.slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,42 +101,9 @@ class Timeline:
         # which both sides of the join below can then share.
         is_last = F.lead(F.lit(True)).over(self.in_slice).isNull()
         marked = local.withColumn("_ends", F.when(is_last, F.col(_SLICE)))
-        carries = marked.where(F.isnotnull("_ends")).select(
+        carries = marked.where("_ends IS NOT NULL").select(
             *self.key, _SLICE, *[value.alias(name) for name, value in carry.items()]
         )
-        # A sliced key has at most one slice more than cuts: under 2 * MAX_CUTS rows in all.
+        # There is one carry per cut and one per large key: at most 2 * slicing.MAX_PICKS rows.
         joined = join_null_safe(local, F.broadcast(carries), (*self.key, _SLICE), "left")
         return joined.drop(_SLICE)
-
-
-def _slicer(
-    events: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int
-) -> Column | None:
-    """An expression for a row's slice (null for small keys), or ``None`` if no key is large."""
-    owner = F.xxhash64(*key) if key else F.lit(0)
-    place = F.struct(owner.alias("owner"), sort_key(*order).alias("at"))
-    draw = F.shiftrightunsigned(F.xxhash64(*key, order[-1]) if key else F.xxhash64(*order), 1)
-    candidates = events.select(place.alias("place"), draw.alias("draw"))
-    drawn = candidates.where(F.col("draw") <= (2**63 - 1) // slice_rows)
-    picked = drawn.orderBy("draw").limit(MAX_CUTS).sortWithinPartitions("place")
-    cuts = picked.select("place.owner", F.to_json("place").alias("place")).collect()
-
-    cuts_per_owner = Counter(cut.owner for cut in cuts)
-    large = {owner for owner, count in cuts_per_owner.items() if count >= MIN_CUTS_PER_KEY}
-    if not large:
-        return None
-    places = [cut.place for cut in cuts if cut.owner in large]
-    place_type = candidates.schema["place"].dataType
-    sorted_cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(place_type))
-    return F.when(owner.isin(*sorted(large)), _cuts_up_to(place, sorted_cuts, len(places)))
-
-
-def _cuts_up_to(place: Column, sorted_cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before ``place``, by binary search."""
-
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.try_element_at(sorted_cuts, found + step) <= place
-        return F.when(reached, found + step).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

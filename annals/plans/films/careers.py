@@ -1,11 +1,13 @@
-"""Reports on single careers and on the casts that they form."""
+"""Reports on single careers and on the casts that they form.
+
+Credits are reduced to one row per actor and year before any window sees them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
 from annals.operators.cumulative import period_compress
 from annals.plans.films.model import CAREERS, in_scope, read_credits
 
@@ -15,32 +17,36 @@ def actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The best film has the highest rating, then the most votes, then the smallest id.
     """
-    rating, votes = F.col("rating").cast("double"), F.col("votes").cast("bigint")
-    merit = F.struct(-rating, votes.isNull(), -votes, "film_id")
-    weight = F.when(rating.isNotNull() & (votes > 0), votes)
-    credits = in_scope(read_credits(spark, data_dir))
+    credits = in_scope(read_credits(spark, data_dir)).selectExpr(
+        "*",
+        "struct(-rating, votes IS NULL, -bigint(votes), film_id) AS rank",
+        "if(rating IS NOT NULL AND votes > 0, votes, NULL) AS weight",
+    )
     years = credits.groupBy("actorid", "year").agg(
-        F.count("*").alias("films"),
-        F.min(F.when(all_present("film_id", "rating"), merit)).alias("best"),
-        F.sum(rating * weight).alias("weighted"),
-        F.sum(weight).alias("weight"),
+        F.expr("count(*) AS films"),
+        F.expr("min(rank) FILTER (WHERE film_id IS NOT NULL AND rating IS NOT NULL) AS best"),
+        F.expr("sum(double(rating) * weight) AS weighted"),
+        F.expr("sum(weight) AS weight"),
     )
-    year_before = F.lag("year").over(Window.partitionBy("actorid").orderBy("year"))
-    careers = years.withColumn("idle", F.col("year") - year_before - 1).groupBy("actorid")
+    idle = F.expr("year - lag(year) OVER (PARTITION BY actorid ORDER BY year) - 1")
+    careers = years.withColumn("idle", idle).groupBy("actorid")
     return careers.agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count("*").alias("active_years"),
-        F.count_if(F.col("idle") > 0).alias("comebacks"),
-        F.coalesce(F.max("idle"), F.lit(0)).alias("longest_break"),
-        F.sum("films").alias("film_count"),
-        F.min("best")["film_id"].alias("best_film_id"),
-        (F.sum("weighted") / F.sum("weight")).alias("weighted_rating"),
+        F.expr("min(year) AS first_year"),
+        F.expr("max(year) AS last_year"),
+        F.expr("count(*) AS active_years"),
+        F.expr("count_if(idle > 0) AS comebacks"),
+        F.expr("coalesce(max(idle), 0) AS longest_break"),
+        F.expr("sum(films) AS film_count"),
+        F.expr("min(best).film_id AS best_film_id"),
+        F.expr("sum(weighted) / sum(weight) AS weighted_rating"),
     )
 
 
 def film_cast_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per film and year: its cast by the class held the year before, its debuts and comebacks."""
+    """Per film and year: its cast by the class held the year before, its debuts and comebacks.
+
+    A film's own rating never enters its row, so the counts can serve to predict that rating.
+    """
     credits = in_scope(read_credits(spark, data_dir))
     career = Window.partitionBy("actorid").orderBy("year")
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)
@@ -50,18 +56,15 @@ def film_cast_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
         F.last("quality_class", ignorenulls=True).over(earlier).alias("prior_class"),
         F.lag("year").over(career).alias("last_worked"),
     )
-    casts = credits.where(F.isnotnull("film_id")).select("film_id", "year", "actorid").distinct()
-    films = casts.join(standing, ["actorid", "year"]).groupBy(
-        F.col("film_id").alias("filmid"), "year"
-    )
-    prior, last_worked = F.col("prior_class"), F.col("last_worked")
+    casts = credits.selectExpr("film_id AS filmid", "year", "actorid").where("filmid IS NOT NULL")
+    films = casts.distinct().join(standing, ["actorid", "year"]).groupBy("filmid", "year")
     return films.agg(
-        F.count("*").alias("cast_size"),
-        F.count_if(prior == "star").alias("stars"),
-        F.count_if(prior == "good").alias("good"),
-        F.count_if(prior == "average").alias("average"),
-        F.count_if(prior == "bad").alias("bad"),
-        F.count_if(prior.isNull() & last_worked.isNotNull()).alias("unrated"),
-        F.count_if(last_worked.isNull()).alias("debuts"),
-        F.count_if(last_worked < F.col("year") - 1).alias("comebacks"),
+        F.expr("count(*) AS cast_size"),
+        F.expr("count_if(prior_class = 'star') AS stars"),
+        F.expr("count_if(prior_class = 'good') AS good"),
+        F.expr("count_if(prior_class = 'average') AS average"),
+        F.expr("count_if(prior_class = 'bad') AS bad"),
+        F.expr("count(last_worked) - count(prior_class) AS unrated"),
+        F.expr("count_if(last_worked IS NULL) AS debuts"),
+        F.expr("count_if(last_worked < year - 1) AS comebacks"),
     )

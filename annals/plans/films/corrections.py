@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.functions.conditions import all_present
 from annals.operators.latest import latest_per_key
 from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
-CREDIT_KEY = ["actorid", "filmid"]
-CREDIT_VALUES = ["actor", "film", "year", "votes", "rating"]
+CREDIT_KEY = ("actorid", "filmid")
+CREDIT_VALUES = ("actor", "film", "year", "votes", "rating")
 OPERATIONS = ("upsert", "delete")
 
+# Each credit with its latest change, which is null until there is one. A deleted credit keeps its
+# row, so that an older upsert that is delivered afterwards cannot bring it back.
 CREDITS = TableSpec(
-    name="credits",
-    schema="""
-        actorid string, filmid string, actor string, film string, year int, votes int,
-        rating float, origin string""",
-    key=tuple(CREDIT_KEY),
-    labels={"origin": ("kept", "updated", "inserted")},
+    "credits", f"{SCHEMAS['actor_film_changes']}, is_initial boolean", upsert_key=CREDIT_KEY
 )
 REJECTED_CHANGES = TableSpec("rejected_changes", SCHEMAS["actor_film_changes"])
 
@@ -32,10 +31,7 @@ def is_valid_change() -> Column:
 
 
 class CreditStore:
-    """The current ``credits`` and the ``rejected`` changes, stored under one folder.
-
-    ``origin`` relates a credit to the initial load: 'kept', 'updated' or 'inserted'.
-    """
+    """The ``credits`` and the ``rejected`` changes, stored under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.credits = Table(spark, folder, CREDITS)
@@ -45,29 +41,35 @@ class CreditStore:
         """Store the latest delivery of each credit that has both ids."""
         precedence = ["loaded_at", "votes", "rating", "year", "film", "actor"]
         latest = latest_per_key(actor_films.where(all_present(*CREDIT_KEY)), CREDIT_KEY, precedence)
-        self.credits.replace(latest.withColumn("origin", F.lit("kept")))
+        unchanged = dict.fromkeys(("change_id", "changed_at", "op"), F.lit(None))
+        self.credits.replace(latest.withColumns({**unchanged, "is_initial": F.lit(True)}))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply each credit's latest valid change. Applying a feed again changes nothing."""
-        invalid = changes.where(~is_valid_change()).distinct()
-        self.rejected.append(invalid.join(self.rejected.read(), "change_id", "left_anti"))
-
-        valid = changes.where(is_valid_change())
-        final = latest_per_key(valid, CREDIT_KEY, ["changed_at", "change_id"])
-        edits = final.select(*CREDIT_KEY, "op", F.struct(*CREDIT_VALUES).alias("edit"))
-        untouched = F.isnull("op")
-        origin = (
-            F.when(untouched, F.col("origin"))
-            .when(F.col("origin").isin("kept", "updated"), "updated")
-            .otherwise("inserted")
+        """Apply a feed, writing only the credits that it names, and quarantine invalid changes.
+
+        A credit's latest change wins, however the changes are ordered, repeated or divided among
+        the feeds.
+        """
+        is_valid = is_valid_change()
+        run_together(
+            changes.sparkSession,
+            lambda: self._merge(changes.where(is_valid)),
+            lambda: self.rejected.append_unseen(changes.where(~is_valid), ["change_id"]),
+        )
+
+    def current(self) -> DataFrame:
+        """The credits that exist now. Their ``origin`` is 'kept', 'updated' or 'inserted'."""
+        origin = "CASE WHEN op IS NULL THEN 'kept' WHEN is_initial THEN 'updated' ELSE 'inserted' END"
+        existing = self.credits.read().where("op IS DISTINCT FROM 'delete'")
+        return existing.selectExpr(*CREDIT_KEY, *CREDIT_VALUES, f"{origin} AS origin")
+
+    def _merge(self, changes: DataFrame) -> None:
+        stored = self.credits.read(among=changes.select(*CREDIT_KEY))
+        rivals = stored.unionByName(changes.withColumn("is_initial", F.lit(False)))
+        latest = latest_per_key(
+            rivals, CREDIT_KEY, ["changed_at", "change_id"], is_initial=F.bool_or("is_initial")
         )
-        values = {
-            name: F.when(untouched, F.col(name)).otherwise(F.col("edit")[name])
-            for name in CREDIT_VALUES
-        }
-        paired = self.credits.read().join(edits, CREDIT_KEY, "full")
-        remaining = paired.where(untouched | (F.col("op") == "upsert"))
-        self.credits.replace(remaining.withColumns({**values, "origin": origin}))
+        self.credits.upsert(latest)
 
 
 def actor_films_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +77,4 @@ def actor_films_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CreditStore(spark, scratch_folder(spark, "credits"))
     store.initialize(read_input(spark, data_dir, "actor_films"))
     store.apply(read_input(spark, data_dir, "actor_film_changes"))
-    return store.credits.read()
+    return store.current()

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
 from annals.operators.grains import leaders
 from annals.operators.graph import connected_members, member_distances
 from annals.sources.inputs import read_input
-from annals.sources.scratch import materialize
 
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +25,15 @@ def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     Both are null for an actor who cannot be reached.
     """
     casts = _casts(spark, data_dir)
-    actors = casts.groupBy("actorid").agg(F.count("*").alias("films"))
-    busiest = leaders(actors, ["actorid"], "films").first()
-    source = F.lit(busiest and busiest.actorid).cast("string")
+    actors = casts.distinct().groupBy("actorid").count()
+    busiest = leaders(actors, ["actorid"], "count").first()
+    source = F.lit(busiest.actorid if busiest else None).cast("string")
     sources = spark.range(1, numPartitions=1).select(source.alias("actorid"))
     reached = member_distances(casts, "actorid", "filmid", sources)
-    return actors.join(reached, "actorid", "left").select(
-        "actorid", source.alias("source_actorid"), "distance", F.col("via").alias("via_actorid")
-    )
+    everyone = casts.select("actorid").distinct().withColumn("source_actorid", source)
+    return everyone.join(reached.withColumnRenamed("via", "via_actorid"), "actorid", "left")
 
 
 def _casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    credits = read_input(spark, data_dir, "actor_films").where(all_present("actorid", "filmid"))
-    return materialize(credits.select("actorid", "filmid").distinct(), "casts")
+    credits = read_input(spark, data_dir, "actor_films").select("actorid", "filmid")
+    return credits.where("actorid IS NOT NULL AND filmid IS NOT NULL")

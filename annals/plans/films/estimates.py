@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 from annals.functions.bands import band_classify
 from annals.functions.sketches import distinct_sketch, merged_estimate, percentiles
 from annals.plans.films.model import FIRST_YEAR, LAST_YEAR, QUALITY, in_scope, read_credits
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 ACTOR_SKETCHES = TableSpec(
-    "actor_sketches", "year int, credit_rows bigint, actors binary", key=("year",)
+    "actor_sketches", "year int, credit_rows bigint, actors binary", upsert_key=("year",)
 )
+SKETCH_ERROR = 0.01
 
 
 def store_actor_sketches(table: Table, credits: DataFrame, first: int, last: int) -> None:
-    """Store the row count and a sketch of the actors for each year. Other years stay as they are."""
+    """Store the row count and a sketch of the actors for some years. Others stay as they are."""
     years = in_scope(credits, first, last).groupBy("year")
-    table.upsert(
-        years.agg(F.count("*").alias("credit_rows"), distinct_sketch("actorid").alias("actors"))
-    )
+    actors = distinct_sketch("actorid", SKETCH_ERROR).alias("actors")
+    table.upsert(years.agg(F.expr("count(*) AS credit_rows"), actors))
 
 
 def actors_by_horizon(sketches: DataFrame, first: int, last: int) -> DataFrame:
     """Per year: its credits, and its distinct actors alone, over five years and since ``first``."""
     calendar = sketches.sparkSession.range(first, last + 1, numPartitions=1)
-    years = calendar.select(F.col("id").cast("int").alias("year")).join(sketches, "year", "left")
-    age = F.explode(F.sequence(F.lit(0), last - F.col("year"))).alias("age")
-    seen_from = years.select("*", age).groupBy((F.col("year") + F.col("age")).alias("year"))
+    years = calendar.selectExpr("int(id) AS year").unionByName(
+        sketches.where(F.col("year").between(first, last)), allowMissingColumns=True
+    )
+    # Each sketch is handed to its own year and to every later one, which knows it by its age.
+    aged = years.withColumn("age", F.explode(F.sequence(F.lit(0), last - F.col("year"))))
 
     def actors_within(span: int) -> Column:
         return merged_estimate(F.when(F.col("age") < span, F.col("actors")))
 
-    own_rows = F.sum(F.when(F.col("age") == 0, F.col("credit_rows")))
-    return seen_from.agg(
-        F.coalesce(own_rows, F.lit(0)).alias("credit_rows"),
+    return aged.groupBy(F.expr("year + age AS year")).agg(
+        F.expr("coalesce(sum(credit_rows) FILTER (WHERE age = 0), 0) AS credit_rows"),
         actors_within(1).alias("actors_in_year"),
         actors_within(5).alias("actors_last_5_years"),
         merged_estimate("actors").alias("actors_so_far"),
@@ -44,19 +46,23 @@ def actors_by_horizon(sketches: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def approx_cumulative_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store yearly sketches, the last year as a later load, and estimate from them alone."""
-    credits = read_credits(spark, data_dir)
+    """Store a sketch per year, and estimate yearly, five-year and all-time actors from those alone.
+
+    Unlike counts, sketches can be merged, so a new year never needs the old credits again.
+    """
     table = Table(spark, scratch_folder(spark, "sketches"), ACTOR_SKETCHES)
-    store_actor_sketches(table, credits, FIRST_YEAR, LAST_YEAR - 1)
-    store_actor_sketches(table, credits, LAST_YEAR, LAST_YEAR)
+    store_actor_sketches(table, read_credits(spark, data_dir), FIRST_YEAR, LAST_YEAR)
     return actors_by_horizon(table.read(), FIRST_YEAR, LAST_YEAR)
 
 
 def approx_votes_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per release year and rating band: its credits and estimated percentiles of their votes."""
-    credits = read_credits(spark, data_dir).dropna(subset=["year", "votes"])
+    """Per release year and rating band: its credits and estimated percentiles of their votes.
+
+    This shows how many voters stand behind the ratings that decide an actor's class.
+    """
+    credits = read_credits(spark, data_dir).where("year IS NOT NULL AND votes IS NOT NULL")
     band = band_classify(F.col("rating"), QUALITY).alias("quality_class")
     return credits.groupBy("year", band).agg(
-        F.count("*").alias("credit_rows"),
+        F.expr("count(*) AS credit_rows"),
         *[estimate.alias(name) for name, estimate in percentiles("votes", 50, 90, 99).items()],
     )

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from annals.functions.labels import checked_label
 from annals.functions.lists import total
-from annals.operators.sequences import numbered
-from annals.operators.timeline import Timeline
+from annals.operators.numbering import sorted_and_numbered
 from annals.plans.films.model import (
     ACTORS,
+    QUALITY,
     actor_snapshot,
     actor_versions,
     film_count,
     read_credits,
 )
-from annals.sources.csv import read_csv, write_csv, write_ordered_csv
+from annals.sources.csv import read_csv, write_csv
 from annals.sources.scratch import materialize, scratch_folder
 
 HISTORY_EXPORT_SCHEMA = """
@@ -24,20 +26,23 @@ HISTORY_EXPORT_SCHEMA = """
 
 
 def export_snapshot(snapshot: DataFrame, folder: str) -> None:
-    """Write rows of the actors table as gzip CSV, readable with ``ACTORS.schema``."""
-    columns = ["actorid", "actor", "films", "quality_class", "is_active", "current_year"]
-    write_csv(snapshot.select(*columns), folder, compression="gzip")
+    """Write rows of the actors table as gzip CSV, each film list as JSON in one field."""
+    write_csv(snapshot.to(StructType.fromDDL(ACTORS.schema)), folder, compression="gzip")
+
+
+def import_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an exported snapshot back. A malformed record or an unknown class fails the job."""
+    rows = read_csv(spark, folder, ACTORS.schema)
+    return rows.withColumn("quality_class", checked_label(F.col("quality_class"), QUALITY.labels))
 
 
 def export_history(versions: DataFrame, folder: str) -> None:
     """Write versions as CSV files in one total order, numbered from 1 by actor and start year.
 
-    The versions are read several times, so pass a stored table.
+    Sorting reads the versions twice, so pass a stored table.
     """
-    columns = ["actorid", "quality_class", "is_active", "start_year", "end_year"]
-    in_order = Timeline.of(versions.select(*columns), key=[], order=["actorid", "start_year"])
-    rows = numbered(in_order).select(F.col("position").alias("row_no"), *columns)
-    write_ordered_csv(rows, folder, "row_no")
+    rows = versions.select("actorid", "quality_class", "is_active", "start_year", "end_year")
+    write_csv(sorted_and_numbered(rows, ["actorid", "start_year"], "row_no"), folder)
 
 
 def actors_compressed_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +52,14 @@ def actors_compressed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "actors-export")
     export_snapshot(actor_snapshot(read_credits(spark, data_dir)), folder)
-    titles = F.col("films.film")
-    return read_csv(spark, folder, ACTORS.schema).select(
+    return import_snapshot(spark, folder).select(
         "actorid",
         "actor",
         "quality_class",
         "is_active",
         film_count().alias("film_count"),
-        (film_count() - F.size(F.array_compact(titles))).alias("null_titles"),
-        F.length(F.array_join(titles, "")).cast("bigint").alias("title_chars"),
+        F.expr("bigint(size(films) - size(array_compact(films.film))) AS null_titles"),
+        F.expr("bigint(length(array_join(films.film, ''))) AS title_chars"),
         total(F.col("films.votes")).alias("total_votes"),
     )
 

@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from annals.operators.cumulative import cumulate_backfill
-from annals.operators.scd import change_run_ids, scd2_change_feed, scd2_split
+from annals.concurrency import run_together
+from annals.operators.joins import union_all
+from annals.operators.scd import (
+    change_run_ids,
+    scd2_change_feed,
+    scd2_close_and_open,
+    scd2_expand,
+    scd2_extend_unchanged,
+    scd2_new_keys,
+    scd2_split,
+)
 from annals.plans.films.model import (
-    CAREERS,
-    FIRST_YEAR,
     LAST_YEAR,
     VERSIONS,
-    actor_snapshot,
+    actor_spans,
     actor_versions,
     read_credits,
 )
 from annals.plans.films.warehouse import FilmWarehouse
-from annals.sources.scratch import scratch_folder
+from annals.sources.scratch import materialize, scratch_folder
 
 
 def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
-    """Create the history table, then store and return every version as of a year."""
+    """Create the history table, then store and return every version as of a year.
+
+    An actor's versions cover each year from the debut on exactly once. The open one ends in
+    ``as_of``.
+    """
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
     warehouse.history.create()
     warehouse.backfill_history(read_credits(spark, data_dir), as_of)
@@ -34,22 +46,49 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = LAST_YE
     """
     credits = read_credits(spark, data_dir)
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
-    warehouse.backfill_history(credits, year - 1)
-    warehouse.rebuild_year(credits, year)
+    run_together(
+        spark,
+        lambda: warehouse.backfill_history(credits, year - 1),
+        lambda: warehouse.rebuild_year(credits, year),
+    )
     warehouse.load_history_year(year)
     return warehouse.history.read_changes(year)
 
 
 def actors_scd_change_feed(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """The actors who are new or changed in a year, with the version that each one leaves."""
-    credits = read_credits(spark, data_dir)
-    open_versions, _ = scd2_split(actor_versions(credits, year - 1), VERSIONS, year - 1)
-    return scd2_change_feed(open_versions, actor_snapshot(credits, year), VERSIONS)
+    open_versions, snapshot = _merge_inputs(read_credits(spark, data_dir), year)
+    return scd2_change_feed(open_versions, snapshot, VERSIONS)
+
+
+def actors_scd_delta(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """The versions that a year touches, for a copy of the history that is kept elsewhere.
+
+    ``change_kind`` says what to do with each: move the end of an 'extended' one, mark a 'closed'
+    one as past, and insert a 'changed' or 'new' one. Older versions need not be sent again.
+    """
+    inputs = _merge_inputs(read_credits(spark, data_dir), year)
+    open_versions, snapshot = (materialize(rows, "merge-input") for rows in inputs)
+    kinds = {
+        scd2_extend_unchanged: F.lit("extended"),
+        scd2_close_and_open: F.when(F.col("end_year") < year, "closed").otherwise("changed"),
+        scd2_new_keys: F.lit("new"),
+    }
+    return union_all(
+        part(open_versions, snapshot, VERSIONS).withColumn("change_kind", kind)
+        for part, kind in kinds.items()
+    )
 
 
 def actor_change_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot with the values of the year before, a change flag and its run's number."""
-    credits = read_credits(spark, data_dir)
-    snapshots = cumulate_backfill(credits, CAREERS.without_items(), FIRST_YEAR, LAST_YEAR)
+    snapshots = scd2_expand(actor_spans(read_credits(spark, data_dir)), VERSIONS)
     runs = change_run_ids(snapshots.select("actorid", "current_year", *VERSIONS.tracked), VERSIONS)
     return runs.withColumnRenamed("run_id", "streak_identifier")
+
+
+def _merge_inputs(credits: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The versions open in the year before, and the snapshot of ``year`` without its lists."""
+    open_versions, _ = scd2_split(actor_versions(credits, year - 1), VERSIONS, year - 1)
+    latest_spans = actor_spans(credits, year).where(F.col("end_year") == year)
+    return open_versions, latest_spans.withColumnRenamed("end_year", "current_year")

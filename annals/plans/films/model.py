@@ -1,4 +1,10 @@
-"""What the film warehouse holds, and the views of the raw credits that its jobs share."""
+"""What the film warehouse holds, and the views of the raw credits that its jobs share.
+
+A *credit* is one row of ``actor_films``; repeated rows count. An actor is known by id, so namesakes
+stay apart and a new name changes nothing else. From the first credit on, an actor has a *snapshot*
+for every year: all films so far, whether that year has any, and the class of the latest rated
+year. A *version* is a run of years over which class and activity stay the same.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +16,7 @@ from annals.functions.lists import comma_separated, total
 from annals.operators.cumulative import Cumulation, ItemList, cumulate_as_of, cumulate_spans
 from annals.operators.scd import Versioning, merge_adjacent
 from annals.sources.inputs import read_input
-from annals.sources.tables import TableSpec
+from annals.sources.loads import TableSpec
 
 FIRST_YEAR, LAST_YEAR = 1970, 2021
 
@@ -43,7 +49,7 @@ ACTORS = TableSpec(
         actorid string, actor string,
         films array<struct<film: string, film_id: string, votes: int, rating: float>>,
         quality_class string, is_active boolean, current_year int""",
-    key=("actorid", "current_year"),
+    primary_key=("actorid", "current_year"),
     labels={"quality_class": QUALITY.labels},
     period="current_year",
 )
@@ -53,9 +59,9 @@ ACTOR_HISTORY = TableSpec(
     schema="""
         actorid string, actor string, quality_class string, is_active boolean,
         start_year int, end_year int, current_year int""",
-    key=("actorid", "start_year", "current_year"),
+    primary_key=("actorid", "start_year", "current_year"),
     labels={"quality_class": QUALITY.labels},
-    entity=("actorid", "current_year"),
+    upsert_key=("actorid", "current_year"),
     period="current_year",
 )
 
@@ -72,7 +78,7 @@ def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_scope(credits: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """The credits that have an actor and a year from ``first`` to ``last``."""
-    return credits.where(F.isnotnull("actorid") & F.col("year").between(first, last))
+    return credits.where(f"actorid IS NOT NULL AND year BETWEEN {first:d} AND {last:d}")
 
 
 def actor_snapshot(credits: DataFrame, year: int = LAST_YEAR, first: int = FIRST_YEAR) -> DataFrame:
@@ -80,11 +86,17 @@ def actor_snapshot(credits: DataFrame, year: int = LAST_YEAR, first: int = FIRST
     return cumulate_as_of(credits, CAREERS, first, year)
 
 
-def actor_versions(credits: DataFrame, as_of: int = LAST_YEAR, first: int = FIRST_YEAR) -> DataFrame:
+def actor_spans(credits: DataFrame, as_of: int = LAST_YEAR, first: int = FIRST_YEAR) -> DataFrame:
+    """Each active year of each actor, and each stretch of idle years, with name and class."""
+    return cumulate_spans(credits, CAREERS, first, as_of, VERSIONS.start, VERSIONS.end)
+
+
+def actor_versions(
+    credits: DataFrame, as_of: int = LAST_YEAR, first: int = FIRST_YEAR
+) -> DataFrame:
     """The actor history straight from the credits, without film lists or a row per idle year."""
-    spec = CAREERS.without_items()
-    spans = cumulate_spans(credits, spec, first, as_of, VERSIONS.start, VERSIONS.end)
-    return merge_adjacent(spans, VERSIONS).withColumn(VERSIONS.period, F.lit(as_of))
+    versions = merge_adjacent(actor_spans(credits, as_of, first), VERSIONS)
+    return versions.withColumn(VERSIONS.period, F.lit(as_of))
 
 
 def film_count() -> Column:

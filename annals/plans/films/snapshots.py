@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.operators.cumulative import period_compress
 from annals.plans.films.model import (
     CAREERS,
@@ -16,11 +17,16 @@ from annals.plans.films.model import (
     summarized,
 )
 from annals.plans.films.warehouse import FilmWarehouse, restated_rows, run_film_warehouse
+from annals.sources.inputs import loaded_since
 from annals.sources.scratch import scratch_folder
 
 
 def actor_year_compress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per actor and year with credits: its films, their mean rating and its class."""
+    """One row per actor and year with credits: its films, their mean rating and its class.
+
+    This is what a yearly load adds to the snapshots. Nothing carries over from other years, so an
+    unrated year has no class.
+    """
     years = period_compress(read_credits(spark, data_dir), CAREERS)
     mean = F.col("mean").alias("avg_rating")
     return years.select("actorid", "year", "actor", *film_summary(), mean, "quality_class")
@@ -34,7 +40,10 @@ def actors_seed_load(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR)
 
 
 def actors_yearly_load(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Store the snapshot before ``year``, load ``year`` onto it, and return the new snapshot."""
+    """Store the snapshot before ``year``, load ``year`` onto it, and return the new snapshot.
+
+    The load reads no earlier credits. Idle actors keep their films, name and class.
+    """
     credits = read_credits(spark, data_dir)
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
     warehouse.rebuild_year(credits, year - 1)
@@ -45,18 +54,24 @@ def actors_yearly_load(spark: SparkSession, data_dir: str, year: int = LAST_YEAR
 def actors_backfill(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Store and return every yearly snapshot of every actor, idle years included."""
+    """Store and return every yearly snapshot of every actor, idle years included.
+
+    One job gives what a seed and a load per later year would.
+    """
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"), first_year)
     warehouse.backfill(read_credits(spark, data_dir), last_year)
     return summarized(warehouse.actors.read())
 
 
 def actors_films_unnest(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Store a snapshot and unpack its film lists: one row per entry, numbered from 1."""
+    """Store a snapshot and unpack its film lists: one row per entry, numbered from 1.
+
+    Apart from their numbers, the rows are the credits that went in.
+    """
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
     warehouse.rebuild_year(read_credits(spark, data_dir), year)
     entries = warehouse.actors.read(year).select("actorid", F.posexplode("films"))
-    return entries.select("actorid", (F.col("pos") + 1).alias("entry_no"), "col.*")
+    return entries.selectExpr("actorid", "pos + 1 AS entry_no", "col.*")
 
 
 def actors_late_restatement(
@@ -64,24 +79,32 @@ def actors_late_restatement(
 ) -> DataFrame:
     """Build the warehouse without the credits loaded from ``late_from`` on, then restate it.
 
-    Returns each snapshot that changed, with its old and new film count, class and activity.
+    Returns each snapshot that gained a credit, with its old and new film count, class and
+    activity. The old values are null where a late credit moved an actor's debut forward.
     """
-    credits = read_credits(spark, data_dir)
-    is_late = F.col("loaded_at") >= F.lit(late_from).cast("timestamp_ntz")
+    credits, is_late = read_credits(spark, data_dir), loaded_since(late_from)
+    punctual = credits.where(~is_late)
     warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
-    warehouse.backfill(credits.where(~is_late), LAST_YEAR)
-    warehouse.backfill_history(credits.where(~is_late), LAST_YEAR)
+    run_together(
+        spark,
+        lambda: warehouse.backfill(punctual, LAST_YEAR),
+        lambda: warehouse.backfill_history(punctual, LAST_YEAR),
+    )
     before = warehouse.actors.read()
     affected = warehouse.restate(credits, credits.where(is_late))
+    return restatement_report(before, warehouse.actors.read(), affected)
+
 
+def restatement_report(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:
+    """The restated snapshots of the ``affected`` actors, with their ``old_*`` and ``new_*``."""
     key = ["actorid", "current_year"]
     compared = ["film_count", "quality_class", "is_active"]
 
-    def side(snapshots: DataFrame, prefix: str) -> DataFrame:
+    def side(snapshots: DataFrame, age: str) -> DataFrame:
         rows = restated_rows(snapshots.withColumn("film_count", film_count()), affected)
-        return rows.select(*key, *[F.col(name).alias(f"{prefix}_{name}") for name in compared])
+        return rows.selectExpr(*key, *[f"{name} AS {age}_{name}" for name in compared])
 
-    changes = side(warehouse.actors.read(), "new").join(side(before, "old"), key, "left")
+    changes = side(after, "new").join(side(before, "old"), key, "left")
     return changes.select(*key, *[f"{age}_{name}" for name in compared for age in ("old", "new")])
 
 
@@ -92,8 +115,8 @@ def film_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output_dir = scratch_folder(spark, "films")
     run_film_warehouse(spark, data_dir, output_dir, target_year=2017)
-    # Two loads each for 2018 and 2019, then the snapshot of 2020 but not its history.
-    run_film_warehouse(spark, data_dir, output_dir, target_year=2021, max_loads=5)
+    # Three steps store the snapshot of 2020, but not yet its history.
+    run_film_warehouse(spark, data_dir, output_dir, target_year=2021, max_steps=3)
     warehouse = run_film_warehouse(spark, data_dir, output_dir, target_year=2021)
     return yearly_counts(warehouse, 2017, 2021)
 
@@ -104,16 +127,17 @@ def yearly_counts(warehouse: FilmWarehouse, first: int, last: int) -> DataFrame:
         "current_year", "is_active", film_count().alias("film_count")
     )
     versions = warehouse.history.read(first, last).select("current_year", "start_year")
-    years = snapshots.sparkSession.range(first, last + 1, numPartitions=1)
+    # The calendar gives a row of zeros to a year without any actors.
+    calendar = warehouse.spark.range(first, last + 1, numPartitions=1)
     rows = (
-        years.select(F.col("id").cast("int").alias("current_year"))
+        calendar.selectExpr("int(id) AS current_year")
         .unionByName(snapshots, allowMissingColumns=True)
         .unionByName(versions, allowMissingColumns=True)
     )
     return rows.groupBy("current_year").agg(
-        F.count("is_active").alias("actors"),
-        F.count_if("is_active").alias("active_actors"),
-        F.coalesce(F.sum("film_count"), F.lit(0)).alias("film_entries"),
-        F.count("start_year").alias("versions"),
-        F.count_if(F.col("start_year") == F.col("current_year")).alias("opened_versions"),
+        F.expr("count(is_active) AS actors"),
+        F.expr("count_if(is_active) AS active_actors"),
+        F.expr("coalesce(sum(film_count), 0) AS film_entries"),
+        F.expr("count(start_year) AS versions"),
+        F.expr("count_if(start_year = current_year) AS opened_versions"),
     )

@@ -105,6 +105,10 @@ FROM versions n LEFT JOIN versions o ON o.actorid = n.actorid AND o.end_year = 2
 WHERE n.start_year = 2021
 """
 
+ACTORS_SCD_DELTA = f"""
+SELECT * EXCLUDE (current_year) FROM ({ACTORS_SCD_INCREMENT}) WHERE change_kind <> 'historical'
+"""
+
 ACTOR_CHANGE_RUNS = f"""
 WITH {WAREHOUSE},
 numbered AS (

@@ -5,12 +5,14 @@ A *state* is a pair of class and activity. There are ten, counting a null class
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.plans.films.model import LAST_YEAR, VERSIONS, actor_versions, read_credits
+from annals.operators.markov import project_population
+from annals.operators.scd import scd2_expand
+from annals.plans.films.model import LAST_YEAR, VERSIONS, actor_spans, actor_versions, read_credits
 
-STATE = ["quality_class", "is_active"]
+STATE = VERSIONS.tracked
 
 
 def quality_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,81 +21,57 @@ def quality_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     is_first = F.lag("start_year").over(VERSIONS.in_order).isNull()
     # Versions with the same state and bounds are counted together before years are expanded.
     alike = versions.withColumn("is_first", is_first).groupBy(*STATE, "start_year", "end_year")
-    spans = alike.agg(F.count("*").alias("actors"), F.count_if("is_first").alias("debuts"))
-    years = spans.withColumn("current_year", F.explode(F.sequence("start_year", "end_year")))
-    held = F.col("current_year") - F.col("start_year") + 1
+    counted = alike.agg(F.expr("count(*) AS versions"), F.expr("count_if(is_first) AS firsts"))
+    years = scd2_expand(counted, VERSIONS).selectExpr("*", "current_year - start_year + 1 AS held")
     return years.groupBy("current_year", *STATE).agg(
-        F.sum("actors").alias("actors"),
-        F.sum(F.when(held == 1, F.col("actors")).otherwise(0)).alias("entered"),
-        F.sum(F.when(held == 1, F.col("debuts")).otherwise(0)).alias("debuts"),
-        (F.sum(held * F.col("actors")) / F.sum("actors")).alias("mean_years_held"),
+        F.expr("sum(versions) AS actors"),
+        F.expr("sum(if(held = 1, versions, 0)) AS entered"),
+        F.expr("sum(if(held = 1, firsts, 0)) AS debuts"),
+        F.expr("sum(held * versions) / sum(versions) AS mean_years_held"),
     )
 
 
 def quality_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of states: the moves between them, their share, and the years spent before."""
-    exits = _version_exits(spark, data_dir).where(F.isnotnull("target"))
-    moves_from_source = F.sum("versions").over(Window.partitionBy("source"))
-    return exits.select(
-        F.col("source.quality_class").alias("from_class"),
-        F.col("source.is_active").alias("from_active"),
-        F.col("target.quality_class").alias("to_class"),
-        F.col("target.is_active").alias("to_active"),
-        F.col("versions").alias("moves"),
-        (F.col("versions") / moves_from_source).alias("share"),
-        (F.col("years") / F.col("versions")).alias("mean_years"),
+    exits = _exits(actor_versions(read_credits(spark, data_dir)))
+    return exits.where("target IS NOT NULL").selectExpr(
+        "source.quality_class AS from_class",
+        "source.is_active AS from_active",
+        "target.quality_class AS to_class",
+        "target.is_active AS to_active",
+        "spans AS moves",
+        "spans / sum(spans) OVER (PARTITION BY source) AS share",
+        "years / spans AS mean_years",
         "max_years",
     )
 
 
 def quality_class_forecast(spark: SparkSession, data_dir: str, years_ahead: int = 10) -> DataFrame:
     """The expected actors per state in each coming year, as a Markov chain without newcomers."""
-    exits = _version_exits(spark, data_dir)
-    moved = F.isnotnull("target")
-    # A version of n years makes n - 1 yearly steps that stay, and one that moves unless it is open.
-    states = exits.groupBy(F.col("source").alias("state")).agg(
-        F.sum(F.when(moved, 0.0).otherwise(F.col("versions"))).alias("actors"),
-        F.sum(F.col("years") - F.when(moved, 0).otherwise(F.col("versions"))).alias("steps"),
-        F.sum(F.when(moved, F.col("versions"))).alias("leaving"),
-        F.map_from_entries(F.collect_list(F.when(moved, F.struct("target", "versions")))).alias(
-            "moves"
-        ),
+    # A span of n years makes n - 1 yearly steps that stay. It then makes one to the span after
+    # it, or else is part of the present population.
+    chain = _exits(actor_spans(read_credits(spark, data_dir))).selectExpr(
+        "source",
+        """inline(array(
+            (source AS target, years - spans AS steps, if(target IS NULL, spans, 0) AS members),
+            (target, spans AS steps, 0 AS members)))""",
+    )
+    forecast = project_population(chain.where("target IS NOT NULL"), years_ahead)
+    return forecast.selectExpr(
+        f"{LAST_YEAR} + ahead AS forecast_year", "state.*", "expected AS expected_actors"
     )
-    chain = states.agg(F.collect_list(F.struct(*states.columns)).alias("chain"))
-    horizons = chain.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(years_ahead))))
-    expected = F.aggregate(F.sequence(F.lit(1), "ahead"), F.col("chain.actors"), _one_year_on)
-    pairs = F.arrays_zip(F.col("chain.state").alias("state"), expected.alias("expected_actors"))
-    forecast = horizons.select((F.col("ahead") + LAST_YEAR).alias("forecast_year"), F.inline(pairs))
-    return forecast.select("forecast_year", "state.*", "expected_actors")
 
 
-def _version_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions and their years by ``source`` state and the ``target`` that follows, if any."""
+def _exits(spans: DataFrame) -> DataFrame:
+    """Spans and their years by ``source`` state and the ``target`` that follows, if any."""
     state = F.struct(*STATE)
-    versions = actor_versions(read_credits(spark, data_dir)).select(
+    followed = spans.select(
         state.alias("source"),
         F.lead(state).over(VERSIONS.in_order).alias("target"),
-        (F.col("end_year") - F.col("start_year") + 1).alias("years"),
+        F.expr("end_year - start_year + 1 AS length"),
     )
-    return versions.groupBy("source", "target").agg(
-        F.count("*").alias("versions"),
-        F.sum("years").alias("years"),
-        F.max("years").alias("max_years"),
+    return followed.groupBy("source", "target").agg(
+        F.expr("count(*) AS spans"),
+        F.expr("sum(length) AS years"),
+        F.expr("max(length) AS max_years"),
     )
-
-
-def _one_year_on(actors: Column, _year: Column) -> Column:
-    """The actors per state of ``chain`` a year later."""
-
-    def arriving(target: Column) -> Column:
-        def sent(source: Column, count: Column) -> Column:
-            def share(steps: Column) -> Column:
-                return F.coalesce(F.try_divide(steps, source["steps"]), F.lit(0.0))
-
-            stays = source["state"] == target["state"]
-            moving = share(source["moves"][target["state"]])
-            return count * F.when(stays, 1 - share(source["leaving"])).otherwise(moving)
-
-        return F.aggregate(F.zip_with("chain", actors, sent), F.lit(0.0), lambda a, b: a + b)
-
-    return F.transform("chain", arriving)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
+from annals.concurrency import run_together
+from annals.errors import IntegrityError
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed, cumulate_step
-from annals.operators.integrity import IntegrityError
+from annals.operators.joins import matching
 from annals.operators.scd import scd2_rewind
 from annals.plans.films.model import (
     ACTOR_HISTORY,
@@ -26,8 +26,9 @@ from annals.plans.films.model import (
 )
 from annals.plans.history_table import HistoryTable
 from annals.sources.inputs import SCHEMAS, check_inputs, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import materialize
-from annals.sources.tables import PeriodTable, Table, TableSpec
+from annals.sources.tables import PeriodTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,11 @@ class FilmWarehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, first_year: int = FIRST_YEAR) -> None:
+        self.spark = spark
         self.first_year = first_year
         self.actors = PeriodTable(spark, folder, ACTORS)
         self.history = HistoryTable(spark, folder, ACTOR_HISTORY, VERSIONS)
+        self.unusable = Table(spark, folder, UNUSABLE_CREDITS)
 
     def seed(self, credits: DataFrame) -> None:
         """Create the actors table and store the snapshot of the first year."""
@@ -75,53 +78,71 @@ class FilmWarehouse:
             raise IntegrityError(f"cannot load the history of {year} before its snapshot")
         self.history.advance(self.actors.read(year), year)
 
+    def set_aside(self, actor_films: DataFrame, tag: str) -> None:
+        """Store the raw rows that belong in no snapshot, having no actor id or no year."""
+        self.unusable.replace(actor_films.where("actorid IS NULL OR year IS NULL"), tag)
+
+    def due_loads(self, actor_films: DataFrame, target: int) -> dict[str, Callable[[], None]]:
+        """By description, the loads that come next on the way to year ``target``.
+
+        They follow from what is stored alone, and do not depend on each other. An empty table is
+        backfilled. After that each table gains one year at a time, the history trailing the
+        snapshots that it is merged from.
+        """
+        credits, due = as_credits(actor_films), {}
+        if not self.unusable.has(tag := f"to-{target}"):
+            due["unusable credits"] = partial(self.set_aside, actor_films, tag)
+
+        snapshots_end, history_end = self.actors.last_period(), self.history.last_period()
+        if snapshots_end is None:
+            due[f"snapshots to {target}"] = partial(self.backfill, credits, target)
+        elif snapshots_end < target:
+            year = snapshots_end + 1
+            due[f"snapshot of {year}"] = partial(self.load_year, credits, year)
+
+        if history_end is None:
+            year = min(snapshots_end or target, target)
+            due[f"history to {year}"] = partial(self.backfill_history, credits, year)
+        elif history_end < min(snapshots_end or history_end, target):
+            year = history_end + 1
+            due[f"history of {year}"] = partial(self.load_history_year, year)
+        return due
+
     def restate(self, credits: DataFrame, late: DataFrame) -> DataFrame:
         """Correct both tables after the ``late`` rows were added to ``credits``.
 
         Only the affected actors are recomputed, and only their rows from their earliest late year
         on are written. Returns those actors with that year as ``restated_from``.
         """
-        earliest = late.where(F.col("year") >= self.first_year).groupBy("actorid")
-        affected = materialize(earliest.agg(F.min("year").alias("restated_from")), "restated")
-        their_credits = credits.join(affected, "actorid", "left_semi")
+        usable = late.where(F.isnotnull("actorid") & (F.col("year") >= self.first_year))
+        earliest = usable.groupBy("actorid").agg(F.expr("min(year) AS restated_from"))
+        affected = materialize(earliest, "restated")
+        their_credits = matching(credits, affected.select("actorid"))
+        run_together(
+            self.spark,
+            partial(self._restate_snapshots, their_credits, affected),
+            partial(self._restate_history, their_credits, affected),
+        )
+        return affected
 
+    def _restate_snapshots(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.actors.periods():
-            snapshots = cumulate_backfill(their_credits, CAREERS, self.first_year, years[-1])
+            snapshots = cumulate_backfill(credits, CAREERS, self.first_year, years[-1])
             stored = snapshots.where(F.col("current_year").isin(years))
             self.actors.upsert(restated_rows(stored, affected), years[0], years[-1])
+
+    def _restate_history(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.history.periods():
-            versions = actor_versions(their_credits, years[-1], self.first_year)
+            versions = actor_versions(credits, years[-1], self.first_year)
             copies = versions.withColumn("as_of", F.explode(F.lit(years)))
             stored = scd2_rewind(copies, VERSIONS, F.col("as_of"))
             self.history.upsert(restated_rows(stored, affected), years[0], years[-1])
-        return affected
-
-    def pending_loads(
-        self, credits: DataFrame, target_year: int
-    ) -> Iterator[tuple[str, Callable[[], None]]]:
-        """The loads, each with a description, that bring what is stored up to ``target_year``.
-
-        An empty table is backfilled. Otherwise each missing year is loaded singly, its snapshot
-        before its history. Run each load before asking for the next.
-        """
-        if not self.actors.periods():
-            yield f"snapshots to {target_year}", partial(self.backfill, credits, target_year)
-        snapshots_end = self.actors.periods()[-1]
-        if not self.history.periods():
-            as_of = min(snapshots_end, target_year)
-            yield f"history to {as_of}", partial(self.backfill_history, credits, as_of)
-        history_end = self.history.periods()[-1]
-        for year in range(min(snapshots_end, history_end) + 1, target_year + 1):
-            if year > snapshots_end:
-                yield f"snapshot of {year}", partial(self.load_year, credits, year)
-            if year > history_end:
-                yield f"history of {year}", partial(self.load_history_year, year)
 
 
 def restated_rows(rows: DataFrame, affected: DataFrame) -> DataFrame:
     """The rows of either table that a restatement with these ``affected`` actors replaces."""
-    touched = rows.join(affected, "actorid").where(F.col("current_year") >= F.col("restated_from"))
-    return touched.drop("restated_from")
+    touched = F.expr("actorid = restated_actorid AND current_year >= restated_from")
+    return rows.join(affected.toDF("restated_actorid", "restated_from"), touched, "left_semi")
 
 
 def run_film_warehouse(
@@ -130,21 +151,19 @@ def run_film_warehouse(
     output_dir: str,
     target_year: int,
     first_year: int = FIRST_YEAR,
-    max_loads: int | None = None,
+    max_steps: int | None = None,
 ) -> FilmWarehouse:
     """Bring the warehouse in ``output_dir`` up to ``target_year``, resuming where it stands.
 
-    Credits without an actor or year are set aside in ``unusable_credits``. ``max_loads`` stops
-    the run early, for instance to fit a maintenance window; the next run does the rest.
+    Each step runs the ``due_loads``. ``max_steps`` ends the run early, for instance to fit a
+    maintenance window; the next run does the rest, as it would after a crash.
     """
     check_inputs(spark, input_dir, "actor_films")
     actor_films = read_input(spark, input_dir, "actor_films")
-    unusable = actor_films.where(~all_present("actorid", "year"))
-    Table(spark, output_dir, UNUSABLE_CREDITS).replace(unusable, tag=f"to-{target_year}")
-
     warehouse = FilmWarehouse(spark, output_dir, first_year)
-    pending = warehouse.pending_loads(as_credits(actor_films), target_year)
-    for description, load in islice(pending, max_loads):
-        log.info("loading the %s", description)
-        load()
+    steps = 0
+    while steps != max_steps and (due := warehouse.due_loads(actor_films, target_year)):
+        log.info("loading %s", " and ".join(due))
+        run_together(spark, *due.values())
+        steps += 1
     return warehouse

@@ -1,17 +1,26 @@
-"""Cleaning and enriching single box-score lines."""
+"""Cleaning and enriching box-score lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.operators.latest import latest_per_key
 from annals.operators.sequences import count_once
 from annals.operators.timeline import Timeline
-from annals.plans.games.model import read_box_scores, with_result, with_team_name
+from annals.plans.games.model import (
+    RESULT_COLUMNS,
+    read_box_scores,
+    with_game,
+    with_result,
+    with_team_name,
+    with_wins,
+)
 from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 LINE_KEY = ("game_id", "player_id")
 LINE_PRECEDENCE = ("loaded_at", "pts", "team_id", "player_name")
@@ -20,45 +29,57 @@ LINE_SCHEMA = """
     loaded_at timestamp_ntz"""
 
 CLEAN_LINES = TableSpec(
-    "box_scores", f"{LINE_SCHEMA}, deliveries bigint, first_loaded_at timestamp_ntz", key=LINE_KEY
+    "box_scores", f"{LINE_SCHEMA}, deliveries bigint, first_loaded_at timestamp_ntz"
 )
 ANONYMOUS_LINES = TableSpec("anonymous_box_scores", SCHEMAS["game_details"])
 
 
+def identified_lines(details: DataFrame) -> DataFrame:
+    """The lines that have a player id, with the columns of ``LINE_SCHEMA``."""
+    return details.where("player_id IS NOT NULL").select(*LINE_KEY, *LINE_PRECEDENCE)
+
+
 def latest_lines(details: DataFrame, **aggregates: Column) -> DataFrame:
-    """The latest delivery of each player's line in each game."""
-    identified = details.where(F.isnotnull("player_id")).select(*LINE_KEY, *LINE_PRECEDENCE)
-    return latest_per_key(identified, LINE_KEY, LINE_PRECEDENCE, **aggregates)
+    """The latest delivery of each player's line in each game, by ``LINE_PRECEDENCE``."""
+    return latest_per_key(identified_lines(details), LINE_KEY, LINE_PRECEDENCE, **aggregates)
 
 
 def store_clean_lines(details: DataFrame, folder: str) -> Table:
     """Store the latest lines, and beside them the lines that name no player id."""
     spark = details.sparkSession
-    Table(spark, folder, ANONYMOUS_LINES).replace(details.where(F.isnull("player_id")))
-    clean = Table(spark, folder, CLEAN_LINES)
-    clean.replace(latest_lines(details, deliveries=F.count("*"), first_loaded_at=F.min("loaded_at")))
+    clean, anonymous = Table(spark, folder, CLEAN_LINES), Table(spark, folder, ANONYMOUS_LINES)
+    latest = latest_lines(details, deliveries=F.count("*"), first_loaded_at=F.min("loaded_at"))
+    run_together(
+        spark,
+        lambda: clean.replace(latest),
+        lambda: anonymous.replace(details.where("player_id IS NULL")),
+    )
     return clean
 
 
-def enrich_outcomes(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+def enrich_outcomes(
+    details: DataFrame, games: DataFrame, teams: DataFrame, line_no: Column
+) -> DataFrame:
     """Every line with its season, team name and the flags ``player_win`` and ``home_win``.
 
     ``team_win`` repeats ``player_win`` on one line per game and team, so its sum counts games won.
-    ``details`` needs a ``line_no`` that differs between most exact copies of a line; it lets a
-    huge group of copies be sliced like any other.
+    ``line_no`` is any repeatable value that differs between most exact copies of a line. It lets a
+    huge group of copies be sliced like any other, and does not affect the result.
     """
     line = ["game_id", "team_id", "player_id", "pts"]
     squads = Timeline.of(
-        details.select(*line, "line_no"), ["game_id", "team_id"], ["player_id", "pts", "line_no"]
+        details.select(*line, line_no.alias("line_no")),
+        key=["game_id", "team_id"],
+        order=["player_id", "pts", "line_no"],
     )
     lines = count_once(squads, "leads_squad", F.lit(1))
-    return with_team_name(with_result(lines, games, "season"), teams).select(
+    return with_team_name(with_result(lines, games, "season"), teams).selectExpr(
         *line,
         "season",
         "team_name",
-        F.col("won").alias("player_win"),
-        F.col("home_won").alias("home_win"),
-        (F.col("won") * F.col("leads_squad")).alias("team_win"),
+        "won AS player_win",
+        "home_won AS home_win",
+        "won * leads_squad AS team_win",
     )
 
 
@@ -71,5 +92,27 @@ def game_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box-score line with its result, each team win credited to exactly one line."""
     details, games = read_box_scores(spark, data_dir)
-    numbered = details.withColumn("line_no", F.col("_metadata.row_index"))
-    return enrich_outcomes(numbered, games, read_input(spark, data_dir, "teams"))
+    teams = read_input(spark, data_dir, "teams")
+    return enrich_outcomes(details, games, teams, line_no=F.col("_metadata.row_index"))
+
+
+def team_game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game of every team in the box scores: its date, venue, opponent, points and result.
+
+    Points add up all lines, repeats included. Venue and opponent are null unless ``games`` names
+    the team as one of the two sides.
+    """
+    details, games = read_box_scores(spark, data_dir)
+    squads = details.where("team_id IS NOT NULL").groupBy("game_id", "team_id")
+    totals = squads.agg(F.expr("count(*) AS detail_rows"), F.expr("sum(pts) AS points"))
+    return with_wins(with_game(totals, games, "game_date", *RESULT_COLUMNS)).selectExpr(
+        "game_id",
+        "team_id",
+        "game_date",
+        "CASE team_id WHEN home_team_id THEN 'home' WHEN visitor_team_id THEN 'away' END AS venue",
+        """CASE team_id WHEN home_team_id THEN visitor_team_id
+                        WHEN visitor_team_id THEN home_team_id END AS opponent_id""",
+        "detail_rows",
+        "points",
+        "won",
+    )

@@ -9,6 +9,14 @@ from annals.functions.sketches import distinct_sketch, merged_estimate, percenti
 from annals.operators.grains import multi_grain_totals
 from annals.plans.games.model import read_box_scores, with_game
 
+REACH_GRAINS = {
+    "team_season": ("team_id", "season"),
+    "team": ("team_id",),
+    "season": ("season",),
+    "all": (),
+}
+SKETCH_ERROR = 0.0125
+
 
 def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and estimated distinct players and games per team, season, both, and overall.
@@ -19,12 +27,12 @@ def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     team_seasons = with_game(details, games, "season").groupBy("team_id", "season")
     sketches = team_seasons.agg(
         F.count("*").alias("lines"),
-        distinct_sketch("player_id").alias("players"),
-        distinct_sketch("game_id").alias("games"),
+        distinct_sketch("player_id", SKETCH_ERROR).alias("players"),
+        distinct_sketch("game_id", SKETCH_ERROR).alias("games"),
     )
     return multi_grain_totals(
         sketches,
-        {"team_season": ["team_id", "season"], "team": ["team_id"], "season": ["season"], "all": []},
+        REACH_GRAINS,
         detail_rows=F.sum("lines"),
         approx_players=merged_estimate("players"),
         approx_games=merged_estimate("games"),
@@ -34,10 +42,10 @@ def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_season_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the players' season points, per season and over all seasons."""
     details, games = read_box_scores(spark, data_dir)
-    lines = with_game(details, games, "season").dropna(subset=["player_id", "season", "pts"])
-    totals = lines.groupBy("player_id", "season").agg(F.sum("pts").alias("points"))
+    scored = details.where("player_id IS NOT NULL AND pts IS NOT NULL")
+    lines = with_game(scored, games, "season").where("season IS NOT NULL")
     return multi_grain_totals(
-        totals,
+        lines.groupBy("player_id", "season").agg(F.expr("sum(pts) AS points")),
         {"season": ["season"], "all": []},
         player_seasons=F.count("*"),
         **percentiles("points", 50, 90, 99),

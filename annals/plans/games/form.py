@@ -1,11 +1,16 @@
-"""A team's form over time: rolling wins, best stretches and winning streaks."""
+"""A team's form over time: rolling wins, best stretches and winning streaks.
+
+A team's games are those in which it has box-score lines, in order of date and then id. Stretches
+and streaks cross seasons, and the short stretches at the start count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.operators.sequences import rolling_sum, streak_records
+from annals.functions.windows import trailing_sum
+from annals.operators.sequences import best_stretches, rolling_sum, streak_records
 from annals.plans.games.leaders import best_team_per_mode
 from annals.plans.games.model import (
     STRETCH_GAMES,
@@ -15,13 +20,15 @@ from annals.plans.games.model import (
     team_timeline,
 )
 
+FORM_DAYS = 90
+
 
 def team_rolling_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every team, with its result and the wins of the last 90 games up to it."""
     timeline = team_timeline(*read_box_scores(spark, data_dir))
     sums = {"wins_last_90": F.col("won"), "home_wins_last_90": F.col("home_won")}
-    return rolling_sum(timeline, STRETCH_GAMES, **sums).select(
-        "team_id", "game_id", "game_date", F.col("position").alias("game_no"), "won", *sums
+    return rolling_sum(timeline, STRETCH_GAMES, **sums).selectExpr(
+        "team_id", "game_id", "game_date", "position AS game_no", "won", *sums
     )
 
 
@@ -36,32 +43,51 @@ def best_90_game_stretch(
     return best_team_per_mode(best, "wins")
 
 
+def best_stretch_per_team(
+    spark: SparkSession, data_dir: str, length: int = STRETCH_GAMES
+) -> DataFrame:
+    """Each team's most successful stretch of ``length`` games, the earliest of equals."""
+    timeline = team_timeline(*read_box_scores(spark, data_dir))
+    return best_stretches(timeline, length, F.col("won")).selectExpr(
+        "team_id",
+        "total AS wins",
+        "stretch_rows AS stretch_games",
+        "stretch_start AS first_game_id",
+        "game_id AS last_game_id",
+        "game_date AS end_date",
+    )
+
+
 def team_wins_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and day of play: its games and wins that day and over the trailing 90 days."""
-    dated = team_games(*read_box_scores(spark, data_dir)).where(F.isnotnull("game_date"))
+    played = team_games(*read_box_scores(spark, data_dir), "game_date")
     # One row per day bounds each team's window by the calendar.
-    days = dated.groupBy("team_id", "game_date").agg(
-        F.count("*").alias("games_today"), F.sum("won").alias("wins_today")
-    )
-    trailing = Window.partitionBy("team_id").orderBy(F.unix_date("game_date")).rangeBetween(-89, 0)
-    return days.withColumns(
-        {
-            "games_last_90_days": F.sum("games_today").over(trailing),
-            "wins_last_90_days": F.sum("wins_today").over(trailing),
-        }
+    days = played.where("game_date IS NOT NULL").groupBy("team_id", "game_date")
+    by_day = Window.partitionBy("team_id").orderBy("day")
+
+    def recent(name: str) -> Column:
+        return trailing_sum(F.col(name), by_day.rangeBetween, 1 - FORM_DAYS, 0)
+
+    return (
+        days.agg(F.expr("count(*) AS games_today"), F.expr("sum(won) AS wins_today"))
+        .withColumn("day", F.unix_date("game_date"))
+        .withColumns(
+            {"games_last_90_days": recent("games_today"), "wins_last_90_days": recent("wins_today")}
+        )
+        .drop("day")
     )
 
 
 def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winning streak of every team: its ends, its length, and if it runs or set a record."""
     timeline = team_timeline(*read_box_scores(spark, data_dir))
-    return streak_records(timeline, F.col("won") == 1).select(
+    return streak_records(timeline, F.expr("won = 1")).selectExpr(
         "team_id",
         "first_game_id",
         "last_game_id",
-        F.col("first_game_date").alias("start_date"),
-        F.col("last_game_date").alias("end_date"),
-        F.col("streak_length").alias("wins"),
+        "first_game_date AS start_date",
+        "last_game_date AS end_date",
+        "streak_length AS wins",
         "is_current",
         "is_record",
     )

@@ -1,11 +1,14 @@
-"""Who leads at each grain. Ties go to the smallest ids, and null keys do not compete."""
+"""Who leads at each grain.
+
+Every line counts towards points, repeats included, whereas a game is won only once. Ties go to the
+smallest ids, and null keys do not compete. A player is shown under the greatest of their spellings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
 from annals.operators.grains import leaderboards, leaders, multi_grain_totals
 from annals.plans.games.model import (
     WIN_MODES,
@@ -28,8 +31,7 @@ def best_team_per_mode(teams: DataFrame, name: str) -> DataFrame:
     values = [F.col(column).alias(mode) for mode, column in WIN_MODES.items()]
     modes = teams.unpivot("team_id", values, "wins_mode", name)
     place = F.row_number().over(Window.partitionBy("wins_mode").orderBy(F.desc(name), "team_id"))
-    winners = modes.withColumn("place", place).where(F.col("place") == 1)
-    return winners.select("wins_mode", "team_id", name)
+    return modes.withColumn("place", place).where("place = 1").select("wins_mode", "team_id", name)
 
 
 def top_team_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,22 +57,27 @@ def top_player_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_leaders_by_grain(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The top scorers of every season, of every team and of all time. Ties lengthen a board."""
     details, games = read_box_scores(spark, data_dir)
-    finest = (
-        with_game(details.where(all_present("player_id", "pts")), games, "season")
-        .groupBy("player_id", "team_id", "season", "player_name")
-        .agg(F.sum("pts").alias("points"))
-    )
+    scored = with_game(details.where("player_id IS NOT NULL AND pts IS NOT NULL"), games, "season")
     totals = multi_grain_totals(
-        finest, BOARDS, player_name=F.max("player_name"), total_points=F.sum("points")
+        _points_per_spelling(scored, "team_id", "season"),
+        BOARDS,
+        player_name=F.max("player_name"),
+        total_points=F.sum("points"),
     )
-    has_board = (F.col("grain") == "career") | F.isnotnull("season") | F.isnotnull("team_id")
+    on_a_board = totals.where("grain = 'career' OR season IS NOT NULL OR team_id IS NOT NULL")
     board = ["grain", "season", "team_id"]
-    ranked = leaderboards(totals.where(has_board), board, "total_points", places)
+    ranked = leaderboards(on_a_board, board, "total_points", places)
     return ranked.select(*board, "player_id", "player_name", "total_points", "standing")
 
 
 def _top_scorer(lines: DataFrame, within: str) -> DataFrame:
-    totals = lines.groupBy("player_id", within).agg(
-        F.max("player_name").alias("player_name"), F.sum("pts").alias("total_points")
+    players = _points_per_spelling(lines, within).groupBy("player_id", within)
+    totals = players.agg(
+        F.expr("max(player_name) AS player_name"), F.expr("sum(points) AS total_points")
     )
     return leaders(totals, ["player_id", within], "total_points")
+
+
+def _points_per_spelling(lines: DataFrame, *within: str) -> DataFrame:
+    """Group by the name first: asking for the greatest name would make Spark sort every line."""
+    return lines.groupBy("player_id", *within, "player_name").agg(F.expr("sum(pts) AS points"))

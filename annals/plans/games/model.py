@@ -1,11 +1,18 @@
-"""The views of games and box scores that the basketball jobs share."""
+"""The views of games and box scores that the basketball jobs share.
+
+A *line* is one row of ``game_details``. A team wins a game as the home team with result 1 or as the
+visitor with result 0; any other result, or a game that ``games`` lacks, is nobody's win.
+
+``games`` grows with the box scores, so no join here asks for a broadcast. Spark broadcasts a side
+whose size it knows to be small, and otherwise shuffles and splits the hot keys.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present, indicator
+from annals.functions.conditions import all_present
 from annals.operators.timeline import Timeline
 from annals.sources.inputs import read_input
 
@@ -15,6 +22,7 @@ RESULT_COLUMNS = ("home_team_id", "visitor_team_id", "home_team_wins")
 # The ways to count wins, and the 0/1 column of each.
 WIN_MODES = {"all": "won", "home": "home_won"}
 
+# The games in a team's stretch, and the points that a game of a scoring streak must exceed.
 STRETCH_GAMES = 90
 POINTS_THRESHOLD = 10
 
@@ -41,61 +49,56 @@ def with_game(rows: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
 
 def with_result(rows: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
     """Like ``with_game``, adding ``won`` and ``home_won`` (0 or 1) for the row's ``team_id``."""
-    return with_game(rows, games, *columns, *RESULT_COLUMNS).withColumns(_wins()).drop(*RESULT_COLUMNS)
+    return with_wins(with_game(rows, games, *columns, *RESULT_COLUMNS)).drop(*RESULT_COLUMNS)
+
+
+def with_wins(rows: DataFrame) -> DataFrame:
+    """Add ``won`` and ``home_won`` to rows that have a ``team_id`` and the ``RESULT_COLUMNS``."""
+    at_home = "team_id = home_team_id AND home_team_wins = 1"
+    away = "team_id = visitor_team_id AND home_team_wins = 0"
+    return rows.selectExpr(
+        "*", f"if({at_home} OR {away}, 1, 0) AS won", f"if({at_home}, 1, 0) AS home_won"
+    )
 
 
 def with_team_name(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``team_name``; null if the team is unknown."""
-    names = teams.select("team_id", F.col("nickname").alias("team_name"))
-    return rows.join(names, "team_id", "left")
+    return rows.join(teams.selectExpr("team_id", "nickname AS team_name"), "team_id", "left")
 
 
-def team_games(details: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per team and game in its box scores, with ``game_date``, ``won`` and ``home_won``."""
-    played = details.where(F.isnotnull("team_id")).select("team_id", "game_id").distinct()
-    return with_result(played, games, "game_date")
+def team_games(details: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
+    """One row per team and game in its lines, with ``won``, ``home_won`` and the game's columns."""
+    played = details.where("team_id IS NOT NULL").select("team_id", "game_id").distinct()
+    return with_result(played, games, *columns)
 
 
 def best_lines(details: DataFrame, player: str = "player_id") -> DataFrame:
     """The greatest ``pts`` per player and game. Games that a player sat out are left out."""
     scored = details.where(all_present(player, "pts"))
-    return scored.groupBy(player, "game_id").agg(F.max("pts").alias("pts"))
+    return scored.groupBy(player, "game_id").agg(F.expr("max(pts) AS pts"))
 
 
 def team_timeline(details: DataFrame, games: DataFrame) -> Timeline:
     """Each team's ``team_games`` in order of play."""
-    return Timeline.of(team_games(details, games), ["team_id"], GAME_ORDER)
+    played = team_games(details, games, "game_date")
+    return Timeline.of(played, ["team_id"], GAME_ORDER, raw=details)
 
 
 def player_timeline(details: DataFrame, games: DataFrame, player: str = "player_id") -> Timeline:
     """Each player's ``best_lines`` in order of play."""
     lines = with_game(best_lines(details, player), games, "game_date")
-    return Timeline.of(lines, [player], GAME_ORDER)
+    return Timeline.of(lines, [player], GAME_ORDER, raw=details)
 
 
 def decided_games(games: DataFrame) -> DataFrame:
     """One row per game that has a season, two different teams and a winner."""
     decided = games.where(
-        F.isnotnull("season")
-        & (F.col("home_team_id") != F.col("visitor_team_id"))
-        & F.col("home_team_wins").isin(0, 1)
+        "season IS NOT NULL AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)"
     )
     return distinct_games(decided, "game_date", "season", *RESULT_COLUMNS)
 
 
 def both_sides(games: DataFrame) -> DataFrame:
     """Two rows per game, adding ``team_id``, ``opponent_id``, ``won`` and ``home_won``."""
-
-    def side(team: str, opponent: str) -> Column:
-        return F.struct(F.col(team).alias("team_id"), F.col(opponent).alias("opponent_id"))
-
-    home, visitor = "home_team_id", "visitor_team_id"
-    sides = games.select("*", F.inline(F.array(side(home, visitor), side(visitor, home))))
-    return sides.withColumns(_wins())
-
-
-def _wins() -> dict[str, Column]:
-    team, result = F.col("team_id"), F.col("home_team_wins")
-    at_home = (team == F.col("home_team_id")) & (result == 1)
-    away = (team == F.col("visitor_team_id")) & (result == 0)
-    return {"won": indicator(at_home | away), "home_won": indicator(at_home)}
+    sides = "stack(2, home_team_id, visitor_team_id, visitor_team_id, home_team_id)"
+    return with_wins(games.selectExpr("*", f"{sides} AS (team_id, opponent_id)"))

@@ -8,9 +8,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.operators.grains import leaders
 from annals.operators.joins import union_all
-from annals.operators.sequences import best_stretch
+from annals.operators.sequences import best_stretches
 from annals.plans.games.model import (
     POINTS_THRESHOLD,
     STRETCH_GAMES,
@@ -23,13 +24,12 @@ from annals.plans.players.ledger import catch_up_ledger
 from annals.plans.players.model import LAST_SEASON
 from annals.sources.csv import export_once
 from annals.sources.inputs import check_inputs, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 REPORT = TableSpec(
-    name="league_report",
-    schema="question string, team_id bigint, player_id bigint, season int, answer bigint",
-    key=("question",),
+    "league_report", "question string, team_id bigint, player_id bigint, season int, answer bigint"
 )
 
 # The questions that the stored totals answer: the grain and the measure that each one ranks.
@@ -42,9 +42,9 @@ LEADER_QUESTIONS = {
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """Whose scoring streak to report, above how many points, and the games in a team's stretch."""
+    """Whose scoring streak to report, the games in a team's stretch, and the points to exceed."""
 
-    player_name: str = FEATURED_PLAYER
+    player_name: str
     stretch_games: int = STRETCH_GAMES
     points_threshold: int = POINTS_THRESHOLD
 
@@ -55,7 +55,11 @@ class ReportOptions:
 
 
 def run_league_report(
-    spark: SparkSession, input_dir: str, output_dir: str, options: ReportOptions = ReportOptions()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    options: ReportOptions,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Check the inputs, store the ledger and the totals, and store, export and return the report.
 
@@ -64,10 +68,14 @@ def run_league_report(
     """
     check_inputs(spark, input_dir, "players", "game_details", "games", "teams")
     details, games = read_box_scores(spark, input_dir)
+    players, teams = read_input(spark, input_dir, "players"), read_input(spark, input_dir, "teams")
 
-    catch_up_ledger(read_input(spark, input_dir, "players"), output_dir, LAST_SEASON)
     totals = Table(spark, output_dir, GAME_TOTALS)
-    totals.replace(game_totals(details, games, read_input(spark, input_dir, "teams")), "all-games")
+    run_together(
+        spark,
+        lambda: catch_up_ledger(players, output_dir, last_season),
+        lambda: totals.replace(game_totals(details, games, teams), tag="all-games"),
+    )
 
     report = Table(spark, output_dir, REPORT)
     if not report.has(options.tag):
@@ -80,26 +88,27 @@ def run_league_report(
 def answers(
     totals: DataFrame, details: DataFrame, games: DataFrame, options: ReportOptions
 ) -> DataFrame:
-    """The report's rows: one for each of the five questions that has an answer."""
+    """The report's rows, in one partition: one for each of the five questions with an answer."""
     found = []
     for question, (grain, measure) in LEADER_QUESTIONS.items():
         leader = leaders(totals.where(F.col("grain") == grain), GRAINS[grain], measure)
         found.append(_answer(question, leader, measure))
-    stretch = best_stretch(team_timeline(details, games), options.stretch_games, "won")
-    found.append(_answer("best_90_game_stretch", stretch, "won"))
+    stretches = best_stretches(team_timeline(details, games), options.stretch_games, F.col("won"))
+    found.append(_answer("best_90_game_stretch", leaders(stretches, ["team_id"], "total"), "total"))
     streak = streak_of_name(details, games, options.player_name, options.points_threshold)
     found.append(_answer("named_player_longest_streak", streak, "streak_length"))
-    return union_all(found)
+    return union_all(found).repartition(1)
 
 
 def league_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the league report with its default options and return the stored answers."""
-    return run_league_report(spark, data_dir, scratch_folder(spark, "league"))
+    """Run the league report for the featured player and return the stored answers."""
+    options = ReportOptions(FEATURED_PLAYER)
+    return run_league_report(spark, data_dir, scratch_folder(spark, "league"), options)
 
 
 def _answer(question: str, row: DataFrame, measure: str) -> DataFrame:
     subjects = [
-        F.col(name) if name in row.columns else F.lit(None).alias(name)
+        name if name in row.columns else f"NULL AS {name}"
         for name in ("team_id", "player_id", "season")
     ]
-    return row.select(F.lit(question).alias("question"), *subjects, F.col(measure).alias("answer"))
+    return row.selectExpr(f"'{question}' AS question", *subjects, f"{measure} AS answer")

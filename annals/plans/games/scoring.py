@@ -1,12 +1,15 @@
-"""A player's games in order: scoring streaks, best stretches, records and team stints."""
+"""A player's games in order: scoring streaks, best stretches, records and team stints.
+
+For streaks and stretches a game counts once, with the player's greatest points in it. A game that
+the player sat out is skipped and breaks nothing. Both run on across seasons and teams.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
-from annals.operators.sequences import longest_streak, rolling_sum, streak_ids, value_runs
+from annals.operators.sequences import best_stretches, longest_streak, streak_ids, value_runs
 from annals.operators.timeline import Timeline
 from annals.plans.games.model import (
     GAME_ORDER,
@@ -43,83 +46,88 @@ def scoring_streak_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every player, with its streak above 10 points and that streak's length."""
     timeline = player_timeline(*read_box_scores(spark, data_dir))
     labelled = streak_ids(timeline, F.col("pts") > POINTS_THRESHOLD)
-    over_10 = F.col("passed").alias("over_10")
-    return labelled.select(
-        "player_id", "game_id", "game_date", "pts", over_10, "streak_id", "streak_so_far"
-    )
+    game = ["player_id", "game_id", "game_date", "pts"]
+    return labelled.selectExpr(*game, "passed AS over_10", "streak_id", "streak_so_far")
 
 
 def longest_streak_per_player(
     spark: SparkSession, data_dir: str, threshold: int = POINTS_THRESHOLD
 ) -> DataFrame:
-    """Each player's longest run of games above ``threshold`` points, the earliest of equals."""
+    """Each player's longest run of games above ``threshold`` points, the earliest of equals.
+
+    A player who never passes has a streak of length 0, without an id or ends.
+    """
     timeline = player_timeline(*read_box_scores(spark, data_dir))
-    described = [
-        F.when(F.col("streak_length") > 0, F.col(name)).alias(name)
-        for name in ("streak_id", "first_game_id", "last_game_id")
-    ]
-    return longest_streak(timeline, F.col("pts") > threshold).select(
-        "player_id", "streak_length", *described, F.col("events").alias("games_played")
+    return longest_streak(timeline, F.col("pts") > threshold).selectExpr(
+        "player_id",
+        "streak_length",
+        "if(streak_length > 0, streak_id, NULL) AS streak_id",
+        "first_game_id",
+        "if(streak_length > 0, last_game_id, NULL) AS last_game_id",
+        "events AS games_played",
     )
 
 
 def player_best_scoring_stretch(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """Each player's highest-scoring stretch of ``length`` games, the earliest of equals."""
     timeline = player_timeline(*read_box_scores(spark, data_dir))
-    stretch = F.struct(
-        "points",
-        F.least("position", F.lit(length)).alias("stretch_games"),
-        F.col("stretch_start").alias("first_game_id"),
-        F.col("game_id").alias("last_game_id"),
-        F.col("game_date").alias("end_date"),
+    return best_stretches(timeline, length, F.col("pts")).selectExpr(
+        "player_id",
+        "total AS points",
+        "stretch_rows AS stretch_games",
+        "stretch_start AS first_game_id",
+        "game_id AS last_game_id",
+        "game_date AS end_date",
     )
-    best = F.min_by(stretch, F.struct(-F.col("points"), "position")).alias("best")
-    stretches = rolling_sum(timeline, length, points=F.col("pts"))
-    return stretches.groupBy("player_id").agg(best).select("player_id", "best.*")
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of a player's dated games with one team, and the team that came next."""
+    """Each unbroken run of a player's dated games with one team, and the team that came next.
+
+    A player who is listed for several teams in one game counts for the one with the smallest id.
+    """
     details, games = read_box_scores(spark, data_dir)
-    listed = (
-        details.where(all_present("player_id", "team_id"))
-        .groupBy("player_id", "game_id")
-        .agg(F.min("team_id").alias("team_id"))
-    )
-    dated = with_game(listed, games, "game_date").where(F.isnotnull("game_date"))
-    return value_runs(Timeline.of(dated, ["player_id"], GAME_ORDER), ["team_id"]).select(
+    listed = details.where("player_id IS NOT NULL AND team_id IS NOT NULL")
+    teams = listed.groupBy("player_id", "game_id").agg(F.expr("min(team_id) AS team_id"))
+    dated = with_game(teams, games, "game_date").where("game_date IS NOT NULL")
+    timeline = Timeline.of(dated, ["player_id"], GAME_ORDER, raw=listed)
+    return value_runs(timeline, ["team_id"]).selectExpr(
         "player_id",
-        F.col("run_no").alias("stint_no"),
+        "run_no AS stint_no",
         "team_id",
-        F.col("run_start").alias("start_date"),
-        F.col("run_end").alias("end_date"),
-        F.col("run_rows").alias("games_listed"),
-        F.col("next.value.team_id").alias("next_team_id"),
+        "run_start AS start_date",
+        "run_end AS end_date",
+        "run_rows AS games_listed",
+        "next.value.team_id AS next_team_id",
     )
 
 
 def career_points_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date on which the career scoring record rose, with the new and previous holder."""
     details, games = read_box_scores(spark, data_dir)
-    # Both windows below see one row per day, so the calendar bounds them.
+    scored = details.where("player_id IS NOT NULL AND pts IS NOT NULL")
+    # Every window below sees one row per day, so the calendar bounds them.
     days = (
-        with_game(details.where(all_present("player_id", "pts")), games, "game_date")
-        .where(F.isnotnull("game_date"))
+        with_game(scored, games, "game_date")
+        .where("game_date IS NOT NULL")
         .groupBy("player_id", "game_date")
-        .agg(F.sum("pts").alias("points"))
+        .agg(F.expr("sum(pts) AS points"))
     )
     career = F.sum("points").over(Window.partitionBy("player_id").orderBy("game_date"))
-    leader = F.min(F.struct((-F.col("career")).alias("rank"), "player_id"))
     best = (
         days.withColumn("career", career)
         .groupBy("game_date")
-        .agg(leader["player_id"].alias("player_id"), F.max("career").alias("record_points"))
+        .agg(
+            F.expr("min(struct(-career, player_id)).player_id AS player_id"),
+            F.expr("max(career) AS record_points"),
+        )
     )
     by_date = Window.orderBy("game_date")
     standing = F.max("record_points").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-    previous = F.col("previous_points")
     records = best.withColumn("previous_points", standing).where(
-        previous.isNull() | (F.col("record_points") > previous)
+        "previous_points IS NULL OR record_points > previous_points"
     )
     holder_before = F.lag("player_id").over(by_date).alias("previous_player_id")
-    return records.select("game_date", "player_id", "record_points", holder_before, previous)
+    return records.select(
+        "game_date", "player_id", "record_points", holder_before, "previous_points"
+    )

@@ -49,6 +49,20 @@ SELECT game_id, team_id, player_id, pts, season, nickname AS team_name, won AS p
 FROM lines LEFT JOIN teams USING (team_id)
 """
 
+TEAM_GAME_OUTCOMES = f"""
+WITH {GAME_VIEWS},
+sides AS (
+    SELECT game_id, home_team_id AS team_id, 'home' AS venue, visitor_team_id AS opponent_id
+    FROM games
+    UNION
+    SELECT game_id, visitor_team_id, 'away', home_team_id
+    FROM games WHERE visitor_team_id IS DISTINCT FROM home_team_id
+)
+SELECT game_id, team_id, game_date, venue, opponent_id, count(*) AS detail_rows,
+       sum(pts)::BIGINT AS points, won
+FROM lines LEFT JOIN sides USING (game_id, team_id) WHERE team_id IS NOT NULL GROUP BY ALL
+"""
+
 _LINES_BY_GRAIN = f"""{GAME_VIEWS},
 by_grain AS (
     SELECT 'player_team' AS grain, * REPLACE (NULL AS season) FROM lines
@@ -126,6 +140,15 @@ stretches AS (
 SELECT DISTINCT ON (wins_mode) * FROM stretches ORDER BY wins_mode, wins DESC, team_id
 """
 
+BEST_STRETCH_PER_TEAM = f"""
+WITH rolling AS ({TEAM_ROLLING_WINS})
+SELECT DISTINCT ON (e.team_id) e.team_id, e.wins_last_90 AS wins,
+       e.game_no - s.game_no + 1 AS stretch_games, s.game_id AS first_game_id,
+       e.game_id AS last_game_id, e.game_date AS end_date
+FROM rolling e JOIN rolling s ON s.team_id = e.team_id AND s.game_no = greatest(1, e.game_no - 89)
+ORDER BY e.team_id, wins DESC, e.game_no
+"""
+
 TEAM_WINS_LAST_90_DAYS = f"""
 WITH {GAME_VIEWS},
 days AS (SELECT DISTINCT team_id, game_date FROM team_games)
@@ -231,6 +254,44 @@ WHERE NOT EXISTS (
 )
 """
 
+_PLAYER_CAREERS = f"""{GAME_VIEWS},
+played AS (
+    SELECT player_id, season AS played_in, count(DISTINCT game_id) AS n, sum(pts) AS scored
+    FROM lines WHERE player_id IS NOT NULL AND pts IS NOT NULL AND season BETWEEN 1996 AND 2022
+    GROUP BY ALL
+),
+so_far AS (
+    SELECT played.*, y::INT AS season
+    FROM played JOIN range(1996, 2023) AS calendar(y) ON played_in <= y
+)"""
+
+PLAYER_SEASON_CUMULATION = f"""
+WITH {_PLAYER_CAREERS}
+SELECT player_id, season, sum(if(played_in = season, n, 0))::BIGINT AS games_played,
+       sum(if(played_in = season, scored, 0))::BIGINT AS points, sum(n)::BIGINT AS career_games,
+       sum(scored)::BIGINT AS career_points, season - max(played_in) AS seasons_idle,
+       string_agg(concat(played_in, ':', scored), ',' ORDER BY played_in) AS season_points
+FROM so_far GROUP BY player_id, season
+"""
+
+PLAYER_SCORING_CLASS_HISTORY = f"""
+WITH {_PLAYER_CAREERS},
+snapshots AS (
+    SELECT player_id, season, max(played_in) = season AS is_active,
+           arg_max(CASE WHEN scored > 20 * n THEN 'star' WHEN scored > 15 * n THEN 'good'
+                        WHEN scored > 10 * n THEN 'average' ELSE 'bad' END, played_in)
+               AS scoring_class
+    FROM so_far GROUP BY player_id, season
+)
+SELECT player_id, scoring_class, is_active, min(season) AS start_season, max(season) AS end_season
+FROM (
+    SELECT *, season - row_number() OVER (
+        PARTITION BY player_id, scoring_class, is_active ORDER BY season) AS island
+    FROM snapshots
+)
+GROUP BY player_id, scoring_class, is_active, island
+"""
+
 SEASON_STANDINGS = """
 WITH decided AS (
     SELECT DISTINCT * FROM games

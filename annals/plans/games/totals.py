@@ -1,4 +1,8 @@
-"""Points and wins per player and team, per player and season, and per team, in one table."""
+"""Points and wins per player and team, per player and season, and per team, in one table.
+
+Every line counts, repeats included, and null keys form groups of their own. ``total_player_wins``
+counts the lines whose team won. Games won are counted at the team grain only, each of them once.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,10 @@ from pyspark.sql import functions as F
 from annals.operators.grains import multi_grain_totals
 from annals.operators.joins import join_null_safe
 from annals.plans.games.model import read_box_scores, team_games, with_result, with_team_name
-from annals.sources.inputs import read_input
+from annals.sources.inputs import loaded_since, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 GRAINS = {
     "player_team": ("player_id", "team_id"),
@@ -19,60 +24,52 @@ GRAINS = {
 }
 GROUP = ("grain", "player_id", "team_id", "season")
 _GROUP_SCHEMA = "grain string, player_id bigint, team_id bigint, season int"
+RUNNING_MEASURES = ("total_points", "total_player_wins", "total_team_wins")
 
 GAME_TOTALS = TableSpec(
     name="game_totals",
     schema=f"""{_GROUP_SCHEMA}, player_name string, team_name string, total_points bigint,
         total_player_wins bigint, total_team_wins bigint, total_home_wins bigint""",
-    key=GROUP,
-    labels={"grain": tuple(GRAINS)},
-    null_keys=True,
 )
 RUNNING_TOTALS = TableSpec(
     name="running_totals",
     schema=f"""{_GROUP_SCHEMA}, total_points bigint, total_player_wins bigint,
         total_team_wins bigint""",
-    key=GROUP,
-    labels={"grain": tuple(GRAINS)},
-    null_keys=True,
-)
-COUNTED_WINS = TableSpec(
-    "counted_wins", "team_id bigint, game_id bigint, home_won int", key=("team_id", "game_id")
+    upsert_key=GROUP,
 )
+COUNTED_WINS = TableSpec("counted_wins", "team_id bigint, game_id bigint, home_won int")
 
 
 def won_games(details: DataFrame, games: DataFrame) -> DataFrame:
     """One row per team and game that it won, with ``home_won``."""
-    return team_games(details, games).where(F.col("won") == 1)
+    return team_games(details, games).where("won = 1")
 
 
 def totals_by_grain(details: DataFrame, games: DataFrame, wins: DataFrame) -> DataFrame:
-    """The totals of some lines at all ``GRAINS``, crediting the teams with ``wins``.
-
-    Games won are counted at the team grain only, and that grain has no player name.
-    """
+    """The totals of some lines at all ``GRAINS``, crediting the teams with the games in ``wins``."""
     finest = (
         with_result(details, games, "season")
         .groupBy("player_id", "team_id", "season", "player_name")
-        .agg(F.sum("pts").alias("points"), F.sum("won").alias("wins"))
+        .agg(F.expr("sum(pts) AS points"), F.expr("sum(won) AS player_wins"))
     )
+    # The wins join the lines' groups as rows without a player, which spares a join afterwards.
     totals = multi_grain_totals(
-        finest,
+        finest.unionByName(wins.select("team_id", "home_won"), allowMissingColumns=True),
         GRAINS,
         player_name=F.max("player_name"),
         total_points=F.sum("points"),
-        total_player_wins=F.sum("wins"),
-    )
-    team_wins = wins.groupBy("team_id").agg(
-        F.count("*").alias("total_team_wins"), F.sum("home_won").alias("total_home_wins")
+        total_player_wins=F.sum("player_wins"),
+        team_wins=F.count("home_won"),
+        home_wins=F.expr("count_if(home_won = 1)"),
     )
-    is_team = F.col("grain") == "team"
-    at_team_grain = {
-        name: F.when(is_team, F.coalesce(name, F.lit(0)))
-        for name in ("total_team_wins", "total_home_wins")
-    }
-    return totals.join(team_wins, "team_id", "left").withColumns(
-        {**at_team_grain, "player_name": F.when(~is_team, F.col("player_name"))}
+    with_lines = totals.where("total_player_wins IS NOT NULL")
+    return with_lines.selectExpr(
+        *GROUP,
+        "if(grain = 'team', NULL, player_name) AS player_name",
+        "total_points",
+        "total_player_wins",
+        "if(grain = 'team', team_wins, NULL) AS total_team_wins",
+        "if(grain = 'team', home_wins, NULL) AS total_home_wins",
     )
 
 
@@ -92,12 +89,22 @@ class RunningTotals:
         self.counted_wins = Table(spark, folder, COUNTED_WINS)
 
     def add(self, details: DataFrame, games: DataFrame, tag: str) -> None:
-        """Add the lines of the load named ``tag``, once, however often this is called."""
-        wins, counted = won_games(details, games), self.counted_wins.read()
-        self.counted_wins.append(wins.join(counted, list(COUNTED_WINS.key), "left_anti"), tag)
+        """Add the lines of the load named ``tag``, once, however often this is called.
+
+        Only the groups that have a new line are written.
+        """
+        self.counted_wins.append_unseen(won_games(details, games), ["team_id", "game_id"], tag)
         unnamed = details.withColumn("player_name", F.lit(None).cast("string"))
         added = totals_by_grain(unnamed, games, self.counted_wins.read_load(tag))
-        self.totals.merge(added, _add_up, tag)
+        self.totals.upsert(self._plus_stored(added, details) if self.totals.loads() else added, tag)
+
+    def _plus_stored(self, added: DataFrame, details: DataFrame) -> DataFrame:
+        # Only the rows of these players can change, and those of the teams, whose player is null.
+        players = details.selectExpr("explode(array(player_id, NULL)) AS player_id")
+        stored = self.totals.read(among=players).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(added.selectExpr(*GROUP, *RUNNING_MEASURES, "true AS is_new"))
+        sums = [F.sum(name).alias(name) for name in RUNNING_MEASURES]
+        return both.groupBy(*GROUP).agg(*sums, F.expr("any(is_new) AS is_new")).where("is_new")
 
 
 def game_totals_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,24 +123,22 @@ def game_totals_increment(
     Returns each group that got a new line, with its points and team wins before and after.
     """
     details, games = read_box_scores(spark, data_dir)
-    is_new = F.col("loaded_at") >= F.lit(new_from).cast("timestamp_ntz")
+    is_new = loaded_since(new_from)
     running = RunningTotals(spark, scratch_folder(spark, "totals"))
     running.add(details.where(~is_new), games, "earlier")
     before = running.totals.read()
     running.add(details.where(is_new), games, "new")
+    after = running.totals.read_load("new")
 
     def side(totals: DataFrame, age: str) -> DataFrame:
-        points, wins = F.col("total_points"), F.col("total_team_wins")
-        return totals.select(*GROUP, points.alias(f"{age}_points"), wins.alias(f"{age}_team_wins"))
-
-    after = running.totals.read_load("new")
-    changes = join_null_safe(side(after, "new"), side(before, "old"), GROUP, "left")
-    old_wins = F.coalesce("old_team_wins", F.when(F.col("grain") == "team", 0))
-    return changes.select(
-        *GROUP, "old_points", "new_points", old_wins.alias("old_team_wins"), "new_team_wins"
+        return totals.selectExpr(
+            *GROUP, f"total_points AS {age}_points", f"total_team_wins AS {age}_team_wins"
+        )
+
+    return join_null_safe(side(after, "new"), side(before, "old"), GROUP, "left").selectExpr(
+        *GROUP,
+        "old_points",
+        "new_points",
+        "coalesce(old_team_wins, if(grain = 'team', 0, NULL)) AS old_team_wins",
+        "new_team_wins",
     )
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    measures = [name for name in totals.columns if name not in GROUP]
-    return totals.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in measures])

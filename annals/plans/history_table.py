@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.operators.scd import Versioning, scd2_backfill, scd2_change_kinds, scd2_step
-from annals.sources.tables import PeriodTable, TableSpec
+from annals.sources.loads import TableSpec
+from annals.sources.tables import PeriodTable
 
 
 class HistoryTable(PeriodTable):

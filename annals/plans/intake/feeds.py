@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from annals.concurrency import run_together
+from annals.errors import IntegrityError
 from annals.functions.csv_fields import parse_field, split_fields
-from annals.operators.integrity import IntegrityError
 from annals.operators.latest import latest_per_key
 from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 LINE_PLACE = ["file_name", "line_no"]
 _SOURCE_SCHEMA = "line_id bigint, file_name string, line_no int"
@@ -33,6 +35,7 @@ class Feed:
 
     @property
     def fields(self) -> StructType:
+        """The schema as a type."""
         return StructType.fromDDL(self.schema)
 
     @property
@@ -49,7 +52,8 @@ class Feed:
 GAMES_FEED = Feed("games", SCHEMAS["games"], required=("game_id",))
 BOX_SCORE_FEED = Feed(
     "game_details",
-    "game_id bigint, team_id bigint, team_city string, player_id bigint, player_name string, pts int",
+    """game_id bigint, team_id bigint, team_city string, player_id bigint, player_name string,
+    pts int""",
     required=("game_id",),
 )
 PLAYERS_FEED = Feed(
@@ -58,7 +62,7 @@ PLAYERS_FEED = Feed(
     required=("player_name", "current_season"),
 )
 
-GAMES = TableSpec("games", SCHEMAS["games"], key=("game_id",))
+GAMES = TableSpec("games", SCHEMAS["games"], primary_key=("game_id",))
 
 
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -94,21 +98,27 @@ def load_feed(lines: DataFrame, feed: Feed, folder: str, strict: bool = False) -
     ``IntegrityError`` before anything is written.
     """
     spark = lines.sparkSession
-    parsed = parse_feed(lines, feed)
-    rejected = parsed.where(F.isnotnull("reason"))
+    accepted, rejected = _split_feed(lines, feed)
     if strict and (first := rejected.orderBy("line_id").first()):
         raise IntegrityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
-    _append_unseen(Table(spark, folder, feed.quarantine), rejected)
-    _append_unseen(Table(spark, folder, feed.records), parsed.where(F.isnull("reason")))
+    run_together(
+        spark,
+        lambda: Table(spark, folder, feed.records).append_unseen(accepted, LINE_PLACE),
+        lambda: Table(spark, folder, feed.quarantine).append_unseen(rejected, LINE_PLACE),
+    )
 
 
 def upsert_games(lines: DataFrame, folder: str) -> None:
     """Upsert each game's last accepted line into the games table, quarantining rejected lines."""
     spark = lines.sparkSession
-    parsed = parse_feed(lines, GAMES_FEED)
-    _append_unseen(Table(spark, folder, GAMES_FEED.quarantine), parsed.where(F.isnotnull("reason")))
-    accepted = parsed.where(F.isnull("reason")).select("line_id", *GAMES_FEED.fields.names)
-    Table(spark, folder, GAMES).upsert(latest_per_key(accepted, GAMES.key, ["line_id"]))
+    accepted, rejected = _split_feed(lines, GAMES_FEED)
+    records = accepted.select("line_id", *GAMES_FEED.fields.names)
+    latest = latest_per_key(records, GAMES.primary_key, ["line_id"])
+    run_together(
+        spark,
+        lambda: Table(spark, folder, GAMES).upsert(latest),
+        lambda: Table(spark, folder, GAMES_FEED.quarantine).append_unseen(rejected, LINE_PLACE),
+    )
 
 
 def game_details_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +150,9 @@ def games_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.read().join(before, "game_id", "left").withColumn("origin", origin).drop("before")
 
 
-def _append_unseen(table: Table, rows: DataFrame) -> None:
-    table.append(rows.join(table.read(), LINE_PLACE, "left_anti"))
+def _split_feed(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    parsed = parse_feed(lines, feed)
+    return parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
 
 
 def _load_and_list(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

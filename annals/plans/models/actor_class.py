@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.bands import band_classify
 from annals.plans.films.model import QUALITY, in_scope, read_credits
-from annals.plans.models.store import StoredModel
+from annals.plans.models.store import NUMBER, StoredModel
 from annals.sources.scratch import materialize, scratch_folder
 
 FEATURES = ("last_rating", "recent_rating", "trust", "trusted_rating")
@@ -41,18 +41,18 @@ def run_rating_model(credits: DataFrame, folder: str, train_through: int = 2014)
     """Train on years up to ``train_through``, score the later ones, and store model and errors."""
     examples = materialize(rating_features(credits), "examples")
     is_training = F.col("year") <= train_through
-    model = StoredModel(credits.sparkSession, folder, logistic=False)
-    model.train(examples.where(is_training), FEATURES, "avg_rating")
-    predicted = F.least(F.greatest(model.prediction(), F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    scored = examples.where(~is_training).select(
+    model = StoredModel(credits.sparkSession, folder)
+    model.train(examples.where(is_training), FEATURES, "avg_rating", NUMBER)
+    on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    scored = model.score(examples.where(~is_training)).withColumn("prediction", on_scale)
+    model.report_errors(scored, "avg_rating")
+    return scored.select(
         "actorid",
         "year",
         "avg_rating",
-        predicted.alias("predicted_rating"),
-        band_classify(predicted, QUALITY).alias("predicted_class"),
+        F.col("prediction").alias("predicted_rating"),
+        band_classify(F.col("prediction"), QUALITY).alias("predicted_class"),
     )
-    model.report_errors(scored, "predicted_rating", "avg_rating")
-    return scored
 
 
 def predict_actor_class(spark: SparkSession, data_dir: str) -> DataFrame:

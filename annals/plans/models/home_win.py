@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from annals.functions.windows import trailing_sum
 from annals.plans.games.model import both_sides, decided_games
-from annals.plans.models.store import StoredModel
+from annals.plans.models.store import CHANCE, StoredModel
 from annals.sources.inputs import read_input
 from annals.sources.scratch import materialize, scratch_folder
 
-# The horizons of a team's form, each with its first day relative to the day of play.
-HORIZONS = {"season_form": -200, "recent_form": -3 * 365, "lifetime_form": Window.unboundedPreceding}
+# The horizons of a team's form, in days before the day of play.
+HORIZONS = {"season_form": 200, "recent_form": 3 * 365, "lasting_form": 30 * 365}
 # Wins and losses credited in advance, which pull a short record towards an even one.
 PRIOR_GAMES = 10
 
@@ -22,20 +23,19 @@ def form_features(games: DataFrame) -> DataFrame:
     Form is the log-odds of a team's wins on strictly earlier dates, and 0 without any. It is
     computed per team and day, so the calendar bounds the windows.
     """
-    dated = decided_games(games).where(F.isnotnull("game_date"))
+    dated = decided_games(games).where("game_date IS NOT NULL")
     days = both_sides(dated).groupBy("team_id", "game_date")
-    results = days.agg(F.sum("won").alias("wins"), F.sum(1 - F.col("won")).alias("losses"))
-    by_day = Window.partitionBy("team_id").orderBy(F.col("day"))
-
-    def form(first_day: int) -> Column:
-        wins, losses = (
-            F.coalesce(F.sum(name).over(by_day.rangeBetween(first_day, -1)), F.lit(0))
-            for name in ("wins", "losses")
-        )
+    results = days.agg(F.expr("sum(won) AS wins"), F.expr("sum(1 - won) AS losses"))
+    by_day = Window.partitionBy("team_id").orderBy("day")
+
+    def form(horizon: int) -> Column:
+        wins = trailing_sum(F.col("wins"), by_day.rangeBetween, -horizon, -1)
+        losses = trailing_sum(F.col("losses"), by_day.rangeBetween, -horizon, -1)
         return F.log((wins + PRIOR_GAMES) / (losses + PRIOR_GAMES))
 
+    all_horizons = F.struct(*[form(horizon).alias(name) for name, horizon in HORIZONS.items()])
     forms = results.withColumn("day", F.unix_date("game_date")).select(
-        "team_id", "game_date", F.struct(*[form(day).alias(name) for name, day in HORIZONS.items()])
+        "team_id", "game_date", all_horizons
     )
     for side in ("home", "visitor"):
         keys = [f"{side}_team_id", "game_date"]
@@ -48,13 +48,11 @@ def run_home_win_model(games: DataFrame, folder: str, train_through: int = 2017)
     """Train on seasons up to ``train_through``, score the later ones, store model and errors."""
     examples = materialize(form_features(games), "examples")
     is_training = F.col("season") <= train_through
-    model = StoredModel(games.sparkSession, folder, logistic=True)
-    model.train(examples.where(is_training), list(HORIZONS), "home_team_wins")
-    scored = examples.where(~is_training).select(
-        "game_id", "home_team_wins", model.prediction().alias("probability")
-    )
-    model.report_errors(scored, "probability", "home_team_wins")
-    return scored
+    model = StoredModel(games.sparkSession, folder)
+    model.train(examples.where(is_training), list(HORIZONS), "home_team_wins", CHANCE)
+    scored = model.score(examples.where(~is_training))
+    model.report_errors(scored, "home_team_wins")
+    return scored.selectExpr("game_id", "home_team_wins", "prediction AS probability")
 
 
 def predict_home_win(spark: SparkSession, data_dir: str) -> DataFrame:

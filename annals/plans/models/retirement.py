@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.functions.conditions import indicator
-from annals.plans.models.store import StoredModel
+from annals.plans.models.store import CHANCE, StoredModel
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
 from annals.sources.inputs import read_input
 from annals.sources.scratch import materialize, scratch_folder
 
 FEATURES = ("age", "past_prime", "age_unknown", "seasons_played", "seasons_out", "just_back")
-# Ages in years: assumed at a debut without a birth year, at a player's best, and the plausible ones.
+# Ages: assumed at a debut without a birth year, at a player's best, and the plausible extremes.
 DEBUT_AGE, PRIME_AGE, YOUNGEST, OLDEST = 21, 27, 15, 50
 
 
@@ -32,13 +32,12 @@ def retirement_features(players: DataFrame) -> DataFrame:
     season, active = F.col("season"), F.col("active")
     born = F.last("born", ignorenulls=True).over(career)
     age = season - F.coalesce(born, F.first(season).over(career) - DEBUT_AGE)
+    next_is_listed = F.lead(season).over(career) == season + 1
     described = seasons.select(
         "player_name",
         season,
         active,
-        F.when(F.lead(season).over(career) == season + 1, ~F.lead(active).over(career)).alias(
-            "retired"
-        ),
+        F.when(next_is_listed, ~F.lead(active).over(career)).alias("retired"),
         F.least(F.greatest(age, F.lit(YOUNGEST)), F.lit(OLDEST)).alias("age"),
         indicator(born.isNull()).alias("age_unknown"),
         F.count_if(active).over(career).alias("seasons_played"),
@@ -56,10 +55,10 @@ def run_retirement_model(players: DataFrame, folder: str, train_through: int = 2
     """
     examples = materialize(retirement_features(players).where(F.isnotnull("retired")), "examples")
     is_training = F.col("season") <= train_through
-    model = StoredModel(players.sparkSession, folder, logistic=True)
-    model.train(examples.where(is_training), FEATURES, "retired")
-    scored = examples.where(~is_training).select(
-        "player_name", "season", "retired", model.prediction().alias("probability")
+    model = StoredModel(players.sparkSession, folder)
+    model.train(examples.where(is_training), FEATURES, "retired", CHANCE)
+    scored = model.score(examples.where(~is_training)).selectExpr(
+        "player_name", "season", "retired", "prediction AS probability"
     )
     labelled = scored.withColumn("label", F.col("retired").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

@@ -8,73 +8,76 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.sources.tables import Table, TableSpec
+from annals.sources.loads import TableSpec
+from annals.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-MODEL = TableSpec("model", "baseline double, intercept double, weights map<string, double>")
+# The families of model: one predicts the chance of a 0/1 label, the other a number.
+CHANCE, NUMBER = "binomial", "gaussian"
+
+MODEL = TableSpec(
+    "model", "family string, baseline double, intercept double, weights map<string, double>"
+)
 METRICS = TableSpec("metrics", "metric string, value double")
 
 # A slight ridge penalty keeps the weights finite when features are redundant or examples few.
-_PENALTY = 1e-4
+_PENALTY = 1e-5
+_TOLERANCE = 1e-3
 
 
 class StoredModel:
-    """A model's weights and its latest ``metrics``, stored under one folder.
-
-    A ``logistic`` model predicts the chance of a 0/1 label; any other predicts a number.
-    """
+    """A model's weights and its latest ``metrics``, stored under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, logistic: bool) -> None:
-        self.logistic = logistic
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.model = Table(spark, folder, MODEL)
         self.metrics = Table(spark, folder, METRICS)
 
-    def train(self, examples: DataFrame, features: Sequence[str], label: str) -> None:
+    def train(self, examples: DataFrame, features: Sequence[str], label: str, family: str) -> None:
         """Fit and store the model, and as its baseline the mean label. No examples give zeros."""
         examples = examples.select(*features, F.col(label).cast("double").alias("label"))
+        baseline = examples.agg(F.avg("label")).first()[0]
         intercept, weights = 0.0, [0.0] * len(features)
-        if not examples.isEmpty():
-            learner = LogisticRegression(tol=1e-5) if self.logistic else LinearRegression()
+        if baseline is not None:
             vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-            fitted = learner.setRegParam(_PENALTY).fit(vectors.transform(examples))
+            learner = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=_TOLERANCE)
+            fitted = learner.fit(vectors.transform(examples))
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        self.model.replace(
-            examples.agg(
-                F.avg("label").alias("baseline"),
-                F.lit(intercept).alias("intercept"),
-                F.map_from_arrays(F.lit(list(features)), F.lit(weights)).alias("weights"),
-            )
+        row = self._one_row().select(
+            F.lit(family).alias("family"),
+            F.lit(baseline).alias("baseline"),
+            F.lit(intercept).alias("intercept"),
+            F.map_from_arrays(F.lit(list(features)), F.lit(weights)).alias("weights"),
         )
+        self.model.replace(row)
 
-    def prediction(self) -> Column:
-        """The stored model as an expression over the feature columns."""
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add the stored model's ``prediction``, and the constant ``baseline`` that it must beat."""
         stored = self.model.read().first()
         terms = (F.col(feature) * weight for feature, weight in sorted(stored.weights.items()))
-        score = sum(terms, F.lit(stored.intercept))
-        return 1 / (1 + F.exp(-score)) if self.logistic else score
+        linear = sum(terms, F.lit(stored.intercept))
+        prediction = 1 / (1 + F.exp(-linear)) if stored.family == CHANCE else linear
+        return examples.withColumns({"prediction": prediction, "baseline": F.lit(stored.baseline)})
 
-    def report_errors(self, scored: DataFrame, predicted: str, label: str) -> None:
-        """Report the squared errors of the predictions and of always predicting the baseline."""
-        actual = F.col(label).cast("double")
-        guesses = {"model": F.col(predicted), "baseline": F.lit(self.model.read().first().baseline)}
+    def report_errors(self, scored: DataFrame, label: str) -> None:
+        """Report the squared errors of the prediction and of the baseline on ``score``d rows."""
         errors = []
-        for name, guess in guesses.items():
-            mean_squared = F.avg((guess - actual) ** 2)
-            errors += [mean_squared.alias(f"{name}_mse"), F.sqrt(mean_squared).alias(f"{name}_rmse")]
+        for guess in ("prediction", "baseline"):
+            squared = F.avg((F.col(guess) - F.col(label).cast("double")) ** 2)
+            errors += [squared.alias(f"{guess}_mse"), F.sqrt(squared).alias(f"{guess}_rmse")]
         self.report(**scored.agg(*errors).first().asDict())
 
     def report(self, **metrics: float | None) -> None:
         """Log and store measures of the model's quality."""
         log.info("%s: %s", self.model.path, metrics)
-        rows = [
-            F.struct(F.lit(name).alias("metric"), F.lit(value).cast("double").alias("value"))
-            for name, value in metrics.items()
-        ]
-        self.metrics.replace(self.model.read().select(F.inline(F.array(*rows))))
+        by_name = F.map_from_arrays(F.lit(list(metrics)), F.lit(list(metrics.values())))
+        self.metrics.replace(self._one_row().select(F.explode(by_name).alias("metric", "value")))
+
+    def _one_row(self) -> DataFrame:
+        return self.spark.range(1, numPartitions=1)

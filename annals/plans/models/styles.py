@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from annals.functions.conditions import all_present
 from annals.plans.games.model import read_box_scores, with_game
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import materialize, scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 # Each rate per 36 minutes, and the statistic that it is made from.
 RATES = {"pts_per_36": "pts", "reb_per_36": "reb", "ast_per_36": "ast"}
@@ -41,7 +42,8 @@ def learn_styles(rates: DataFrame, table: Table, styles: int = 4, seed: int = 1)
     )
     scaling = moments.first()
     if None in scaling.means:
-        return table.create()
+        table.create()
+        return
     points = rates.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
     fitted = KMeans(k=styles, seed=seed, maxIter=100, tol=5e-3).fit(points)
     centres = F.array(*[F.lit(centre.tolist()) for centre in fitted.clusterCenters()])

@@ -1,34 +1,36 @@
-"""Growth, retention and survival of the player population.
+"""Growth, retention, survival and comebacks in the player population.
 
-Each report first reduces the players to a few rows per season. Its windows run over those.
+The windows here run over totals with one row per season or career length, never over players.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.operators.states import activity_summary, state_backfill
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON, RETIREMENT, STATES
 from annals.sources.inputs import read_input
 
+# The columns of the growth account, and the state that each one counts.
+COUNTED_STATES = {
+    "new_players": STATES.new,
+    "continued": STATES.continued,
+    "retired": STATES.lapsed,
+    "returned": STATES.returned,
+    "stayed_retired": STATES.stayed_lapsed,
+    "stale": STATES.unknown,
+}
+
 
 def player_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: the players in each state, the active ones, and the share retained."""
     players = read_input(spark, data_dir, "players")
-    counted = {
-        "new_players": STATES.new,
-        "continued": STATES.continued,
-        "retired": STATES.lapsed,
-        "returned": STATES.returned,
-        "stayed_retired": STATES.stayed_lapsed,
-        "stale": STATES.unknown,
-    }
     state = F.col(RETIREMENT.state)
     ledger = state_backfill(players, RETIREMENT, FIRST_SEASON, LAST_SEASON)
     years = ledger.groupBy("year").agg(
-        *[F.count_if(state == label).alias(name) for name, label in counted.items()],
-        F.count_if(F.col(RETIREMENT.last_active) == F.col("year")).alias("active"),
+        *[F.count_if(state == label).alias(name) for name, label in COUNTED_STATES.items()],
+        F.expr("count_if(last_active_year = year) AS active"),
     )
     active_before = F.lag("active").over(Window.orderBy("year"))
     return years.withColumn("retention", F.try_divide("continued", active_before))
@@ -36,47 +38,56 @@ def player_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per debut season and later season: who is active, and who has never missed one."""
-    debut = F.col("active_in")[0]
-    years_since = F.explode(F.sequence(F.lit(0), LAST_SEASON - debut))
-    followed = _careers(spark, data_dir).select(
-        "active_in", debut.alias("cohort_year"), years_since.alias("years_since")
+    followed = _careers(spark, data_dir).selectExpr(
+        "active_in",
+        "active_in[0] AS cohort_year",
+        f"posexplode(sequence(active_in[0], {LAST_SEASON})) AS (years_since, season)",
     )
-    season = F.col("cohort_year") + F.col("years_since")
     cohorts = followed.groupBy("cohort_year", "years_since").agg(
-        F.count("*").alias("cohort_size"),
-        F.count_if(F.array_contains("active_in", season)).alias("active"),
+        F.expr("count(*) AS cohort_size"),
+        F.expr("count_if(array_contains(active_in, season)) AS active"),
         # Only without a break is the nth active season n seasons after the debut.
-        F.count_if(F.get("active_in", "years_since") == season).alias("unbroken"),
+        F.expr("count_if(get(active_in, years_since) = season) AS unbroken"),
     )
-    return cohorts.withColumn("retention", F.col("active") / F.col("cohort_size"))
+    return cohorts.selectExpr("*", "active / cohort_size AS retention")
 
 
 def player_career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Kaplan-Meier curve of career lengths.
+    """The Kaplan-Meier curve of career lengths, breaks included.
 
     Careers that reach the last season are censored. Those that were already running in the first
     season are left out, because their start is unknown.
     """
-    debut, latest = F.array_min("active_in"), F.array_max("active_in")
-    lengths = (
-        _careers(spark, data_dir)
-        .where(debut > FIRST_SEASON)
-        .groupBy((latest - debut + 1).alias("length"), (latest < LAST_SEASON).alias("over"))
-        .agg(F.count("*").alias("careers"))
+    careers = _careers(spark, data_dir).where(f"array_min(active_in) > {FIRST_SEASON}")
+    lengths = careers.groupBy(
+        F.expr("array_max(active_in) - array_min(active_in) + 1 AS length"),
+        F.expr(f"array_max(active_in) < {LAST_SEASON} AS is_over"),
+    ).agg(F.expr("count(*) AS careers"))
+    lived = lengths.selectExpr("*", "explode(sequence(1, length)) AS seasons")
+    table = lived.groupBy("seasons").agg(
+        F.expr("sum(careers) AS at_risk"),
+        F.expr("sum(if(length = seasons AND is_over, careers, 0)) AS ended"),
+        F.expr("sum(if(length = seasons AND NOT is_over, careers, 0)) AS still_playing"),
     )
+    surviving = F.expr("1 - ended / at_risk")
+    return table.withColumn("survival", F.product(surviving).over(Window.orderBy("seasons")))
 
-    def stopping_here(condition: Column) -> Column:
-        stops = (F.col("length") == F.col("seasons")) & condition
-        return F.sum(F.when(stops, F.col("careers")).otherwise(0))
 
-    lived = lengths.withColumn("seasons", F.explode(F.sequence(F.lit(1), "length")))
-    table = lived.groupBy("seasons").agg(
-        F.sum("careers").alias("at_risk"),
-        stopping_here(F.col("over")).alias("ended"),
-        stopping_here(~F.col("over")).alias("still_playing"),
+def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return from retirement: the seasons missed, and those played before and from then on.
+
+    These are the ledger's 'Returned from Retirement' rows, described by the break that they end.
+    """
+    seasons = _careers(spark, data_dir).selectExpr(
+        "player_name", "active_in", "posexplode(active_in) AS (seasons_before, season)"
     )
-    surviving = 1 - F.col("ended") / F.col("at_risk")
-    return table.withColumn("survival", F.product(surviving).over(Window.orderBy("seasons")))
+    return seasons.selectExpr(
+        "player_name",
+        "season",
+        "season - get(active_in, seasons_before - 1) - 1 AS seasons_missed",
+        "seasons_before",
+        "size(active_in) - seasons_before AS seasons_after",
+    ).where("seasons_missed > 0")
 
 
 def _careers(spark: SparkSession, data_dir: str) -> DataFrame:

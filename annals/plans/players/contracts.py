@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.operators.intervals import (
     audit_spans,
     has_valid_bounds,
@@ -14,8 +15,9 @@ from annals.operators.intervals import (
 from annals.operators.scd import Versioning, scd2_rewind
 from annals.plans.games.model import read_box_scores, with_game
 from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 
 CONTRACTS = Versioning(
     key=("player_id",),
@@ -30,7 +32,6 @@ REPAIRED_CONTRACTS = TableSpec(
     schema="""
         player_id bigint, start_season int, end_season int, court_role string,
         contract_type string""",
-    key=("player_id", "start_season"),
 )
 REJECTED_CONTRACTS = TableSpec("rejected_contracts", SCHEMAS["players_scd"])
 
@@ -43,9 +44,13 @@ def ruling_contracts(delivered: DataFrame) -> DataFrame:
 def store_repaired_contracts(delivered: DataFrame, folder: str) -> Table:
     """Store the repaired history, and beside it the rows with null or inverted bounds."""
     spark = delivered.sparkSession
-    Table(spark, folder, REJECTED_CONTRACTS).replace(delivered.where(~has_valid_bounds(CONTRACTS)))
     repaired = Table(spark, folder, REPAIRED_CONTRACTS)
-    repaired.replace(ruling_contracts(delivered))
+    rejected = Table(spark, folder, REJECTED_CONTRACTS)
+    run_together(
+        spark,
+        lambda: repaired.replace(ruling_contracts(delivered)),
+        lambda: rejected.replace(delivered.where(~has_valid_bounds(CONTRACTS))),
+    )
     return repaired
 
 

@@ -1,11 +1,14 @@
-"""The ledger of new, continuing, retired and returning players."""
+"""The ledger of new, continuing, retired and returning players.
+
+It has a row per name and season from the name's first listing on, so that a question such as "who
+came back in 2019?" reads one partition. ``annals.operators.states`` defines the states.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from annals.operators.states import state_backfill, state_step
 from annals.plans.players.model import (
@@ -17,8 +20,9 @@ from annals.plans.players.model import (
 )
 from annals.sources.csv import read_csv, write_csv
 from annals.sources.inputs import read_input
+from annals.sources.loads import Load
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Load, PeriodTable
+from annals.sources.tables import PeriodTable
 
 log = logging.getLogger(__name__)
 
@@ -99,4 +103,4 @@ def player_state_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
     export = f"{folder}/export"
     write_csv(ledger.read(), export)
-    return with_years_as_text(read_csv(spark, export, LEDGER.schema).where(F.col("year") > 2017))
+    return with_years_as_text(read_csv(spark, export, LEDGER.schema).where("year > 2017"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.lists import comma_separated
 from annals.operators.states import Lifecycle, StateLabels
-from annals.sources.tables import TableSpec
+from annals.sources.loads import TableSpec
 
 FIRST_SEASON, LAST_SEASON = 1996, 2022
 
@@ -38,7 +38,7 @@ LEDGER = TableSpec(
     schema="""
         player_name string, year int, first_active_year int, last_active_year int,
         yearly_active_state string, years_active array<int>""",
-    key=("player_name", "year"),
+    primary_key=("player_name", "year"),
     labels={"yearly_active_state": STATES},
     period="year",
 )

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.functions.names import normalized_name
+from annals.operators.joins import join_null_safe
 from annals.sources.inputs import read_input
 
 
 def roster_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per team and season: who stayed, returned, transferred in or debuted, and who departed."""
+    """Per team and season: who stayed, returned, transferred in or debuted, and who departed.
+
+    The first four add up to the roster. A traded player is on several rosters in one season.
+    """
     listings = read_input(spark, data_dir, "player_seasons")
     spots = listings.select("player_id", "team_id", "season").dropna().distinct()
-    season = F.col("season").cast("bigint")
-    with_team = Window.partitionBy("player_id", "team_id").orderBy("season")
-    spots = spots.withColumn("debut", F.min("season").over(Window.partitionBy("player_id")))
-    spots = spots.withColumn("since_here", season - F.lag("season").over(with_team))
-
-    since_here, is_debut = F.col("since_here"), F.col("debut") == season
+    spots = spots.selectExpr("*", "min(season) OVER (PARTITION BY player_id) AS debut").selectExpr(
+        "*", "lag(season) OVER (PARTITION BY player_id, team_id ORDER BY season) AS last_here"
+    )
     rosters = spots.groupBy("team_id", "season").agg(
-        F.count("*").alias("roster_size"),
-        F.count_if(since_here == 1).alias("stayed"),
-        F.count_if(since_here > 1).alias("returned"),
-        F.count_if(since_here.isNull() & ~is_debut).alias("transferred"),
-        F.count_if(is_debut).alias("debuts"),
+        F.expr("count(*) AS roster_size"),
+        F.expr("count_if(last_here + 1 = season) AS stayed"),
+        F.expr("count_if(last_here + 1 < season) AS returned"),
+        F.expr("count_if(last_here IS NULL AND debut < season) AS transferred"),
+        F.expr("count_if(debut = season) AS debuts"),
     )
     team = Window.partitionBy("team_id").orderBy("season")
-    follows_on = F.lag("season").over(team) == season - 1
+    follows_on = F.lag("season").over(team) + 1 == F.col("season")
     departed = F.when(follows_on, F.lag("roster_size").over(team) - F.col("stayed")).otherwise(0)
     return rosters.withColumn("departed", departed)
 
@@ -37,35 +38,31 @@ def link_names(players: DataFrame, player_seasons: DataFrame) -> DataFrame:
 
     The likeliest id shares the most seasons with the name's active ones; ties go to the smallest.
     """
+    name = normalized_name(F.col("player_name")).alias("name")
     spellings = (
-        players.where(F.isnotnull("player_name"))
+        players.where("player_name IS NOT NULL")
         .groupBy("player_name")
-        .agg(F.collect_set(F.when(F.col("is_active"), F.col("current_season"))).alias("active"))
-        .withColumn("name", normalized_name(F.col("player_name")))
+        .agg(F.expr("collect_set(current_season) FILTER (WHERE is_active) AS active"))
+        .select("*", name)
     )
-    identities = player_seasons.groupBy("player_id").agg(
-        F.collect_set("player_name").alias("spellings"),
-        F.sort_array(F.collect_set("season")).alias("seasons"),
+    bearers = player_seasons.select("player_id", "player_name").distinct().select("player_id", name)
+    careers = player_seasons.groupBy("player_id").agg(
+        F.expr("sort_array(collect_set(season)) AS seasons")
     )
     # Namesakes with the same seasons can only be told apart by id, so one row stands for them all.
     # However common a name is, a spelling meets only its distinct sets of seasons.
     namesakes = (
-        identities.select("player_id", "seasons", F.explode("spellings").alias("spelling"))
-        .select("player_id", "seasons", normalized_name(F.col("spelling")).alias("name"))
-        .distinct()
+        join_null_safe(bearers.distinct(), careers, ["player_id"], "inner")
         .groupBy("name", "seasons")
-        .agg(F.min("player_id").alias("player_id"), F.count("*").alias("ids"))
+        .agg(F.expr("min(player_id) AS player_id"), F.expr("count(*) AS ids"))
     )
-    shared = F.array_size(F.array_intersect("active", "seasons")).cast("bigint")
-    best = F.min(F.struct((-shared).alias("rank"), "player_id", shared.alias("shared")))
-    return (
-        spellings.join(namesakes, "name", "left")
-        .groupBy("player_name")
-        .agg(
-            F.coalesce(F.sum("ids"), F.lit(0)).alias("candidates"),
-            best["player_id"].alias("player_id"),
-            best["shared"].alias("shared_seasons"),
-        )
+    pairs = spellings.join(namesakes, "name", "left").selectExpr(
+        "*", "bigint(array_size(array_intersect(active, seasons))) AS shared"
+    )
+    return pairs.groupBy("player_name").agg(
+        F.expr("coalesce(sum(ids), 0) AS candidates"),
+        F.expr("min(struct(-shared, player_id)).player_id AS player_id"),
+        F.expr("max(shared) AS shared_seasons"),
     )
 
 

@@ -170,6 +170,16 @@ life_table AS (
 SELECT *, product(1 - ended / at_risk) OVER (ORDER BY seasons) AS survival FROM life_table
 """
 
+PLAYER_COMEBACKS = f"""
+WITH {LEDGER}
+SELECT player_name, year AS season, year - max(f.season) FILTER (f.season < year) - 1
+           AS seasons_missed,
+       (count(*) FILTER (f.season < year))::INT AS seasons_before,
+       (count(*) FILTER (f.season >= year))::INT AS seasons_after
+FROM ledger JOIN flags f USING (player_name)
+WHERE yearly_active_state = 'Returned from Retirement' AND flag GROUP BY player_name, year
+"""
+
 ROSTER_TURNOVER = """
 WITH spots AS (
     SELECT DISTINCT player_id, team_id, season FROM player_seasons

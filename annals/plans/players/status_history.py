@@ -13,8 +13,8 @@ from annals.operators.states import period_flags
 from annals.plans.history_table import HistoryTable
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON, RETIREMENT
 from annals.sources.inputs import read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import TableSpec
 
 STATUS = Versioning(
     key=("player_name",),
@@ -29,7 +29,7 @@ STATUS_HISTORY = TableSpec(
     schema="""
         player_name string, start_season int, end_season int, is_active boolean,
         current_season int""",
-    key=("player_name", "start_season", "current_season"),
+    primary_key=("player_name", "start_season", "current_season"),
     period="current_season",
 )
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators.integrity import domain_violations, key_violations, orphans, require_labels
+from annals.operators import integrity
 from annals.operators.joins import union_all
 from annals.operators.latest import latest_per_key
 from annals.plans.games.model import RESULT_COLUMNS, distinct_games, read_box_scores
@@ -39,12 +39,12 @@ LINKS = {
 }
 
 
-def input_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or repeated value of the ``KEYS``, as text, with the rows that hold it."""
 
     def report(table: str, key: tuple[str, ...]) -> DataFrame:
         parts = F.array(*[F.col(name).cast("string") for name in key])
-        return key_violations(read_input(spark, data_dir, table), key).select(
+        return integrity.key_violations(read_input(spark, data_dir, table), key).select(
             F.lit(table).alias("table_name"),
             F.get(parts, 0).alias("key_1"),
             F.get(parts, 1).alias("key_2"),
@@ -55,14 +55,15 @@ def input_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(report(table, key) for table, key in KEYS.items())
 
 
-def input_domain_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def domain_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every value outside the ``LABELS``. With ``strict``, one raises ``IntegrityError``."""
 
     def report(table: str) -> DataFrame:
         rows = read_input(spark, data_dir, table)
         if strict:
-            require_labels(rows, LABELS[table])
-        return domain_violations(rows, LABELS[table]).select(F.lit(table).alias("table_name"), "*")
+            integrity.require_labels(rows, LABELS[table], table)
+        found = integrity.domain_violations(rows, LABELS[table])
+        return found.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(report, LABELS))
 
@@ -72,33 +73,34 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(check: str, table: str, counterpart: str, column: str) -> DataFrame:
         rows, known = read_input(spark, data_dir, table), read_input(spark, data_dir, counterpart)
-        return orphans(rows, known, column).select(F.lit(check).alias("check_name"), "*")
+        return integrity.orphans(rows, known, column).select(F.lit(check).alias("check_name"), "*")
 
     return union_all(report(check, *link) for check, link in LINKS.items())
 
 
 def game_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games whose result is missing or disagrees with the latest lines of their box score."""
+    """Games whose result is missing or disagrees with the latest lines of their box score.
+
+    Wins are taken from ``games`` everywhere else, so these are the games whose wins are in doubt.
+    """
     details, games = read_box_scores(spark, data_dir)
     line, precedence = ["game_id", "team_id", "player_id"], ["loaded_at", "pts"]
     latest = latest_per_key(details.select(*line, *precedence), line, precedence)
-    scores = latest.groupBy("game_id", "team_id").agg(F.sum("pts").alias("points"))
-
-    def points_of(side: str) -> Column:
-        return F.max(F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col("points")))
-
+    scores = latest.groupBy("game_id", "team_id").agg(F.expr("sum(pts) AS points"))
     scored = (
         distinct_games(games, *RESULT_COLUMNS)
         .join(scores, "game_id", "left")
         .groupBy("game_id", "home_team_wins")
-        .agg(points_of("home").alias("home_points"), points_of("visitor").alias("visitor_points"))
-    )
-    result, home, visitor = F.col("home_team_wins"), F.col("home_points"), F.col("visitor_points")
-    problem = (
-        F.when(home.isNull() | visitor.isNull(), "no_box_score")
-        .when(result.isNull() | ~result.isin(0, 1), "no_result")
-        .when(home == visitor, "tied")
-        .when((result == 1) != (home > visitor), "wrong_winner")
+        .agg(
+            F.expr("max(points) FILTER (WHERE team_id = home_team_id) AS home_points"),
+            F.expr("max(points) FILTER (WHERE team_id = visitor_team_id) AS visitor_points"),
+        )
     )
-    judged = scored.select("game_id", problem.alias("problem"), result, home, visitor)
-    return judged.where(F.isnotnull("problem"))
+    problem = """
+        CASE WHEN home_points IS NULL OR visitor_points IS NULL THEN 'no_box_score'
+             WHEN home_team_wins IS NULL OR home_team_wins NOT IN (0, 1) THEN 'no_result'
+             WHEN home_points = visitor_points THEN 'tied'
+             WHEN (home_team_wins = 1) <> (home_points > visitor_points) THEN 'wrong_winner'
+        END AS problem"""
+    judged = scored.selectExpr("game_id", problem, "* EXCEPT (game_id)")
+    return judged.where("problem IS NOT NULL")

@@ -11,7 +11,7 @@ SELECT '{0}', {1}::VARCHAR, NULL, if({1} IS NULL, 'null_key', 'duplicate'), coun
 FROM {0} GROUP BY {1} HAVING {1} IS NULL OR count(*) > 1
 """
 
-INPUT_KEY_VIOLATIONS = "UNION ALL".join(
+KEY_VIOLATIONS = "UNION ALL".join(
     [
         _KEY_CHECK.format("actor_films", "actorid", "filmid"),
         _KEY_CHECK.format("players", "player_name", "current_season"),
@@ -27,7 +27,7 @@ SELECT '{0}' AS table_name, '{1}' AS column_name, {1}::VARCHAR AS bad_value, cou
 FROM {0} WHERE {1} NOT IN ({2}) GROUP BY {1}
 """
 
-INPUT_DOMAIN_VIOLATIONS = "UNION ALL".join(
+DOMAIN_VIOLATIONS = "UNION ALL".join(
     [
         _LABEL_CHECK.format("players_scd", "court_role", "'guard', 'forward', 'center'"),
         _LABEL_CHECK.format(

@@ -1,4 +1,4 @@
-"""CSV files that give back exactly what was written.
+"""CSV files that give back exactly what was written, and typed reading of other people's.
 
 Nested columns travel as JSON in one field. Quotes are doubled, outer spaces and line breaks are
 kept, and an empty field is null whereas ``""`` is the empty text.
@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from annals.errors import IntegrityError
 from annals.sources.files import child_names
 
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -25,14 +25,12 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
-    """Write one file with a header per partition into ``folder``, which must not exist."""
-    flat = [F.to_json(f.name).alias(f.name) if _is_nested(f) else f.name for f in rows.schema]
-    rows.select(*flat).write.options(**_DIALECT, compression=compression).csv(folder)
+    """Write one file with a header per partition into ``folder``, which must not exist.
 
-
-def write_ordered_csv(rows: DataFrame, folder: str, *order: str) -> None:
-    """Write files that, taken in the order of their names, hold the rows in ``order``."""
-    write_csv(rows.repartitionByRange(*order).sortWithinPartitions(*order), folder)
+    The names of the files follow the order of the partitions.
+    """
+    flat = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if _is_nested(f)})
+    flat.write.options(**_DIALECT, lineSep="\n", compression=compression).csv(folder)
 
 
 def export_once(rows: DataFrame, folder: str, name: str) -> str:
@@ -42,32 +40,54 @@ def export_once(rows: DataFrame, folder: str, name: str) -> str:
     """
     spark = rows.sparkSession
     for child in child_names(spark, folder):
-        if child.rpartition("-")[0] == name and "_SUCCESS" in child_names(spark, f"{folder}/{child}"):
-            return f"{folder}/{child}"
-    export = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
-    write_csv(rows, export)
-    return export
+        attempt = f"{folder}/{child}"
+        if child.rpartition("-")[0] == name and "_SUCCESS" in child_names(spark, attempt):
+            return attempt
+    attempt = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
+    write_csv(rows, attempt)
+    return attempt
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header or record that does not fit ``schema`` fails the job.
+def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read what ``write_csv`` wrote. A header or record that does not fit the DDL fails the job.
 
     Records may span lines, so each file is read by one task.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    flat = StructType([StructField(f.name, StringType()) if _is_nested(f) else f for f in schema])
+    fields = StructType.fromDDL(schema)
+    flat = StructType([StructField(f.name, StringType()) if _is_nested(f) else f for f in fields])
     # Spark reads any text equal to nullValue as null. Left at its default, that includes "".
     never_in_data = uuid.uuid4().hex
-    reader = spark.read.options(
-        **_DIALECT, nullValue=never_in_data, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    rows = _strict_reader(spark).csv(folder, flat, lineSep="\n", nullValue=never_in_data)
+    strictly = {"mode": "FAILFAST"}
+    return rows.withColumns(
+        {f.name: F.from_json(f.name, f.dataType, strictly) for f in fields if _is_nested(f)}
     )
-    nested = {
-        f.name: F.from_json(f.name, f.dataType, {"mode": "FAILFAST"})
-        for f in schema
-        if _is_nested(f)
-    }
-    return reader.schema(flat).csv(folder).withColumns(nested)
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: str, required: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read files from elsewhere into a flat schema, finding its columns by name in any case.
+
+    Further columns are dropped. A declared column that the header lacks is null, unless it is
+    ``required``, which raises ``IntegrityError``. A value of the wrong type fails the job.
+    """
+    texts = _strict_reader(spark).csv(path)
+    header = {name.lower(): name for name in texts.columns}
+    if missing := [name for name in required if name not in header]:
+        raise IntegrityError(f"{path} lacks the columns {missing}")
+    columns = []
+    for field in StructType.fromDDL(schema):
+        text = texts[header[field.name]] if field.name in header else F.lit(None).cast("string")
+        value = text.try_cast(field.dataType)
+        complaint = F.format_string(f"{field.name} '%s' is no {field.dataType.simpleString()}", text)
+        unreadable = text.isNotNull() & value.isNull()
+        columns.append(F.when(unreadable, F.raise_error(complaint)).otherwise(value))
+    return texts.select(*columns).toDF(*StructType.fromDDL(schema).names)
+
+
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def _is_nested(field: StructField) -> bool:

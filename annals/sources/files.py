@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    # Fetching one text costs a single call into the JVM, however long the listing is.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -19,6 +23,10 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -6,10 +6,11 @@ An input folder holds each table as ``<name>.parquet``, either one file or a fol
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.operators.integrity import IntegrityError
+from annals.errors import IntegrityError
 
 SCHEMAS = {
     "actor_films": """
@@ -47,6 +48,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def loaded_since(moment: str) -> Column:
+    """True for the input rows that arrived on or after an ISO date or time."""
+    return F.col("loaded_at") >= F.lit(moment).cast("timestamp_ntz")
+
+
 def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise ``IntegrityError`` unless each table exists with its declared columns and types.
 

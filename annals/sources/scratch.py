@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that outlives any one of them."""
@@ -25,11 +27,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def freeze_partitions(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows to scratch space, which keeps each partition and the order within it."""
+    context = rows.sparkSession.sparkContext
+    folder = _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    # On a single machine every executor can reach the temporary folder.
     context.setCheckpointDir(tempfile.mkdtemp(prefix="annals-"))
     return context.getCheckpointDir()

@@ -1,146 +1,26 @@
-"""Parquet tables that can be written again safely after any stop.
+"""The two kinds of stored table: keyed, and partitioned by period.
 
-Every write is a *load*: a plain Parquet write into a new folder, followed by an empty marker file
-that publishes it::
-
-    actors/
-        000001_replace_1970..2020_5f0c2a9e/current_year=1970/part-...
-        000002_replace_2021..2021_b71d03c4/current_year=2021/part-...
-        _published/000001_replace_1970..2020_5f0c2a9e
-        _published/000002_replace_2021..2021_b71d03c4
-
-Readers see published loads only, the later over the earlier. So a half-written load is invisible,
-a job may read the table that it writes, and no file is ever overwritten or removed. A table has
-one writer at a time.
+Both are folders of published loads (see ``annals.sources.loads``), where a later load takes the
+place of earlier rows. A write therefore costs as much as the rows that it brings.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from annals.operators.integrity import IntegrityError, enforce, key_rules, label_rules, refusals
-from annals.operators.joins import join_null_safe, union_all
-from annals.sources.files import child_names, create_marker
+from annals.errors import IntegrityError
+from annals.operators.joins import join_null_safe, matching, union_all
+from annals.sources.files import child_names
+from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
 
-CREATE, REPLACE, APPEND, UPSERT = "create", "replace", "append", "upsert"
-# Upserts are resolved when the table is read. After this many, the table is written out whole.
+# Every upsert makes reading a little dearer. After this many, the table is written out whole.
 MAX_UPSERTS = 24
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, its schema in DDL, and the rules that every load must keep.
-
-    ``key`` must be unique within a load and, unless ``null_keys`` is set, free of nulls. ``labels``
-    lists the allowed values of enumerated columns. An upsert replaces all the stored rows of each
-    ``entity`` that it brings, by default one key. ``period`` partitions a ``PeriodTable``.
-    """
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    labels: Mapping[str, Sequence[object]] = field(default_factory=dict)
-    null_keys: bool = False
-    entity: tuple[str, ...] = ()
-    period: str | None = None
-
-
-class Load(NamedTuple):
-    """One write. ``scope`` is a range of periods, or the tag that its writer gave it."""
-
-    number: int
-    mode: str
-    scope: str
-    token: str
-
-    @classmethod
-    def parse(cls, name: str) -> Load:
-        number, *rest = name.split("_")
-        return cls(int(number), *rest)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:06d}_{self.mode}_{self.scope}_{self.token}"
-
-
-class _Loads:
-    """What both kinds of table share: checked writes, and their publication."""
-
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.path = f"{folder}/{spec.name}"
-        self.schema = StructType.fromDDL(spec.schema)
-
-    def loads(self) -> list[Load]:
-        """The published loads, oldest first."""
-        return sorted(map(Load.parse, child_names(self.spark, f"{self.path}/_published")))
-
-    def create(self) -> None:
-        """Store the table, empty and with its declared schema, unless it exists."""
-        if not self.loads():
-            load = self._next_load(CREATE, "")
-            self._empty().write.parquet(self._folder(load))
-            self.publish(load)
-
-    def publish(self, load: Load) -> None:
-        """Make a fully written load part of the table."""
-        create_marker(self.spark, f"{self.path}/_published/{load.name}")
-
-    def _write(self, rows: DataFrame, mode: str, scope: str, *rules: Column) -> Load:
-        """Check and write rows as a load that is not published yet."""
-        spec = self.spec
-        partitions = [spec.period] if spec.period else []
-        # With the period first, the key check leaves the rows in the order that the writer needs.
-        key = sorted(spec.key, key=lambda name: name != spec.period)
-        declared = (key_rules(key, spec.null_keys) if key else []) + label_rules(spec.labels)
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-        load = self._next_load(mode, scope)
-        with refusals(spec.name):
-            checked = enforce(typed, [*declared, *rules])
-            checked.write.partitionBy(partitions).parquet(self._folder(load))
-        return load
-
-    def _next_load(self, mode: str, scope: str) -> Load:
-        if not re.fullmatch(r"[A-Za-z0-9.-]*", scope):
-            raise ValueError(f"a tag holds only letters, digits, dots and hyphens: {scope!r}")
-        number = max((load.number for load in self.loads()), default=0) + 1
-        return Load(number, mode, scope, uuid.uuid4().hex[:8])
-
-    def _folder(self, load: Load) -> str:
-        return f"{self.path}/{load.name}"
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _combine(self, parts: Mapping[Load, DataFrame]) -> DataFrame:
-        """The rows of several loads, less those of entities that a later upsert brings again."""
-        if not any(load.mode == UPSERT for load in sorted(parts)[1:]):
-            return union_all(parts.values()) if parts else self._empty()
-        entity = self.spec.entity or self.spec.key
-        *earlier, newest = sorted(parts)
-        rows = union_all(parts[load].withColumn("_load", F.lit(load.number)) for load in earlier)
-        upserted = union_all(
-            parts[load].select(*entity, F.lit(load.number).alias("_upsert"))
-            for load in (*earlier[1:], newest)
-            if load.mode == UPSERT
-        )
-        if self.spec.entity:
-            upserted = upserted.distinct()
-        later = F.col("_upsert") > F.col("_load")
-        kept = join_null_safe(rows, upserted, entity, "left_anti", also=later)
-        return kept.drop("_load").unionByName(parts[newest])
-
-
-class Table(_Loads):
+class Table(LoadFolder):
     """A table that is replaced whole, appended to, or upserted by key.
 
     A write with a ``tag`` happens at most once, which makes a replayed batch harmless.
@@ -150,27 +30,25 @@ class Table(_Loads):
         """Whether a load with this tag was published."""
         return any(load.scope == tag for load in self.loads())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame.
+
+        ``among`` holds some columns of the upsert key. Stored rows that equal none of its rows are
+        then dropped at the scan.
+        """
+
+        def scan(*loads: Load) -> DataFrame:
+            rows = self._scan([self._folder_of(load) for load in loads])
+            return rows if among is None else matching(rows, among)
+
         live = self._live_loads()
-        if live and all(load.mode != UPSERT for load in live):
-            return self._scan(*live)
-        return self._combine({load: self._scan(load) for load in live})
-
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the entities in ``rows``. The others are dropped at the scan."""
-        entity = self.spec.entity or self.spec.key
-        wanted = rows.select(*entity)
-        return self._combine(
-            {
-                load: join_null_safe(self._scan(load), wanted, entity, "left_semi")
-                for load in self._live_loads()
-            }
-        )
+        if all(load.mode == APPEND for load in live[1:]):
+            return scan(*live)
+        return _overlay({load: scan(load) for load in live}, self.spec)
 
     def read_load(self, tag: str) -> DataFrame:
         """The rows that the load with this tag brought."""
-        return self._scan(*[load for load in self.loads() if load.scope == tag])
+        return self._scan([self._folder_of(load) for load in self.loads() if load.scope == tag])
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's whole content."""
@@ -180,67 +58,56 @@ class Table(_Loads):
         """Add rows. Their keys are not compared with the stored ones."""
         self._store(rows, APPEND, tag)
 
+    def append_unseen(self, rows: DataFrame, on: Sequence[str], tag: str = "") -> None:
+        """Add the rows whose ``on`` columns equal those of no stored row."""
+        self.append(rows.join(self.read(), list(on), "left_anti"), tag)
+
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows in place of the stored ones of the same entities, writing only the new rows."""
+        """Add rows in place of the stored ones with the same upsert key."""
         self._store(rows, UPSERT, tag)
         if sum(load.mode == UPSERT for load in self._live_loads()) >= MAX_UPSERTS:
             self.compact()
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> None:
-        """Fold ``rows``, which keep the table's rules, into the stored rows of the same entities.
-
-        ``combine`` reduces the stored and the new rows of those entities to their replacement.
-        """
-        if self.has(tag) or not self._live_loads():
-            return self.upsert(rows, tag)
-        rows = rows.select(*self.schema.names).persist()
-        try:
-            # Once their size is known, few rows are broadcast and the table is not shuffled.
-            rows.count()
-            self.upsert(combine(self.read_matching(rows).unionByName(rows)), tag)
-        finally:
-            rows.unpersist()
-
     def compact(self) -> None:
         """Write the current rows as one load, so that readers need no earlier one."""
         self.replace(self.read())
 
     def _store(self, rows: DataFrame, mode: str, tag: str) -> None:
         if not (tag and self.has(tag)):
-            self.publish(self._write(rows, mode, tag))
+            self.publish(self._stage(rows, mode, tag))
 
     def _live_loads(self) -> list[Load]:
         loads = [load for load in self.loads() if load.mode != CREATE]
         replaced_at = max((load.number for load in loads if load.mode == REPLACE), default=0)
         return [load for load in loads if load.number >= replaced_at]
 
-    def _scan(self, *loads: Load) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, loads))
 
+class PeriodTable(LoadFolder):
+    """A table partitioned by an integer period. Any period can be read or replaced alone.
 
-class PeriodTable(_Loads):
-    """A table partitioned by an integer period. Any period can be read or replaced alone."""
+    Where a method takes ``first`` and ``last``, leaving out ``last`` means period ``first`` only.
+    """
 
     def periods(self) -> list[int]:
         """The finished periods in order, including those that have no rows."""
         replacing = [load for load in self.loads() if load.mode == REPLACE]
-        return sorted({period for load in replacing for period in _periods(load)})
+        return sorted({period for load in replacing for period in _periods_of(load)})
 
-    def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """All rows, those of period ``first``, or those of ``first`` to ``last``.
+    def last_period(self) -> int | None:
+        """The latest finished period; ``None`` in a new table."""
+        return max(self.periods(), default=None)
 
-        Only the folders of the wanted periods are listed and scanned.
-        """
+    def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """The rows of some periods, by default of all. No other period's files are listed."""
         wanted = set(self.periods() if first is None else _span(first, last))
         parts = {}
         for load in reversed(self.loads()):
-            served = wanted.intersection(_periods(load))
-            if served and (folders := self._period_folders(load, served)):
-                reader = self.spark.read.schema(self.schema).option("basePath", self._folder(load))
-                parts[load] = reader.parquet(*folders).select(*self.schema.names)
+            served = wanted.intersection(_periods_of(load))
+            if served and (folders := self._partition_folders(load, served)):
+                parts[load] = self._scan(folders, basePath=self._folder_of(load))
             if load.mode == REPLACE:
                 wanted -= served
-        return self._combine(parts)
+        return _overlay(parts, self.spec).to(self.schema) if parts else self._no_rows()
 
     def read_previous(self, period: int) -> DataFrame:
         """The rows that ``period`` builds on: those of the period before, none in a new table.
@@ -248,33 +115,57 @@ class PeriodTable(_Loads):
         Raises ``IntegrityError`` if the table has other periods but not that one, because every
         entity would then look new.
         """
-        finished = self.periods()
-        if finished and period - 1 not in finished:
+        others = set(self.periods()) - {period}
+        if others and period - 1 not in others:
             raise IntegrityError(f"{self.spec.name}: cannot load {period} without {period - 1}")
         return self.read(period - 1)
 
     def stage(self, rows: DataFrame, first: int, last: int | None = None) -> Load:
-        """Check and write the new content of some periods. Readers see it after ``publish``."""
-        return self._write_periods(rows, REPLACE, _span(first, last))
+        """Write and audit the new content of some periods. Readers see it after ``publish``."""
+        return self._stage_periods(rows, REPLACE, _span(first, last))
 
     def replace(self, rows: DataFrame, first: int, last: int | None = None) -> None:
-        """Make ``rows`` the whole content of period ``first``, or of ``first`` to ``last``."""
+        """Make ``rows`` the whole content of some periods."""
         self.publish(self.stage(rows, first, last))
 
     def upsert(self, rows: DataFrame, first: int, last: int | None = None) -> None:
         """Correct some entities in finished periods, writing only their rows."""
-        self.publish(self._write_periods(rows, UPSERT, _span(first, last)))
+        self.publish(self._stage_periods(rows, UPSERT, _span(first, last)))
 
-    def _write_periods(self, rows: DataFrame, mode: str, periods: range) -> Load:
-        first, last = periods[0], periods[-1]
-        outside = ~F.col(self.spec.period).between(first, last)
-        stray = F.format_string(f"period %s is outside {first} to {last}", self.spec.period)
-        return self._write(rows, mode, f"{first}..{last}", F.when(outside, stray))
+    def _stage_periods(self, rows: DataFrame, mode: str, periods: range) -> Load:
+        load = self._stage(rows, mode, f"{periods[0]}..{periods[-1]}")
+        expected = {f"{self.spec.period}={period}" for period in periods}
+        if strays := [name for name in self._partitions(load) if name not in expected]:
+            raise IntegrityError(f"{self.spec.name}: {strays[0]} lies outside {load.scope}")
+        return load
+
+    def _partitions(self, load: Load) -> list[str]:
+        names = child_names(self.spark, self._folder_of(load))
+        return [name for name in names if name.startswith(f"{self.spec.period}=")]
 
-    def _period_folders(self, load: Load, periods: set[int]) -> list[str]:
+    def _partition_folders(self, load: Load, periods: set[int]) -> list[str]:
         wanted = {f"{self.spec.period}={period}" for period in periods}
-        folder = self._folder(load)
-        return [f"{folder}/{name}" for name in child_names(self.spark, folder) if name in wanted]
+        folder = self._folder_of(load)
+        return [f"{folder}/{name}" for name in self._partitions(load) if name in wanted]
+
+
+def _overlay(parts: Mapping[Load, DataFrame], spec: TableSpec) -> DataFrame:
+    """The rows of several loads, less those whose key a later upsert brings again.
+
+    This is an anti join with the upserted keys. While those are few, Spark broadcasts them and the
+    bulk of the table is not shuffled.
+    """
+    *earlier, newest = loads = sorted(parts)
+    upserts = [load for load in loads[1:] if load.mode == UPSERT]
+    if not upserts:
+        return union_all(parts.values())
+    key = spec.upsert_key or spec.primary_key
+    rows = union_all(parts[load].withColumn("_load", F.lit(load.number)) for load in earlier)
+    upserted = union_all(
+        parts[load].select(*key, F.lit(load.number).alias("_upsert")) for load in upserts
+    )
+    kept = join_null_safe(rows, upserted.distinct(), key, "left_anti", F.expr("_upsert > _load"))
+    return kept.drop("_load").unionByName(parts[newest])
 
 
 def _span(first: int, last: int | None) -> range:
@@ -283,5 +174,5 @@ def _span(first: int, last: int | None) -> range:
     return range(first, (first if last is None else last) + 1)
 
 
-def _periods(load: Load) -> range:
+def _periods_of(load: Load) -> range:
     return _span(*map(int, load.scope.split(".."))) if load.scope else range(0)

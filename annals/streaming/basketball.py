@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from annals.concurrency import run_together
 from annals.operators.sequences import longest_streak
 from annals.operators.states import activity_summary, states_as_of
 from annals.operators.timeline import Timeline
-from annals.plans.games.box_scores import ANONYMOUS_LINES, LINE_KEY, LINE_SCHEMA, latest_lines
+from annals.plans.games.box_scores import (
+    ANONYMOUS_LINES,
+    LINE_KEY,
+    LINE_SCHEMA,
+    identified_lines,
+    latest_lines,
+)
 from annals.plans.games.model import (
     GAME_ORDER,
     POINTS_THRESHOLD,
     STRETCH_GAMES,
-    best_lines,
     both_sides,
     with_game,
 )
@@ -28,82 +35,101 @@ from annals.plans.players.model import (
     with_years_as_text,
 )
 from annals.sources.inputs import read_input
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 from annals.streaming.job import AggregatingJob, RederivingJob, StreamJob
 from annals.streaming.replay import replay
 
 
+@dataclass
 class PlayerStates(AggregatingJob):
-    """Each name's ledger row for the last season, from status rows in any order."""
+    """Each name's ledger row for ``season``, from status rows in any order."""
 
     source = "players"
-    output = replace(LEDGER, name="live_player_states", key=("player_name",), period=None)
+    output = TableSpec("live_player_states", LEDGER.schema, upsert_key=("player_name",))
+
+    season: int = LAST_SEASON
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        summary = activity_summary(stream, RETIREMENT, FIRST_SEASON, LAST_SEASON)
-        return states_as_of(summary, RETIREMENT, LAST_SEASON)
+        summary = activity_summary(stream, RETIREMENT, FIRST_SEASON, self.season)
+        return states_as_of(summary, RETIREMENT, self.season)
 
 
+@dataclass
 class GameTotals(StreamJob):
     """Points and wins at three grains. A win counts once, even if its lines span batches."""
 
     source = "game_details"
     output = RUNNING_TOTALS
 
-    def __init__(self, spark: SparkSession, folder: str, games: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.games = games
+    games: DataFrame
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("game_id", "team_id", "player_id", "pts")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         RunningTotals(self.spark, self.folder).add(batch, self.games, tag)
 
 
 class LatestLines(StreamJob):
-    """The latest box-score line per game and player. An older line never replaces a newer one."""
+    """The latest box-score line per game and player. Lines without a player id are quarantined.
+
+    A batch competes with the stored lines of its keys, so an older line never replaces a newer one.
+    """
 
     source = "game_details"
-    output = TableSpec("live_box_scores", LINE_SCHEMA, key=LINE_KEY)
+    output = TableSpec("live_box_scores", LINE_SCHEMA, upsert_key=LINE_KEY)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         anonymous = Table(self.spark, self.folder, ANONYMOUS_LINES)
-        anonymous.append(batch.where(F.isnull("player_id")), tag)
-        self.table.merge(latest_lines(batch), latest_lines, tag)
+        lines = identified_lines(batch)
+        rivals = self.table.read(among=lines.select(*LINE_KEY)).unionByName(lines)
+        run_together(
+            self.spark,
+            partial(anonymous.append, batch.where("player_id IS NULL"), tag),
+            partial(self.table.upsert, latest_lines(rivals), tag),
+        )
 
 
+@dataclass
 class ScoringStreaks(RederivingJob):
     """Each player's longest and current scoring streak. A late game takes its place by date."""
 
     source = "game_details"
-    log = TableSpec("seen_lines", "player_id bigint, game_date date, game_id bigint, pts int")
+    seen = TableSpec("seen_lines", "player_id bigint, game_date date, game_id bigint, pts int")
     output = TableSpec(
         "scoring_streaks",
         """player_id bigint, games_played bigint, last_game_id bigint, longest_streak bigint,
         current_streak bigint""",
-        key=("player_id",),
+        upsert_key=("player_id",),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, games: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.games = games
+    games: DataFrame
+    threshold: int = POINTS_THRESHOLD
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        lines = stream.select("player_id", "game_id", "pts")
+        return lines.where("player_id IS NOT NULL AND pts IS NOT NULL")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return with_game(best_lines(batch), self.games, "game_date")
+        return with_game(batch, self.games, "game_date")
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        lines = facts.groupBy("player_id", *GAME_ORDER).agg(F.max("pts").alias("pts"))
-        timeline = Timeline.of(lines, ["player_id"], GAME_ORDER)
-        return longest_streak(timeline, F.col("pts") > POINTS_THRESHOLD).select(
+        best = facts.groupBy("player_id", *GAME_ORDER).agg(F.expr("max(pts) AS pts"))
+        timeline = Timeline.of(best, ["player_id"], GAME_ORDER, raw=facts)
+        return longest_streak(timeline, F.col("pts") > self.threshold).selectExpr(
             "player_id",
-            F.col("events").alias("games_played"),
-            F.col("latest_event").alias("last_game_id"),
-            F.col("streak_length").alias("longest_streak"),
+            "events AS games_played",
+            "latest_event AS last_game_id",
+            "streak_length AS longest_streak",
             "current_streak",
         )
 
 
+@dataclass
 class TeamForm(StreamJob):
-    """Each team's record over its latest games.
+    """Each team's record over its latest ``stretch_games`` dated games.
 
     A row lists those games. An older game can never come back, so nothing else is kept.
     """
@@ -114,55 +140,66 @@ class TeamForm(StreamJob):
         """team_id bigint, stretch_games bigint, wins bigint, home_wins bigint, start_date date,
         end_date date, last_game_id bigint,
         games array<struct<game_date: date, game_id: bigint, won: int, home_won: int>>""",
-        key=("team_id",),
     )
 
+    stretch_games: int = STRETCH_GAMES
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        dated = stream.where("game_date_est IS NOT NULL AND home_team_id <> visitor_team_id")
+        sides = both_sides(dated.withColumnRenamed("game_date_est", "game_date"))
+        return sides.select("team_id", *GAME_ORDER, "won", "home_won")
+
     def apply(self, batch: DataFrame, tag: str) -> None:
-        game = [*GAME_ORDER, "won", "home_won"]
-        dated = batch.withColumnRenamed("game_date_est", "game_date").where(
-            F.isnotnull("game_date") & (F.col("home_team_id") != F.col("visitor_team_id"))
-        )
         listed = self.table.read().select("team_id", F.inline("games"))
-        known = both_sides(dated).select("team_id", *game).unionByName(listed).distinct()
+        known = listed.unionByName(batch).distinct()
         # Spark keeps each task's latest games before the shuffle, so a team never gathers.
         newest_first = Window.partitionBy("team_id").orderBy(*map(F.desc, GAME_ORDER))
         aged = known.withColumn("age", F.row_number().over(newest_first))
-        teams = aged.where(F.col("age") <= STRETCH_GAMES).groupBy("team_id")
+        teams = aged.where(F.col("age") <= self.stretch_games).groupBy("team_id")
         form = teams.agg(
-            F.count("*").alias("stretch_games"),
-            F.sum("won").alias("wins"),
-            F.sum("home_won").alias("home_wins"),
-            F.min("game_date").alias("start_date"),
-            F.max("game_date").alias("end_date"),
-            F.min_by("game_id", "age").alias("last_game_id"),
-            F.sort_array(F.collect_list(F.struct(*game))).alias("games"),
+            F.expr("count(*) AS stretch_games"),
+            F.expr("sum(won) AS wins"),
+            F.expr("sum(home_won) AS home_wins"),
+            F.expr("min(game_date) AS start_date"),
+            F.expr("max(game_date) AS end_date"),
+            F.expr("min_by(game_id, age) AS last_game_id"),
+            F.expr("sort_array(collect_list(struct(game_date, game_id, won, home_won))) AS games"),
         )
+        # With one short row per team, writing the merged table whole is the cheapest upsert.
         self.table.replace(form, tag)
 
 
 def stream_player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all status rows through ``PlayerStates`` and return each name's current state."""
     job = PlayerStates(spark, scratch_folder(spark, "stream"))
-    return with_years_as_text(replay(job, data_dir)).drop("year")
+    replay(job, data_dir)
+    return with_years_as_text(job.table.read()).drop("year")
 
 
 def stream_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores through ``GameTotals`` and return the totals."""
-    games = read_input(spark, data_dir, "games")
-    return replay(GameTotals(spark, scratch_folder(spark, "stream"), games), data_dir)
+    job = GameTotals(spark, scratch_folder(spark, "stream"), read_input(spark, data_dir, "games"))
+    replay(job, data_dir)
+    return job.table.read()
 
 
 def stream_game_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores through ``LatestLines`` and return the lines that remain."""
-    return replay(LatestLines(spark, scratch_folder(spark, "stream")), data_dir)
+    job = LatestLines(spark, scratch_folder(spark, "stream"))
+    replay(job, data_dir)
+    return job.table.read()
 
 
 def stream_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores through ``ScoringStreaks`` and return each player's streaks."""
     games = read_input(spark, data_dir, "games")
-    return replay(ScoringStreaks(spark, scratch_folder(spark, "stream"), games), data_dir)
+    job = ScoringStreaks(spark, scratch_folder(spark, "stream"), games)
+    replay(job, data_dir)
+    return job.table.read()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all games through ``TeamForm`` and return each team's form."""
-    return replay(TeamForm(spark, scratch_folder(spark, "stream")), data_dir).drop("games")
+    job = TeamForm(spark, scratch_folder(spark, "stream"))
+    replay(job, data_dir)
+    return job.table.read().drop("games")

@@ -2,81 +2,91 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
+from annals.concurrency import run_together
 from annals.operators.latest import latest_per_key
 from annals.operators.sequences import value_runs
 from annals.operators.timeline import Timeline
 from annals.plans.films.corrections import CREDIT_KEY, REJECTED_CHANGES, is_valid_change
 from annals.plans.films.model import (
-    ACTOR_HISTORY,
     ACTORS,
+    LAST_YEAR,
     actor_snapshot,
     actor_versions,
     as_credits,
     in_scope,
     summarized,
 )
+from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
-from annals.sources.tables import Table, TableSpec
+from annals.sources.tables import Table
 from annals.streaming.job import AggregatingJob, RederivingJob
 from annals.streaming.replay import replay
 
 
+@dataclass
 class ActorSnapshots(RederivingJob):
-    """Each actor's latest cumulative snapshot. A late credit takes its place in the list."""
+    """Each actor's cumulative snapshot of ``year``. A late credit takes its place in the list."""
 
     source = "actor_films"
-    log = TableSpec(
+    seen = TableSpec(
         "seen_credits",
-        "actorid string, year int, actor string, film string, film_id string, votes int, rating float",
+        """actorid string, year int, actor string, film string, film_id string, votes int,
+        rating float""",
     )
-    output = replace(ACTORS, name="live_actors", key=("actorid",), period=None)
+    output = TableSpec("live_actors", ACTORS.schema, upsert_key=("actorid",))
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return in_scope(as_credits(batch))
+    year: int = LAST_YEAR
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return in_scope(as_credits(stream), last=self.year).drop("loaded_at")
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        return actor_snapshot(facts)
+        return actor_snapshot(facts, self.year)
 
 
+@dataclass
 class ActorHistory(RederivingJob):
-    """The actors' type 2 history. A late credit may split, merge or relabel versions."""
+    """The actors' history as of ``year``. A late credit may split, merge or relabel versions."""
 
     source = "actor_films"
-    log = TableSpec("seen_actor_years", "actorid string, year int, rating_sum double, rated bigint")
-    output = replace(
-        ACTOR_HISTORY,
-        name="live_actor_history",
-        schema="actorid string, start_year int, end_year int, quality_class string, is_active boolean",
-        key=("actorid", "start_year"),
-        entity=("actorid",),
-        period=None,
+    seen = TableSpec("seen_actor_years", "actorid string, year int, total double, rated bigint")
+    output = TableSpec(
+        "live_actor_history",
+        "actorid string, start_year int, end_year int, quality_class string, is_active boolean",
+        upsert_key=("actorid",),
     )
 
+    year: int = LAST_YEAR
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return in_scope(stream, last=self.year).select("actorid", "year", "rating")
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        years = in_scope(batch).groupBy("actorid", "year")
-        return years.agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"))
+        years = batch.groupBy("actorid", "year")
+        return years.agg(F.expr("sum(rating) AS total"), F.expr("count(rating) AS rated"))
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        mean = F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("rating")
         # An actor has at most one row per year and batch, so one shuffle by actor serves all steps.
-        years = facts.repartition("actorid").groupBy("actorid", "year").agg(mean)
-        return actor_versions(years.withColumn("actor", F.lit(None).cast("string")))
+        years = facts.repartition("actorid").groupBy("actorid", "year")
+        means = years.agg(F.expr("try_divide(sum(total), sum(rated)) AS rating"))
+        return actor_versions(means.selectExpr("*", "string(NULL) AS actor"), self.year)
 
 
 class CreditHistory(RederivingJob):
     """The timestamped history of each credit's year and rating, from changes in any order.
 
+    Of several changes at one instant, the last to arrive counts. Invalid changes are quarantined.
     The table also holds the stretches in which a credit was deleted; ``versions`` leaves them out.
     """
 
     source = "actor_film_changes"
-    log = TableSpec(
+    seen = TableSpec(
         "seen_changes",
         """actorid string, filmid string, changed_at timestamp_ntz, change_id bigint, op string,
         year int, rating float""",
@@ -85,65 +95,69 @@ class CreditHistory(RederivingJob):
         "credit_history",
         """actorid string, filmid string, valid_from timestamp_ntz, valid_to timestamp_ntz,
         op string, year int, rating float, ended_by string""",
-        key=(*CREDIT_KEY, "valid_from"),
-        entity=tuple(CREDIT_KEY),
+        upsert_key=CREDIT_KEY,
     )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        rejected = Table(self.spark, self.folder, REJECTED_CHANGES)
-        rejected.append(batch.where(~is_valid_change()), tag)
-        super().apply(batch, tag)
-
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.where(is_valid_change())
+        rejected, is_valid = Table(self.spark, self.folder, REJECTED_CHANGES), is_valid_change()
+        run_together(
+            self.spark,
+            partial(rejected.append, batch.where(~is_valid), tag),
+            partial(super().apply, batch.where(is_valid), tag),
+        )
 
     def derive(self, facts: DataFrame) -> DataFrame:
         changes = latest_per_key(facts, [*CREDIT_KEY, "changed_at"], ["change_id"])
-        runs = value_runs(Timeline.of(changes, CREDIT_KEY, ["changed_at"]), ["op", "year", "rating"])
-        return runs.withColumns(
-            {
-                "valid_from": F.col("run_start"),
-                "valid_to": F.col("next.at"),
-                "ended_by": F.col("next.value.op"),
-            }
+        timeline = Timeline.of(changes, CREDIT_KEY, ["changed_at"], raw=facts)
+        return value_runs(timeline, ["op", "year", "rating"]).selectExpr(
+            "*", "run_start AS valid_from", "next.at AS valid_to", "next.value.op AS ended_by"
         )
 
     def versions(self) -> DataFrame:
-        """The stored stretches in which a credit existed."""
-        return self.table.read().where(F.col("op") == "upsert").drop("op")
+        """The stored stretches in which a credit existed. ``valid_to`` is exclusive."""
+        return self.table.read().where("op = 'upsert'").drop("op")
 
 
 class LoadLateness(AggregatingJob):
-    """Per month of arrival: the credits, the unusable ones, and those for an earlier year."""
+    """Per month of arrival: the credits, the unusable ones, and those for an earlier year.
+
+    ``restate_from_year`` is the earliest stored year that the month's credits make out of date.
+    """
 
     source = "actor_films"
     output = TableSpec(
         "load_lateness",
         """load_month date, loaded_rows bigint, unusable_rows bigint, late_rows bigint,
         restate_from_year int""",
-        key=("load_month",),
+        upsert_key=("load_month",),
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = all_present("actorid", "year")
-        late = usable & (F.col("year") < F.year("loaded_at"))
-        return stream.groupBy(F.trunc("loaded_at", "month").alias("load_month")).agg(
-            F.count("*").alias("loaded_rows"),
-            F.count_if(~usable).alias("unusable_rows"),
-            F.count_if(late).alias("late_rows"),
-            F.min(F.when(late, F.col("year"))).alias("restate_from_year"),
+        credits = stream.selectExpr(
+            "trunc(loaded_at, 'month') AS load_month",
+            "actorid IS NULL OR year IS NULL AS is_unusable",
+            "if(actorid IS NOT NULL AND year < year(loaded_at), year, NULL) AS late_year",
+        )
+        return credits.groupBy("load_month").agg(
+            F.expr("count(*) AS loaded_rows"),
+            F.expr("count_if(is_unusable) AS unusable_rows"),
+            F.expr("count(late_year) AS late_rows"),
+            F.expr("min(late_year) AS restate_from_year"),
         )
 
 
 def stream_actor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all credits through ``ActorSnapshots`` and return each actor's snapshot."""
     job = ActorSnapshots(spark, scratch_folder(spark, "stream"))
-    return summarized(replay(job, data_dir)).drop("current_year")
+    replay(job, data_dir)
+    return summarized(job.table.read()).drop("current_year")
 
 
 def stream_actors_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all credits through ``ActorHistory`` and return the versions that remain."""
-    return replay(ActorHistory(spark, scratch_folder(spark, "stream")), data_dir)
+    job = ActorHistory(spark, scratch_folder(spark, "stream"))
+    replay(job, data_dir)
+    return job.table.read()
 
 
 def stream_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +169,6 @@ def stream_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all credits through ``LoadLateness`` and return the monthly counts."""
-    return replay(LoadLateness(spark, scratch_folder(spark, "stream")), data_dir)
+    job = LoadLateness(spark, scratch_folder(spark, "stream"))
+    replay(job, data_dir)
+    return job.table.read()

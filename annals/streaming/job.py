@@ -7,31 +7,39 @@ id, and a table skips a write whose tag it already has.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from annals.operators.joins import splittable
 from annals.sources.inputs import SCHEMAS
-from annals.sources.tables import Table, TableSpec
+from annals.sources.loads import TableSpec
+from annals.sources.tables import Table
 
 
+@dataclass
 class StreamJob(ABC):
-    """Keeps ``table``, stored under ``folder``, current as rows of one input table arrive."""
+    """Keeps table ``output``, under ``folder``, current as rows of input ``source`` arrive."""
 
     source: ClassVar[str]
-    """The input table that the job consumes."""
     output: ClassVar[TableSpec]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.table = Table(spark, folder, self.output)
+    spark: SparkSession
+    folder: str
+
+    @cached_property
+    def table(self) -> Table:
+        """The stored output."""
+        return Table(self.spark, self.folder, self.output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan whose output is cut into batches; by default the input itself."""
+        """The streaming plan whose output is cut into batches; by default the input itself.
+
+        Only here do filters and a choice of columns reach the scan.
+        """
         return stream
 
     @abstractmethod
@@ -39,7 +47,7 @@ class StreamJob(ABC):
         """Store the effect of a batch. Calling it again with the same tag must change nothing."""
 
     def read_files(self, landing: str, **options: object) -> DataFrame:
-        """The Parquet files that land in a folder, as a stream with the source's declared schema."""
+        """The Parquet files that land in a folder, as a stream with the declared schema."""
         # By default Spark skips files that are a week older than the newest one seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", **options)
         return reader.schema(SCHEMAS[self.source]).parquet(landing)
@@ -77,23 +85,24 @@ class RederivingJob(StreamJob):
     row, and the operators' care for hot keys carries over.
     """
 
-    log: ClassVar[TableSpec]
+    seen: ClassVar[TableSpec]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.facts = Table(spark, folder, self.log)
+    @cached_property
+    def facts(self) -> Table:
+        """What is remembered of all batches so far."""
+        return Table(self.spark, self.folder, self.seen)
 
-    @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """What has to be remembered of a batch, as rows of ``log``."""
+        """What has to be remembered of a batch, as rows of ``seen``; by default all of it."""
+        return batch
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
         """The output rows of some entities, from all their facts; at least one row for each."""
 
     def apply(self, batch: DataFrame, tag: str) -> None:
+        is_first = not self.facts.loads()
         self.facts.append(self.reduce(batch), tag)
-        entity = list(self.output.entity or self.output.key)
-        touched = self.facts.read_load(tag).select(*entity).distinct()
-        facts = self.facts.read().join(splittable(touched), entity, "left_semi")
-        self.table.upsert(self.derive(facts), tag)
+        new = self.facts.read_load(tag)
+        touched = new if is_first else self.facts.read(among=new.select(*self.output.upsert_key))
+        self.table.upsert(self.derive(touched), tag)

@@ -6,25 +6,22 @@ import math
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-
 from annals.sources.inputs import input_path, read_input
 from annals.sources.scratch import scratch_folder
 from annals.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, data_dir: str, batches: int = 3) -> None:
     """Stream the job's whole source table through it in about ``batches`` batches.
 
     A first run takes one file, so that a fault shows early. A second resumes from the checkpoint
-    and takes the rest. Returns the job's table.
+    and takes the rest.
     """
     landing, files = _as_files(job, data_dir, batches)
     first_name = unquote(min(files).rpartition("/")[2])
     job.catch_up(job.read_files(landing, pathGlobFilter=re.sub(r"(\W)", r"\\\1", first_name)))
     files_per_batch = max(1, math.ceil((len(files) - 1) / max(1, batches - 1)))
     job.catch_up(job.read_files(landing, maxFilesPerTrigger=files_per_batch))
-    return job.table.read()
 
 
 def _as_files(job: StreamJob, data_dir: str, wanted: int) -> tuple[str, list[str]]:
