@@ -77,8 +77,8 @@ def resolve_overlaps(history: DataFrame, spec: Versioning, precedence: Sequence[
 
     def piece(edge: Column, place: Column) -> Column:
         covering = F.filter("versions", lambda v: edge.between(v[spec.start], v[spec.end]))
-        until = F.get("edges", place + 1) - 1
-        return F.struct(edge.alias("since"), until.alias("until"), F.get(covering, 0).alias("ruler"))
+        until, ruler = F.get("edges", place + 1) - 1, F.get(covering, 0)
+        return F.struct(edge.alias("since"), until.alias("until"), ruler.alias("ruler"))
 
     pieces = entities.select(*spec.key, F.inline(F.transform("edges", piece)))
     ruled = pieces.where(F.isnotnull("ruler")).select(

@@ -10,7 +10,8 @@ Snapshots hold one row per key and period, which bounds every window by the numb
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -98,6 +99,16 @@ def scd2_rewind(history: DataFrame, spec: Versioning, as_of: Column | int) -> Da
     return started.withColumns({spec.end: F.least(spec.end, as_of), spec.period: as_of})
 
 
+def scd2_copies(spans: DataFrame, spec: Versioning, as_of: Sequence[int]) -> DataFrame:
+    """The history as of each of several periods, from spans that are not merged yet.
+
+    Rewinding merged versions would not do, as they may carry a value from a later period.
+    """
+    copies = spans.withColumn("_as_of", F.explode(F.lit(list(as_of))))
+    per_copy = replace(spec, key=(*spec.key, spec.period))
+    return merge_adjacent(scd2_rewind(copies, spec, F.col("_as_of")), per_copy)
+
+
 def scd2_split(history: DataFrame, spec: Versioning, as_of: int) -> tuple[DataFrame, DataFrame]:
     """The open and the closed versions of the history stored as of a period."""
     versions = history.where(F.col(spec.period) == as_of).select(*spec.columns)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from annals.functions.conditions import indicator, or_zero
 from annals.functions.windows import trailing_sum
-from annals.operators.slicing import min_slice_rows
+from annals.operators.skew import large_key_rows
 from annals.operators.timeline import Timeline
 
+_BLOCKS_PER_LARGE_KEY = 8
+
 
 def running_totals(timeline: Timeline, **measures: Column) -> DataFrame:
     """Add each measure's sum over the key's rows so far. A null counts as 0."""
@@ -50,13 +52,14 @@ def with_lookback(
     """
     if not timeline.is_sliced:
         return numbered(timeline).withColumns(dict(columns(timeline.in_slice)))
-    block_rows = max(min_slice_rows(timeline.rows.sparkSession), rows)
+    small, large = timeline.split()
+    block_rows = max(large_key_rows(timeline.rows.sparkSession) // _BLOCKS_PER_LARGE_KEY, rows, 1)
     own_block = F.expr(f"position div {block_rows}")
     last_reader = F.expr(f"(position + {rows}) div {block_rows}")
-    copies = numbered(timeline).withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
+    copies = numbered(large).withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
     in_block = Window.partitionBy(*timeline.key, "_block").orderBy("position")
-    computed = copies.withColumns(dict(columns(in_block)))
-    return computed.where(F.col("_block") == own_block).drop("_block")
+    computed = copies.withColumns(dict(columns(in_block))).where(F.col("_block") == own_block)
+    return with_lookback(small, rows, columns).unionByName(computed.drop("_block"))
 
 
 def rolling_sum(timeline: Timeline, length: int, **measures: Column) -> DataFrame:
@@ -82,7 +85,7 @@ def rolling_sum(timeline: Timeline, length: int, **measures: Column) -> DataFram
 
 
 def best_stretches(timeline: Timeline, length: int, measure: Column) -> DataFrame:
-    """One row per key: its stretch with the greatest ``total`` of a measure, the earliest of equals.
+    """One row per key: its earliest stretch with the greatest ``total`` of a measure.
 
     Gives ``stretch_rows``, ``stretch_start`` and the order columns of the stretch's last row.
     """

@@ -2,9 +2,11 @@
 
 A plain window sorts all rows of a key in one task. That fails for a few dozen teams that share
 all the games, or for one player with a third of the rows. A ``Timeline`` cuts such keys into
-slices along their order. Operators evaluate their windows per slice, and then correct the result
+*slices* along their order. Operators evaluate their windows per slice, and then correct the result
 with a *carry*: a few values that a slice needs from the slices before or after it, computed from
 the last row of each slice. A running sum, for instance, adds the totals of the earlier slices.
+
+All other keys take the plain window, and pay nothing for the large ones.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 
 from annals.functions.ordering import ascending
 from annals.operators.joins import join_null_safe
-from annals.operators.slicing import large_keys, slice_number
+from annals.operators.skew import large_keys, parallelism
+from annals.sources.scratch import materialize
 
 _SLICE = "_slice"
+# Slices are dealt to tasks by hash. Several per task even out the luck of that deal.
+_SLICES_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class Timeline:
     rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    slice_of: Column | None
+    is_large: Column | None
 
     @classmethod
     def of(
@@ -47,21 +52,32 @@ class Timeline:
         the ``raw`` rows that it comes from, and they are scanned instead.
         """
         is_large = large_keys(events if raw is None else raw, key, order[-1])
-        slice_of = None
-        if is_large is not None:
-            slice_of = F.when(is_large, slice_number(events.where(is_large), key, order))
-        return cls(events, tuple(key), tuple(order), slice_of).over(events)
+        return cls(events, tuple(key), tuple(order), is_large).over(events)
 
     def over(self, events: DataFrame) -> Timeline:
-        """The same cuts applied to other rows that have the key and order columns."""
-        if self.is_sliced:
-            events = events.withColumn(_SLICE, self.slice_of).repartition(*self.key, _SLICE)
-        return replace(self, rows=events)
+        """A timeline of other rows with the same key and order columns and the same large keys."""
+        if not self.is_sliced:
+            return replace(self, rows=events)
+        ranges = _SLICES_PER_TASK * parallelism(events.sparkSession)
+        ranged = events.where(self.is_large).repartitionByRange(
+            ranges, *self.key, *ascending(*self.order)
+        )
+        # Spark draws the bounds of the ranges at random. Once written, every reader and every
+        # retried task sees the same slices.
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        small = events.where(~self.is_large)
+        return replace(self, rows=small.unionByName(sliced, allowMissingColumns=True))
+
+    def split(self) -> tuple[Timeline, Timeline]:
+        """The small and the large keys of a sliced timeline, each as a timeline of their own."""
+        small = self.rows.where(F.isnull(_SLICE)).drop(_SLICE)
+        large = self.rows.where(F.isnotnull(_SLICE))
+        return replace(self, rows=small, is_large=None), replace(self, rows=large)
 
     @property
     def is_sliced(self) -> bool:
         """Whether any key was large enough to be cut."""
-        return self.slice_of is not None
+        return self.is_large is not None
 
     @cached_property
     def in_slice(self) -> WindowSpec:
@@ -96,14 +112,13 @@ class Timeline:
         expressions over ``slices`` or ``earlier_slices``.
         """
         if not self.is_sliced:
-            return local.withColumns({name: F.lit(None) for name in carry})
-        # Testing the slice and its end in one expression keeps the filter above the shuffle,
-        # which both sides of the join below can then share.
+            return local.withColumns(dict.fromkeys(carry, F.lit(None)))
         is_last = F.lead(F.lit(True)).over(self.in_slice).isNull()
-        marked = local.withColumn("_ends", F.when(is_last, F.col(_SLICE)))
-        carries = marked.where("_ends IS NOT NULL").select(
+        last_rows = local.where(F.isnotnull(_SLICE)).withColumn("_last", is_last).where("_last")
+        carries = last_rows.select(
             *self.key, _SLICE, *[value.alias(name) for name, value in carry.items()]
         )
-        # There is one carry per cut and one per large key: at most 2 * slicing.MAX_PICKS rows.
+        # There is a carry per range, and one more for each large key. The number of tasks bounds
+        # both, so the broadcast does not grow with the data.
         joined = join_null_safe(local, F.broadcast(carries), (*self.key, _SLICE), "left")
         return joined.drop(_SLICE)

@@ -1,6 +1,6 @@
 """Jobs and reports, one package per subject.
 
-A *query* is a function ``(spark, data_dir) -> DataFrame`` over an input folder. Where its job stores
-tables, the query runs that job in a new scratch folder and returns what was stored. Each package's
-``sql`` module states the same results in DuckDB SQL, and the tests compare the two.
+A *query* is a function ``(spark, data_dir) -> DataFrame`` over an input folder. Where its job
+stores tables, the query runs that job in a new scratch folder and returns what was stored. Each
+package's ``sql`` module states the same results in DuckDB SQL, and the tests compare the two.
 """

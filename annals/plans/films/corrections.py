@@ -59,7 +59,7 @@ class CreditStore:
 
     def current(self) -> DataFrame:
         """The credits that exist now. Their ``origin`` is 'kept', 'updated' or 'inserted'."""
-        origin = "CASE WHEN op IS NULL THEN 'kept' WHEN is_initial THEN 'updated' ELSE 'inserted' END"
+        origin = "if(op IS NULL, 'kept', if(is_initial, 'updated', 'inserted'))"
         existing = self.credits.read().where("op IS DISTINCT FROM 'delete'")
         return existing.selectExpr(*CREDIT_KEY, *CREDIT_VALUES, f"{origin} AS origin")
 

@@ -27,7 +27,7 @@ HISTORY_EXPORT_SCHEMA = """
 
 def export_snapshot(snapshot: DataFrame, folder: str) -> None:
     """Write rows of the actors table as gzip CSV, each film list as JSON in one field."""
-    write_csv(snapshot.to(StructType.fromDDL(ACTORS.schema)), folder, compression="gzip")
+    write_csv(snapshot.select(StructType.fromDDL(ACTORS.schema).names), folder, compression="gzip")
 
 
 def import_snapshot(spark: SparkSession, folder: str) -> DataFrame:

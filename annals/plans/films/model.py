@@ -52,6 +52,8 @@ ACTORS = TableSpec(
     primary_key=("actorid", "current_year"),
     labels={"quality_class": QUALITY.labels},
     period="current_year",
+    # This table dwarfs the others. A file seldom repeats a film, so dictionaries only cost time.
+    write_options={"compression": "zstd", "parquet.enable.dictionary": "false"},
 )
 
 ACTOR_HISTORY = TableSpec(

@@ -240,7 +240,8 @@ GROUP BY filmid, year
 
 _CASTS = """
 casts AS (
-    SELECT DISTINCT actorid, filmid FROM actor_films WHERE actorid IS NOT NULL AND filmid IS NOT NULL
+    SELECT DISTINCT actorid, filmid FROM actor_films
+    WHERE actorid IS NOT NULL AND filmid IS NOT NULL
 ),
 costars AS (
     SELECT DISTINCT a.actorid AS one, b.actorid AS other FROM casts a JOIN casts b USING (filmid)
@@ -255,7 +256,8 @@ reach(actorid, origin) AS (
 ),
 circles AS (SELECT actorid, min(origin) AS circle_id FROM reach GROUP BY actorid),
 sizes AS (
-    SELECT circle_id, count(DISTINCT actorid) AS circle_actors, count(DISTINCT filmid) AS circle_films
+    SELECT circle_id, count(DISTINCT actorid) AS circle_actors,
+           count(DISTINCT filmid) AS circle_films
     FROM circles JOIN casts USING (actorid) GROUP BY circle_id
 )
 SELECT actorid, circle_id, circle_actors, circle_films FROM circles JOIN sizes USING (circle_id)

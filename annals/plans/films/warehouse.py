@@ -13,7 +13,7 @@ from annals.concurrency import run_together
 from annals.errors import IntegrityError
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed, cumulate_step
 from annals.operators.joins import matching
-from annals.operators.scd import scd2_rewind
+from annals.operators.scd import scd2_copies
 from annals.plans.films.model import (
     ACTOR_HISTORY,
     ACTORS,
@@ -21,6 +21,7 @@ from annals.plans.films.model import (
     FIRST_YEAR,
     VERSIONS,
     actor_snapshot,
+    actor_spans,
     actor_versions,
     as_credits,
 )
@@ -133,9 +134,7 @@ class FilmWarehouse:
 
     def _restate_history(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.history.periods():
-            versions = actor_versions(credits, years[-1], self.first_year)
-            copies = versions.withColumn("as_of", F.explode(F.lit(years)))
-            stored = scd2_rewind(copies, VERSIONS, F.col("as_of"))
+            stored = scd2_copies(actor_spans(credits, years[-1], self.first_year), VERSIONS, years)
             self.history.upsert(restated_rows(stored, affected), years[0], years[-1])
 
 

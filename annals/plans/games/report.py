@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
+ANSWER_SCHEMA = "question string, team_id bigint, player_id bigint, season int, answer bigint"
+# Holds one report for each choice of options.
 REPORT = TableSpec(
-    "league_report", "question string, team_id bigint, player_id bigint, season int, answer bigint"
+    "league_report", f"{ANSWER_SCHEMA}, player_name string, stretch_games int, points_threshold int"
 )
 
 # The questions that the stored totals answer: the grain and the measure that each one ranks.
@@ -78,9 +80,11 @@ def run_league_report(
     )
 
     report = Table(spark, output_dir, REPORT)
+    chosen = {name: F.lit(value) for name, value in asdict(options).items()}
     if not report.has(options.tag):
-        report.replace(answers(totals.read(), details, games, options), options.tag)
-    stored = report.read_load(options.tag)
+        found = answers(totals.read(), details, games, options)
+        report.append(found.withColumns(chosen), options.tag)
+    stored = report.read_load(options.tag).drop(*chosen)
     export_once(stored, f"{output_dir}/league_report_csv", options.tag)
     return stored
 

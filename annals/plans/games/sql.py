@@ -3,8 +3,8 @@
 GAME_VIEWS = """
 lines AS (
     SELECT d.*, season, game_date_est AS game_date,
-           coalesce(team_id = CASE home_team_wins WHEN 1 THEN home_team_id
-                                                  WHEN 0 THEN visitor_team_id END, false)::INT AS won,
+           coalesce(team_id = CASE home_team_wins
+               WHEN 1 THEN home_team_id WHEN 0 THEN visitor_team_id END, false)::INT AS won,
            coalesce(team_id = home_team_id AND home_team_wins = 1, false)::INT AS home_won
     FROM game_details d LEFT JOIN (SELECT DISTINCT * FROM games) USING (game_id)
 ),
@@ -169,7 +169,8 @@ islands AS (
 )
 SELECT team_id, first(game_id ORDER BY game_no) AS first_game_id,
        last(game_id ORDER BY game_no) AS last_game_id,
-       first(game_date ORDER BY game_no) AS start_date, last(game_date ORDER BY game_no) AS end_date,
+       first(game_date ORDER BY game_no) AS start_date,
+       last(game_date ORDER BY game_no) AS end_date,
        count(*) AS wins, bool_or(is_last) AS is_current,
        count(*) > coalesce(max(count(*)) OVER (
            PARTITION BY team_id ORDER BY island
@@ -210,7 +211,8 @@ PLAYER_BEST_SCORING_STRETCH = f"""
 WITH {GAME_VIEWS},
 stretches AS (
     SELECT player_id, (sum(pts) OVER stretch)::BIGINT AS points,
-           count(*) OVER stretch AS stretch_games, first_value(game_id) OVER stretch AS first_game_id,
+           count(*) OVER stretch AS stretch_games,
+           first_value(game_id) OVER stretch AS first_game_id,
            game_id AS last_game_id, game_date AS end_date, game_no
     FROM player_games WINDOW stretch AS (PARTITION BY player_id ORDER BY game_no ROWS 9 PRECEDING)
 )
@@ -227,11 +229,13 @@ listed AS (
     GROUP BY player_id, game_id, game_date
 ),
 islands AS (
-    SELECT *, game_no - row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_no) AS island
+    SELECT *, game_no - row_number() OVER (
+        PARTITION BY player_id, team_id ORDER BY game_no) AS island
     FROM listed
 )
 SELECT player_id, row_number() OVER stints AS stint_no, team_id, min(game_date) AS start_date,
-       max(game_date) AS end_date, count(*) AS games_listed, lead(team_id) OVER stints AS next_team_id
+       max(game_date) AS end_date, count(*) AS games_listed,
+       lead(team_id) OVER stints AS next_team_id
 FROM islands GROUP BY player_id, team_id, island
 WINDOW stints AS (PARTITION BY player_id ORDER BY min(game_no))
 """

@@ -11,25 +11,30 @@ from annals.sources.inputs import read_input
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season and team: its record, its place by wins, and the change from the season before."""
+    """Per season and team: its record, its place by wins, and the change from the season before.
+
+    Teams with equal wins share a place. The change is null if the team sat that season out.
+    """
     sides = both_sides(decided_games(read_input(spark, data_dir, "games")))
     records = sides.groupBy("season", "team_id").agg(
-        F.count("*").alias("played"), F.sum("won").alias("wins"), F.sum("home_won").alias("home_wins")
+        F.expr("count(*) AS played"),
+        F.expr("sum(won) AS wins"),
+        F.expr("sum(home_won) AS home_wins"),
     )
-    wins = F.col("wins")
-    team = Window.partitionBy("team_id").orderBy("season")
-    follows_on = F.lag("season").over(team) + 1 == F.col("season")
-    return with_team_name(records, read_input(spark, data_dir, "teams")).select(
+    by_season = Window.partitionBy("team_id").orderBy("season")
+    previous = F.lag(F.struct("season", "wins")).over(by_season)
+    named = with_team_name(records, read_input(spark, data_dir, "teams"))
+    return named.withColumn("previous", previous).selectExpr(
         "season",
         "team_id",
         "team_name",
-        wins,
-        (F.col("played") - wins).alias("losses"),
+        "wins",
+        "played - wins AS losses",
         "home_wins",
-        (wins - F.col("home_wins")).alias("away_wins"),
-        (wins / F.col("played")).alias("win_share"),
-        F.rank().over(Window.partitionBy("season").orderBy(wins.desc())).alias("standing"),
-        F.when(follows_on, wins - F.lag(wins).over(team)).alias("wins_change"),
+        "wins - home_wins AS away_wins",
+        "wins / played AS win_share",
+        "rank() OVER (PARTITION BY season ORDER BY wins DESC) AS standing",
+        "if(previous.season + 1 = season, wins - previous.wins, NULL) AS wins_change",
     )
 
 

@@ -46,7 +46,7 @@ def won_games(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def totals_by_grain(details: DataFrame, games: DataFrame, wins: DataFrame) -> DataFrame:
-    """The totals of some lines at all ``GRAINS``, crediting the teams with the games in ``wins``."""
+    """The totals of some lines at all ``GRAINS``, crediting the teams with ``wins``."""
     finest = (
         with_result(details, games, "season")
         .groupBy("player_id", "team_id", "season", "player_name")

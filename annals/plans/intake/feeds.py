@@ -61,6 +61,7 @@ PLAYERS_FEED = Feed(
     "player_name string, current_season int, is_active boolean",
     required=("player_name", "current_season"),
 )
+FEEDS = {feed.name: feed for feed in (GAMES_FEED, BOX_SCORE_FEED, PLAYERS_FEED)}
 
 GAMES = TableSpec("games", SCHEMAS["games"], primary_key=("game_id",))
 

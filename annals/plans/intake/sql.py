@@ -18,7 +18,8 @@ def _parsed(feed: str, required: list[str], **fields: str) -> str:
     pattern = "^" + ",".join([_FIELD] * len(fields)) + "$"
     raw = [f"regexp_extract(line, '{pattern}', {n}) AS raw_{f}" for n, f in enumerate(fields, 1)]
     texts = [
-        f"""nullif(if(raw_{f}[1] = '"', replace(raw_{f}[2:-2], '""', '"'), raw_{f}), '') AS text_{f}"""
+        f"""nullif(if(raw_{f}[1] = '"', replace(raw_{f}[2:-2], '""', '"'), raw_{f}), '')
+            AS text_{f}"""
         for f in fields
     ]
     values = [f"{_READERS[kind].format(f'text_{f}')} AS value_{f}" for f, kind in fields.items()]

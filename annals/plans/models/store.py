@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.sources.loads import TableSpec
@@ -58,7 +58,7 @@ class StoredModel:
         self.model.replace(row)
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add the stored model's ``prediction``, and the constant ``baseline`` that it must beat."""
+        """Add the stored model's ``prediction``, and the constant ``baseline`` to beat."""
         stored = self.model.read().first()
         terms = (F.col(feature) * weight for feature, weight in sorted(stored.weights.items()))
         linear = sum(terms, F.lit(stored.intercept))

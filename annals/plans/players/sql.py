@@ -37,7 +37,8 @@ _STATUS_VERSIONS = f"""{_FLAGS},
 versions AS (
     SELECT player_name, min(season) AS start_season, max(season) AS end_season, flag AS is_active
     FROM (
-        SELECT *, season - row_number() OVER (PARTITION BY player_name, flag ORDER BY season) AS island
+        SELECT *, season - row_number() OVER (
+            PARTITION BY player_name, flag ORDER BY season) AS island
         FROM flags
     )
     GROUP BY player_name, flag, island
@@ -85,7 +86,8 @@ UNION ALL
 SELECT * EXCLUDE (reach), 'overlap', least(end_season, reach) - start_season + 1
 FROM reached WHERE start_season <= reach
 UNION ALL
-SELECT * EXCLUDE (reach), 'gap', start_season - reach - 1 FROM reached WHERE start_season > reach + 1
+SELECT * EXCLUDE (reach), 'gap', start_season - reach - 1
+FROM reached WHERE start_season > reach + 1
 """
 
 _RULING = """
@@ -148,7 +150,9 @@ played AS (
            row_number() OVER career - 1 = years_since AS is_unbroken
     FROM flags WHERE flag WINDOW career AS (PARTITION BY player_name ORDER BY season)
 ),
-cohorts AS (SELECT cohort_year, count(*) AS cohort_size FROM played WHERE years_since = 0 GROUP BY 1)
+cohorts AS (
+    SELECT cohort_year, count(*) AS cohort_size FROM played WHERE years_since = 0 GROUP BY 1
+)
 SELECT cohort_year, years_since, cohort_size, count(is_unbroken) AS active,
        count(*) FILTER (is_unbroken) AS unbroken, active / cohort_size AS retention
 FROM (SELECT *, unnest(range(0, 2023 - cohort_year))::INT AS years_since FROM cohorts)

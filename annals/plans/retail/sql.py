@@ -24,7 +24,8 @@ FROM islands JOIN customer USING (c_custkey) GROUP BY c_custkey, c_name, tier, i
 
 USER_DAILY_STATES = """
 WITH active AS (
-    SELECT DISTINCT user_id, ts::DATE AS seen FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+    SELECT DISTINCT user_id, ts::DATE AS seen FROM events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ),
 calendar AS (
     SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 DAY))::DATE AS activity_date

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
@@ -18,6 +18,8 @@ from annals.sources.files import child_names
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this is the NUL character, which the reader then drops from texts.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -76,14 +78,16 @@ def read_csv_by_header(
     header = {name.lower(): name for name in texts.columns}
     if missing := [name for name in required if name not in header]:
         raise IntegrityError(f"{path} lacks the columns {missing}")
-    columns = []
-    for field in StructType.fromDDL(schema):
-        text = texts[header[field.name]] if field.name in header else F.lit(None).cast("string")
+
+    def typed(field: StructField) -> Column:
+        if field.name not in header:
+            return F.lit(None).cast(field.dataType)
+        text, type_name = texts[header[field.name]], field.dataType.simpleString()
         value = text.try_cast(field.dataType)
-        complaint = F.format_string(f"{field.name} '%s' is no {field.dataType.simpleString()}", text)
-        unreadable = text.isNotNull() & value.isNull()
-        columns.append(F.when(unreadable, F.raise_error(complaint)).otherwise(value))
-    return texts.select(*columns).toDF(*StructType.fromDDL(schema).names)
+        failure = F.raise_error(F.format_string(f"{field.name} '%s' is no {type_name}", text))
+        return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)
+
+    return texts.select([typed(field).alias(field.name) for field in StructType.fromDDL(schema)])
 
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:

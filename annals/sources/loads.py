@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -29,6 +30,8 @@ from annals.operators.integrity import require_primary_key
 from annals.sources.files import child_names, create_marker
 
 CREATE, REPLACE, APPEND, UPSERT = "create", "replace", "append", "upsert"
+_SCOPE = re.compile(r"[A-Za-z0-9.-]*")
+_LOAD_NAME = re.compile(rf"\d+_[a-z]+_{_SCOPE.pattern}_[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
     period: str | None = None
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Load(NamedTuple):
@@ -68,7 +72,7 @@ class Load(NamedTuple):
         return f"{self.number:06d}_{self.mode}_{self.scope}_{self.token}"
 
 
-class LoadFolder:
+class LoadFolder(ABC):
     """The folder ``<folder>/<spec.name>`` and the loads in it."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
@@ -92,10 +96,30 @@ class LoadFolder:
         """Make a staged load part of the table."""
         create_marker(self.spark, f"{self.path}/_published/{load.name}")
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no new reader needs, for whoever is in charge of removing old data.
+
+        These are the superseded loads, and the unpublished ones that a later load has overtaken.
+        """
+        newest = max((load.number for load in self.loads()), default=0)
+        names = [name for name in child_names(self.spark, self.path) if _LOAD_NAME.fullmatch(name)]
+        obsolete = set(map(Load.parse, names)).difference(self._live_loads())
+        return [
+            self._folder_of(load)
+            for load in sorted(obsolete)
+            if load.number <= newest and load.mode != CREATE
+        ]
+
+    @abstractmethod
+    def _live_loads(self) -> list[Load]:
+        """The published loads that still hold current rows, oldest first."""
+
     def _stage(self, rows: DataFrame, mode: str, scope: str) -> Load:
         """Write the declared columns of ``rows`` as a new load and audit it."""
         spec, load = self.spec, self._next_load(mode, scope)
-        rows.to(self.schema).write.parquet(self._folder_of(load), partitionBy=spec.period)
+        typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
+        writer = rows.selectExpr(*typed).write.options(**spec.write_options)
+        writer.parquet(self._folder_of(load), partitionBy=spec.period)
         if spec.primary_key:
             # The audit reads back only keys and labels. It neither computes the rows a second time
             # nor shuffles their other columns.
@@ -104,7 +128,7 @@ class LoadFolder:
         return load
 
     def _next_load(self, mode: str, scope: str) -> Load:
-        if not re.fullmatch(r"[A-Za-z0-9.-]*", scope):
+        if not _SCOPE.fullmatch(scope):
             raise ValueError(f"a tag holds only letters, digits, dots and hyphens: {scope!r}")
         number = max((load.number for load in self.loads()), default=0) + 1
         return Load(number, mode, scope, uuid.uuid4().hex[:8])

@@ -6,7 +6,7 @@ place of earlier rows. A write therefore costs as much as the rows that it bring
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,15 +99,13 @@ class PeriodTable(LoadFolder):
 
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """The rows of some periods, by default of all. No other period's files are listed."""
-        wanted = set(self.periods() if first is None else _span(first, last))
-        parts = {}
-        for load in reversed(self.loads()):
-            served = wanted.intersection(_periods_of(load))
-            if served and (folders := self._partition_folders(load, served)):
-                parts[load] = self._scan(folders, basePath=self._folder_of(load))
-            if load.mode == REPLACE:
-                wanted -= served
-        return _overlay(parts, self.spec).to(self.schema) if parts else self._no_rows()
+        wanted = self.periods() if first is None else _span(first, last)
+        parts = {
+            load: self._scan(folders, basePath=self._folder_of(load))
+            for load, periods in self._sources(wanted).items()
+            if (folders := self._partition_folders(load, periods))
+        }
+        return _overlay(parts, self.spec).select(self.schema.names) if parts else self._no_rows()
 
     def read_previous(self, period: int) -> DataFrame:
         """The rows that ``period`` builds on: those of the period before, none in a new table.
@@ -132,6 +130,19 @@ class PeriodTable(LoadFolder):
         """Correct some entities in finished periods, writing only their rows."""
         self.publish(self._stage_periods(rows, UPSERT, _span(first, last)))
 
+    def _live_loads(self) -> list[Load]:
+        return sorted(self._sources(self.periods()))
+
+    def _sources(self, periods: Iterable[int]) -> dict[Load, set[int]]:
+        """The loads that hold current rows of some periods, each with those that it serves."""
+        wanted, sources = set(periods), {}
+        for load in reversed(self.loads()):
+            if served := wanted.intersection(_periods_of(load)):
+                sources[load] = served
+            if load.mode == REPLACE:
+                wanted -= served
+        return sources
+
     def _stage_periods(self, rows: DataFrame, mode: str, periods: range) -> Load:
         load = self._stage(rows, mode, f"{periods[0]}..{periods[-1]}")
         expected = {f"{self.spec.period}={period}" for period in periods}

@@ -83,7 +83,8 @@ recent AS (
     SELECT * FROM sides
     QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY game_date_est DESC, game_id DESC) <= 90
 )
-SELECT team_id, count(*) AS stretch_games, count(*) FILTER (home_team_wins = winning_result) AS wins,
+SELECT team_id, count(*) AS stretch_games,
+       count(*) FILTER (home_team_wins = winning_result) AS wins,
        count(*) FILTER (home_team_wins = 1 AND winning_result = 1) AS home_wins,
        min(game_date_est) AS start_date, max(game_date_est) AS end_date,
        last(game_id ORDER BY game_date_est, game_id) AS last_game_id
