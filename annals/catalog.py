@@ -1,4 +1,4 @@
-"""Every query by name, for the command line and for anyone who wants to run them all."""
+"""The queries and streaming jobs by name, for the command line and the tests."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from annals.plans.quality import audits
 from annals.plans.retail import engagement, tiers
 from annals.streaming import basketball as live_basketball
 from annals.streaming import films as live_films
+from annals.streaming.job import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -131,3 +132,19 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
 QUERIES: dict[str, Query] = {
     query.__name__: query for queries in BY_SUBJECT.values() for query in queries
 }
+
+# Each streaming job under the name of the table that it keeps current.
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    job.output.name: job
+    for job in (
+        live_films.ActorSnapshots,
+        live_films.ActorHistory,
+        live_films.CreditHistory,
+        live_films.LoadLateness,
+        live_basketball.PlayerStates,
+        live_basketball.GameTotals,
+        live_basketball.LatestLines,
+        live_basketball.ScoringStreaks,
+        live_basketball.TeamForm,
+    )
+}
