@@ -53,16 +53,15 @@ def _import_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _film_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Bring the actor snapshots and their history up to a year."""
-    run_film_warehouse(
-        spark, args.input_dir, args.output_dir, args.target_year, args.first_year, args.max_steps
-    )
+    options = {"first_year": args.first_year, "lean": args.lean, "max_steps": args.max_steps}
+    run_film_warehouse(spark, args.input_dir, args.output_dir, args.target_year, **options)
 
 
 def _restate_films(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored snapshots and history for credits that arrived late."""
     check_inputs(spark, args.input_dir, "actor_films")
     credits = read_credits(spark, args.input_dir)
-    warehouse = FilmWarehouse(spark, args.output_dir, args.first_year)
+    warehouse = FilmWarehouse(spark, args.output_dir, args.first_year, args.lean)
     affected = warehouse.restate(credits, credits.where(loaded_since(args.late_from)))
     log.info("restated %d actors", affected.count())
 
@@ -171,6 +170,9 @@ def _parser() -> ArgumentParser:
     folders = ArgumentParser(add_help=False)
     folders.add_argument("input_dir", help="holds each input table as <name>.parquet")
     folders.add_argument("output_dir", help="holds the stored tables")
+    warehouse = ArgumentParser(add_help=False)
+    warehouse.add_argument("--first-year", type=int, default=FIRST_YEAR)
+    warehouse.add_argument("--lean", action="store_true", help="store no film lists")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result; else its top is shown")
     result.add_argument("--format", choices=("parquet", "csv", "csv.gz"), default="parquet")
@@ -180,14 +182,12 @@ def _parser() -> ArgumentParser:
     job.add_argument("csv_path")
     job.add_argument("input_dir")
 
-    job = command("film-warehouse", _film_warehouse, folders)
+    job = command("film-warehouse", _film_warehouse, folders, warehouse)
     job.add_argument("--target-year", type=int, required=True)
-    job.add_argument("--first-year", type=int, default=FIRST_YEAR)
     job.add_argument("--max-steps", type=int, help="stop after this many years")
 
-    job = command("restate-films", _restate_films, folders)
+    job = command("restate-films", _restate_films, folders, warehouse)
     job.add_argument("--late-from", required=True, help="the earliest loaded_at of a late credit")
-    job.add_argument("--first-year", type=int, default=FIRST_YEAR)
 
     command("correct-credits", _correct_credits, folders)
 

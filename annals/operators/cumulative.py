@@ -1,12 +1,12 @@
 """Cumulative tables: each entity's whole history as of each period.
 
 From its first fact on, an entity has a snapshot in every period. A snapshot says whether the
-period has facts, and carries forward the list of all facts so far, the band of the latest period
-with a measure, and the latest known value of each descriptive column.
+period has facts. It carries forward the number of facts so far and optionally their list, the band
+of the latest period with a measure, and the latest known value of each descriptive column.
 
 Facts are always reduced to one row per entity and period first, so every window here is bounded
 by the number of periods however many facts one entity has. Only the list grows with an entity's
-facts, being the table's very content. Jobs that do not return it use ``without_items``.
+facts, being a single value. Jobs that do not need it use ``without_items``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.bands import Bands, band_classify
-from annals.functions.conditions import all_present
+from annals.functions.conditions import all_present, or_zero
 from annals.functions.lists import collect_sorted, extend
 
 # An entity whose snapshots hold more list entries than this is spread over several tasks.
@@ -30,7 +30,7 @@ class ItemList:
 
     name: str
     fields: tuple[str, ...]
-    order: tuple[str, ...]
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class Cumulation:
     """What a cumulative table is made of.
 
     ``key``, ``period``, ``measure`` and ``carry`` name columns of the facts; periods are
-    consecutive integers. ``as_of``, ``band`` and ``active`` name columns of the snapshots.
+    consecutive integers. ``as_of``, ``band``, ``active`` and ``count`` name columns of the
+    snapshots.
     """
 
     key: tuple[str, ...]
@@ -48,6 +49,7 @@ class Cumulation:
     band: str
     as_of: str
     active: str = "is_active"
+    count: str = "fact_count"
     carry: tuple[str, ...] = ()
     items: ItemList | None = None
 
@@ -63,11 +65,11 @@ class Cumulation:
     @property
     def values(self) -> tuple[str, ...]:
         """The columns that an idle period inherits."""
-        return (*self.carried, self.items.name) if self.items else self.carried
+        return (*self.carried, self.count, *([self.items.name] if self.items else []))
 
 
 def period_compress(facts: DataFrame, spec: Cumulation) -> DataFrame:
-    """One row per key and period with facts: their list, the measure's ``mean`` and its band.
+    """One row per key and period with facts: the measure's ``mean``, its band, a count and a list.
 
     Descriptive columns take their greatest value. Facts without a key or period are left out.
     """
@@ -75,6 +77,7 @@ def period_compress(facts: DataFrame, spec: Cumulation) -> DataFrame:
         *[F.max(name).alias(name) for name in spec.carry],
         F.avg(spec.measure).alias("mean"),
         band_classify(F.sum(spec.measure), spec.bands, F.count(spec.measure)).alias(spec.band),
+        F.count("*").alias(spec.count),
     ]
     if items := spec.items:
         aggregates.append(collect_sorted(items.fields, items.order).alias(items.name))
@@ -91,91 +94,106 @@ def cumulate_step(
     previous: DataFrame, facts: DataFrame, spec: Cumulation, period: int
 ) -> DataFrame:
     """The snapshot of ``period`` from the one before it and that period's facts only."""
-    values = F.struct(*spec.values)
-    old = previous.select(*spec.key, values.alias("old"))
-    new = _compress(facts, spec, period, period).select(*spec.key, values.alias("new"))
-    merged = {name: F.coalesce(f"new.{name}", f"old.{name}") for name in spec.carried}
+    old = previous.select(*spec.key, *spec.values)
+    old = old.withColumnsRenamed({name: f"_old_{name}" for name in spec.values})
+    merged = {name: F.coalesce(name, f"_old_{name}") for name in spec.carried}
+    merged[spec.count] = or_zero(f"_old_{spec.count}") + or_zero(spec.count)
     if items := spec.items:
-        merged[items.name] = extend(F.col(f"old.{items.name}"), F.col(f"new.{items.name}"))
-    rows = old.join(new, list(spec.key), "full").withColumns(merged)
-    return _snapshots(rows, spec, F.isnotnull("new"), F.lit(period))
+        merged[items.name] = extend(F.col(f"_old_{items.name}"), F.col(items.name))
+    rows = old.join(_compress(facts, spec, period, period), list(spec.key), "full")
+    return _snapshots(rows.withColumns(merged), spec, F.isnotnull(spec.period), F.lit(period))
 
 
 def cumulate_as_of(facts: DataFrame, spec: Cumulation, first: int, period: int) -> DataFrame:
     """The snapshot of ``period`` alone, without building those from ``first`` up to it."""
-    return _snapshots_of_past(_pasts(facts, spec, first, period), spec, F.lit(period))
+    aggregates = [F.max(spec.period).alias(spec.period), F.sum(spec.count).alias(spec.count)]
+    for name in spec.carried:
+        known_in = F.when(F.isnotnull(name), F.col(spec.period))
+        aggregates.append(F.max_by(name, known_in).alias(name))
+    if spec.items:
+        aggregates.append(_whole_list(spec))
+    rows = _compress(facts, spec, first, period).groupBy(*spec.key).agg(*aggregates)
+    return _snapshots(rows, spec, F.col(spec.period) == period, F.lit(period))
 
 
 def cumulate_backfill(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
     """Every snapshot from ``first`` to ``last``; equal to a seed followed by steps.
 
-    The result repeats each fact once per later period, but only the facts themselves are shuffled:
-    an entity's snapshots are cut from its whole past in the last stage. A very busy entity is
-    copied into pieces first, each of which makes every n-th of its snapshots.
+    The lists repeat each fact once per later period, but they are made after the last shuffle.
     """
-    debut = F.col("_past")[0][spec.period]
-    periods = (last + 1 - debut).cast("bigint")
-    entries = F.size(F.flatten(f"_past.{spec.items.name}")) if spec.items else F.lit(1)
-    piece_count = F.least(periods, F.ceil(periods * entries / ENTRIES_PER_PIECE)).cast("int")
-    pieces = (
-        _pasts(facts, spec, first, last)
-        .withColumn("_pieces", piece_count)
-        .withColumn("_from", F.explode(F.sequence(debut, debut + F.expr("_pieces - 1"))))
-        .repartition(*spec.key, "_from")
-    )
+    active = _active_snapshots(facts, spec, first, last)
+    dense = _with_lists(active, spec, last) if spec.items else _inherited(active, spec)
     as_of = F.col("_as_of")
-    dense = pieces.withColumn("_as_of", F.explode(F.sequence("_from", F.lit(last), "_pieces")))
-    known = dense.withColumn("_past", F.filter("_past", lambda then: then[spec.period] <= as_of))
-    return _snapshots_of_past(known, spec, as_of)
+    return _snapshots(dense, spec, as_of == F.col(spec.period), as_of)
 
 
 def cumulate_spans(
     facts: DataFrame, spec: Cumulation, first: int, last: int, start: str, end: str
 ) -> DataFrame:
-    """The backfill in short form: without lists, and with one row per stretch of idle snapshots.
+    """The carried columns of the backfill, with one row for each stretch of idle snapshots.
 
     Rows hold from ``start`` to ``end`` inclusive, so their number follows the active periods and
     not the length of the calendar.
     """
-    in_order = Window.partitionBy(*spec.key).orderBy(spec.period)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = _compress(facts, spec.without_items(), first, last).withColumns(
-        {
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
-            "_next_active": F.lead(spec.period, default=last + 1).over(in_order),
-        }
-    )
 
     def span(is_active: bool, low: Column, high: Column) -> Column:
         return F.struct(F.lit(is_active).alias(spec.active), low.alias(start), high.alias(end))
 
     period = F.col(spec.period)
-    both = F.array(span(True, period, period), span(False, period + 1, F.expr("_next_active - 1")))
-    spans = active.select(*spec.key, *spec.carried, F.inline(both))
-    return spans.where(F.col(start) <= F.col(end))
+    both = F.array(span(True, period, period), span(False, period + 1, F.col("_until")))
+    active = _active_snapshots(facts, spec.without_items(), first, last)
+    return active.select(*spec.key, *spec.carried, F.inline(both)).where(F.col(start) <= F.col(end))
 
 
 def _compress(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
     return period_compress(facts.where(F.col(spec.period).between(first, last)), spec)
 
 
-def _pasts(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
-    """One row per key with ``_past``: its compressed periods in order."""
-    past = F.sort_array(F.collect_list(F.struct(spec.period, *spec.values)))
-    return _compress(facts, spec, first, last).groupBy(*spec.key).agg(past.alias("_past"))
+def _active_snapshots(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
+    """The snapshots of periods with facts, each listing its own period's facts only.
 
+    ``_until`` is the last period that inherits from it.
+    """
+    in_order = Window.partitionBy(*spec.key).orderBy(spec.period)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _compress(facts, spec, first, last).withColumns(
+        {
+            **{name: F.last(name, ignorenulls=True).over(so_far) for name in spec.carried},
+            spec.count: F.sum(spec.count).over(so_far),
+            "_until": F.lead(spec.period, default=last + 1).over(in_order) - 1,
+        }
+    )
 
-def _snapshots_of_past(rows: DataFrame, spec: Cumulation, as_of: Column) -> DataFrame:
-    """The snapshots of rows whose ``_past`` ends in or before ``as_of``."""
 
-    def latest(name: str) -> Column:
-        return F.try_element_at(F.array_compact(f"_past.{name}"), F.lit(-1))
+def _inherited(active: DataFrame, spec: Cumulation) -> DataFrame:
+    """Each active snapshot once for every period ``_as_of`` in which it holds."""
+    return active.withColumn("_as_of", F.explode(F.sequence(spec.period, "_until")))
 
-    values = {name: latest(name) for name in spec.carried}
-    if items := spec.items:
-        values[items.name] = F.flatten(f"_past.{items.name}")
-    is_active = F.array_max(f"_past.{spec.period}") == as_of
-    return _snapshots(rows.withColumns(values), spec, is_active, as_of)
+
+def _whole_list(spec: Cumulation) -> Column:
+    """Aggregate the lists of a key's periods into one."""
+    by_period = F.sort_array(F.collect_list(F.struct(spec.period, spec.items.name)))
+    return F.flatten(by_period[spec.items.name]).alias(spec.items.name)
+
+
+def _with_lists(active: DataFrame, spec: Cumulation, last: int) -> DataFrame:
+    """Like ``_inherited``, giving each snapshot the start of its entity's whole list.
+
+    An entity is shuffled in pieces that each make ``_width`` of its periods. Most have one piece;
+    a very busy one has as many as it has periods.
+    """
+    snapshot = F.struct(spec.period, "_until", *spec.carried, spec.count)
+    periods_per_piece = F.ceil(ENTRIES_PER_PIECE / F.max(spec.count)).cast("int")
+    entities = active.groupBy(*spec.key).agg(
+        _whole_list(spec),
+        F.collect_list(snapshot).alias("_active"),
+        F.min(spec.period).alias("_debut"),
+        periods_per_piece.alias("_width"),
+    )
+    pieces = entities.withColumn("_from", F.explode(F.sequence("_debut", F.lit(last), "_width")))
+    spread = pieces.repartition(*spec.key, "_from").select("*", F.inline("_active"))
+    dense = _inherited(spread, spec).where("_as_of - _from BETWEEN 0 AND _width - 1")
+    return dense.withColumn(spec.items.name, F.slice(spec.items.name, 1, spec.count))
 
 
 def _snapshots(rows: DataFrame, spec: Cumulation, active: Column, as_of: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and joining in spite of them."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ _PICKS_PER_LARGE_KEY, _PICKS_PER_PARTITION = 16, 64
 _OVERFILL = 1.25
 # Bounds the hashes that are collected, whatever the size of the data or of the cluster.
 _MAX_PICKS = 250_000
+# A low guess at the stored size of a row. Inputs too small to hold a large key are not scanned.
+_MIN_ROW_BYTES = 6
 
 
 def large_key_rows(spark: SparkSession) -> int:
@@ -31,20 +33,41 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def large_keys(rows: DataFrame, key: Sequence[str], event: str) -> Column | None:
-    """A condition for the rows of keys with very many distinct events; ``None`` without any.
+def large_keys(rows: DataFrame, key: Sequence[str], event: str | None = None) -> Column | None:
+    """A condition for the rows of large keys, which are fewer than the tasks; ``None`` without any.
 
-    Sizes are judged from the events with the lowest hashes, which takes one scan and no shuffle.
-    The answer decides only where work runs, so a misjudged key cannot change a result.
+    With ``event``, a key's rows that are equal in that column count once. Sizes are judged from a
+    few rows picked evenly, which takes one narrow scan and no shuffle. The answer decides only
+    where work runs, so a misjudged key cannot change a result.
     """
     spark = rows.sparkSession
+    if _estimated_bytes(rows) < _MIN_ROW_BYTES * large_key_rows(spark):
+        return None
     key_hash, partitions = F.xxhash64(*key), parallelism(spark)
-    drawn = rows.select(key_hash, (F.xxhash64(*key, event) / 2.0**64 + 0.5).alias("draw"))
+    draw = F.rand(seed=0) if event is None else F.xxhash64(*key, event) / 2.0**64 + 0.5
+    drawn = rows.select(key_hash, draw.alias("draw"))
     candidates = drawn.where(F.col("draw") <= _PICKS_PER_LARGE_KEY / large_key_rows(spark))
-    wanted = min(_MAX_PICKS, _PICKS_PER_PARTITION * partitions)
-    picks = set(candidates.orderBy("draw").take(wanted))
+    picks = set(candidates.orderBy("draw").take(min(_MAX_PICKS, _PICKS_PER_PARTITION * partitions)))
 
     threshold = max(_PICKS_PER_LARGE_KEY, _OVERFILL * len(picks) / partitions)
     picks_per_key = Counter(picked_key for picked_key, _ in picks)
     large = sorted(picked_key for picked_key, count in picks_per_key.items() if count >= threshold)
     return key_hash.isin(large) if large else None
+
+
+def look_up(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join scanned ``facts`` to a table with one row per key, without shuffling large keys.
+
+    Adaptive execution finds skew by compressed size, so it overlooks a key whose rows are copies
+    of each other. Here the few lookup rows of the large keys are broadcast to the facts instead.
+    """
+    is_large = large_keys(facts, [key])
+    if is_large is None:
+        return facts.join(lookup, key, "left")
+    in_place = facts.where(is_large).join(F.broadcast(lookup.where(is_large)), key, "left")
+    return facts.where(~is_large).join(lookup, key, "left").unionByName(in_place)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark decides on broadcasts. It is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,14 +9,7 @@ from pyspark.sql.types import StructType
 from annals.functions.labels import checked_label
 from annals.functions.lists import total
 from annals.operators.numbering import sorted_and_numbered
-from annals.plans.films.model import (
-    ACTORS,
-    QUALITY,
-    actor_snapshot,
-    actor_versions,
-    film_count,
-    read_credits,
-)
+from annals.plans.films.model import ACTORS, QUALITY, actor_snapshot, actor_versions, read_credits
 from annals.sources.csv import read_csv, write_csv
 from annals.sources.scratch import materialize, scratch_folder
 
@@ -57,7 +50,7 @@ def actors_compressed_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "actor",
         "quality_class",
         "is_active",
-        film_count().alias("film_count"),
+        F.expr("bigint(size(films)) AS film_count"),
         F.expr("bigint(size(films) - size(array_compact(films.film))) AS null_titles"),
         F.expr("bigint(length(array_join(films.film, ''))) AS title_chars"),
         total(F.col("films.votes")).alias("total_votes"),

@@ -45,7 +45,7 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = LAST_YE
     Returns the new history, with what the merge did to each version as ``change_kind``.
     """
     credits = read_credits(spark, data_dir)
-    warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
+    warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"), lean=True)
     run_together(
         spark,
         lambda: warehouse.backfill_history(credits, year - 1),

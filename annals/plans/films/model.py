@@ -8,6 +8,8 @@ year. A *version* is a run of years over which class and activity stay the same.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ CAREERS = Cumulation(
     bands=QUALITY,
     band="quality_class",
     as_of="current_year",
+    count="film_count",
     carry=("actor",),
     items=ItemList("films", fields=("film", "film_id", "votes", "rating"), order=("film_id",)),
 )
@@ -48,7 +51,7 @@ ACTORS = TableSpec(
     schema="""
         actorid string, actor string,
         films array<struct<film: string, film_id: string, votes: int, rating: float>>,
-        quality_class string, is_active boolean, current_year int""",
+        film_count bigint, quality_class string, is_active boolean, current_year int""",
     primary_key=("actorid", "current_year"),
     labels={"quality_class": QUALITY.labels},
     period="current_year",
@@ -56,6 +59,16 @@ ACTORS = TableSpec(
     write_options={"compression": "zstd", "parquet.enable.dictionary": "false"},
 )
 
+# The snapshots without their lists. Its rows stay small whatever one actor's share of the credits.
+LEAN_ACTORS = replace(
+    ACTORS,
+    name="lean_actors",
+    schema="""
+        actorid string, actor string, film_count bigint, quality_class string, is_active boolean,
+        current_year int""",
+    write_options={},
+)
+
 ACTOR_HISTORY = TableSpec(
     name="actor_history",
     schema="""
@@ -101,15 +114,9 @@ def actor_versions(
     return versions.withColumn(VERSIONS.period, F.lit(as_of))
 
 
-def film_count() -> Column:
-    """The length of ``films``. Counting one narrow field spares Parquet reading the others."""
-    return F.size("films.votes").cast("bigint")
-
-
 def film_summary() -> list[Column]:
-    """``films`` as flat columns: ``film_count``, ``film_ids`` and ``total_votes``."""
+    """``films`` as the flat columns ``film_ids`` and ``total_votes``."""
     return [
-        film_count().alias("film_count"),
         comma_separated(F.col("films.film_id")).alias("film_ids"),
         total(F.col("films.votes")).alias("total_votes"),
     ]
@@ -117,5 +124,5 @@ def film_summary() -> list[Column]:
 
 def summarized(snapshots: DataFrame) -> DataFrame:
     """Rows of the actors table with their list replaced by its ``film_summary``."""
-    described = ["actorid", "current_year", "actor", "quality_class", "is_active"]
+    described = ["actorid", "current_year", "actor", "quality_class", "is_active", "film_count"]
     return snapshots.select(*described, *film_summary())

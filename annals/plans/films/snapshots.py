@@ -11,7 +11,6 @@ from annals.plans.films.model import (
     CAREERS,
     FIRST_YEAR,
     LAST_YEAR,
-    film_count,
     film_summary,
     read_credits,
     summarized,
@@ -28,8 +27,8 @@ def actor_year_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     unrated year has no class.
     """
     years = period_compress(read_credits(spark, data_dir), CAREERS)
-    mean = F.col("mean").alias("avg_rating")
-    return years.select("actorid", "year", "actor", *film_summary(), mean, "quality_class")
+    rated = [F.col("mean").alias("avg_rating"), "quality_class"]
+    return years.select("actorid", "year", "actor", "film_count", *film_summary(), *rated)
 
 
 def actors_seed_load(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
@@ -77,14 +76,14 @@ def actors_films_unnest(spark: SparkSession, data_dir: str, year: int = LAST_YEA
 def actors_late_restatement(
     spark: SparkSession, data_dir: str, late_from: str = "2022-01-01"
 ) -> DataFrame:
-    """Build the warehouse without the credits loaded from ``late_from`` on, then restate it.
+    """Build a lean warehouse without the credits loaded from ``late_from`` on, then restate it.
 
     Returns each snapshot that gained a credit, with its old and new film count, class and
     activity. The old values are null where a late credit moved an actor's debut forward.
     """
     credits, is_late = read_credits(spark, data_dir), loaded_since(late_from)
     punctual = credits.where(~is_late)
-    warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"))
+    warehouse = FilmWarehouse(spark, scratch_folder(spark, "films"), lean=True)
     run_together(
         spark,
         lambda: warehouse.backfill(punctual, LAST_YEAR),
@@ -101,7 +100,7 @@ def restatement_report(before: DataFrame, after: DataFrame, affected: DataFrame)
     compared = ["film_count", "quality_class", "is_active"]
 
     def side(snapshots: DataFrame, age: str) -> DataFrame:
-        rows = restated_rows(snapshots.withColumn("film_count", film_count()), affected)
+        rows = restated_rows(snapshots, affected)
         return rows.selectExpr(*key, *[f"{name} AS {age}_{name}" for name in compared])
 
     changes = side(after, "new").join(side(before, "old"), key, "left")
@@ -123,9 +122,7 @@ def film_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_counts(warehouse: FilmWarehouse, first: int, last: int) -> DataFrame:
     """Per stored year: actors, active actors, film entries, versions, and versions opened."""
-    snapshots = warehouse.actors.read(first, last).select(
-        "current_year", "is_active", film_count().alias("film_count")
-    )
+    snapshots = warehouse.actors.read(first, last).select("current_year", "is_active", "film_count")
     versions = warehouse.history.read(first, last).select("current_year", "start_year")
     # The calendar gives a row of zeros to a year without any actors.
     calendar = warehouse.spark.range(first, last + 1, numPartitions=1)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from annals.concurrency import run_together
 from annals.errors import IntegrityError
-from annals.operators.cumulative import cumulate_backfill, cumulate_seed, cumulate_step
+from annals.operators.cumulative import (
+    cumulate_as_of,
+    cumulate_backfill,
+    cumulate_seed,
+    cumulate_step,
+)
 from annals.operators.joins import matching
 from annals.operators.scd import scd2_copies
 from annals.plans.films.model import (
@@ -19,8 +24,8 @@ from annals.plans.films.model import (
     ACTORS,
     CAREERS,
     FIRST_YEAR,
+    LEAN_ACTORS,
     VERSIONS,
-    actor_snapshot,
     actor_spans,
     actor_versions,
     as_credits,
@@ -39,34 +44,38 @@ UNUSABLE_CREDITS = TableSpec("unusable_credits", SCHEMAS["actor_films"])
 class FilmWarehouse:
     """The yearly ``actors`` snapshots and their type 2 ``history``, stored under one folder.
 
-    Credits before ``first_year`` are ignored. Every method may be run again: it then stores the
-    same rows in place of the earlier ones.
+    Credits before ``first_year`` are ignored. A ``lean`` warehouse counts each actor's films but
+    does not list them. Every method may be run again: it then stores the same rows in place of the
+    earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, first_year: int = FIRST_YEAR) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, lean: bool = False
+    ) -> None:
         self.spark = spark
         self.first_year = first_year
-        self.actors = PeriodTable(spark, folder, ACTORS)
+        self.careers = CAREERS.without_items() if lean else CAREERS
+        self.actors = PeriodTable(spark, folder, LEAN_ACTORS if lean else ACTORS)
         self.history = HistoryTable(spark, folder, ACTOR_HISTORY, VERSIONS)
         self.unusable = Table(spark, folder, UNUSABLE_CREDITS)
 
     def seed(self, credits: DataFrame) -> None:
         """Create the actors table and store the snapshot of the first year."""
         self.actors.create()
-        self.actors.replace(cumulate_seed(credits, CAREERS, self.first_year), self.first_year)
+        self.actors.replace(cumulate_seed(credits, self.careers, self.first_year), self.first_year)
 
     def load_year(self, credits: DataFrame, year: int) -> None:
         """Store a snapshot from the stored year before and the credits of that year only."""
         previous = self.actors.read_previous(year)
-        self.actors.replace(cumulate_step(previous, credits, CAREERS, year), year)
+        self.actors.replace(cumulate_step(previous, credits, self.careers, year), year)
 
     def rebuild_year(self, credits: DataFrame, year: int) -> None:
         """Store one snapshot from all credits up to it, whatever else is stored."""
-        self.actors.replace(actor_snapshot(credits, year, self.first_year), year)
+        self.actors.replace(cumulate_as_of(credits, self.careers, self.first_year, year), year)
 
     def backfill(self, credits: DataFrame, last_year: int) -> None:
         """Store every snapshot from the first year to ``last_year`` in one job."""
-        snapshots = cumulate_backfill(credits, CAREERS, self.first_year, last_year)
+        snapshots = cumulate_backfill(credits, self.careers, self.first_year, last_year)
         self.actors.replace(snapshots, self.first_year, last_year)
 
     def backfill_history(self, credits: DataFrame, as_of: int) -> None:
@@ -128,7 +137,7 @@ class FilmWarehouse:
 
     def _restate_snapshots(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.actors.periods():
-            snapshots = cumulate_backfill(credits, CAREERS, self.first_year, years[-1])
+            snapshots = cumulate_backfill(credits, self.careers, self.first_year, years[-1])
             stored = snapshots.where(F.col("current_year").isin(years))
             self.actors.upsert(restated_rows(stored, affected), years[0], years[-1])
 
@@ -150,6 +159,7 @@ def run_film_warehouse(
     output_dir: str,
     target_year: int,
     first_year: int = FIRST_YEAR,
+    lean: bool = False,
     max_steps: int | None = None,
 ) -> FilmWarehouse:
     """Bring the warehouse in ``output_dir`` up to ``target_year``, resuming where it stands.
@@ -159,7 +169,7 @@ def run_film_warehouse(
     """
     check_inputs(spark, input_dir, "actor_films")
     actor_films = read_input(spark, input_dir, "actor_films")
-    warehouse = FilmWarehouse(spark, output_dir, first_year)
+    warehouse = FilmWarehouse(spark, output_dir, first_year, lean)
     steps = 0
     while steps != max_steps and (due := warehouse.due_loads(actor_films, target_year)):
         log.info("loading %s", " and ".join(due))

@@ -11,9 +11,9 @@ from annals.operators.sequences import count_once
 from annals.operators.timeline import Timeline
 from annals.plans.games.model import (
     RESULT_COLUMNS,
+    lines_with_game,
     read_box_scores,
     with_game,
-    with_result,
     with_team_name,
     with_wins,
 )
@@ -67,19 +67,16 @@ def enrich_outcomes(
     huge group of copies be sliced like any other, and does not affect the result.
     """
     line = ["game_id", "team_id", "player_id", "pts"]
+    lines = details.withColumn("line_no", line_no)
+    results = with_wins(lines_with_game(lines, games, "season", *RESULT_COLUMNS))
     squads = Timeline.of(
-        details.select(*line, line_no.alias("line_no")),
+        results.select(*line, "line_no", "season", "won", "home_won"),
         key=["game_id", "team_id"],
         order=["player_id", "pts", "line_no"],
+        raw=lines,
     )
-    lines = count_once(squads, "leads_squad", F.lit(1))
-    return with_team_name(with_result(lines, games, "season"), teams).selectExpr(
-        *line,
-        "season",
-        "team_name",
-        "won AS player_win",
-        "home_won AS home_win",
-        "won * leads_squad AS team_win",
+    return with_team_name(count_once(squads, "team_win", F.col("won")), teams).selectExpr(
+        *line, "season", "team_name", "won AS player_win", "home_won AS home_win", "team_win"
     )
 
 

@@ -25,7 +25,7 @@ SEASONS = Cumulation(
     bands=SCORING,
     band="scoring_class",
     as_of="current_season",
-    items=ItemList("seasons", fields=("season", "games_played", "points"), order=()),
+    items=ItemList("seasons", fields=("season", "games_played", "points")),
 )
 SCORING_VERSIONS = Versioning(
     key=("player_id",),

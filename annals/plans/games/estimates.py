@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.sketches import distinct_sketch, merged_estimate, percentiles
 from annals.operators.grains import multi_grain_totals
-from annals.plans.games.model import read_box_scores, with_game
+from annals.plans.games.model import lines_with_game, read_box_scores
 
 REACH_GRAINS = {
     "team_season": ("team_id", "season"),
@@ -24,7 +24,7 @@ def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     Each line enters one sketch; the coarser grains merge sketches.
     """
     details, games = read_box_scores(spark, data_dir)
-    team_seasons = with_game(details, games, "season").groupBy("team_id", "season")
+    team_seasons = lines_with_game(details, games, "season").groupBy("team_id", "season")
     sketches = team_seasons.agg(
         F.count("*").alias("lines"),
         distinct_sketch("player_id", SKETCH_ERROR).alias("players"),
@@ -43,7 +43,7 @@ def approx_season_points_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     """Estimated percentiles of the players' season points, per season and over all seasons."""
     details, games = read_box_scores(spark, data_dir)
     scored = details.where("player_id IS NOT NULL AND pts IS NOT NULL")
-    lines = with_game(scored, games, "season").where("season IS NOT NULL")
+    lines = lines_with_game(scored, games, "season").where("season IS NOT NULL")
     return multi_grain_totals(
         lines.groupBy("player_id", "season").agg(F.expr("sum(pts) AS points")),
         {"season": ["season"], "all": []},

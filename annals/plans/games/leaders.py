@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from annals.operators.grains import leaderboards, leaders, multi_grain_totals
 from annals.plans.games.model import (
     WIN_MODES,
+    lines_with_game,
     read_box_scores,
     team_games,
-    with_game,
     with_team_name,
 )
 from annals.sources.inputs import read_input
@@ -51,15 +51,15 @@ def top_player_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_player_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player who scored the most points in one season."""
     details, games = read_box_scores(spark, data_dir)
-    return _top_scorer(with_game(details, games, "season"), "season")
+    return _top_scorer(lines_with_game(details, games, "season"), "season")
 
 
 def scoring_leaders_by_grain(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The top scorers of every season, of every team and of all time. Ties lengthen a board."""
     details, games = read_box_scores(spark, data_dir)
-    scored = with_game(details.where("player_id IS NOT NULL AND pts IS NOT NULL"), games, "season")
+    scored = details.where("player_id IS NOT NULL AND pts IS NOT NULL")
     totals = multi_grain_totals(
-        _points_per_spelling(scored, "team_id", "season"),
+        _points_per_spelling(lines_with_game(scored, games, "season"), "team_id", "season"),
         BOARDS,
         player_name=F.max("player_name"),
         total_points=F.sum("points"),

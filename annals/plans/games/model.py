@@ -3,7 +3,7 @@
 A *line* is one row of ``game_details``. A team wins a game as the home team with result 1 or as the
 visitor with result 0; any other result, or a game that ``games`` lacks, is nobody's win.
 
-``games`` grows with the box scores, so no join here asks for a broadcast. Spark broadcasts a side
+``games`` grows with the box scores, so no join here asks for its broadcast. Spark broadcasts a side
 whose size it knows to be small, and otherwise shuffles and splits the hot keys.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.conditions import all_present
+from annals.operators.skew import look_up
 from annals.operators.timeline import Timeline
 from annals.sources.inputs import read_input
 
@@ -42,14 +43,14 @@ def distinct_games(games: DataFrame, *columns: str) -> DataFrame:
     return renamed.select("game_id", *columns).distinct()
 
 
-def with_game(rows: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each row's game; null if the game is unknown."""
-    return rows.join(distinct_games(games, *columns), "game_id", "left")
+def with_game(totals: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of their game to rows aggregated from lines; null if the game is unknown."""
+    return totals.join(distinct_games(games, *columns), "game_id", "left")
 
 
-def with_result(rows: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
-    """Like ``with_game``, adding ``won`` and ``home_won`` (0 or 1) for the row's ``team_id``."""
-    return with_wins(with_game(rows, games, *columns, *RESULT_COLUMNS)).drop(*RESULT_COLUMNS)
+def lines_with_game(details: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
+    """Like ``with_game`` for raw lines, of which one game may have any number."""
+    return look_up(details, distinct_games(games, *columns), "game_id")
 
 
 def with_wins(rows: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def with_team_name(rows: DataFrame, teams: DataFrame) -> DataFrame:
 def team_games(details: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
     """One row per team and game in its lines, with ``won``, ``home_won`` and the game's columns."""
     played = details.where("team_id IS NOT NULL").select("team_id", "game_id").distinct()
-    return with_result(played, games, *columns)
+    return with_wins(with_game(played, games, *columns, *RESULT_COLUMNS)).drop(*RESULT_COLUMNS)
 
 
 def best_lines(details: DataFrame, player: str = "player_id") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.concurrency import run_together
+from annals.functions.conditions import all_of
 from annals.operators.grains import leaders
 from annals.operators.joins import union_all
 from annals.operators.sequences import best_stretches
@@ -84,7 +85,8 @@ def run_league_report(
     if not report.has(options.tag):
         found = answers(totals.read(), details, games, options)
         report.append(found.withColumns(chosen), options.tag)
-    stored = report.read_load(options.tag).drop(*chosen)
+    is_chosen = all_of(F.col(name) == value for name, value in chosen.items())
+    stored = report.read().where(is_chosen).drop(*chosen)
     export_once(stored, f"{output_dir}/league_report_csv", options.tag)
     return stored
 

@@ -14,6 +14,7 @@ from annals.operators.timeline import Timeline
 from annals.plans.games.model import (
     GAME_ORDER,
     POINTS_THRESHOLD,
+    lines_with_game,
     player_timeline,
     read_box_scores,
     with_game,
@@ -108,7 +109,7 @@ def career_points_record(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = details.where("player_id IS NOT NULL AND pts IS NOT NULL")
     # Every window below sees one row per day, so the calendar bounds them.
     days = (
-        with_game(scored, games, "game_date")
+        lines_with_game(scored, games, "game_date")
         .where("game_date IS NOT NULL")
         .groupBy("player_id", "game_date")
         .agg(F.expr("sum(pts) AS points"))

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from annals.operators.grains import multi_grain_totals
 from annals.operators.joins import join_null_safe
-from annals.plans.games.model import read_box_scores, team_games, with_result, with_team_name
+from annals.plans.games.model import (
+    RESULT_COLUMNS,
+    lines_with_game,
+    read_box_scores,
+    team_games,
+    with_team_name,
+    with_wins,
+)
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
@@ -48,7 +55,7 @@ def won_games(details: DataFrame, games: DataFrame) -> DataFrame:
 def totals_by_grain(details: DataFrame, games: DataFrame, wins: DataFrame) -> DataFrame:
     """The totals of some lines at all ``GRAINS``, crediting the teams with ``wins``."""
     finest = (
-        with_result(details, games, "season")
+        with_wins(lines_with_game(details, games, "season", *RESULT_COLUMNS))
         .groupBy("player_id", "team_id", "season", "player_name")
         .agg(F.expr("sum(pts) AS points"), F.expr("sum(won) AS player_wins"))
     )

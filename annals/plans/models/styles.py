@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.conditions import all_present
-from annals.plans.games.model import read_box_scores, with_game
+from annals.plans.games.model import lines_with_game, read_box_scores
 from annals.sources.loads import TableSpec
 from annals.sources.scratch import materialize, scratch_folder
 from annals.sources.tables import Table
@@ -26,7 +26,7 @@ STYLES = TableSpec(
 def season_rates(details: DataFrame, games: DataFrame) -> DataFrame:
     """The ``RATES`` of each player and season with enough minutes in complete lines."""
     complete = details.where(all_present("player_id", *RATES.values()) & (F.col("mins") > 0))
-    lines = with_game(complete, games, "season").where(F.isnotnull("season"))
+    lines = lines_with_game(complete, games, "season").where(F.isnotnull("season"))
     seasons = lines.groupBy("player_id", "season").agg(
         F.sum("mins").alias("minutes"),
         *[(36 * F.sum(stat) / F.sum("mins")).alias(rate) for rate, stat in RATES.items()],

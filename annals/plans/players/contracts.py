@@ -13,7 +13,7 @@ from annals.operators.intervals import (
     resolve_overlaps,
 )
 from annals.operators.scd import Versioning, scd2_rewind
-from annals.plans.games.model import read_box_scores, with_game
+from annals.plans.games.model import lines_with_game, read_box_scores
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.scratch import scratch_folder
@@ -79,7 +79,7 @@ def points_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     details, games = read_box_scores(spark, data_dir)
     player_seasons = (
-        with_game(details, games, "season")
+        lines_with_game(details, games, "season")
         .groupBy("player_id", "season")
         .agg(F.count("*").alias("lines"), F.sum("pts").alias("points"))
     )

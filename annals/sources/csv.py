@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, IntegralType, StringType, StructField, StructType
 
 from annals.errors import IntegrityError
 from annals.sources.files import child_names
@@ -83,6 +83,9 @@ def read_csv_by_header(
         if field.name not in header:
             return F.lit(None).cast(field.dataType)
         text, type_name = texts[header[field.name]], field.dataType.simpleString()
+        if isinstance(field.dataType, IntegralType):
+            # Many tools write a column of integers as 12.0 once it has a missing value.
+            text = F.regexp_replace(text, r"\.0+$", "")
         value = text.try_cast(field.dataType)
         failure = F.raise_error(F.format_string(f"{field.name} '%s' is no {type_name}", text))
         return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)

@@ -16,8 +16,8 @@ from annals.operators.joins import join_null_safe, matching, union_all
 from annals.sources.files import child_names
 from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
 
-# Every upsert makes reading a little dearer. After this many, the table is written out whole.
-MAX_UPSERTS = 24
+# Every append or upsert makes reading a little dearer. After this many, they are written as one.
+MAX_LIVE_LOADS = 24
 
 
 class Table(LoadFolder):
@@ -65,16 +65,17 @@ class Table(LoadFolder):
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows in place of the stored ones with the same upsert key."""
         self._store(rows, UPSERT, tag)
-        if sum(load.mode == UPSERT for load in self._live_loads()) >= MAX_UPSERTS:
-            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as one load, so that readers need no earlier one."""
         self.replace(self.read())
 
     def _store(self, rows: DataFrame, mode: str, tag: str) -> None:
-        if not (tag and self.has(tag)):
-            self.publish(self._stage(rows, mode, tag))
+        if tag and self.has(tag):
+            return
+        if mode != REPLACE and len(self._live_loads()) >= MAX_LIVE_LOADS:
+            self.compact()
+        self.publish(self._stage(rows, mode, tag))
 
     def _live_loads(self) -> list[Load]:
         loads = [load for load in self.loads() if load.mode != CREATE]

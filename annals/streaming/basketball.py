@@ -23,6 +23,7 @@ from annals.plans.games.model import (
     GAME_ORDER,
     POINTS_THRESHOLD,
     STRETCH_GAMES,
+    best_lines,
     both_sides,
     with_game,
 )
@@ -61,13 +62,11 @@ class GameTotals(StreamJob):
     """Points and wins at three grains. A win counts once, even if its lines span batches."""
 
     source = "game_details"
+    columns = ("game_id", "team_id", "player_id", "pts")
     output = RUNNING_TOTALS
 
     games: DataFrame
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("game_id", "team_id", "player_id", "pts")
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         RunningTotals(self.spark, self.folder).add(batch, self.games, tag)
 
@@ -97,6 +96,7 @@ class ScoringStreaks(RederivingJob):
     """Each player's longest and current scoring streak. A late game takes its place by date."""
 
     source = "game_details"
+    columns = ("player_id", "game_id", "pts")
     seen = TableSpec("seen_lines", "player_id bigint, game_date date, game_id bigint, pts int")
     output = TableSpec(
         "scoring_streaks",
@@ -108,12 +108,8 @@ class ScoringStreaks(RederivingJob):
     games: DataFrame
     threshold: int = POINTS_THRESHOLD
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = stream.select("player_id", "game_id", "pts")
-        return lines.where("player_id IS NOT NULL AND pts IS NOT NULL")
-
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return with_game(batch, self.games, "game_date")
+        return with_game(best_lines(batch), self.games, "game_date")
 
     def derive(self, facts: DataFrame) -> DataFrame:
         best = facts.groupBy("player_id", *GAME_ORDER).agg(F.expr("max(pts) AS pts"))

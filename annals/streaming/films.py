@@ -34,6 +34,7 @@ class ActorSnapshots(RederivingJob):
     """Each actor's cumulative snapshot of ``year``. A late credit takes its place in the list."""
 
     source = "actor_films"
+    columns = ("actorid", "year", "actor", "film", "filmid", "votes", "rating")
     seen = TableSpec(
         "seen_credits",
         """actorid string, year int, actor string, film string, film_id string, votes int,
@@ -44,7 +45,7 @@ class ActorSnapshots(RederivingJob):
     year: int = LAST_YEAR
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return in_scope(as_credits(stream), last=self.year).drop("loaded_at")
+        return in_scope(as_credits(stream), last=self.year)
 
     def derive(self, facts: DataFrame) -> DataFrame:
         return actor_snapshot(facts, self.year)
@@ -55,6 +56,7 @@ class ActorHistory(RederivingJob):
     """The actors' history as of ``year``. A late credit may split, merge or relabel versions."""
 
     source = "actor_films"
+    columns = ("actorid", "year", "rating")
     seen = TableSpec("seen_actor_years", "actorid string, year int, total double, rated bigint")
     output = TableSpec(
         "live_actor_history",
@@ -65,7 +67,7 @@ class ActorHistory(RederivingJob):
     year: int = LAST_YEAR
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return in_scope(stream, last=self.year).select("actorid", "year", "rating")
+        return in_scope(stream, last=self.year)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         years = batch.groupBy("actorid", "year")
@@ -106,9 +108,12 @@ class CreditHistory(RederivingJob):
             partial(super().apply, batch.where(is_valid), tag),
         )
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        changes = batch.select(self.facts.schema.names)
+        return latest_per_key(changes, [*CREDIT_KEY, "changed_at"], ["change_id"])
+
     def derive(self, facts: DataFrame) -> DataFrame:
-        changes = latest_per_key(facts, [*CREDIT_KEY, "changed_at"], ["change_id"])
-        timeline = Timeline.of(changes, CREDIT_KEY, ["changed_at"], raw=facts)
+        timeline = Timeline.of(self.reduce(facts), CREDIT_KEY, ["changed_at"], raw=facts)
         return value_runs(timeline, ["op", "year", "rating"]).selectExpr(
             "*", "run_start AS valid_from", "next.at AS valid_to", "next.value.op AS ended_by"
         )
@@ -125,6 +130,7 @@ class LoadLateness(AggregatingJob):
     """
 
     source = "actor_films"
+    columns = ("actorid", "year", "loaded_at")
     output = TableSpec(
         "load_lateness",
         """load_month date, loaded_rows bigint, unusable_rows bigint, late_rows bigint,

@@ -21,9 +21,13 @@ from annals.sources.tables import Table
 
 @dataclass
 class StreamJob(ABC):
-    """Keeps table ``output``, under ``folder``, current as rows of input ``source`` arrive."""
+    """Keeps table ``output``, under ``folder``, current as rows of input ``source`` arrive.
+
+    Only the source's ``columns`` are read.
+    """
 
     source: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]] = ("*",)
     output: ClassVar[TableSpec]
     output_mode: ClassVar[str] = "append"
 
@@ -38,7 +42,7 @@ class StreamJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose output is cut into batches; by default the input itself.
 
-        Only here do filters and a choice of columns reach the scan.
+        Filters belong here, because those on a batch do not reach the scan.
         """
         return stream
 
@@ -55,7 +59,7 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over any stream with the source's columns, ready for a trigger and ``start``."""
         return (
-            self.prepare(stream)
+            self.prepare(stream.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoints/{self.output.name}")
             .foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch-{batch_id}"))

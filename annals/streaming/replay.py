@@ -29,7 +29,7 @@ def _as_files(job: StreamJob, data_dir: str, wanted: int) -> tuple[str, list[str
 
     A table that has enough is streamed where it lies. Any other is first copied in pieces.
     """
-    rows = read_input(job.spark, data_dir, job.source)
+    rows = read_input(job.spark, data_dir, job.source).select(*job.columns)
     if len(files := rows.inputFiles()) >= max(2, wanted):
         return input_path(data_dir, job.source), files
     landing = scratch_folder(job.spark, "landing")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from annals.catalog import STREAM_JOBS
 from annals.plans.films.corrections import CREDITS, REJECTED_CHANGES
-from annals.plans.films.model import ACTOR_HISTORY, ACTORS
+from annals.plans.films.model import ACTOR_HISTORY, ACTORS, LEAN_ACTORS
 from annals.plans.films.warehouse import UNUSABLE_CREDITS
 from annals.plans.games.box_scores import ANONYMOUS_LINES, CLEAN_LINES
 from annals.plans.games.careers import PLAYER_CAREERS
@@ -25,6 +25,7 @@ STORED_TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (
         ACTORS,
+        LEAN_ACTORS,
         ACTOR_HISTORY,
         UNUSABLE_CREDITS,
         CREDITS,

@@ -47,8 +47,8 @@ def test_compress_keeps_repeats_and_leaves_an_unscored_period_without_a_band(spa
     assert_rows(
         period_compress(frame(spark, SCHEMA, facts), SPEC),
         [
-            ("a", 1, 1, "Y", 5.0, "low", [("p", 3), ("p", 3), ("q", 9)]),
-            ("a", 1, 2, None, None, None, [(None, None)]),
+            ("a", 1, 1, "Y", 5.0, "low", 3, [("p", 3), ("p", 3), ("q", 9)]),
+            ("a", 1, 2, None, None, None, 1, [(None, None)]),
         ],
     )
 
@@ -65,32 +65,32 @@ def test_snapshots_carry_forward_what_a_period_does_not_bring(spark):
     assert_rows(
         cumulate_backfill(frame(spark, SCHEMA, facts), SPEC, 1, 4),
         [
-            ("a", 1, "Zed", "high", [("q", 9)], True, 1),
-            ("a", 1, "Zed", "high", [("q", 9)], False, 2),
-            ("a", 1, "Zed", "high", [("q", 9), ("p", None)], True, 3),
-            ("a", 1, "Abe", "low", [("q", 9), ("p", None), ("a", 1)], True, 4),
-            ("b", 1, None, None, [("p", None)], True, 4),
+            ("a", 1, "Zed", "high", 1, [("q", 9)], True, 1),
+            ("a", 1, "Zed", "high", 1, [("q", 9)], False, 2),
+            ("a", 1, "Zed", "high", 2, [("q", 9), ("p", None)], True, 3),
+            ("a", 1, "Abe", "low", 3, [("q", 9), ("p", None), ("a", 1)], True, 4),
+            ("b", 1, None, None, 1, [("p", None)], True, 4),
         ],
     )
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_a_seed_and_steps_equal_the_backfill_and_the_single_snapshot(spark, seed):
+@pytest.mark.parametrize("seed, spec", [(1, SPEC), (2, SPEC), (2, SPEC.without_items())])
+def test_a_seed_and_steps_equal_the_backfill_and_the_single_snapshot(spark, seed, spec):
     facts = random_facts(spark, seed)
-    backfill = materialize(cumulate_backfill(facts, SPEC, 1, 4), "test")
-    snapshot = cumulate_seed(facts, SPEC, 1)
+    backfill = materialize(cumulate_backfill(facts, spec, 1, 4), "test")
+    snapshot = cumulate_seed(facts, spec, 1)
     assert_rows(snapshot, backfill.where("as_of = 1"))
     for week in (2, 3, 4):
-        snapshot = cumulate_step(snapshot, facts, SPEC, week)
+        snapshot = cumulate_step(snapshot, facts, spec, week)
         assert_rows(snapshot, backfill.where(f"as_of = {week}"))
-    assert_rows(cumulate_as_of(facts, SPEC, 1, 4), snapshot)
+    assert_rows(cumulate_as_of(facts, spec, 1, 4), snapshot)
 
 
 def test_spans_expand_to_the_backfill_without_lists(spark):
     facts = random_facts(spark, 3)
     spans = cumulate_spans(facts, SPEC, 1, 7, "since", "until")
     assert_rows(
-        cumulate_backfill(facts, SPEC.without_items(), 1, 7),
+        cumulate_backfill(facts, SPEC.without_items(), 1, 7).drop("fact_count"),
         spans.selectExpr("*", "explode(sequence(since, until)) AS as_of"),
     )
 

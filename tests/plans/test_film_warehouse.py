@@ -100,8 +100,9 @@ def test_a_bad_input_writes_nothing(spark, tmp_path, folder):
     assert not Path(folder).exists()
 
 
-def test_a_restatement_equals_a_rebuild_and_may_be_repeated(warehouse, credits):
-    is_late = loaded_since("2022-01-01")
+@pytest.mark.parametrize("lean", [False, True])
+def test_a_restatement_equals_a_rebuild_and_may_be_repeated(spark, folder, credits, lean):
+    warehouse, is_late = FilmWarehouse(spark, folder, FIRST, lean), loaded_since("2022-01-01")
     warehouse.backfill(credits.where(~is_late), 2021)
     for year in (2018, 2019, 2021):
         warehouse.backfill_history(credits.where(~is_late), year)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from annals.catalog import QUERIES
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed
 from annals.operators.joins import matching
 from annals.operators.scd import scd2_backfill, scd2_step
+from annals.operators.skew import LARGE_KEY_ROWS_SETTING
 from annals.operators.states import state_backfill
 from annals.plans.films.model import CAREERS, VERSIONS, actor_versions, read_credits, summarized
 from annals.plans.films.warehouse import FilmWarehouse
-from annals.plans.games.model import with_game
+from annals.plans.games.model import lines_with_game, with_game
 from annals.plans.players.model import RETIREMENT
 from annals.sources.inputs import read_input
 from tests.support import executed_plan, settings
@@ -123,6 +125,15 @@ def test_a_hot_game_is_split_over_tasks(spark, hot_lines):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_huge_group_of_copies_is_joined_where_it_lies(spark, hot_lines):
+    games = spark.range(1, 60_001).selectExpr("id % 30000 AS game_id", "2020 AS season")
+    with settings(spark, {**NO_BROADCASTS, LARGE_KEY_ROWS_SETTING: "1000"}):
+        joined = lines_with_game(hot_lines.select("game_id"), games, "season")
+        tasks = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.season for row in tasks) == {2020: 40_000, None: 20_000}
+    assert max(Counter(row.task for row in tasks if row.game_id == 0).values()) == 20_000 / 8
+
+
 def test_matching_splits_a_hot_key_between_two_aggregates_on_it(spark, hot_lines):
     with settings(spark, EAGER_SKEW_HANDLING):
         kept = matching(hot_lines, hot_lines.select("game_id").where("game_id < 2"))

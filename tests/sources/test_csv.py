@@ -58,10 +58,11 @@ def test_an_export_passes_over_a_half_written_attempt_and_keeps_a_finished_one(s
 
 
 def test_foreign_files_are_read_by_header(spark, tmp_path):
-    path = csv_file(tmp_path, 'Extra,DAY,Flag,Name\r\nx,2020-01-02,t,"Ley, ""Jr."""\r\ny,,f,\r\n')
+    lines = ["Extra,DAY,Flag,Name,PTS", 'x,2020-01-02,t,"Ley, ""Jr.""",12.0', "y,,f,,"]
+    path = csv_file(tmp_path, "\r\n".join(lines))
     assert_rows(
-        read_csv_by_header(spark, path, "name string, flag boolean, day date, absent int"),
-        [('Ley, "Jr."', True, date(2020, 1, 2), None), (None, False, None, None)],
+        read_csv_by_header(spark, path, "name string, flag boolean, day date, pts int, absent int"),
+        [('Ley, "Jr."', True, date(2020, 1, 2), 12, None), (None, False, None, None, None)],
     )
     with pytest.raises(IntegrityError, match="lacks the columns"):
         read_csv_by_header(spark, path, "absent int", required=("absent",))

@@ -113,14 +113,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
 
 
 def test_a_tagged_write_happens_once_even_after_compaction(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 2)
     keyed.upsert(rows((1, 1, "first"), (2, 1, "first")), tag="one")
     keyed.upsert(rows((1, 2, "second")), tag="two")
+    keyed.append(rows((3, 3, "third")), tag="three")
     keyed.upsert(rows((1, 1, "first")), tag="one")
 
-    assert_rows(keyed.read(), [(1, 2, "second"), (2, 1, "first")])
-    assert all("_replace_" in path for path in keyed.read().inputFiles())
-    assert_rows(keyed.read_load("two"), [(1, 2, "second")])
+    assert_rows(keyed.read(), [(1, 2, "second"), (2, 1, "first"), (3, 3, "third")])
+    assert not any("_upsert_" in path for path in keyed.read().inputFiles())
+    assert_rows(keyed.read_load("three"), [(3, 3, "third")])
 
 
 def test_superseded_and_overtaken_loads_are_obsolete_but_a_running_one_is_not(yearly, rows):

@@ -39,13 +39,15 @@ WITHOUT_SQL = (
     "predict_player_retirement",
     "team_strength_ratings",
 )
-ON_TIMELINES = (
+WITH_LARGE_KEYS = (
     "best_90_game_stretch",
+    "game_totals_by_grain",
     "longest_streak_per_player",
     "named_player_longest_streak",
     "player_best_scoring_stretch",
     "player_game_outcomes",
     "player_team_stints",
+    "stream_credit_history",
     "team_rolling_wins",
     "team_win_streaks",
 )
@@ -63,8 +65,8 @@ def test_query_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, name):
     run_together(spark, *[partial(check, data) for data in (small_dir, awkward_dir, empty_dir)])
 
 
-@pytest.mark.parametrize("name", ON_TIMELINES)
-def test_slicing_large_keys_changes_no_result(spark, awkward_dir, name):
+@pytest.mark.parametrize("name", WITH_LARGE_KEYS)
+def test_spreading_large_keys_changes_no_result(spark, awkward_dir, name):
     with settings(spark, {**TINY_TASKS, "spark.sql.shuffle.partitions": "16"}):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
 
