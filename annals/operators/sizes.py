@@ -1,0 +1,25 @@
+"""What is known about the size of the work without running a job."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark reports an unknown size as some fraction of the greatest long.
+_IMPLAUSIBLE_BYTES = 2**55
+
+
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size by which Spark decides on broadcasts; infinite if it is unknown.
+
+    For a scan this is the chosen columns' share of the files, whatever the filters.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < _IMPLAUSIBLE_BYTES else math.inf
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a stage should be spread over."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

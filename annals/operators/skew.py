@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.operators.sizes import estimated_bytes, parallelism
+
 # A key is large if it has about this many rows, and would also overfill an average partition.
 LARGE_KEY_ROWS_SETTING = "spark.annals.largeKeyRows"
 DEFAULT_LARGE_KEY_ROWS = 1_000_000
@@ -27,12 +29,6 @@ def large_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a stage should be spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def large_keys(rows: DataFrame, key: Sequence[str], event: str | None = None) -> Column | None:
     """A condition for the rows of large keys, which are fewer than the tasks; ``None`` without any.
 
@@ -41,7 +37,7 @@ def large_keys(rows: DataFrame, key: Sequence[str], event: str | None = None) ->
     where work runs, so a misjudged key cannot change a result.
     """
     spark = rows.sparkSession
-    if _estimated_bytes(rows) < _MIN_ROW_BYTES * large_key_rows(spark):
+    if estimated_bytes(rows) < _MIN_ROW_BYTES * large_key_rows(spark):
         return None
     key_hash, partitions = F.xxhash64(*key), parallelism(spark)
     draw = F.rand(seed=0) if event is None else F.xxhash64(*key, event) / 2.0**64 + 0.5
@@ -66,8 +62,3 @@ def look_up(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return facts.join(lookup, key, "left")
     in_place = facts.where(is_large).join(F.broadcast(lookup.where(is_large)), key, "left")
     return facts.where(~is_large).join(lookup, key, "left").unionByName(in_place)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark decides on broadcasts. It is huge where the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

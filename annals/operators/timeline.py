@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from annals.functions.ordering import ascending
 from annals.operators.joins import join_null_safe
-from annals.operators.skew import large_keys, parallelism
+from annals.operators.sizes import parallelism
+from annals.operators.skew import large_keys
 from annals.sources.scratch import materialize
 
 _SLICE = "_slice"

@@ -45,15 +45,25 @@ class CreditStore:
         self.credits.replace(latest.withColumns({**unchanged, "is_initial": F.lit(True)}))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply a feed, writing only the credits that it names, and quarantine invalid changes.
+        """Merge a feed into the stored credits, and quarantine its invalid changes.
 
         A credit's latest change wins, however the changes are ordered, repeated or divided among
         the feeds.
         """
         is_valid = is_valid_change()
+        valid = changes.where(is_valid).withColumn("is_initial", F.lit(False))
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return latest_per_key(
+                stored.unionByName(valid),
+                CREDIT_KEY,
+                precedence=["changed_at", "change_id"],
+                is_initial=F.bool_or("is_initial"),
+            )
+
         run_together(
             changes.sparkSession,
-            lambda: self._merge(changes.where(is_valid)),
+            lambda: self.credits.merge(valid.select(*CREDIT_KEY), corrected),
             lambda: self.rejected.append_unseen(changes.where(~is_valid), ["change_id"]),
         )
 
@@ -63,14 +73,6 @@ class CreditStore:
         existing = self.credits.read().where("op IS DISTINCT FROM 'delete'")
         return existing.selectExpr(*CREDIT_KEY, *CREDIT_VALUES, f"{origin} AS origin")
 
-    def _merge(self, changes: DataFrame) -> None:
-        stored = self.credits.read(among=changes.select(*CREDIT_KEY))
-        rivals = stored.unionByName(changes.withColumn("is_initial", F.lit(False)))
-        latest = latest_per_key(
-            rivals, CREDIT_KEY, ["changed_at", "change_id"], is_initial=F.bool_or("is_initial")
-        )
-        self.credits.upsert(latest)
-
 
 def actor_films_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the credits, apply the feed of corrections, and return the credits that remain."""

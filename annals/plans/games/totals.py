@@ -38,10 +38,11 @@ GAME_TOTALS = TableSpec(
     schema=f"""{_GROUP_SCHEMA}, player_name string, team_name string, total_points bigint,
         total_player_wins bigint, total_team_wins bigint, total_home_wins bigint""",
 )
+# A group's revision is 0 if only the first load had lines for it, and rises with each later one.
 RUNNING_TOTALS = TableSpec(
     name="running_totals",
     schema=f"""{_GROUP_SCHEMA}, total_points bigint, total_player_wins bigint,
-        total_team_wins bigint""",
+        total_team_wins bigint, revision int""",
     upsert_key=GROUP,
 )
 COUNTED_WINS = TableSpec("counted_wins", "team_id bigint, game_id bigint, home_won int")
@@ -96,22 +97,23 @@ class RunningTotals:
         self.counted_wins = Table(spark, folder, COUNTED_WINS)
 
     def add(self, details: DataFrame, games: DataFrame, tag: str) -> None:
-        """Add the lines of the load named ``tag``, once, however often this is called.
-
-        Only the groups that have a new line are written.
-        """
+        """Add the lines of the load named ``tag``, once, however often this is called."""
+        if self.totals.has(tag):
+            return
         self.counted_wins.append_unseen(won_games(details, games), ["team_id", "game_id"], tag)
         unnamed = details.withColumn("player_name", F.lit(None).cast("string"))
-        added = totals_by_grain(unnamed, games, self.counted_wins.read_load(tag))
-        self.totals.upsert(self._plus_stored(added, details) if self.totals.loads() else added, tag)
+        added = totals_by_grain(unnamed, games, self.counted_wins.read_load(tag)).select(
+            *GROUP, *RUNNING_MEASURES, F.lit(len(self.totals.loads())).alias("revision")
+        )
+
+        def plus_added(stored: DataFrame) -> DataFrame:
+            sums = [F.sum(name).alias(name) for name in RUNNING_MEASURES]
+            groups = stored.unionByName(added).groupBy(*GROUP)
+            return groups.agg(*sums, F.expr("max(revision) AS revision"))
 
-    def _plus_stored(self, added: DataFrame, details: DataFrame) -> DataFrame:
         # Only the rows of these players can change, and those of the teams, whose player is null.
         players = details.selectExpr("explode(array(player_id, NULL)) AS player_id")
-        stored = self.totals.read(among=players).withColumn("is_new", F.lit(False))
-        both = stored.unionByName(added.selectExpr(*GROUP, *RUNNING_MEASURES, "true AS is_new"))
-        sums = [F.sum(name).alias(name) for name in RUNNING_MEASURES]
-        return both.groupBy(*GROUP).agg(*sums, F.expr("any(is_new) AS is_new")).where("is_new")
+        self.totals.merge(players, plus_added, tag)
 
 
 def game_totals_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def game_totals_increment(
     running.add(details.where(~is_new), games, "earlier")
     before = running.totals.read()
     running.add(details.where(is_new), games, "new")
-    after = running.totals.read_load("new")
+    after = running.totals.read().where("revision > 0")
 
     def side(totals: DataFrame, age: str) -> DataFrame:
         return totals.selectExpr(

@@ -6,18 +6,22 @@ place of earlier rows. A write therefore costs as much as the rows that it bring
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
 from annals.operators.joins import join_null_safe, matching, union_all
+from annals.operators.sizes import estimated_bytes
 from annals.sources.files import child_names
 from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
 
 # Every append or upsert makes reading a little dearer. After this many, they are written as one.
 MAX_LIVE_LOADS = 24
+# For a batch of this share of a table, writing the table anew costs less than finding its rows.
+BULK_SHARE = 0.25
 
 
 class Table(LoadFolder):
@@ -66,6 +70,27 @@ class Table(LoadFolder):
         """Add rows in place of the stored ones with the same upsert key."""
         self._store(rows, UPSERT, tag)
 
+    def merge(
+        self, keys: DataFrame, update: Callable[[DataFrame], DataFrame], tag: str = ""
+    ) -> None:
+        """Upsert a batch whose result depends on the stored rows.
+
+        ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets at least the stored
+        rows with those keys, and returns all that it got with the batch folded in.
+        """
+        if self.is_bulk(keys):
+            self.replace(update(self.read()), tag)
+        else:
+            self.upsert(update(self.read(among=keys)), tag)
+
+    def is_bulk(self, keys: DataFrame) -> bool:
+        """Whether the table is new, or a batch with these keys is known to be a good part of it."""
+        live = [self._folder_of(load) for load in self._live_loads()]
+        if not live:
+            return True
+        stored_bytes = estimated_bytes(self._scan(live).select(keys.columns))
+        return BULK_SHARE * stored_bytes <= estimated_bytes(keys) < math.inf
+
     def compact(self) -> None:
         """Write the current rows as one load, so that readers need no earlier one."""
         self.replace(self.read())

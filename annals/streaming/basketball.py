@@ -83,11 +83,14 @@ class LatestLines(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         anonymous = Table(self.spark, self.folder, ANONYMOUS_LINES)
         lines = identified_lines(batch)
-        rivals = self.table.read(among=lines.select(*LINE_KEY)).unionByName(lines)
+
+        def latest(stored: DataFrame) -> DataFrame:
+            return latest_lines(stored.unionByName(lines))
+
         run_together(
             self.spark,
             partial(anonymous.append, batch.where("player_id IS NULL"), tag),
-            partial(self.table.upsert, latest_lines(rivals), tag),
+            partial(self.table.merge, lines.select(*LINE_KEY), latest, tag),
         )
 
 
@@ -136,6 +139,7 @@ class TeamForm(StreamJob):
         """team_id bigint, stretch_games bigint, wins bigint, home_wins bigint, start_date date,
         end_date date, last_game_id bigint,
         games array<struct<game_date: date, game_id: bigint, won: int, home_won: int>>""",
+        upsert_key=("team_id",),
     )
 
     stretch_games: int = STRETCH_GAMES
@@ -146,13 +150,15 @@ class TeamForm(StreamJob):
         return sides.select("team_id", *GAME_ORDER, "won", "home_won")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        listed = self.table.read().select("team_id", F.inline("games"))
-        known = listed.unionByName(batch).distinct()
+        self.table.merge(batch.select("team_id"), partial(self._form, batch), tag)
+
+    def _form(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.select("team_id", F.inline("games")).unionByName(batch).distinct()
         # Spark keeps each task's latest games before the shuffle, so a team never gathers.
         newest_first = Window.partitionBy("team_id").orderBy(*map(F.desc, GAME_ORDER))
         aged = known.withColumn("age", F.row_number().over(newest_first))
         teams = aged.where(F.col("age") <= self.stretch_games).groupBy("team_id")
-        form = teams.agg(
+        return teams.agg(
             F.expr("count(*) AS stretch_games"),
             F.expr("sum(won) AS wins"),
             F.expr("sum(home_won) AS home_wins"),
@@ -161,8 +167,6 @@ class TeamForm(StreamJob):
             F.expr("min_by(game_id, age) AS last_game_id"),
             F.expr("sort_array(collect_list(struct(game_date, game_id, won, home_won))) AS games"),
         )
-        # With one short row per team, writing the merged table whole is the cheapest upsert.
-        self.table.replace(form, tag)
 
 
 def stream_player_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def stream_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores through ``GameTotals`` and return the totals."""
     job = GameTotals(spark, scratch_folder(spark, "stream"), read_input(spark, data_dir, "games"))
     replay(job, data_dir)
-    return job.table.read()
+    return job.table.read().drop("revision")
 
 
 def stream_game_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

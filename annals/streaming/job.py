@@ -105,8 +105,9 @@ class RederivingJob(StreamJob):
         """The output rows of some entities, from all their facts; at least one row for each."""
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        is_first = not self.facts.loads()
         self.facts.append(self.reduce(batch), tag)
-        new = self.facts.read_load(tag)
-        touched = new if is_first else self.facts.read(among=new.select(*self.output.upsert_key))
-        self.table.upsert(self.derive(touched), tag)
+        touched = self.facts.read_load(tag).select(*self.output.upsert_key)
+        if self.facts.is_bulk(touched):
+            self.table.replace(self.derive(self.facts.read()), tag)
+        else:
+            self.table.upsert(self.derive(self.facts.read(among=touched)), tag)

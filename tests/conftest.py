@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from annals.session import build_session
+from annals.sources import tables
 from annals.sources.inputs import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -59,3 +61,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def folder(tmp_path) -> str:
     """A new output folder. The space in its name checks that paths are handled as paths."""
     return str(tmp_path / "stored tables")
+
+
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treats every batch as small beside the table that it is merged into."""
+    monkeypatch.setattr(tables, "BULK_SHARE", math.inf)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from annals.plans.films.corrections import CreditStore
 from annals.plans.films.sql import ACTOR_FILMS_MERGE_CHANGES
 from annals.plans.games.box_scores import ANONYMOUS_LINES, store_clean_lines
@@ -15,6 +17,7 @@ INVALID_CHANGES = """
     WHERE actorid IS NULL OR filmid IS NULL OR coalesce(op, '') NOT IN ('upsert', 'delete')"""
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_feeds_may_come_in_any_order_and_more_than_once(spark, awkward_dir, folder):
     changes = read_input(spark, awkward_dir, "actor_film_changes")
     store = CreditStore(spark, folder)

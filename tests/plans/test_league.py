@@ -106,6 +106,7 @@ def test_a_missing_input_writes_nothing(spark, tmp_path, folder):
     assert not Path(folder).exists()
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_totals_survive_a_stop_between_their_two_tables_and_a_repeated_load(
     spark, awkward_dir, folder, monkeypatch
 ):
@@ -117,7 +118,7 @@ def test_totals_survive_a_stop_between_their_two_tables_and_a_repeated_load(
         running.add(details.where(is_new), games, "new")
     for _ in range(2):
         running.add(details.where(is_new), games, "new")
-    assert_matches_sql(running.totals.read(), awkward_dir, STREAM_GAME_TOTALS)
+    assert_matches_sql(running.totals.read().drop("revision"), awkward_dir, STREAM_GAME_TOTALS)
 
 
 def test_the_ledger_catches_up_past_a_half_written_year(spark, awkward_dir, folder):

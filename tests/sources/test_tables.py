@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from annals.errors import IntegrityError
 from annals.sources import tables
 from annals.sources.loads import TableSpec
+from annals.sources.scratch import materialize
 from annals.sources.tables import PeriodTable, Table
 from tests.support import assert_rows, files_in, frame
 
@@ -112,6 +113,23 @@ def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
     assert_rows(before.select("label").distinct(), [("old",)])
 
 
+def test_a_small_batch_is_merged_alone_and_a_bulk_one_rewrites_the_table(spark, keyed):
+    def add_a_year(count, tag):
+        batch = materialize(spark.range(count).selectExpr("int(id) AS id", "1 AS year"), "test")
+
+        def added(stored):
+            both = stored.drop("label").union(batch).groupBy("id")
+            return both.agg(F.sum("year").alias("year"), F.lit("a").alias("label"))
+
+        keyed.merge(batch.select("id"), added, tag)
+
+    add_a_year(50_000, "first")
+    add_a_year(3, "small")
+    add_a_year(40_000, "bulk")
+    assert [keyed.read_load(tag).count() for tag in ("small", "bulk")] == [3, 50_000]
+    assert_rows(keyed.read().groupBy("year").count(), [(3, 3), (2, 39_997), (1, 10_000)])
+
+
 def test_a_tagged_write_happens_once_even_after_compaction(keyed, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 2)
     keyed.upsert(rows((1, 1, "first"), (2, 1, "first")), tag="one")

@@ -35,6 +35,7 @@ FLAT_VIEWS = {
     films.ActorSnapshots: lambda job: summarized(job.table.read()).drop("current_year"),
     films.CreditHistory: lambda job: job.versions(),
     basketball.PlayerStates: lambda job: with_years_as_text(job.table.read()).drop("year"),
+    basketball.GameTotals: lambda job: job.table.read().drop("revision"),
     basketball.TeamForm: lambda job: job.table.read().drop("games"),
 }
 QUARANTINES = {
@@ -65,6 +66,7 @@ def assert_final(job, data_dir):
         assert_matches_sql(Table(job.spark, job.folder, spec).read(), data_dir, expected)
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("job_type", FINAL_TABLES)
 def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, folder, monkeypatch, job_type
@@ -97,6 +99,7 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     assert_final(run(), awkward_dir)
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_the_history_is_right_after_every_batch(spark, small_dir, tmp_path, folder):
     job, landing = films.ActorHistory(spark, folder), tmp_path / "actor_films.parquet"
     arrived = sql.STREAM_ACTORS_SCD.replace("actor_films", f"'{landing}/*.parquet'")
