@@ -1,8 +1,11 @@
 """History and sequence analytics on Spark.
 
+Each package builds on those listed before it:
+
+``runtime``    the session, scratch space, size estimates and concurrent jobs.
 ``functions``  column expressions: bands, ordered lists, strict CSV fields.
 ``operators``  DataFrame to DataFrame patterns over any key, period and measure.
-``sources``    declared inputs, stored tables, CSV and scratch space.
+``sources``    declared inputs, stored tables and CSV.
 ``plans``      the film, basketball and retail jobs and reports built from the operators.
 ``streaming``  Structured Streaming jobs that keep the same results current.
 """

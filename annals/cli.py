@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import dataclasses
+import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.catalog import BY_SUBJECT, QUERIES, STREAM_JOBS
+from annals.catalog import BY_SUBJECT, QUERIES, STREAM_JOBS, Query
 from annals.errors import IntegrityError
 from annals.plans.films.corrections import CreditStore
 from annals.plans.films.model import FIRST_YEAR, read_credits
 from annals.plans.films.warehouse import FilmWarehouse, run_film_warehouse
-from annals.plans.games.model import POINTS_THRESHOLD, STRETCH_GAMES
+from annals.plans.games.model import POINTS_THRESHOLD, STRETCH_GAMES, read_box_scores
 from annals.plans.games.report import ReportOptions, run_league_report
-from annals.plans.intake.feeds import FEEDS, load_feed
+from annals.plans.games.totals import RunningTotals
+from annals.plans.intake.feeds import FEEDS, load_feed, store_games, upsert_games
 from annals.plans.intake.tables import REQUIRED_COLUMNS, import_csv
+from annals.plans.models.actor_class import run_rating_model
+from annals.plans.models.home_win import run_home_win_model
+from annals.plans.models.retirement import run_retirement_model
+from annals.plans.models.styles import run_style_model
 from annals.plans.players.ledger import catch_up_ledger
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
-from annals.session import build_session
+from annals.runtime.session import build_session
 from annals.sources.csv import write_csv
 from annals.sources.inputs import check_inputs, loaded_since, read_input
 from annals.views import register_views, stored_tables
@@ -28,6 +35,13 @@ from annals.views import register_views, stored_tables
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
+# Each model's training job, and the input tables that it takes.
+MODELS = {
+    "actor-rating": (run_rating_model, ["actor_films"]),
+    "home-win": (run_home_win_model, ["games"]),
+    "retirement": (run_retirement_model, ["players"]),
+    "styles": (run_style_model, ["game_details", "games"]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -96,6 +110,27 @@ def _load_feed(spark: SparkSession, args: Namespace) -> None:
     load_feed(lines, FEEDS[args.feed], args.output_dir, args.strict)
 
 
+def _upsert_games(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the delivered games into the stored ones, storing those first if new."""
+    check_inputs(spark, args.input_dir, "games", "csv_lines")
+    store_games(read_input(spark, args.input_dir, "games"), args.output_dir)
+    upsert_games(read_input(spark, args.input_dir, "csv_lines"), args.output_dir)
+
+
+def _add_totals(spark: SparkSession, args: Namespace) -> None:
+    """Add the box scores of an input folder to the running totals, once per tag."""
+    check_inputs(spark, args.input_dir, "game_details", "games")
+    RunningTotals(spark, args.output_dir).add(*read_box_scores(spark, args.input_dir), args.tag)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and store a model, and score with it."""
+    run, tables = MODELS[args.model]
+    check_inputs(spark, args.input_dir, *tables)
+    inputs = [read_input(spark, args.input_dir, table) for table in tables]
+    _deliver(run(*inputs, f"{args.output_dir}/{args.model}"), args)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
     job_type, fixed = STREAM_JOBS[args.table], {}
@@ -108,12 +143,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.every is None:
         job.catch_up(stream)
     else:
-        job.writer(stream).trigger(processingTime=args.every).start().awaitTermination()
+        job.start(stream, processingTime=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries over an input folder."""
-    _deliver(QUERIES[args.name](spark, args.input_dir), args)
+    query, options = QUERIES[args.name], {}
+    defaults = _options_of(query)
+    for name, text in args.set:
+        if name not in defaults:
+            raise SystemExit(f"{args.name} has no option {name!r}; it has {list(defaults)}")
+        options[name] = text if isinstance(defaults[name], str) else json.loads(text.lower())
+    _deliver(query(spark, args.input_dir, **options), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -143,10 +184,19 @@ def _query_list() -> str:
     lines = []
     for subject, queries in BY_SUBJECT.items():
         lines.append(subject)
-        lines += [f"  {query.__name__:32}{query.__doc__.splitlines()[0]}" for query in queries]
+        for query in queries:
+            options = [f"[{name}={default!r}]" for name, default in _options_of(query).items()]
+            lines.append(f"  {' '.join([query.__name__, *options])}")
+            lines.append(f"      {query.__doc__.splitlines()[0].replace('``', '`')}")
     return "\n".join(lines)
 
 
+def _options_of(query: Query) -> dict[str, object]:
+    """The parameters that follow the session and the input folder, with their defaults."""
+    _, _, *options = inspect.signature(query).parameters.values()
+    return {option.name: option.default for option in options}
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -156,11 +206,10 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="annals", description="History and sequence analytics on Spark.")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark"
-    )
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries and what each one returns.")
+    pairs = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", **pairs, help="a Spark setting")
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    commands.add_parser("list", help="List the queries, their options and what they return.")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
@@ -205,6 +254,14 @@ def _parser() -> ArgumentParser:
     job.add_argument("--feed", choices=FEEDS, required=True)
     job.add_argument("--strict", action="store_true", help="write nothing if a line is malformed")
 
+    command("upsert-games", _upsert_games, folders)
+
+    job = command("add-totals", _add_totals, folders)
+    job.add_argument("--tag", required=True, help="names the delivery, such as 2023-01-15")
+
+    job = command("train", _train, folders, result)
+    job.add_argument("--model", choices=MODELS, required=True)
+
     job = command("stream", _stream)
     job.add_argument("table", choices=STREAM_JOBS)
     job.add_argument("landing_dir")
@@ -216,6 +273,7 @@ def _parser() -> ArgumentParser:
     job = command("query", _query, result)
     job.add_argument("name", choices=QUERIES, metavar="name")
     job.add_argument("input_dir")
+    job.add_argument("--set", **pairs, help="an option of the query")
 
     job = command("sql", _sql, result)
     job.add_argument("statement")

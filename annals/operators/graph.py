@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.operators.joins import join_null_safe, union_all
-from annals.sources.scratch import materialize
+from annals.runtime.scratch import materialize
 
 # Once contraction has left no more links than this, one task costs less than further passes.
 FINISH_LINKS = 50_000

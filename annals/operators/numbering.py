@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.ordering import ascending
-from annals.sources.scratch import freeze_partitions
+from annals.runtime.scratch import freeze_partitions
 
 # ``monotonically_increasing_id`` holds a row's place within its partition in its lower 33 bits.
 _PLACE_IN_PARTITION = 2**33 - 1

@@ -1,6 +1,8 @@
 """Running totals, rolling stretches, streaks and runs along a ``Timeline``.
 
-Every operator is exact for keys of any size. Where no key is large, each is one plain window.
+Every operator is exact for keys of any size. Each computes ``local`` window columns within a slice,
+states the ``carry`` that a slice needs from the others, and combines the two. Where no key is
+large the carry is null, and what remains is one plain window.
 """
 
 from __future__ import annotations
@@ -108,6 +110,7 @@ def streak_ids(timeline: Timeline, passes: Column) -> DataFrame:
     which ``passes`` is null are left out and break nothing.
     """
     passed = F.col("passed")
+    # A streak's length is the passes so far, less those counted when it was last broken.
     local = (
         timeline.rows.withColumn("passed", passes)
         .where(passed.isNotNull())
@@ -126,6 +129,7 @@ def streak_ids(timeline: Timeline, passes: Column) -> DataFrame:
         "_failures_before": F.sum("streak_id").over(earlier),
         "_streak_before": passes_before - or_zero(last_broken_at),
     }
+    # Until its first failing row, a slice continues the streak with which the one before ended.
     streak_from = F.coalesce("_broken_at", -or_zero("_streak_before"))
     labelled = timeline.with_carry(local, carry).withColumns(
         {
@@ -180,6 +184,7 @@ def streak_records(timeline: Timeline, passes: Column) -> DataFrame:
     ``is_current`` says that it includes the key's last row, and ``is_record`` that it is longer
     than all the key's earlier streaks.
     """
+    # The groups form a timeline of their own, each placed where its first row was.
     opened_at = {name: F.col(f"opening_{name}") for name in timeline.order}
     groups = timeline.over(streak_groups(timeline, passes).withColumns(opened_at))
     local = groups.rows.withColumns(
@@ -214,12 +219,14 @@ def value_runs(timeline: Timeline, values: Sequence[str]) -> DataFrame:
     def ends_run(following: Column) -> Column:
         return following["value"] != F.struct(*values)
 
+    # A row's run is numbered by the runs that ended before it.
     local = timeline.rows.withColumns(
         {
             "next": F.lead(this).over(timeline.in_slice),
             "_slice_head": F.first(this).over(timeline.so_far),
         }
     ).withColumn("_ended", F.count_if(ends_run(F.col("next"))).over(timeline.before))
+    # Whether a slice's last row ends a run depends on the first row of the next slice.
     next_head = F.lead("_slice_head").over(timeline.slices)
     ended_in_slice = F.col("_ended") + indicator(ends_run(next_head))
     carry = {

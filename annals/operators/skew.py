@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators.sizes import estimated_bytes, parallelism
+from annals.runtime.sizes import estimated_bytes, parallelism
 
 # A key is large if it has about this many rows, and would also overfill an average partition.
 LARGE_KEY_ROWS_SETTING = "spark.annals.largeKeyRows"

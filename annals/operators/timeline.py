@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from annals.functions.ordering import ascending
 from annals.operators.joins import join_null_safe
-from annals.operators.sizes import parallelism
 from annals.operators.skew import large_keys
-from annals.sources.scratch import materialize
+from annals.runtime.scratch import materialize
+from annals.runtime.sizes import parallelism
 
 _SLICE = "_slice"
 # Slices are dealt to tasks by hash. Several per task even out the luck of that deal.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.functions.conditions import all_present
 from annals.operators.latest import latest_per_key
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 CREDIT_KEY = ("actorid", "filmid")

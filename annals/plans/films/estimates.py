@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from annals.functions.bands import band_classify
 from annals.functions.sketches import distinct_sketch, merged_estimate, percentiles
 from annals.plans.films.model import FIRST_YEAR, LAST_YEAR, QUALITY, in_scope, read_credits
+from annals.runtime.scratch import scratch_folder
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 ACTOR_SKETCHES = TableSpec(

@@ -10,8 +10,8 @@ from annals.functions.labels import checked_label
 from annals.functions.lists import total
 from annals.operators.numbering import sorted_and_numbered
 from annals.plans.films.model import ACTORS, QUALITY, actor_snapshot, actor_versions, read_credits
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.csv import read_csv, write_csv
-from annals.sources.scratch import materialize, scratch_folder
 
 HISTORY_EXPORT_SCHEMA = """
     row_no bigint, actorid string, quality_class string, is_active boolean,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.operators.joins import union_all
 from annals.operators.scd import (
     change_run_ids,
@@ -16,15 +15,10 @@ from annals.operators.scd import (
     scd2_new_keys,
     scd2_split,
 )
-from annals.plans.films.model import (
-    LAST_YEAR,
-    VERSIONS,
-    actor_spans,
-    actor_versions,
-    read_credits,
-)
+from annals.plans.films.model import LAST_YEAR, VERSIONS, actor_spans, actor_versions, read_credits
 from annals.plans.films.warehouse import FilmWarehouse
-from annals.sources.scratch import materialize, scratch_folder
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import materialize, scratch_folder
 
 
 def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YEAR) -> DataFrame:

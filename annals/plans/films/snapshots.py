@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.operators.cumulative import period_compress
 from annals.plans.films.model import (
     CAREERS,
@@ -16,8 +15,9 @@ from annals.plans.films.model import (
     summarized,
 )
 from annals.plans.films.warehouse import FilmWarehouse, restated_rows, run_film_warehouse
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import loaded_since
-from annals.sources.scratch import scratch_folder
 
 
 def actor_year_compress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.errors import IntegrityError
 from annals.operators.cumulative import (
     cumulate_as_of,
@@ -20,8 +19,8 @@ from annals.operators.cumulative import (
 from annals.operators.joins import matching
 from annals.operators.scd import scd2_copies
 from annals.plans.films.model import (
-    ACTOR_HISTORY,
     ACTORS,
+    ACTOR_HISTORY,
     CAREERS,
     FIRST_YEAR,
     LEAN_ACTORS,
@@ -31,9 +30,10 @@ from annals.plans.films.model import (
     as_credits,
 )
 from annals.plans.history_table import HistoryTable
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import materialize
 from annals.sources.inputs import SCHEMAS, check_inputs, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import materialize
 from annals.sources.tables import PeriodTable, Table
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,8 @@ from annals.operators.cumulative import Cumulation, ItemList, cumulate_backfill,
 from annals.operators.scd import Versioning, merge_adjacent
 from annals.plans.games.model import read_box_scores, with_game
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
+from annals.runtime.scratch import scratch_folder
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import PeriodTable
 
 # A player's class by the points per game of a season.

@@ -8,25 +8,20 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.functions.conditions import all_of
 from annals.operators.grains import leaders
 from annals.operators.joins import union_all
 from annals.operators.sequences import best_stretches
-from annals.plans.games.model import (
-    POINTS_THRESHOLD,
-    STRETCH_GAMES,
-    read_box_scores,
-    team_timeline,
-)
+from annals.plans.games.model import POINTS_THRESHOLD, STRETCH_GAMES, read_box_scores, team_timeline
 from annals.plans.games.scoring import FEATURED_PLAYER, streak_of_name
 from annals.plans.games.totals import GAME_TOTALS, GRAINS, game_totals
 from annals.plans.players.ledger import catch_up_ledger
 from annals.plans.players.model import LAST_SEASON
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
 from annals.sources.csv import export_once
 from annals.sources.inputs import check_inputs, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 ANSWER_SCHEMA = "question string, team_id bigint, player_id bigint, season int, answer bigint"

@@ -19,9 +19,9 @@ from annals.plans.games.model import (
     with_team_name,
     with_wins,
 )
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 GRAINS = {

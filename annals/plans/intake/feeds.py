@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.concurrency import run_together
 from annals.errors import IntegrityError
 from annals.functions.csv_fields import parse_field, split_fields
 from annals.operators.latest import latest_per_key
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 LINE_PLACE = ["file_name", "line_no"]
@@ -63,7 +63,8 @@ PLAYERS_FEED = Feed(
 )
 FEEDS = {feed.name: feed for feed in (GAMES_FEED, BOX_SCORE_FEED, PLAYERS_FEED)}
 
-GAMES = TableSpec("games", SCHEMAS["games"], primary_key=("game_id",))
+# Each game with the line that last set it, which is null for a game of the initial load.
+GAMES = TableSpec("games", f"{SCHEMAS['games']}, line_id bigint", primary_key=("game_id",))
 
 
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -109,15 +110,30 @@ def load_feed(lines: DataFrame, feed: Feed, folder: str, strict: bool = False) -
     )
 
 
+def store_games(games: DataFrame, folder: str) -> Table:
+    """Start the games table with the distinct rows of ``games``, unless it exists."""
+    table = Table(games.sparkSession, folder, GAMES)
+    table.replace(games.distinct().withColumn("line_id", F.lit(None)), tag="initial")
+    return table
+
+
 def upsert_games(lines: DataFrame, folder: str) -> None:
-    """Upsert each game's last accepted line into the games table, quarantining rejected lines."""
+    """Upsert the games feed into the games table, quarantining rejected lines.
+
+    A game's last accepted line replaces all its values. An older file that is applied again
+    therefore changes nothing.
+    """
     spark = lines.sparkSession
     accepted, rejected = _split_feed(lines, GAMES_FEED)
-    records = accepted.select("line_id", *GAMES_FEED.fields.names)
-    latest = latest_per_key(records, GAMES.primary_key, ["line_id"])
+    # Written out, the lines are parsed once, and their size is that of this feed alone.
+    records = materialize(accepted.select(*GAMES_FEED.fields.names, "line_id"), "games")
+
+    def amended(stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(records), GAMES.primary_key, ["line_id"])
+
     run_together(
         spark,
-        lambda: Table(spark, folder, GAMES).upsert(latest),
+        lambda: Table(spark, folder, GAMES).merge(records.select("game_id"), amended),
         lambda: Table(spark, folder, GAMES_FEED.quarantine).append_unseen(rejected, LINE_PLACE),
     )
 
@@ -138,17 +154,16 @@ def games_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The origin is 'inserted', 'updated' or 'unchanged'.
     """
     folder = scratch_folder(spark, "intake")
-    games = Table(spark, folder, GAMES)
-    games.replace(read_input(spark, data_dir, "games").distinct())
-    whole_game = F.struct(*games.schema.names)
-    before = games.read().select("game_id", whole_game.alias("before"))
+    games = store_games(read_input(spark, data_dir, "games"), folder)
+    values = GAMES_FEED.fields.names
+    before = games.read().select("game_id", F.struct(*values).alias("before"))
     upsert_games(read_input(spark, data_dir, "csv_lines"), folder)
     origin = (
         F.when(F.isnull("before"), "inserted")
-        .when(F.col("before") == whole_game, "unchanged")
+        .when(F.col("before") == F.struct(*values), "unchanged")
         .otherwise("updated")
     )
-    return games.read().join(before, "game_id", "left").withColumn("origin", origin).drop("before")
+    return games.read().join(before, "game_id", "left").select(*values, origin.alias("origin"))
 
 
 def _split_feed(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from annals.functions.bands import band_classify
 from annals.plans.films.model import QUALITY, in_scope, read_credits
 from annals.plans.models.store import NUMBER, StoredModel
-from annals.sources.scratch import materialize, scratch_folder
+from annals.runtime.scratch import materialize, scratch_folder
 
 FEATURES = ("last_rating", "recent_rating", "trust", "trusted_rating")
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0

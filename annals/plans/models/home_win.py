@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from annals.functions.windows import trailing_sum
 from annals.plans.games.model import both_sides, decided_games
 from annals.plans.models.store import CHANCE, StoredModel
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.inputs import read_input
-from annals.sources.scratch import materialize, scratch_folder
 
 # The horizons of a team's form, in days before the day of play.
 HORIZONS = {"season_form": 200, "recent_form": 3 * 365, "lasting_form": 30 * 365}

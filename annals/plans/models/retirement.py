@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from annals.functions.conditions import indicator
 from annals.plans.models.store import CHANCE, StoredModel
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.inputs import read_input
-from annals.sources.scratch import materialize, scratch_folder
 
 FEATURES = ("age", "past_prime", "age_unknown", "seasons_played", "seasons_out", "just_back")
 # Ages: assumed at a debut without a birth year, at a player's best, and the plausible extremes.

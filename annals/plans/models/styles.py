@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from annals.functions.conditions import all_present
 from annals.plans.games.model import lines_with_game, read_box_scores
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import materialize, scratch_folder
 from annals.sources.tables import Table
 
 # Each rate per 36 minutes, and the statistic that it is made from.
@@ -61,14 +61,19 @@ def assign_styles(rates: DataFrame, table: Table) -> DataFrame:
     return rates.withColumn("style", nearest.cast("int"))
 
 
-def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per player and season: points, rebounds and assists per 36 minutes, and one of 4 styles."""
-    rates = materialize(season_rates(*read_box_scores(spark, data_dir)), "rates")
-    table = Table(spark, scratch_folder(spark, "styles"), STYLES)
+def run_style_model(details: DataFrame, games: DataFrame, folder: str) -> DataFrame:
+    """Learn and store the styles, and assign one to every season that they were learnt from."""
+    rates = materialize(season_rates(details, games), "rates")
+    table = Table(details.sparkSession, folder, STYLES)
     learn_styles(rates, table)
     return assign_styles(rates, table)
 
 
+def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season: points, rebounds and assists per 36 minutes, and one of 4 styles."""
+    return run_style_model(*read_box_scores(spark, data_dir), scratch_folder(spark, "styles"))
+
+
 def _scaled(scaling: Row) -> list[Column]:
     return [
         (F.col(rate) - mean) / deviation if deviation else F.lit(0.0)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.operators.intervals import (
     audit_spans,
     has_valid_bounds,
@@ -14,9 +13,10 @@ from annals.operators.intervals import (
 )
 from annals.operators.scd import Versioning, scd2_rewind
 from annals.plans.games.model import lines_with_game, read_box_scores
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 
 CONTRACTS = Versioning(

@@ -18,10 +18,10 @@ from annals.plans.players.model import (
     RETIREMENT,
     with_years_as_text,
 )
+from annals.runtime.scratch import scratch_folder
 from annals.sources.csv import read_csv, write_csv
 from annals.sources.inputs import read_input
 from annals.sources.loads import Load
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import PeriodTable
 
 log = logging.getLogger(__name__)

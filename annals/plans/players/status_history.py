@@ -12,9 +12,9 @@ from annals.operators.scd import Versioning
 from annals.operators.states import period_flags
 from annals.plans.history_table import HistoryTable
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON, RETIREMENT
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 
 STATUS = Versioning(
     key=("player_name",),

@@ -40,7 +40,7 @@ LINKS = {
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every null or repeated value of the ``KEYS``, as text, with the rows that hold it."""
+    """Every null or repeated key of the input tables, as text, with the rows that hold it."""
 
     def report(table: str, key: tuple[str, ...]) -> DataFrame:
         parts = F.array(*[F.col(name).cast("string") for name in key])
@@ -56,7 +56,10 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every value outside the ``LABELS``. With ``strict``, one raises ``IntegrityError``."""
+    """Every value outside its column's allowed labels, with the rows that hold it.
+
+    With ``strict``, the first such value raises ``IntegrityError`` instead.
+    """
 
     def report(table: str) -> DataFrame:
         rows = read_input(spark, data_dir, table)
@@ -69,7 +72,7 @@ def domain_violations(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id that breaks one of the ``LINKS``, with the rows that use it."""
+    """Every id that one basketball table uses and its counterpart lacks, with the rows using it."""
 
     def report(check: str, table: str, counterpart: str, column: str) -> DataFrame:
         rows, known = read_input(spark, data_dir, table), read_input(spark, data_dir, counterpart)

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.runtime.session import SHUFFLE_PARTITIONS
+
 # Spark reports an unknown size as some fraction of the greatest long.
 _IMPLAUSIBLE_BYTES = 2**55
 
@@ -21,5 +23,9 @@ def estimated_bytes(rows: DataFrame) -> float:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a stage should be spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+def useful_partitions(rows: DataFrame) -> int:
+    """The ``parallelism``, or fewer if each partition would get less than a megabyte of rows."""
+    return max(1, math.ceil(min(parallelism(rows.sparkSession), estimated_bytes(rows) / 2**20)))

@@ -1 +1 @@
-"""Reading the inputs and storing results: Parquet tables, CSV and scratch space."""
+"""Reading the declared inputs, and reading and writing stored tables and CSV files."""

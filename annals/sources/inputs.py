@@ -36,6 +36,8 @@ SCHEMAS = {
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint",
 }
+# Other stored types that Spark reads as the declared one.
+_READ_AS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -73,5 +75,5 @@ def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
     return [
         f"{name}.{column} should be {expected} but is {stored.get(column, 'missing')}"
         for column, expected in declared.items()
-        if stored.get(column) != expected
+        if stored.get(column) != expected and (stored.get(column), expected) not in _READ_AS
     ]

@@ -26,6 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from annals.errors import ConcurrentWriteError
 from annals.operators.integrity import require_primary_key
 from annals.sources.files import child_names, create_marker
 
@@ -51,6 +52,10 @@ class TableSpec:
     period: str | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.labels and not self.primary_key:
+            raise ValueError(f"{self.name}: labels are audited with a primary key, so declare one")
+
 
 class Load(NamedTuple):
     """One write. ``scope`` is a range of periods, or the tag that its writer gave it."""
@@ -93,7 +98,9 @@ class LoadFolder(ABC):
             self.publish(load)
 
     def publish(self, load: Load) -> None:
-        """Make a staged load part of the table."""
+        """Make a staged load part of the table, unless another was published in the meantime."""
+        if self._last_number() >= load.number:
+            raise ConcurrentWriteError(f"{self.spec.name} changed while {load.name} was written")
         create_marker(self.spark, f"{self.path}/_published/{load.name}")
 
     def obsolete_folders(self) -> list[str]:
@@ -101,7 +108,7 @@ class LoadFolder(ABC):
 
         These are the superseded loads, and the unpublished ones that a later load has overtaken.
         """
-        newest = max((load.number for load in self.loads()), default=0)
+        newest = self._last_number()
         names = [name for name in child_names(self.spark, self.path) if _LOAD_NAME.fullmatch(name)]
         obsolete = set(map(Load.parse, names)).difference(self._live_loads())
         return [
@@ -130,8 +137,10 @@ class LoadFolder(ABC):
     def _next_load(self, mode: str, scope: str) -> Load:
         if not _SCOPE.fullmatch(scope):
             raise ValueError(f"a tag holds only letters, digits, dots and hyphens: {scope!r}")
-        number = max((load.number for load in self.loads()), default=0) + 1
-        return Load(number, mode, scope, uuid.uuid4().hex[:8])
+        return Load(self._last_number() + 1, mode, scope, uuid.uuid4().hex[:8])
+
+    def _last_number(self) -> int:
+        return max((load.number for load in self.loads()), default=0)
 
     def _folder_of(self, load: Load) -> str:
         return f"{self.path}/{load.name}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
 from annals.operators.joins import join_null_safe, matching, union_all
-from annals.operators.sizes import estimated_bytes
+from annals.runtime.sizes import estimated_bytes
 from annals.sources.files import child_names
 from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
 
@@ -68,6 +68,8 @@ class Table(LoadFolder):
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows in place of the stored ones with the same upsert key."""
+        if not (self.spec.upsert_key or self.spec.primary_key):
+            raise ValueError(f"{self.spec.name} has no key to upsert by")
         self._store(rows, UPSERT, tag)
 
     def merge(

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.operators.sequences import longest_streak
 from annals.operators.states import activity_summary, states_as_of
 from annals.operators.timeline import Timeline
@@ -35,9 +34,11 @@ from annals.plans.players.model import (
     RETIREMENT,
     with_years_as_text,
 )
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
+from annals.runtime.sizes import useful_partitions
 from annals.sources.inputs import read_input
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 from annals.streaming.job import AggregatingJob, RederivingJob, StreamJob
 from annals.streaming.replay import replay
@@ -170,28 +171,29 @@ class TeamForm(StreamJob):
 
 
 def stream_player_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all status rows through ``PlayerStates`` and return each name's current state."""
-    job = PlayerStates(spark, scratch_folder(spark, "stream"))
+    """Stream all status rows in batches, and return each name's current retirement state."""
+    partitions = useful_partitions(read_input(spark, data_dir, PlayerStates.source))
+    job = PlayerStates(spark, scratch_folder(spark, "stream"), state_partitions=partitions)
     replay(job, data_dir)
     return with_years_as_text(job.table.read()).drop("year")
 
 
 def stream_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all box scores through ``GameTotals`` and return the totals."""
+    """Stream all box scores in batches, and return the points and wins at three grains."""
     job = GameTotals(spark, scratch_folder(spark, "stream"), read_input(spark, data_dir, "games"))
     replay(job, data_dir)
     return job.table.read().drop("revision")
 
 
 def stream_game_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all box scores through ``LatestLines`` and return the lines that remain."""
+    """Stream all box scores in batches, and return the latest line per game and player."""
     job = LatestLines(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return job.table.read()
 
 
 def stream_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all box scores through ``ScoringStreaks`` and return each player's streaks."""
+    """Stream all box scores in batches, and return each player's longest and current streak."""
     games = read_input(spark, data_dir, "games")
     job = ScoringStreaks(spark, scratch_folder(spark, "stream"), games)
     replay(job, data_dir)
@@ -199,7 +201,7 @@ def stream_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all games through ``TeamForm`` and return each team's form."""
+    """Stream all games in batches, and return each team's wins in its latest 90 games."""
     job = TeamForm(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return job.table.read().drop("games")

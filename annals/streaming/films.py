@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.concurrency import run_together
 from annals.operators.latest import latest_per_key
 from annals.operators.sequences import value_runs
 from annals.operators.timeline import Timeline
@@ -22,8 +21,9 @@ from annals.plans.films.model import (
     in_scope,
     summarized,
 )
+from annals.runtime.concurrency import run_together
+from annals.runtime.scratch import scratch_folder
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import scratch_folder
 from annals.sources.tables import Table
 from annals.streaming.job import AggregatingJob, RederivingJob
 from annals.streaming.replay import replay
@@ -123,6 +123,7 @@ class CreditHistory(RederivingJob):
         return self.table.read().where("op = 'upsert'").drop("op")
 
 
+@dataclass
 class LoadLateness(AggregatingJob):
     """Per month of arrival: the credits, the unusable ones, and those for an earlier year.
 
@@ -138,6 +139,9 @@ class LoadLateness(AggregatingJob):
         upsert_key=("load_month",),
     )
 
+    # Each task reduces its credits to a row per month first, and the calendar bounds the months.
+    state_partitions: int | None = 1
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         credits = stream.selectExpr(
             "trunc(loaded_at, 'month') AS load_month",
@@ -153,28 +157,28 @@ class LoadLateness(AggregatingJob):
 
 
 def stream_actor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all credits through ``ActorSnapshots`` and return each actor's snapshot."""
+    """Stream all credits in batches, keeping each actor's snapshot current, and return those."""
     job = ActorSnapshots(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return summarized(job.table.read()).drop("current_year")
 
 
 def stream_actors_scd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all credits through ``ActorHistory`` and return the versions that remain."""
+    """Stream all credits in batches, keeping the actor history current, and return it."""
     job = ActorHistory(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return job.table.read()
 
 
 def stream_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all corrections through ``CreditHistory`` and return each credit's versions."""
+    """Stream all corrections in batches, and return when each credit had which year and rating."""
     job = CreditHistory(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return job.versions()
 
 
 def stream_load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all credits through ``LoadLateness`` and return the monthly counts."""
+    """Stream all credits in batches, and return per month how many came late and for which year."""
     job = LoadLateness(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return job.table.read()

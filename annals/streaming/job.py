@@ -9,15 +9,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from annals.runtime.session import SHUFFLE_PARTITIONS, settings
 from annals.sources.inputs import SCHEMAS
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
+_starting = Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -56,25 +60,41 @@ class StreamJob(ABC):
         reader = self.spark.readStream.options(maxFileAge="36500d", **options)
         return reader.schema(SCHEMAS[self.source]).parquet(landing)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over any stream with the source's columns, ready for a trigger and ``start``."""
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        """Start or resume the job over any stream with the source's columns."""
         return (
             self.prepare(stream.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoints/{self.output.name}")
             .foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch-{batch_id}"))
+            .trigger(**trigger)
+            .start()
         )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that arrived since the last run, then stop."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
 
+@dataclass
 class AggregatingJob(StreamJob):
-    """For a result of bounded size per key: ``prepare`` aggregates it in Spark's state store."""
+    """For a result of bounded size per key: ``prepare`` aggregates it in Spark's state store.
+
+    Each of the ``state_partitions`` commits files in every batch, however little it holds. Their
+    number defaults to the session's shuffle partitions, and the first run fixes it for good.
+    """
 
     output_mode = "update"
 
+    state_partitions: int | None = None
+
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        if self.state_partitions is None:
+            return super().start(stream, **trigger)
+        # A query takes a copy of the session's settings as it starts.
+        with _starting, settings(stream.sparkSession, {SHUFFLE_PARTITIONS: self.state_partitions}):
+            return super().start(stream, **trigger)
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         # The rows are totals, not additions, so a replay may be written again. It also must be:
         # the state store commits only when the batch is read.

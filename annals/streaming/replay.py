@@ -6,8 +6,8 @@ import math
 import re
 from urllib.parse import unquote
 
+from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import input_path, read_input
-from annals.sources.scratch import scratch_folder
 from annals.streaming.job import StreamJob
 
 

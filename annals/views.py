@@ -6,13 +6,13 @@ from pyspark.sql import SparkSession
 
 from annals.catalog import STREAM_JOBS
 from annals.plans.films.corrections import CREDITS, REJECTED_CHANGES
-from annals.plans.films.model import ACTOR_HISTORY, ACTORS, LEAN_ACTORS
+from annals.plans.films.model import ACTORS, ACTOR_HISTORY, LEAN_ACTORS
 from annals.plans.films.warehouse import UNUSABLE_CREDITS
 from annals.plans.games.box_scores import ANONYMOUS_LINES, CLEAN_LINES
 from annals.plans.games.careers import PLAYER_CAREERS
 from annals.plans.games.report import REPORT
 from annals.plans.games.totals import GAME_TOTALS
-from annals.plans.intake.feeds import FEEDS
+from annals.plans.intake.feeds import FEEDS, GAMES
 from annals.plans.players.contracts import REJECTED_CONTRACTS, REPAIRED_CONTRACTS
 from annals.plans.players.model import LEDGER
 from annals.plans.players.status_history import STATUS_HISTORY
@@ -35,6 +35,7 @@ STORED_TABLES: dict[str, TableSpec] = {
         REPAIRED_CONTRACTS,
         REJECTED_CONTRACTS,
         PLAYER_CAREERS,
+        GAMES,
         CLEAN_LINES,
         ANONYMOUS_LINES,
         GAME_TOTALS,

@@ -18,7 +18,7 @@ from annals.operators.cumulative import (
     cumulate_step,
     period_compress,
 )
-from annals.sources.scratch import materialize
+from annals.runtime.scratch import materialize
 from tests.support import assert_rows, frame
 
 SCHEMA = "shop string, till int, week int, name string, item string, score int"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from annals.operators.joins import join_null_safe, matching
 from annals.operators.latest import latest_per_key
 from annals.operators.numbering import sorted_and_numbered
-from tests.support import assert_rows, frame, settings
+from annals.runtime.session import settings
+from tests.support import assert_rows, frame
 
 
 def test_the_latest_row_is_taken_whole_with_nulls_lowest(spark):

@@ -20,7 +20,7 @@ from annals.operators.scd import (
     scd2_split,
     scd2_step,
 )
-from annals.sources.scratch import materialize
+from annals.runtime.scratch import materialize
 from tests.support import assert_rows, frame
 
 SCHEMA = "id string, period int, name string, value string"

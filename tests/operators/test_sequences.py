@@ -21,7 +21,8 @@ from annals.operators.sequences import (
 )
 from annals.operators.skew import large_keys
 from annals.operators.timeline import Timeline
-from tests.support import TINY_TASKS, assert_rows, frame, settings
+from annals.runtime.session import settings
+from tests.support import TINY_TASKS, assert_rows, frame
 
 SCHEMA = "key string, day int, id int, value int"
 

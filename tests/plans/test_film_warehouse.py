@@ -15,9 +15,10 @@ from annals.operators.scd import scd2_backfill
 from annals.plans.films.exports import export_history, export_snapshot, import_snapshot
 from annals.plans.films.model import CAREERS, VERSIONS, actor_snapshot, actor_versions, read_credits
 from annals.plans.films.warehouse import FilmWarehouse, run_film_warehouse
+from annals.runtime.session import settings
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import LoadFolder
-from tests.support import Interrupted, assert_rows, files_in, settings
+from tests.support import Interrupted, assert_rows, files_in
 
 FIRST = 2017
 

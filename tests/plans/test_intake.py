@@ -9,12 +9,12 @@ import pytest
 from annals.errors import IntegrityError
 from annals.plans.intake import sql
 from annals.plans.intake.feeds import (
-    GAMES,
     GAMES_FEED,
     PLAYERS_FEED,
     game_details_csv_load,
     load_feed,
     players_csv_load,
+    store_games,
     upsert_games,
 )
 from annals.plans.intake.tables import import_csv
@@ -64,17 +64,16 @@ def test_a_strict_load_names_the_first_bad_line_and_writes_nothing(lines, folder
     assert not Path(folder).exists()
 
 
-def test_upserting_the_same_games_again_changes_nothing(spark, awkward_dir, lines, folder):
-    games, table = read_input(spark, awkward_dir, "games"), Table(spark, folder, GAMES)
-    with pytest.raises(IntegrityError, match="games: repeated key at game_id="):
-        table.replace(games)
-    table.replace(games.distinct())
+def test_applying_old_game_lines_again_changes_nothing(spark, awkward_dir, lines, folder):
+    table = store_games(read_input(spark, awkward_dir, "games"), folder)
     upsert_games(lines, folder)
     quarantined = Table(spark, folder, GAMES_FEED.quarantine).read()
-    upsert_games(lines, folder)
+    upsert_games(lines.where("line_no < 40"), folder)
     expected = f"SELECT * EXCLUDE (origin) FROM ({sql.GAMES_CSV_UPSERT})"
-    assert_matches_sql(table.read(), awkward_dir, expected)
+    assert_matches_sql(table.read().drop("line_id"), awkward_dir, expected)
     assert_rows(Table(spark, folder, GAMES_FEED.quarantine).read(), quarantined)
+    with pytest.raises(IntegrityError, match="games: repeated key at game_id="):
+        table.upsert(table.read().union(table.read()))
 
 
 def test_an_imported_table_equals_the_one_that_was_exported(spark, small_dir, tmp_path, folder):

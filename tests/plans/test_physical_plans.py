@@ -18,8 +18,9 @@ from annals.plans.films.model import CAREERS, VERSIONS, actor_versions, read_cre
 from annals.plans.films.warehouse import FilmWarehouse
 from annals.plans.games.model import lines_with_game, with_game
 from annals.plans.players.model import RETIREMENT
+from annals.runtime.session import settings
 from annals.sources.inputs import read_input
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_HANDLING = {

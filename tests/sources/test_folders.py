@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from annals.errors import IntegrityError
-from annals.sources.inputs import SCHEMAS, check_inputs
-from annals.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tests.support import arrow_table
+from annals.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from annals.sources.inputs import SCHEMAS, check_inputs, read_input
+from tests.support import arrow_table, assert_rows
 
 
 def test_the_sample_tables_have_their_declared_schemas(spark, small_dir):
@@ -28,6 +28,13 @@ def test_every_schema_problem_is_named(spark, tmp_path):
     ]
 
 
+def test_a_narrower_type_is_accepted_and_read_as_declared(spark, tmp_path):
+    teams = arrow_table("team_id int, nickname string, city string, extra int", [(7,)])
+    pq.write_table(teams, tmp_path / "teams.parquet")
+    check_inputs(spark, str(tmp_path), "teams")
+    assert_rows(read_input(spark, str(tmp_path), "teams"), [(7, None, None)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)

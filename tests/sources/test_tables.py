@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from annals.errors import IntegrityError
+from annals.errors import ConcurrentWriteError, IntegrityError
+from annals.runtime.scratch import materialize
 from annals.sources import tables
 from annals.sources.loads import TableSpec
-from annals.sources.scratch import materialize
 from annals.sources.tables import PeriodTable, Table
 from tests.support import assert_rows, files_in, frame
 
@@ -72,6 +72,14 @@ def test_a_failed_or_unpublished_write_is_invisible(spark, yearly, rows):
     assert_rows(yearly.read(), [(1, 1, "a")])
 
 
+def test_the_slower_of_two_writers_is_refused(yearly, rows):
+    slower = yearly.stage(rows((1, 1, "a")), 1)
+    yearly.replace(rows((2, 1, "b")), 1)
+    with pytest.raises(ConcurrentWriteError):
+        yearly.publish(slower)
+    assert_rows(yearly.read(), [(2, 1, "b")])
+
+
 def test_one_period_is_replaced_and_read_alone(yearly, rows, folder):
     yearly.replace(rows((1, -1, "a"), (1, 0, "a"), (1, 1, "a")), -1, 2)
     before = files_in(folder)
@@ -153,6 +161,13 @@ def test_superseded_and_overtaken_loads_are_obsolete_but_a_running_one_is_not(ye
     assert yearly.obsolete_folders() == expected
 
 
+def test_labels_and_upserts_need_a_key(spark, folder, rows):
+    with pytest.raises(ValueError, match="primary key"):
+        TableSpec("labelled", SCHEMA, labels=YEARLY.labels)
+    with pytest.raises(ValueError, match="no key"):
+        Table(spark, folder, TableSpec("log", SCHEMA)).upsert(rows((1, 1, "a")))
+
+
 def test_a_tag_cannot_name_another_folder(keyed, rows):
     with pytest.raises(ValueError, match="tag"):
         keyed.append(rows((1, 1, "a")), tag="../elsewhere")

@@ -12,6 +12,7 @@ from annals.plans.films.corrections import REJECTED_CHANGES
 from annals.plans.films.model import summarized
 from annals.plans.games.box_scores import ANONYMOUS_LINES
 from annals.plans.players.model import with_years_as_text
+from annals.runtime.session import SHUFFLE_PARTITIONS
 from annals.sources.inputs import read_input
 from annals.sources.tables import Table
 from annals.streaming import basketball, films, sql
@@ -116,3 +117,12 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_p
     replay(job, str(tmp_path))
     assert [load.scope for load in job.table.loads()] == ["batch-0", "batch-1", "batch-2"]
     assert_final(job, small_dir)
+
+
+def test_state_partitions_are_the_jobs_own(spark, small_dir, folder):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    job = films.LoadLateness(spark, folder, state_partitions=2)
+    replay(job, small_dir)
+    assert len(list(Path(folder).glob("_checkpoints/*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+    assert_final(job, small_dir)

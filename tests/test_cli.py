@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from annals.catalog import QUERIES
@@ -9,9 +11,11 @@ from annals.cli import main
 from annals.plans.films.corrections import CreditStore
 from annals.plans.films.sql import ACTOR_FILMS_MERGE_CHANGES
 from annals.plans.games.sql import SEASON_STANDINGS
+from annals.plans.intake.sql import GAMES_CSV_UPSERT
+from annals.plans.models.store import StoredModel
 from annals.sources.csv import read_csv
 from annals.sources.inputs import read_input
-from annals.streaming.sql import STREAM_SCORING_STREAKS
+from annals.streaming.sql import STREAM_GAME_TOTALS, STREAM_SCORING_STREAKS
 from annals.views import register_views, stored_tables
 from tests.support import assert_matches_sql, assert_rows
 
@@ -23,8 +27,9 @@ def annals(spark):
 
 def test_list_describes_every_query(annals, capsys):
     assert annals("list") == 0
-    described = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
-    assert [words[0] for words in described if len(words) > 4] == list(QUERIES)
+    listing = capsys.readouterr().out
+    assert re.findall(r"^  (\w+).*\n {6}\S.*\.$", listing, re.MULTILINE) == list(QUERIES)
+    assert "players_scd_as_of [season=2020]" in listing
 
 
 def test_from_csv_files_to_a_restated_history(annals, spark, tmp_path, folder):
@@ -73,6 +78,26 @@ def test_refused_data_gives_status_1(annals, spark, small_dir, folder, caplog):
     assert register_views(spark, folder) == ["players_quarantine", "players_records"]
 
 
+def test_upsert_games(annals, spark, small_dir, folder):
+    assert annals("upsert-games", small_dir, folder) == 0
+    expected = f"SELECT * EXCLUDE (origin) FROM ({GAMES_CSV_UPSERT})"
+    games = stored_tables(spark, folder)["games"].read()
+    assert_matches_sql(games.drop("line_id"), small_dir, expected)
+
+
+def test_add_totals_counts_a_tag_once(annals, spark, small_dir, folder):
+    for _ in range(2):
+        assert annals("add-totals", small_dir, folder, "--tag", "2023-01-15") == 0
+    totals = stored_tables(spark, folder)["running_totals"].read()
+    assert_matches_sql(totals.drop("revision"), small_dir, STREAM_GAME_TOTALS)
+
+
+def test_train_stores_the_model_and_shows_its_scores(annals, spark, small_dir, folder, capsys):
+    assert annals("train", small_dir, folder, "--model", "actor-rating") == 0
+    assert "predicted_class" in capsys.readouterr().out
+    assert StoredModel(spark, f"{folder}/actor-rating").metrics.read().count() == 4
+
+
 def test_stream_catches_up_and_stops(annals, spark, small_dir, tmp_path, folder):
     landing = str(tmp_path / "landing")
     read_input(spark, small_dir, "game_details").write.parquet(landing)
@@ -86,3 +111,11 @@ def test_stream_catches_up_and_stops(annals, spark, small_dir, tmp_path, folder)
 def test_query_writes_its_whole_result(annals, spark, small_dir, folder):
     assert annals("query", "season_standings", small_dir, "--output", folder) == 0
     assert_matches_sql(spark.read.parquet(folder), small_dir, SEASON_STANDINGS)
+
+
+def test_query_takes_its_own_options_only(annals, spark, small_dir, folder):
+    command = ["query", "players_scd_as_of", small_dir, "--output", folder, "--set"]
+    with pytest.raises(SystemExit, match="has no option 'year'"):
+        annals(*command, "year=2005")
+    assert annals(*command, "season=2005") == 0
+    assert_rows(spark.read.parquet(folder).selectExpr("max(end_season)"), [(2005,)])

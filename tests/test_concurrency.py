@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from annals.concurrency import run_together
+from annals.runtime.concurrency import run_together
 from tests.support import Interrupted
 
 

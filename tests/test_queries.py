@@ -7,15 +7,16 @@ from functools import partial
 import pytest
 
 from annals.catalog import QUERIES
-from annals.concurrency import run_together
 from annals.plans.films import sql as films_sql
 from annals.plans.games import sql as games_sql
 from annals.plans.intake import sql as intake_sql
 from annals.plans.players import sql as players_sql
 from annals.plans.quality import sql as quality_sql
 from annals.plans.retail import sql as retail_sql
+from annals.runtime.concurrency import run_together
+from annals.runtime.session import settings
 from annals.streaming import sql as streaming_sql
-from tests.support import TINY_TASKS, assert_matches_sql, settings
+from tests.support import TINY_TASKS, assert_matches_sql
 
 MODULES = (films_sql, games_sql, intake_sql, players_sql, quality_sql, retail_sql, streaming_sql)
 SQL = {
