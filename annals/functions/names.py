@@ -1,19 +1,20 @@
 """Comparing personal names across spellings."""
 
-import pandas as pd
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalization, but it ships this library for its collations.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def normalized_name(name: Column) -> Column:
     """A name in Unicode NFC and lower case, with single inner spaces and no outer ones.
 
-    Accents and punctuation are kept. Spark has no Unicode normalization, so that one step runs in
-    Python; apply this to distinct names rather than to every row.
+    No-break spaces count as spaces. Accents and punctuation are kept.
     """
-
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
-
-    return F.trim(F.regexp_replace(F.lower(composed(name)), "[ \N{NO-BREAK SPACE}]+", " "))
+    compatibility = F.lit(False)
+    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), name, compatibility)
+    spaced = F.regexp_replace(F.lower(composed), "[ \N{NO-BREAK SPACE}]+", " ")
+    return F.when(name.isNotNull(), F.trim(spaced))

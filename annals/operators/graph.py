@@ -5,14 +5,17 @@ group costs as much as its size. Each pass is written to scratch space, which ke
 and lets a lost executor cost one pass at most. Joins read those written tables, so Spark can
 broadcast the small ones and split hot keys of the large ones.
 
+Both searches shrink the graph as they go, and would end in many passes over a handful of rows. Once
+a count shows that no more than ``finish_rows`` are left, one task does the rest exactly.
+
 ``memberships`` has one or more rows per member and group, and no nulls. It is read several times,
 so it should be a plain scan.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,14 +24,14 @@ from pyspark.sql import functions as F
 from annals.operators.joins import join_null_safe, union_all
 from annals.runtime.scratch import materialize
 
-# Once contraction has left no more links than this, one task costs less than further passes.
-FINISH_LINKS = 50_000
+# Up to this many rows, one task costs less than another pass.
+FINISH_ROWS = 50_000
 # How many levels a search runs between dropping the members that it has reached.
-LEVELS_PER_SWEEP = 8
+LEVELS_PER_SWEEP = 10
 
 
 def connected_members(
-    memberships: DataFrame, member: str, group: str, finish_links: int = FINISH_LINKS
+    memberships: DataFrame, member: str, group: str, finish_rows: int = FINISH_ROWS
 ) -> DataFrame:
     """Each member with its ``component`` and that component's ``members`` and ``groups``.
 
@@ -36,7 +39,7 @@ def connected_members(
     """
     # Linking every member of a group to one of them, its hub, connects the group.
     hubs = materialize(memberships.groupBy(group).agg(F.min(member).alias("hub")), "hubs")
-    merged = _contract(_links(memberships.join(hubs, group), member, "hub"), finish_links)
+    merged = _contract(_links(memberships.join(hubs, group), member, "hub"), finish_rows)
 
     hosted = hubs.select(F.col("hub").alias(member), F.expr("1 AS groups"))
     everyone = memberships.select(member, F.expr("0 AS groups")).unionByName(hosted)
@@ -56,34 +59,43 @@ def connected_members(
 
 
 def member_distances(
-    memberships: DataFrame, member: str, group: str, sources: DataFrame
+    memberships: DataFrame,
+    member: str,
+    group: str,
+    sources: DataFrame,
+    finish_rows: int = FINISH_ROWS,
 ) -> DataFrame:
     """Each member that ``sources`` reach, with its ``distance`` in shared groups, however far.
 
     ``via`` is the smallest member that shares a group with it and is one step nearer.
     """
+    remaining = memberships.select(member, group).toDF("member", "group")
     nobody = F.lit(None).cast(memberships.schema[member].dataType)
-    levels = [sources.select(member, F.expr("0 AS distance"), nobody.alias("via"))]
-    for distance in count(1):
-        frontier = memberships.join(levels[-1], member, "left_semi")
-        entered = frontier.groupBy(group).agg(F.min(member).alias("via"))
-        neighbours = (
-            join_null_safe(memberships, entered, [group], "inner")
-            .groupBy(member)
-            .agg(F.lit(distance).alias("distance"), F.expr("min(via) AS via"))
-        )
-        # A neighbour of the frontier that was reached before lies in one of the last two levels.
-        level = materialize(neighbours.join(union_all(levels[-2:]), member, "left_anti"), "level")
-        if level.isEmpty():
-            break
-        if distance % LEVELS_PER_SWEEP == 0:
-            passed = union_all(levels[-LEVELS_PER_SWEEP:])
-            memberships = materialize(memberships.join(passed, member, "left_anti"), "unreached")
+    levels = [sources.select(member, F.lit(0), nobody).toDF("member", "distance", "via")]
+    while not (level := _next_level(remaining, levels)).isEmpty():
         levels.append(level)
-    return union_all(levels)
+        if len(levels) % LEVELS_PER_SWEEP == 0:
+            passed = union_all(levels[-LEVELS_PER_SWEEP - 1 : -1])
+            remaining = materialize(remaining.join(passed, "member", "left_anti"), "unreached")
+            if remaining.count() <= finish_rows:
+                levels.append(_finish_distances(remaining, level))
+                break
+    return union_all(levels).withColumnRenamed("member", member)
+
+
+def _next_level(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    frontier = memberships.join(levels[-1], "member", "left_semi")
+    entered = frontier.groupBy("group").agg(F.expr("min(member) AS via"))
+    neighbours = (
+        join_null_safe(memberships, entered, ["group"], "inner")
+        .groupBy("member")
+        .agg(F.lit(len(levels)).alias("distance"), F.expr("min(via) AS via"))
+    )
+    # A neighbour of the frontier that was reached before lies in one of the last two levels.
+    return materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti"), "level")
 
 
-def _contract(links: DataFrame, finish_links: int) -> DataFrame:
+def _contract(links: DataFrame, finish_rows: int) -> DataFrame:
     """Each linked ``node`` and the one node ``into`` which its whole component is merged.
 
     Every pass merges each node into the lowest by hash of itself and its neighbours. That removes
@@ -92,14 +104,14 @@ def _contract(links: DataFrame, finish_links: int) -> DataFrame:
     analysis", 2020).
     """
     merges = []
-    while not merges or links.count() > finish_links:
+    while not merges or links.count() > finish_rows:
         merge = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
         merges.append(merge)
         moved = links.join(merge.toDF("a", "into_a"), "a").join(merge.toDF("b", "into_b"), "b")
         links = _links(moved, "into_a", "into_b")
 
     # Follow the merges from the last and smallest back to the first.
-    resolved = _finish(links)
+    resolved = _finish_components(links)
     for merge in reversed(merges):
         followed = merge.join(resolved.toDF("into", "finally"), "into", "left")
         resolved = followed.select("node", F.coalesce("finally", "into").alias("into"))
@@ -120,7 +132,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("into"))
 
 
-def _finish(few_links: DataFrame) -> DataFrame:
+def _finish_components(few_links: DataFrame) -> DataFrame:
     """The result of ``_contract`` for a counted, small remainder, by union-find in one task."""
 
     # Nested, so that it travels with the job and executors need not have this package.
@@ -141,3 +153,30 @@ def _finish(few_links: DataFrame) -> DataFrame:
             yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
 
     return few_links.coalesce(1).mapInArrow(merge_all, few_links.schema).toDF("node", "into")
+
+
+def _finish_distances(few_memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The levels beyond ``frontier`` in a counted, small remainder, searched in one task."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups_of, members_of, distance_of = defaultdict(list), defaultdict(list), {}
+        for batch in batches:
+            schema = batch.drop_columns("group").schema
+            for row in batch.to_pylist():
+                groups_of[row["member"]].append(row["group"])
+                members_of[row["group"]].append(row["member"])
+                if row["distance"] is not None:
+                    distance_of[row["member"]] = row["distance"]
+        level = list(distance_of)
+        while level:
+            via = {}
+            for near in sorted(level):
+                for far in (m for group in groups_of[near] for m in members_of.pop(group, ())):
+                    if far not in distance_of:
+                        distance_of[far], via[far] = distance_of[near] + 1, near
+            level = list(via)
+            columns = [level, [distance_of[far] for far in level], list(via.values())]
+            yield pa.record_batch(columns, schema=schema)
+
+    marked = few_memberships.join(frontier, "member", "left")
+    return marked.repartition(1).mapInArrow(search, frontier.schema)

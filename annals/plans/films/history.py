@@ -63,14 +63,16 @@ def actors_scd_delta(spark: SparkSession, data_dir: str, year: int = LAST_YEAR)
     """
     inputs = _merge_inputs(read_credits(spark, data_dir), year)
     open_versions, snapshot = (materialize(rows, "merge-input") for rows in inputs)
-    kinds = {
-        scd2_extend_unchanged: F.lit("extended"),
-        scd2_close_and_open: F.when(F.col("end_year") < year, "closed").otherwise("changed"),
-        scd2_new_keys: F.lit("new"),
-    }
+    extended = scd2_extend_unchanged(open_versions, snapshot, VERSIONS)
+    replaced = scd2_close_and_open(open_versions, snapshot, VERSIONS)
+    new = scd2_new_keys(open_versions, snapshot, VERSIONS)
+    old_or_new = F.when(F.col("end_year") < year, "closed").otherwise("changed")
     return union_all(
-        part(open_versions, snapshot, VERSIONS).withColumn("change_kind", kind)
-        for part, kind in kinds.items()
+        [
+            extended.withColumn("change_kind", F.lit("extended")),
+            replaced.withColumn("change_kind", old_or_new),
+            new.withColumn("change_kind", F.lit("new")),
+        ]
     )
 
 

@@ -35,23 +35,24 @@ def search(rows, source):
     return found
 
 
-@pytest.mark.parametrize("finish_links", [0, graph.FINISH_LINKS])
-def test_components(spark, finish_links):
+@pytest.mark.parametrize("finish_rows", [0, graph.FINISH_ROWS])
+def test_components(spark, finish_rows):
     rows, expected = memberships(chain_length=60), {}
     for smallest in sorted({member for member, _ in rows}):
         if smallest not in expected:
             circle = search(rows, smallest)
             clubs = {club for member, club in rows if member in circle}
             expected.update({m: (m, smallest, len(circle), len(clubs)) for m in circle})
-    components = connected_members(frame(spark, SCHEMA, rows), "member", "club", finish_links)
+    components = connected_members(frame(spark, SCHEMA, rows), "member", "club", finish_rows)
     assert_rows(components, expected.values())
 
 
-def test_distances_beyond_several_sweeps(spark, monkeypatch):
+@pytest.mark.parametrize("chain_length, finish_rows", [(7, 0), (300, graph.FINISH_ROWS)])
+def test_distances_beyond_a_sweep(spark, monkeypatch, chain_length, finish_rows):
     monkeypatch.setattr(graph, "LEVELS_PER_SWEEP", 3)
-    rows = [*memberships(chain_length=7), (-1, 2), (-1, 3)]
+    rows = [*memberships(chain_length), (-1, 0), (-1, 1), (-2, 4), (-2, 5)]
     source = frame(spark, "member int", [(0,)])
     assert_rows(
-        member_distances(frame(spark, SCHEMA, rows), "member", "club", source),
+        member_distances(frame(spark, SCHEMA, rows), "member", "club", source, finish_rows),
         [(member, *way) for member, way in search(rows, 0).items()],
     )

@@ -71,6 +71,7 @@ def hot_lines(spark):
         "longest_streak_per_player",
         "orphan_references",
         "player_game_outcomes",
+        "player_name_linkage",
         "points_by_contract",
         "roster_turnover",
         "scoring_leaders_by_grain",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,7 +13,6 @@ from annals.plans.intake import sql as intake_sql
 from annals.plans.players import sql as players_sql
 from annals.plans.quality import sql as quality_sql
 from annals.plans.retail import sql as retail_sql
-from annals.runtime.concurrency import run_together
 from annals.runtime.session import settings
 from annals.streaming import sql as streaming_sql
 from tests.support import TINY_TASKS, assert_matches_sql
@@ -58,12 +57,26 @@ def test_every_query_is_checked():
     assert sorted([*SQL, *WITHOUT_SQL]) == sorted(QUERIES)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, name):
-    def check(data_dir):
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The finished comparison of each selected test. They run side by side, as each is tiny."""
+
+    def compare(name, data_dir):
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
-    run_together(spark, *[partial(check, data) for data in (small_dir, awkward_dir, empty_dir)])
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return {
+            (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+            for name, data in cases
+        }
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_KEYS)
