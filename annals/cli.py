@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import inspect
 import json
 import logging
@@ -11,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.catalog import BY_SUBJECT, QUERIES, STREAM_JOBS, Query
+from annals.catalog import BY_SUBJECT, QUERIES, STREAM_JOBS
 from annals.errors import IntegrityError
 from annals.plans.films.corrections import CreditStore
 from annals.plans.films.model import FIRST_YEAR, read_credits
@@ -46,7 +45,7 @@ MODELS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if data broke a declared rule, else 0."""
-    args = _parser().parse_args(argv)
+    args = build_parser().parse_args(argv)
     if args.command == "list":
         print(_query_list())
         return 0
@@ -133,12 +132,13 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
-    job_type, fixed = STREAM_JOBS[args.table], {}
-    if any(field.name == "games" for field in dataclasses.fields(job_type)):
+    job_type = STREAM_JOBS[args.table]
+    options = _chosen_options(job_type, args.set)
+    if "games" in inspect.signature(job_type).parameters:
         if args.games_dir is None:
             raise SystemExit(f"{args.table} needs --games-dir")
-        fixed["games"] = read_input(spark, args.games_dir, "games")
-    job = job_type(spark, args.output_dir, **fixed)
+        options["games"] = read_input(spark, args.games_dir, "games")
+    job = job_type(spark, args.output_dir, **options)
     stream = job.read_files(args.landing_dir, maxFilesPerTrigger=args.files_per_batch)
     if args.every is None:
         job.catch_up(stream)
@@ -148,13 +148,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries over an input folder."""
-    query, options = QUERIES[args.name], {}
-    defaults = _options_of(query)
-    for name, text in args.set:
-        if name not in defaults:
-            raise SystemExit(f"{args.name} has no option {name!r}; it has {list(defaults)}")
-        options[name] = text if isinstance(defaults[name], str) else json.loads(text.lower())
-    _deliver(query(spark, args.input_dir, **options), args)
+    query = QUERIES[args.name]
+    _deliver(query(spark, args.input_dir, **_chosen_options(query, args.set)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -191,10 +186,22 @@ def _query_list() -> str:
     return "\n".join(lines)
 
 
-def _options_of(query: Query) -> dict[str, object]:
-    """The parameters that follow the session and the input folder, with their defaults."""
-    _, _, *options = inspect.signature(query).parameters.values()
-    return {option.name: option.default for option in options}
+def _options_of(target: Callable) -> dict[str, object]:
+    """The parameters of a query or streaming job that have defaults, with those defaults."""
+    parameters = inspect.signature(target).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _chosen_options(target: Callable, pairs: Sequence[tuple[str, str]]) -> dict[str, object]:
+    defaults, chosen = _options_of(target), {}
+    for name, text in pairs:
+        if name not in defaults:
+            raise SystemExit(f"{target.__name__} has no option {name!r}; it has {list(defaults)}")
+        try:
+            chosen[name] = text if isinstance(defaults[name], str) else json.loads(text.lower())
+        except ValueError:
+            raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}") from None
+    return chosen
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -204,7 +211,8 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> ArgumentParser:
+def build_parser() -> ArgumentParser:
+    """The commands and their arguments."""
     parser = ArgumentParser(prog="annals", description="History and sequence analytics on Spark.")
     pairs = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     parser.add_argument("--conf", **pairs, help="a Spark setting")
@@ -269,6 +277,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--games-dir", help="the input folder with games, for totals and streaks")
     job.add_argument("--files-per-batch", type=int, default=1000)
     job.add_argument("--every", help="such as '5 minutes'; else it stops once caught up")
+    job.add_argument("--set", **pairs, help="an option of the job, such as year=2023")
 
     job = command("query", _query, result)
     job.add_argument("name", choices=QUERIES, metavar="name")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.runtime.sizes import is_bulk
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name and keeping repeats."""
@@ -34,3 +36,11 @@ def join_null_safe(
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns. Either may have hot keys."""
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of a table that match a batch's ``keys``, to be joined to that batch.
+
+    For a small batch the others are dropped at the scan, so that the table is not shuffled.
+    """
+    return table if is_bulk(keys, table) else matching(table, keys)

@@ -51,6 +51,7 @@ class CreditStore:
         the feeds.
         """
         is_valid = is_valid_change()
+        invalid = changes.where(~is_valid)
         valid = changes.where(is_valid).withColumn("is_initial", F.lit(False))
 
         def corrected(stored: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class CreditStore:
         run_together(
             changes.sparkSession,
             lambda: self.credits.merge(valid.select(*CREDIT_KEY), corrected),
-            lambda: self.rejected.append_unseen(changes.where(~is_valid), ["change_id"]),
+            lambda: self.rejected.append_unseen(invalid, invalid.select("change_id")),
         )
 
     def current(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.operators.grains import multi_grain_totals
-from annals.operators.joins import join_null_safe
+from annals.operators.joins import join_null_safe, narrowed
 from annals.plans.games.model import (
     RESULT_COLUMNS,
     lines_with_game,
@@ -100,7 +100,9 @@ class RunningTotals:
         """Add the lines of the load named ``tag``, once, however often this is called."""
         if self.totals.has(tag):
             return
-        self.counted_wins.append_unseen(won_games(details, games), ["team_id", "game_id"], tag)
+        games = narrowed(games, details.select("game_id"))
+        played = details.select("team_id", "game_id")
+        self.counted_wins.append_unseen(won_games(details, games), played, tag)
         unnamed = details.withColumn("player_name", F.lit(None).cast("string"))
         added = totals_by_grain(unnamed, games, self.counted_wins.read_load(tag)).select(
             *GROUP, *RUNNING_MEASURES, F.lit(len(self.totals.loads())).alias("revision")

@@ -99,14 +99,14 @@ def load_feed(lines: DataFrame, feed: Feed, folder: str, strict: bool = False) -
     Lines that were loaded before are skipped. With ``strict``, any rejected line raises
     ``IntegrityError`` before anything is written.
     """
-    spark = lines.sparkSession
+    spark, places = lines.sparkSession, lines.select(LINE_PLACE)
     accepted, rejected = _split_feed(lines, feed)
     if strict and (first := rejected.orderBy("line_id").first()):
         raise IntegrityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
     run_together(
         spark,
-        lambda: Table(spark, folder, feed.records).append_unseen(accepted, LINE_PLACE),
-        lambda: Table(spark, folder, feed.quarantine).append_unseen(rejected, LINE_PLACE),
+        lambda: Table(spark, folder, feed.records).append_unseen(accepted, places),
+        lambda: Table(spark, folder, feed.quarantine).append_unseen(rejected, places),
     )
 
 
@@ -123,7 +123,7 @@ def upsert_games(lines: DataFrame, folder: str) -> None:
     A game's last accepted line replaces all its values. An older file that is applied again
     therefore changes nothing.
     """
-    spark = lines.sparkSession
+    spark, places = lines.sparkSession, lines.select(LINE_PLACE)
     accepted, rejected = _split_feed(lines, GAMES_FEED)
     # Written out, the lines are parsed once, and their size is that of this feed alone.
     records = materialize(accepted.select(*GAMES_FEED.fields.names, "line_id"), "games")
@@ -134,7 +134,7 @@ def upsert_games(lines: DataFrame, folder: str) -> None:
     run_together(
         spark,
         lambda: Table(spark, folder, GAMES).merge(records.select("game_id"), amended),
-        lambda: Table(spark, folder, GAMES_FEED.quarantine).append_unseen(rejected, LINE_PLACE),
+        lambda: Table(spark, folder, GAMES_FEED.quarantine).append_unseen(rejected, places),
     )
 
 

@@ -6,22 +6,19 @@ place of earlier rows. A write therefore costs as much as the rows that it bring
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
-from annals.operators.joins import join_null_safe, matching, union_all
-from annals.runtime.sizes import estimated_bytes
+from annals.operators.joins import join_null_safe, matching, narrowed, union_all
+from annals.runtime.sizes import is_bulk
 from annals.sources.files import child_names
 from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
 
 # Every append or upsert makes reading a little dearer. After this many, they are written as one.
 MAX_LIVE_LOADS = 24
-# For a batch of this share of a table, writing the table anew costs less than finding its rows.
-BULK_SHARE = 0.25
 
 
 class Table(LoadFolder):
@@ -62,9 +59,12 @@ class Table(LoadFolder):
         """Add rows. Their keys are not compared with the stored ones."""
         self._store(rows, APPEND, tag)
 
-    def append_unseen(self, rows: DataFrame, on: Sequence[str], tag: str = "") -> None:
-        """Add the rows whose ``on`` columns equal those of no stored row."""
-        self.append(rows.join(self.read(), list(on), "left_anti"), tag)
+    def append_unseen(self, rows: DataFrame, keys: DataFrame, tag: str = "") -> None:
+        """Add the rows that equal no stored row in the columns of ``keys``.
+
+        ``keys`` is the raw batch that the rows come from, cut to those columns.
+        """
+        self.append(rows.join(narrowed(self.read(), keys), keys.columns, "left_anti"), tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows in place of the stored ones with the same upsert key."""
@@ -78,7 +78,8 @@ class Table(LoadFolder):
         """Upsert a batch whose result depends on the stored rows.
 
         ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets at least the stored
-        rows with those keys, and returns all that it got with the batch folded in.
+        rows with those keys, and returns all that it got with the batch folded in. For a bulk batch
+        that is the whole table, which is then written anew.
         """
         if self.is_bulk(keys):
             self.replace(update(self.read()), tag)
@@ -88,10 +89,7 @@ class Table(LoadFolder):
     def is_bulk(self, keys: DataFrame) -> bool:
         """Whether the table is new, or a batch with these keys is known to be a good part of it."""
         live = [self._folder_of(load) for load in self._live_loads()]
-        if not live:
-            return True
-        stored_bytes = estimated_bytes(self._scan(live).select(keys.columns))
-        return BULK_SHARE * stored_bytes <= estimated_bytes(keys) < math.inf
+        return not live or is_bulk(keys, self._scan(live))
 
     def compact(self) -> None:
         """Write the current rows as one load, so that readers need no earlier one."""

@@ -1,4 +1,8 @@
-"""Keeping the basketball tables current as status rows, box scores and results stream in."""
+"""Keeping the basketball tables current as status rows, box scores and results stream in.
+
+The jobs that take ``games`` treat it as a fixed table. A line whose game it lacks counts as one of
+an unknown game, and stays so.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from annals.operators.joins import narrowed
 from annals.operators.sequences import longest_streak
 from annals.operators.states import activity_summary, states_as_of
 from annals.operators.timeline import Timeline
@@ -113,7 +118,8 @@ class ScoringStreaks(RederivingJob):
     threshold: int = POINTS_THRESHOLD
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return with_game(best_lines(batch), self.games, "game_date")
+        games = narrowed(self.games, batch.select("game_id"))
+        return with_game(best_lines(batch), games, "game_date")
 
     def derive(self, facts: DataFrame) -> DataFrame:
         best = facts.groupBy("player_id", *GAME_ORDER).agg(F.expr("max(pts) AS pts"))

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their checkpoint, and two ways to apply a batch exactly once.
+"""What the streaming jobs share: their checkpoint, and the ways to apply a batch exactly once.
 
 Spark replays the unfinished batch after a stop. A job therefore tags each write with the batch's
 id, and a table skips a write whose tag it already has.

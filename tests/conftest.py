@@ -9,8 +9,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from annals.runtime import sizes
 from annals.runtime.session import build_session
-from annals.sources import tables
 from annals.sources.inputs import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -64,4 +64,4 @@ def folder(tmp_path) -> str:
 @pytest.fixture
 def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treats every batch as small beside the table that it is merged into."""
-    monkeypatch.setattr(tables, "BULK_SHARE", math.inf)
+    monkeypatch.setattr(sizes, "BULK_SHARE", math.inf)

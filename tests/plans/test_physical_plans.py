@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from annals.catalog import QUERIES
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed
-from annals.operators.joins import matching
+from annals.operators.joins import matching, narrowed
 from annals.operators.scd import scd2_backfill, scd2_step
 from annals.operators.skew import LARGE_KEY_ROWS_SETTING
 from annals.operators.states import state_backfill
@@ -18,6 +18,7 @@ from annals.plans.films.model import CAREERS, VERSIONS, actor_versions, read_cre
 from annals.plans.films.warehouse import FilmWarehouse
 from annals.plans.games.model import lines_with_game, with_game
 from annals.plans.players.model import RETIREMENT
+from annals.runtime.scratch import materialize
 from annals.runtime.session import settings
 from annals.sources.inputs import read_input
 from tests.support import executed_plan
@@ -119,6 +120,16 @@ def test_leaders_are_chosen_before_the_shuffle(spark, small_dir):
     assert columns_read(top_scorer) == {"team_id", "player_id", "player_name", "pts"}
 
 
+def test_only_a_small_batch_narrows_the_table_that_it_joins(spark):
+    def ids(count):
+        return materialize(spark.range(count, numPartitions=1), "test")
+
+    table = ids(200_000)
+    assert narrowed(table, ids(100_000)) is table
+    few = narrowed(table, ids(3))
+    assert "BroadcastHashJoin" in executed_plan(few) and few.count() == 3
+
+
 def test_a_hot_game_is_split_over_tasks(spark, hot_lines):
     games = spark.range(60_000).selectExpr("id AS game_id", "int(id % 27) AS season")
     with settings(spark, EAGER_SKEW_HANDLING):

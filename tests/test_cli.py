@@ -108,6 +108,14 @@ def test_stream_catches_up_and_stops(annals, spark, small_dir, tmp_path, folder)
     assert_matches_sql(streaks, small_dir, STREAM_SCORING_STREAKS)
 
 
+def test_stream_takes_the_jobs_options(annals, spark, small_dir, tmp_path, folder):
+    landing = str(tmp_path / "landing")
+    read_input(spark, small_dir, "games").write.parquet(landing)
+    assert annals("stream", "team_form", landing, folder, "--set", "stretch_games=5") == 0
+    form = stored_tables(spark, folder)["team_form"].read()
+    assert_rows(form.selectExpr("max(stretch_games)"), [(5,)])
+
+
 def test_query_writes_its_whole_result(annals, spark, small_dir, folder):
     assert annals("query", "season_standings", small_dir, "--output", folder) == 0
     assert_matches_sql(spark.read.parquet(folder), small_dir, SEASON_STANDINGS)
@@ -117,5 +125,7 @@ def test_query_takes_its_own_options_only(annals, spark, small_dir, folder):
     command = ["query", "players_scd_as_of", small_dir, "--output", folder, "--set"]
     with pytest.raises(SystemExit, match="has no option 'year'"):
         annals(*command, "year=2005")
+    with pytest.raises(SystemExit, match="takes a value like 2020, not 'last'"):
+        annals(*command, "season=last")
     assert annals(*command, "season=2005") == 0
     assert_rows(spark.read.parquet(folder).selectExpr("max(end_season)"), [(2005,)])
