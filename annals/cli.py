@@ -33,7 +33,7 @@ from annals.views import register_views, stored_tables
 
 log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 50
+PREVIEW_ROWS, PREVIEW_WIDTH = 50, 60
 # Each model's training job, and the input tables that it takes.
 MODELS = {
     "actor-rating": (run_rating_model, ["actor_films"]),
@@ -79,6 +79,16 @@ def _restate_films(spark: SparkSession, args: Namespace) -> None:
     log.info("restated %d actors", affected.count())
 
 
+def _verify_films(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless the stored snapshots and history equal a rebuild from the credits."""
+    check_inputs(spark, args.input_dir, "actor_films")
+    warehouse = FilmWarehouse(spark, args.output_dir, args.first_year, args.lean)
+    drift = warehouse.drift(read_credits(spark, args.input_dir))
+    actors, year = drift.selectExpr("count(*)", "min(differs_from)").first()
+    if actors:
+        raise IntegrityError(f"actors that differ from a rebuild: {actors}, the first in {year}")
+
+
 def _correct_credits(spark: SparkSession, args: Namespace) -> None:
     """Apply the feed of upserts and deletes to the stored credits, storing those first if new."""
     check_inputs(spark, args.input_dir, "actor_films", "actor_film_changes")
@@ -168,7 +178,7 @@ def _obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output is None:
-        rows.show(PREVIEW_ROWS)
+        rows.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
     elif args.format == "parquet":
         rows.write.parquet(args.output)
     else:
@@ -246,6 +256,7 @@ def build_parser() -> ArgumentParser:
     job = command("restate-films", _restate_films, folders, warehouse)
     job.add_argument("--late-from", required=True, help="the earliest loaded_at of a late credit")
 
+    command("verify-films", _verify_films, folders, warehouse)
     command("correct-credits", _correct_credits, folders)
 
     job = command("player-ledger", _player_ledger, folders)

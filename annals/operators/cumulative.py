@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from annals.functions.bands import Bands, band_classify
 from annals.functions.conditions import all_present, or_zero
 from annals.functions.lists import collect_sorted, extend
-
-# An entity whose snapshots hold more list entries than this is spread over several tasks.
-ENTRIES_PER_PIECE = 100_000
+from annals.operators.skew import large_keys
+from annals.runtime.sizes import parallelism
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ def period_compress(facts: DataFrame, spec: Cumulation) -> DataFrame:
 
 def cumulate_seed(facts: DataFrame, spec: Cumulation, period: int) -> DataFrame:
     """The first snapshot: every key with facts in ``period``. Earlier facts are ignored."""
-    return _snapshots(_compress(facts, spec, period, period), spec, F.lit(True), F.lit(period))
+    return _snapshots(_compress(facts, spec, period, period), spec, F.lit(period))
 
 
 def cumulate_step(
@@ -101,30 +100,34 @@ def cumulate_step(
     if items := spec.items:
         merged[items.name] = extend(F.col(f"_old_{items.name}"), F.col(items.name))
     rows = old.join(_compress(facts, spec, period, period), list(spec.key), "full")
-    return _snapshots(rows.withColumns(merged), spec, F.isnotnull(spec.period), F.lit(period))
+    return _snapshots(rows.withColumns(merged), spec, F.lit(period))
 
 
 def cumulate_as_of(facts: DataFrame, spec: Cumulation, first: int, period: int) -> DataFrame:
     """The snapshot of ``period`` alone, without building those from ``first`` up to it."""
-    aggregates = [F.max(spec.period).alias(spec.period), F.sum(spec.count).alias(spec.count)]
-    for name in spec.carried:
-        known_in = F.when(F.isnotnull(name), F.col(spec.period))
-        aggregates.append(F.max_by(name, known_in).alias(name))
-    if spec.items:
-        aggregates.append(_whole_list(spec))
-    rows = _compress(facts, spec, first, period).groupBy(*spec.key).agg(*aggregates)
-    return _snapshots(rows, spec, F.col(spec.period) == period, F.lit(period))
+    return _fold(_compress(facts, spec, first, period).withColumn("_as_of", F.lit(period)), spec)
 
 
-def cumulate_backfill(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
+def cumulate_backfill(
+    facts: DataFrame, spec: Cumulation, first: int, last: int, spread_busy: bool = True
+) -> DataFrame:
     """Every snapshot from ``first`` to ``last``; equal to a seed followed by steps.
 
-    The lists repeat each fact once per later period, but they are made after the last shuffle.
+    The lists repeat each fact once per later period, but they are made after the last shuffle, so
+    one task makes all snapshots of an entity. ``spread_busy`` first scans the keys for entities
+    that are too busy for that, and gives each of their snapshots a task of its own.
     """
-    active = _active_snapshots(facts, spec, first, last)
-    dense = _with_lists(active, spec, last) if spec.items else _inherited(active, spec)
-    as_of = F.col("_as_of")
-    return _snapshots(dense, spec, as_of == F.col(spec.period), as_of)
+    periods, is_busy = last - first + 1, None
+    if spec.items and spread_busy:
+        is_busy = large_keys(facts, spec.key, weight=periods)
+    if is_busy is None:
+        return _backfill_per_entity(facts, spec, first, last)
+
+    later_periods = F.explode(F.sequence(spec.period, F.lit(last)))
+    copies = _compress(facts.where(is_busy), spec, first, last).withColumn("_as_of", later_periods)
+    tasks = max(periods, parallelism(facts.sparkSession))
+    busy = _fold(copies.repartition(tasks, *spec.key, "_as_of"), spec)
+    return busy.unionByName(_backfill_per_entity(facts.where(~is_busy), spec, first, last))
 
 
 def cumulate_spans(
@@ -165,36 +168,39 @@ def _active_snapshots(facts: DataFrame, spec: Cumulation, first: int, last: int)
     )
 
 
-def _inherited(active: DataFrame, spec: Cumulation) -> DataFrame:
-    """Each active snapshot once for every period ``_as_of`` in which it holds."""
-    return active.withColumn("_as_of", F.explode(F.sequence(spec.period, "_until")))
+def _backfill_per_entity(facts: DataFrame, spec: Cumulation, first: int, last: int) -> DataFrame:
+    active = _active_snapshots(facts, spec, first, last)
+    if items := spec.items:
+        # Each snapshot's list is the start of its entity's whole list.
+        snapshot = F.struct(spec.period, "_until", *spec.carried, spec.count)
+        active = (
+            active.groupBy(*spec.key)
+            .agg(_whole_list(spec), F.collect_list(snapshot).alias("_active"))
+            .select(*spec.key, items.name, F.inline("_active"))
+            .withColumn(items.name, F.slice(items.name, 1, spec.count))
+        )
+    dense = active.withColumn("_as_of", F.explode(F.sequence(spec.period, "_until")))
+    return _snapshots(dense, spec, F.col("_as_of"))
+
+
+def _fold(periods: DataFrame, spec: Cumulation) -> DataFrame:
+    """One snapshot per key and ``_as_of``, from the compressed periods that it covers."""
+    aggregates = [F.max(spec.period).alias(spec.period), F.sum(spec.count).alias(spec.count)]
+    for name in spec.carried:
+        known_in = F.when(F.isnotnull(name), F.col(spec.period))
+        aggregates.append(F.max_by(name, known_in).alias(name))
+    if spec.items:
+        aggregates.append(_whole_list(spec))
+    return _snapshots(periods.groupBy(*spec.key, "_as_of").agg(*aggregates), spec, F.col("_as_of"))
 
 
 def _whole_list(spec: Cumulation) -> Column:
-    """Aggregate the lists of a key's periods into one."""
+    """Aggregate the lists of several periods into one."""
     by_period = F.sort_array(F.collect_list(F.struct(spec.period, spec.items.name)))
     return F.flatten(by_period[spec.items.name]).alias(spec.items.name)
 
 
-def _with_lists(active: DataFrame, spec: Cumulation, last: int) -> DataFrame:
-    """Like ``_inherited``, giving each snapshot the start of its entity's whole list.
-
-    An entity is shuffled in pieces that each make ``_width`` of its periods. Most have one piece;
-    a very busy one has as many as it has periods.
-    """
-    snapshot = F.struct(spec.period, "_until", *spec.carried, spec.count)
-    periods_per_piece = F.ceil(ENTRIES_PER_PIECE / F.max(spec.count)).cast("int")
-    entities = active.groupBy(*spec.key).agg(
-        _whole_list(spec),
-        F.collect_list(snapshot).alias("_active"),
-        F.min(spec.period).alias("_debut"),
-        periods_per_piece.alias("_width"),
-    )
-    pieces = entities.withColumn("_from", F.explode(F.sequence("_debut", F.lit(last), "_width")))
-    spread = pieces.repartition(*spec.key, "_from").select("*", F.inline("_active"))
-    dense = _inherited(spread, spec).where("_as_of - _from BETWEEN 0 AND _width - 1")
-    return dense.withColumn(spec.items.name, F.slice(spec.items.name, 1, spec.count))
-
-
-def _snapshots(rows: DataFrame, spec: Cumulation, active: Column, as_of: Column) -> DataFrame:
-    return rows.select(*spec.key, *spec.values, active.alias(spec.active), as_of.alias(spec.as_of))
+def _snapshots(rows: DataFrame, spec: Cumulation, as_of: Column) -> DataFrame:
+    """The snapshot columns. A row is active if the period of its latest facts is ``as_of``."""
+    is_active = as_of.eqNullSafe(F.col(spec.period)).alias(spec.active)
+    return rows.select(*spec.key, *spec.values, is_active, as_of.alias(spec.as_of))

@@ -44,6 +44,18 @@ def orphans(rows: DataFrame, counterpart: DataFrame, column: str) -> DataFrame:
     return missing.withColumnRenamed(column, "missing_id")
 
 
+def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The distinct rows that the two do not hold equally often, in the columns of ``expected``.
+
+    ``surplus`` is how many more copies are stored than expected, and negative if some are missing.
+    """
+    columns = expected.columns
+    signed = stored.select(*columns, F.lit(1).alias("surplus")).union(
+        expected.withColumn("surplus", F.lit(-1))
+    )
+    return signed.groupBy(columns).agg(F.expr("sum(surplus) AS surplus")).where("surplus <> 0")
+
+
 def require_labels(rows: DataFrame, labels: Mapping[str, Sequence[object]], table: str) -> None:
     """Raise ``IntegrityError``, naming the value, if a column holds one outside its labels."""
     if found := domain_violations(rows, labels).orderBy("column_name", "bad_value").first():

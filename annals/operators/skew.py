@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +13,10 @@ from annals.runtime.sizes import estimated_bytes, parallelism
 LARGE_KEY_ROWS_SETTING = "spark.annals.largeKeyRows"
 DEFAULT_LARGE_KEY_ROWS = 1_000_000
 
-# The picks expected of the smallest large key, and of an average partition: enough to tell a large
-# key from chance.
-_PICKS_PER_LARGE_KEY, _PICKS_PER_PARTITION = 16, 64
+# The picks expected of the smallest large key: enough to tell it from chance.
+_PICKS_PER_LARGE_KEY = 16
+# How many average partitions a large key would fill.
 _OVERFILL = 1.25
-# Bounds the hashes that are collected, whatever the size of the data or of the cluster.
-_MAX_PICKS = 250_000
 # A low guess at the stored size of a row. Inputs too small to hold a large key are not scanned.
 _MIN_ROW_BYTES = 6
 
@@ -29,25 +26,31 @@ def large_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
 
 
-def large_keys(rows: DataFrame, key: Sequence[str], event: str | None = None) -> Column | None:
+def large_keys(
+    rows: DataFrame, key: Sequence[str], event: str | None = None, weight: int = 1
+) -> Column | None:
     """A condition for the rows of large keys, which are fewer than the tasks; ``None`` without any.
 
-    With ``event``, a key's rows that are equal in that column count once. Sizes are judged from a
-    few rows picked evenly, which takes one narrow scan and no shuffle. The answer decides only
-    where work runs, so a misjudged key cannot change a result.
+    With ``event``, a key's rows that are equal in that column count once. Each row stands for
+    ``weight`` rows of work. Sizes are judged from a few rows picked evenly, which takes one narrow
+    scan. The answer decides only where work runs, so a misjudged key cannot change a result.
     """
     spark = rows.sparkSession
-    if estimated_bytes(rows) < _MIN_ROW_BYTES * large_key_rows(spark):
+    min_rows = large_key_rows(spark) / max(1, weight)
+    if estimated_bytes(rows) < _MIN_ROW_BYTES * min_rows:
         return None
-    key_hash, partitions = F.xxhash64(*key), parallelism(spark)
+    key_hash = F.xxhash64(*key)
     draw = F.rand(seed=0) if event is None else F.xxhash64(*key, event) / 2.0**64 + 0.5
-    drawn = rows.select(key_hash, draw.alias("draw"))
-    candidates = drawn.where(F.col("draw") <= _PICKS_PER_LARGE_KEY / large_key_rows(spark))
-    picks = set(candidates.orderBy("draw").take(min(_MAX_PICKS, _PICKS_PER_PARTITION * partitions)))
+    drawn = rows.select(key_hash.alias("key_hash"), draw.alias("draw"))
+    picks = drawn.where(F.col("draw") <= _PICKS_PER_LARGE_KEY / min_rows)
+    counted = (picks if event is None else picks.distinct()).rollup("key_hash").count()
 
-    threshold = max(_PICKS_PER_LARGE_KEY, _OVERFILL * len(picks) / partitions)
-    picks_per_key = Counter(picked_key for picked_key, _ in picks)
-    large = sorted(picked_key for picked_key, count in picks_per_key.items() if count >= threshold)
+    # Only the total, under a null key, and at most one key per task leave the cluster.
+    tasks = parallelism(spark)
+    frequent = counted.where(F.col("count") >= _PICKS_PER_LARGE_KEY).orderBy(F.desc("count"))
+    counts = dict(frequent.limit(tasks + 1).coalesce(1).collect())
+    fair_share = counts.pop(None, 0) / tasks
+    large = sorted(found for found, count in counts.items() if count >= _OVERFILL * fair_share)
     return key_hash.isin(large) if large else None
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
 from annals.operators.cumulative import (
+    Cumulation,
     cumulate_as_of,
     cumulate_backfill,
     cumulate_seed,
     cumulate_step,
 )
+from annals.operators.integrity import differences
 from annals.operators.joins import matching
 from annals.operators.scd import scd2_copies
 from annals.plans.films.model import (
@@ -135,16 +137,38 @@ class FilmWarehouse:
         )
         return affected
 
+    def drift(self, credits: DataFrame) -> DataFrame:
+        """The actors whose stored rows differ from a rebuild, with the first year that does.
+
+        A yearly load trusts the stored year before, so a late or corrected credit stays unnoticed
+        until this is run. Film lists are compared by their length.
+        """
+        years, as_of_years = self.actors.periods(), self.history.periods()
+        if not (years and as_of_years):
+            raise IntegrityError("the warehouse lacks its snapshots or its history")
+        snapshots = self._snapshots_of(years, credits, self.careers.without_items())
+        wrong = differences(self.actors.read(), snapshots).unionByName(
+            differences(self.history.read(), self._history_of(as_of_years, credits)),
+            allowMissingColumns=True,
+        )
+        return wrong.groupBy("actorid").agg(F.expr("min(current_year) AS differs_from"))
+
     def _restate_snapshots(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.actors.periods():
-            snapshots = cumulate_backfill(credits, self.careers, self.first_year, years[-1])
-            stored = snapshots.where(F.col("current_year").isin(years))
-            self.actors.upsert(restated_rows(stored, affected), years[0], years[-1])
+            rebuilt = self._snapshots_of(years, credits, self.careers)
+            self.actors.upsert(restated_rows(rebuilt, affected), years[0], years[-1])
 
     def _restate_history(self, credits: DataFrame, affected: DataFrame) -> None:
         if years := self.history.periods():
-            stored = scd2_copies(actor_spans(credits, years[-1], self.first_year), VERSIONS, years)
-            self.history.upsert(restated_rows(stored, affected), years[0], years[-1])
+            rebuilt = self._history_of(years, credits)
+            self.history.upsert(restated_rows(rebuilt, affected), years[0], years[-1])
+
+    def _snapshots_of(self, years: list[int], credits: DataFrame, spec: Cumulation) -> DataFrame:
+        snapshots = cumulate_backfill(credits, spec, self.first_year, years[-1])
+        return snapshots.where(F.col("current_year").isin(years))
+
+    def _history_of(self, years: list[int], credits: DataFrame) -> DataFrame:
+        return scd2_copies(actor_spans(credits, years[-1], self.first_year), VERSIONS, years)
 
 
 def restated_rows(rows: DataFrame, affected: DataFrame) -> DataFrame:

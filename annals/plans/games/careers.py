@@ -63,7 +63,9 @@ def store_player_careers(
 ) -> PeriodTable:
     """Store each player's list of seasons so far, as of every season from their first on."""
     careers = PeriodTable(details.sparkSession, folder, PLAYER_CAREERS)
-    snapshots = cumulate_backfill(season_totals(details, games), SEASONS, first, last)
+    # With one fact per season, no player can be too busy.
+    seasons = season_totals(details, games)
+    snapshots = cumulate_backfill(seasons, SEASONS, first, last, spread_busy=False)
     careers.replace(snapshots, first, last)
     return careers
 

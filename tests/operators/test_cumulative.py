@@ -5,9 +5,9 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from annals.functions.bands import Bands
-from annals.operators import cumulative
 from annals.operators.cumulative import (
     Cumulation,
     ItemList,
@@ -19,7 +19,8 @@ from annals.operators.cumulative import (
     period_compress,
 )
 from annals.runtime.scratch import materialize
-from tests.support import assert_rows, frame
+from annals.runtime.session import settings
+from tests.support import TINY_TASKS, assert_rows, frame
 
 SCHEMA = "shop string, till int, week int, name string, item string, score int"
 SPEC = Cumulation(
@@ -95,9 +96,11 @@ def test_spans_expand_to_the_backfill_without_lists(spark):
     )
 
 
-@pytest.mark.parametrize("entries", [1, 10])
-def test_spreading_busy_entities_changes_nothing(spark, monkeypatch, entries):
-    facts = random_facts(spark, 4)
-    whole = cumulate_backfill(facts, SPEC, 1, 7)
-    monkeypatch.setattr(cumulative, "ENTRIES_PER_PIECE", entries)
-    assert_rows(cumulate_backfill(facts.repartition(3), SPEC, 1, 7), whole)
+def test_spreading_a_busy_entity_changes_nothing(spark):
+    busy = random_facts(spark, 4).withColumns({"shop": F.lit("a"), "till": F.lit(1)})
+    facts = busy.union(random_facts(spark, 5))
+    with settings(spark, TINY_TASKS):
+        spread = cumulate_backfill(facts, SPEC, 1, 7)
+    assert_rows(spread, cumulate_backfill(facts, SPEC, 1, 7, spread_busy=False))
+    placed = spread.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if (row.shop, row.till) == ("a", 1)}) > 1

@@ -5,7 +5,13 @@ from __future__ import annotations
 import pytest
 
 from annals.errors import IntegrityError
-from annals.operators.integrity import domain_violations, key_violations, orphans, require_labels
+from annals.operators.integrity import (
+    differences,
+    domain_violations,
+    key_violations,
+    orphans,
+    require_labels,
+)
 from tests.support import assert_rows, frame
 
 SCHEMA = "id int, label string"
@@ -32,3 +38,9 @@ def test_null_is_an_allowed_label_and_the_empty_text_is_not(spark):
 def test_a_null_id_neither_is_an_orphan_nor_hides_one(spark):
     rows = frame(spark, "id int", zip([1, 2, 2, None]))
     assert_rows(orphans(rows, frame(spark, "id int", zip([1, 1, None])), "id"), [(2, 2)])
+
+
+def test_differences_count_copies_and_treat_null_as_a_value(spark):
+    stored = frame(spark, SCHEMA, [(1, "ignored"), (2, None), (2, None), (None, None)])
+    expected = frame(spark, "id int", zip([1, 2, 3, None]))
+    assert_rows(differences(stored, expected), [(2, 1), (3, -1)])

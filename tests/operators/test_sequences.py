@@ -19,7 +19,6 @@ from annals.operators.sequences import (
     streak_records,
     value_runs,
 )
-from annals.operators.skew import large_keys
 from annals.operators.timeline import Timeline
 from annals.runtime.session import settings
 from tests.support import TINY_TASKS, assert_rows, frame
@@ -164,11 +163,3 @@ def test_no_window_sees_much_of_a_large_key(timeline):
     sizes = timeline.rows.select(F.count("*").over(timeline.so_far).alias("size"))
     largest = sizes.agg(F.max("size")).first()[0]
     assert largest <= 30 if timeline.is_sliced else largest == len(EVENTS["hot"])
-
-
-def test_copies_of_one_event_do_not_make_a_key_large(spark):
-    rows = [*[("copied", 1, 1, 0)] * 500, *[("busy", 1, number, 0) for number in range(100)]]
-    events = frame(spark, SCHEMA, rows)
-    with settings(spark, TINY_TASKS):
-        is_large = large_keys(events, ["key"], "id")
-    assert_rows(events.where(is_large).select("key").distinct(), [("busy",)])

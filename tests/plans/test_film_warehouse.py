@@ -107,8 +107,10 @@ def test_a_restatement_equals_a_rebuild_and_may_be_repeated(spark, folder, credi
     warehouse.backfill(credits.where(~is_late), 2021)
     for year in (2018, 2019, 2021):
         warehouse.backfill_history(credits.where(~is_late), year)
+    drift = warehouse.drift(credits).collect()
     for _ in range(2):
-        warehouse.restate(credits, credits.where(is_late))
+        affected = warehouse.restate(credits, credits.where(is_late))
+    assert_rows(affected.where("restated_from <= 2021"), drift)
     assert warehouse.history.periods() == [2018, 2019, 2021]
     assert_equals_a_rebuild(warehouse, credits)
 

@@ -42,7 +42,9 @@ def test_from_csv_files_to_a_restated_history(annals, spark, tmp_path, folder):
     assert annals("film-warehouse", inputs, folder, "--target-year", 2021) == 0
     assert annals("import-csv", "actor_films", tmp_path / "late.csv", late) == 0
     read_input(spark, late, "actor_films").write.parquet(f"{inputs}/actor_films.parquet", "append")
+    assert annals("verify-films", inputs, folder) == 1
     assert annals("restate-films", inputs, folder, "--late-from", "2022-01-01") == 0
+    assert annals("verify-films", inputs, folder) == 0
 
     statement = "SELECT quality_class, is_active, start_year FROM actor_history"
     assert annals("sql", statement, folder, "--output", export, "--format", "csv.gz") == 0

@@ -40,6 +40,7 @@ WITHOUT_SQL = (
     "team_strength_ratings",
 )
 WITH_LARGE_KEYS = (
+    "actors_backfill",
     "best_90_game_stretch",
     "game_totals_by_grain",
     "longest_streak_per_player",
