@@ -31,7 +31,7 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to scratch space, which keeps each partition and the order within it."""
     context = rows.sparkSession.sparkContext
     folder = _shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
+    if folder not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
 

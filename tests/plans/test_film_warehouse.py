@@ -13,12 +13,13 @@ from annals.errors import IntegrityError
 from annals.operators.cumulative import cumulate_backfill
 from annals.operators.scd import scd2_backfill
 from annals.plans.films.exports import export_history, export_snapshot, import_snapshot
+from annals.plans.films.history import actors_scd_increment
 from annals.plans.films.model import CAREERS, VERSIONS, actor_snapshot, actor_versions, read_credits
 from annals.plans.films.warehouse import FilmWarehouse, run_film_warehouse
 from annals.runtime.session import settings
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import LoadFolder
-from tests.support import Interrupted, assert_rows, files_in
+from tests.support import Interrupted, assert_rows, files_in, write_inputs
 
 FIRST = 2017
 
@@ -41,6 +42,37 @@ def assert_equals_a_rebuild(warehouse, credits):
         assert_rows(warehouse.history.read(year), from_snapshots)
 
 
+def test_the_history_of_five_actors_worked_out_by_hand(spark, tmp_path):
+    ratings = {
+        ("A", "Sam"): [(2018, 8.5), (2018, 9.0), (2019, 8.5), (2021, 6.0)],
+        ("B", "Sam"): [(2019, 8.0), (2020, 7.0), (2021, 6.5)],
+        ("C", "Kit"): [(2021, 7.5)],
+        ("D", "Lee"): [(2019, None), (2020, None), (2021, 9.0)],
+        ("E", "Max"): [(2018, 5.0), (2019, None)],
+    }
+    rows = [
+        {"actorid": actorid, "actor": name, "year": year, "rating": rating}
+        for (actorid, name), films in ratings.items()
+        for year, rating in films
+    ]
+    history = actors_scd_increment(spark, write_inputs(tmp_path, actor_films=rows))
+    assert_rows(
+        history.drop("actor", "current_year"),
+        [
+            ("A", "star", True, 2018, 2019, "historical"),
+            ("A", "star", False, 2020, 2020, "closed"),
+            ("A", "bad", True, 2021, 2021, "changed"),
+            ("B", "good", True, 2019, 2019, "historical"),
+            ("B", "average", True, 2020, 2021, "extended"),
+            ("C", "good", True, 2021, 2021, "new"),
+            ("D", None, True, 2019, 2020, "closed"),
+            ("D", "star", True, 2021, 2021, "changed"),
+            ("E", "bad", True, 2018, 2019, "historical"),
+            ("E", "bad", False, 2020, 2021, "extended"),
+        ],
+    )
+
+
 def test_running_each_load_twice_changes_nothing(warehouse, credits):
     for _ in range(2):
         warehouse.seed(credits)
