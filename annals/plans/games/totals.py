@@ -19,7 +19,7 @@ from annals.plans.games.model import (
     with_team_name,
     with_wins,
 )
-from annals.runtime.scratch import scratch_folder
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
@@ -31,6 +31,8 @@ GRAINS = {
 }
 GROUP = ("grain", "player_id", "team_id", "season")
 _GROUP_SCHEMA = "grain string, player_id bigint, team_id bigint, season int"
+# What the running totals need of a line, and what they keep per group.
+LINE_COLUMNS = ("game_id", "team_id", "player_id", "pts")
 RUNNING_MEASURES = ("total_points", "total_player_wins", "total_team_wins")
 
 GAME_TOTALS = TableSpec(
@@ -138,7 +140,9 @@ def game_totals_increment(
     running = RunningTotals(spark, scratch_folder(spark, "totals"))
     running.add(details.where(~is_new), games, "earlier")
     before = running.totals.read()
-    running.add(details.where(is_new), games, "new")
+    # The new lines are read several times, so they are picked out of the whole table only once.
+    new = materialize(details.where(is_new).select(*LINE_COLUMNS), "new-lines")
+    running.add(new, games, "new")
     after = running.totals.read().where("revision > 0")
 
     def side(totals: DataFrame, age: str) -> DataFrame:

@@ -31,7 +31,7 @@ from annals.plans.games.model import (
     both_sides,
     with_game,
 )
-from annals.plans.games.totals import RUNNING_TOTALS, RunningTotals
+from annals.plans.games.totals import LINE_COLUMNS, RUNNING_TOTALS, RunningTotals
 from annals.plans.players.model import (
     FIRST_SEASON,
     LAST_SEASON,
@@ -68,7 +68,7 @@ class GameTotals(StreamJob):
     """Points and wins at three grains. A win counts once, even if its lines span batches."""
 
     source = "game_details"
-    columns = ("game_id", "team_id", "player_id", "pts")
+    columns = LINE_COLUMNS
     output = RUNNING_TOTALS
 
     games: DataFrame

@@ -1,4 +1,4 @@
-"""Feeding a stored input table through a streaming job, to start it off with the past."""
+"""Building a streaming job's table from a stored input table, a few batches at a time."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from annals.runtime.scratch import scratch_folder
 from annals.sources.inputs import input_path, read_input
 from annals.streaming.job import StreamJob
 
+# Small row groups let several tasks share a batch of one file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> None:
     """Stream the job's whole source table through it in about ``batches`` batches.
@@ -33,5 +36,6 @@ def _as_files(job: StreamJob, data_dir: str, wanted: int) -> tuple[str, list[str
     if len(files := rows.inputFiles()) >= max(2, wanted):
         return input_path(data_dir, job.source), files
     landing = scratch_folder(job.spark, "landing")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(landing)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted))
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
     return landing, job.spark.read.schema(rows.schema).parquet(landing).inputFiles()
