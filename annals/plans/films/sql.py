@@ -282,3 +282,23 @@ LEFT JOIN reached own ON own.actorid = one
 LEFT JOIN reached near ON near.actorid = other
 GROUP BY one, own.distance
 """
+
+INVALID_CHANGES = """
+SELECT * FROM actor_film_changes
+WHERE actorid IS NULL OR filmid IS NULL OR coalesce(op, '') NOT IN ('upsert', 'delete')
+"""
+
+# What the sketched queries estimate: the exact counts, and all values behind the quantiles.
+EXACT_CUMULATIVE_ACTORS = """
+SELECT y AS year, count(actorid) FILTER (f.year = y) AS credit_rows,
+       count(DISTINCT actorid) FILTER (f.year = y) AS actors_in_year,
+       count(DISTINCT actorid) FILTER (f.year > y - 5) AS actors_last_5_years,
+       count(DISTINCT actorid) AS actors_so_far
+FROM range(1970, 2022) calendar(y) LEFT JOIN actor_films f ON f.year BETWEEN 1970 AND y
+GROUP BY y
+"""
+
+VOTES_BY_BAND = f"""
+SELECT year, {_BAND.format("rating")} AS quality_class, list(votes) AS all_votes
+FROM actor_films WHERE year IS NOT NULL AND votes IS NOT NULL GROUP BY ALL
+"""

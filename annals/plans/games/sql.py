@@ -296,11 +296,13 @@ FROM (
 GROUP BY player_id, scoring_class, is_active, island
 """
 
-SEASON_STANDINGS = """
-WITH decided AS (
-    SELECT DISTINCT * FROM games
-    WHERE season IS NOT NULL AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)
-),
+DECIDED_GAMES = """
+SELECT DISTINCT * FROM games
+WHERE season IS NOT NULL AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)
+"""
+
+SEASON_STANDINGS = f"""
+WITH decided AS ({DECIDED_GAMES}),
 sides AS (
     SELECT season, home_team_id AS team_id, home_team_wins = 1 AS won, true AS at_home FROM decided
     UNION ALL SELECT season, visitor_team_id, home_team_wins = 0, false FROM decided
@@ -335,3 +337,29 @@ UNION ALL
 SELECT 'named_player_longest_streak', NULL, NULL, NULL, streak_length
 FROM ({NAMED_PLAYER_LONGEST_STREAK})
 """
+
+LINES_WITHOUT_PLAYER = "SELECT * FROM game_details WHERE player_id IS NULL"
+
+TEAM_RECORDS = f"""
+SELECT season, team_id, wins + losses AS games_played, wins FROM ({SEASON_STANDINGS})
+"""
+
+# What the sketched queries estimate: the exact counts, and all values behind the quantiles.
+EXACT_PLAYERS_BY_GRAIN = f"""
+WITH {GAME_VIEWS}
+SELECT ['team_season', 'team', 'season', 'all'][grouping(team_id, season) + 1] AS grain, team_id,
+       season, count(*) AS detail_rows, count(DISTINCT player_id) AS players,
+       count(DISTINCT game_id) AS games
+FROM lines GROUP BY CUBE (team_id, season)
+"""
+
+SEASON_POINTS = f"""
+WITH {GAME_VIEWS}
+SELECT if(season IS NULL, 'all', 'season') AS grain, season, list(points) AS all_points
+FROM (
+    SELECT season, sum(pts)::BIGINT AS points FROM lines
+    WHERE player_id IS NOT NULL AND season IS NOT NULL AND pts IS NOT NULL
+    GROUP BY player_id, season
+)
+GROUP BY ROLLUP (season)
+"""

@@ -111,6 +111,8 @@ FROM (
 GROUP BY player_id, court_role, contract_type, island
 """
 
+INVALID_VERSIONS = "SELECT * FROM players_scd WHERE (start_season <= end_season) IS NOT TRUE"
+
 PLAYERS_SCD_AS_OF = """
 SELECT DISTINCT player_id, court_role, contract_type, start_season,
        least(s.end_season, 2020) AS end_season, s.end_season >= 2020 AS is_open

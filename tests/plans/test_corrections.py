@@ -5,17 +5,15 @@ from __future__ import annotations
 import pytest
 
 from annals.plans.films.corrections import CreditStore
-from annals.plans.films.sql import ACTOR_FILMS_MERGE_CHANGES
+from annals.plans.films.sql import ACTOR_FILMS_MERGE_CHANGES, INVALID_CHANGES
 from annals.plans.games.box_scores import ANONYMOUS_LINES, store_clean_lines
+from annals.plans.games.sql import LINES_WITHOUT_PLAYER
 from annals.plans.players.contracts import REJECTED_CONTRACTS, store_repaired_contracts
+from annals.plans.players.sql import INVALID_VERSIONS
 from annals.sources.inputs import read_input
 from annals.sources.tables import Table
 from tests.support import assert_matches_sql
 
-INVALID_CHANGES = """
-    SELECT * FROM actor_film_changes
-    WHERE actorid IS NULL OR filmid IS NULL OR coalesce(op, '') NOT IN ('upsert', 'delete')"""
-
 
 @pytest.mark.usefixtures("large_tables")
 def test_feeds_may_come_in_any_order_and_more_than_once(spark, awkward_dir, folder):
@@ -32,13 +30,10 @@ def test_feeds_may_come_in_any_order_and_more_than_once(spark, awkward_dir, fold
 def test_lines_without_a_player_are_set_aside_whole(spark, awkward_dir, folder):
     store_clean_lines(read_input(spark, awkward_dir, "game_details"), folder)
     anonymous = Table(spark, folder, ANONYMOUS_LINES).read()
-    assert_matches_sql(anonymous, awkward_dir, "FROM game_details WHERE player_id IS NULL")
+    assert_matches_sql(anonymous, awkward_dir, LINES_WITHOUT_PLAYER)
 
 
 def test_contracts_with_broken_bounds_are_set_aside_whole(spark, awkward_dir, folder):
     store_repaired_contracts(read_input(spark, awkward_dir, "players_scd"), folder)
-    assert_matches_sql(
-        Table(spark, folder, REJECTED_CONTRACTS).read(),
-        awkward_dir,
-        "FROM players_scd WHERE (start_season <= end_season) IS NOT TRUE",
-    )
+    rejected = Table(spark, folder, REJECTED_CONTRACTS).read()
+    assert_matches_sql(rejected, awkward_dir, INVALID_VERSIONS)

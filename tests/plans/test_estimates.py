@@ -14,8 +14,14 @@ from annals.plans.films.estimates import (
     store_actor_sketches,
 )
 from annals.plans.films.model import read_credits
+from annals.plans.films.sql import EXACT_CUMULATIVE_ACTORS, VOTES_BY_BAND
 from annals.plans.games.estimates import approx_players_by_grain, approx_season_points_quantiles
-from annals.plans.games.sql import GAME_VIEWS, SEASON_STANDINGS
+from annals.plans.games.sql import (
+    DECIDED_GAMES,
+    EXACT_PLAYERS_BY_GRAIN,
+    SEASON_POINTS,
+    TEAM_RECORDS,
+)
 from annals.plans.games.standings import team_strength_ratings
 from annals.sources.tables import Table
 from tests.support import assert_matches_sql, assert_rows, files_in, run_sql
@@ -54,12 +60,8 @@ def assert_quantiles_are_close(pairs):
 
 
 def test_cumulative_actors(spark, data_dir):
-    exact = """
-        SELECT y, count(actorid) FILTER (year = y), count(DISTINCT actorid) FILTER (year = y),
-               count(DISTINCT actorid) FILTER (year > y - 5), count(DISTINCT actorid)
-        FROM range(1970, 2022) calendar(y) LEFT JOIN actor_films ON year BETWEEN 1970 AND y
-        GROUP BY y"""
-    assert_counts_are_close(paired(approx_cumulative_actors(spark, data_dir), data_dir, exact, 1))
+    estimates = approx_cumulative_actors(spark, data_dir)
+    assert_counts_are_close(paired(estimates, data_dir, EXACT_CUMULATIVE_ACTORS, key_size=1))
 
 
 def test_a_new_year_leaves_the_stored_sketches_alone(spark, awkward_dir, folder):
@@ -73,48 +75,27 @@ def test_a_new_year_leaves_the_stored_sketches_alone(spark, awkward_dir, folder)
 
 
 def test_players_by_grain(spark, data_dir):
-    exact = f"""
-        WITH {GAME_VIEWS}
-        SELECT ['team_season', 'team', 'season', 'all'][grouping(team_id, season) + 1], team_id,
-               season, count(*), count(DISTINCT player_id), count(DISTINCT game_id)
-        FROM lines GROUP BY CUBE (team_id, season)"""
-    assert_counts_are_close(paired(approx_players_by_grain(spark, data_dir), data_dir, exact, 3))
+    estimates = approx_players_by_grain(spark, data_dir)
+    assert_counts_are_close(paired(estimates, data_dir, EXACT_PLAYERS_BY_GRAIN, key_size=3))
 
 
 def test_votes_by_band(spark, data_dir):
-    exact = """
-        SELECT year, ['bad', 'average', 'good', 'star'][
-                   1 + (rating > 6)::INT + (rating > 7)::INT + (rating > 8)::INT], list(votes)
-        FROM actor_films WHERE year IS NOT NULL AND votes IS NOT NULL GROUP BY ALL"""
-    assert_quantiles_are_close(paired(approx_votes_by_band(spark, data_dir), data_dir, exact, 2))
+    estimates = approx_votes_by_band(spark, data_dir)
+    assert_quantiles_are_close(paired(estimates, data_dir, VOTES_BY_BAND, key_size=2))
 
 
 def test_season_points_quantiles(spark, data_dir):
-    exact = f"""
-        WITH {GAME_VIEWS}
-        SELECT if(season IS NULL, 'all', 'season'), season, list(points)
-        FROM (
-            SELECT season, sum(pts)::BIGINT AS points FROM lines
-            WHERE player_id IS NOT NULL AND season IS NOT NULL AND pts IS NOT NULL
-            GROUP BY player_id, season
-        )
-        GROUP BY ROLLUP (season)"""
-    quantiles = approx_season_points_quantiles(spark, data_dir)
-    assert_quantiles_are_close(paired(quantiles, data_dir, exact, 2))
+    estimates = approx_season_points_quantiles(spark, data_dir)
+    assert_quantiles_are_close(paired(estimates, data_dir, SEASON_POINTS, key_size=2))
 
 
 def test_strengths_explain_every_teams_wins(spark, data_dir):
     ratings = team_strength_ratings(spark, data_dir)
-    records = f"""
-        SELECT season, team_id, wins + losses AS games_played, wins FROM ({SEASON_STANDINGS})"""
-    assert_matches_sql(ratings.drop("strength"), data_dir, records)
+    assert_matches_sql(ratings.drop("strength"), data_dir, TEAM_RECORDS)
 
     teams = {(row.season, row.team_id): row for row in ratings.collect()}
     expected = {team: 2 * row.strength / (row.strength + 1) for team, row in teams.items()}
-    decided = """
-        SELECT DISTINCT * FROM games
-        WHERE season IS NOT NULL AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)"""
-    for game in run_sql(data_dir, decided).to_pylist():
+    for game in run_sql(data_dir, DECIDED_GAMES).to_pylist():
         sides = [(game["season"], game[side]) for side in ("home_team_id", "visitor_team_id")]
         for side in sides:
             expected[side] += teams[side].strength / sum(teams[both].strength for both in sides)

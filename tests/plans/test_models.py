@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from annals.plans.films.model import read_credits
 from annals.plans.games.model import read_box_scores
-from annals.plans.games.sql import GAME_VIEWS
+from annals.plans.models import sql
 from annals.plans.models.actor_class import predict_actor_class, rating_features, run_rating_model
 from annals.plans.models.home_win import form_features, predict_home_win, run_home_win_model
 from annals.plans.models.retirement import (
@@ -34,36 +34,15 @@ EXAMPLES = {
     predict_actor_class: (
         ("predicted_rating", "predicted_class"),
         "predicted_rating BETWEEN 1 AND 10 AND (predicted_rating > 6) = (predicted_class <> 'bad')",
-        """SELECT actorid, year, avg(rating::DOUBLE) AS avg_rating FROM actor_films
-        WHERE actorid IS NOT NULL AND rating IS NOT NULL AND year BETWEEN 1970 AND 2021
-        GROUP BY actorid, year
-        QUALIFY year > greatest(2014, min(year) OVER (PARTITION BY actorid))""",
-    ),
-    predict_home_win: (
-        ("probability",),
-        "probability BETWEEN 0 AND 1",
-        """SELECT DISTINCT game_id, home_team_wins FROM games
-        WHERE season > 2017 AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)
-          AND game_date_est IS NOT NULL""",
+        sql.HELD_OUT_ACTOR_YEARS,
     ),
+    predict_home_win: (("probability",), "probability BETWEEN 0 AND 1", sql.HELD_OUT_GAMES),
     predict_player_retirement: (
         ("probability",),
         "probability BETWEEN 0 AND 1",
-        """SELECT a.player_name, a.current_season AS season, NOT bool_or(b.is_active) AS retired
-        FROM players a JOIN players b
-          ON b.player_name = a.player_name AND b.current_season = a.current_season + 1
-        WHERE a.is_active AND b.is_active IS NOT NULL AND a.current_season BETWEEN 2016 AND 2021
-        GROUP BY ALL""",
-    ),
-    cluster_player_seasons: (
-        ("style",),
-        "style BETWEEN 0 AND 3",
-        f"""WITH {GAME_VIEWS}
-        SELECT player_id, season, 36 * sum(pts) / sum(mins) AS pts_per_36,
-               36 * sum(reb) / sum(mins) AS reb_per_36, 36 * sum(ast) / sum(mins) AS ast_per_36
-        FROM lines WHERE COLUMNS('^(player_id|season|pts|reb|ast)$') IS NOT NULL AND mins > 0
-        GROUP BY ALL HAVING sum(mins) >= 100""",
+        sql.HELD_OUT_PLAYER_SEASONS,
     ),
+    cluster_player_seasons: (("style",), "style BETWEEN 0 AND 3", sql.SEASON_RATES),
 }
 
 
@@ -74,9 +53,9 @@ def metrics(spark, folder):
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", EXAMPLES)
 def test_every_example_gets_a_valid_prediction(spark, request, query, data):
-    data_dir, (learnt, is_valid, sql) = request.getfixturevalue(data), EXAMPLES[query]
+    data_dir, (learnt, is_valid, expected) = request.getfixturevalue(data), EXAMPLES[query]
     result = query(spark, data_dir)
-    assert_matches_sql(result.drop(*learnt), data_dir, sql)
+    assert_matches_sql(result.drop(*learnt), data_dir, expected)
     assert_rows(result.selectExpr(is_valid).distinct(), [(True,)])
 
 

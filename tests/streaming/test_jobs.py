@@ -10,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from annals.plans.films.corrections import REJECTED_CHANGES
 from annals.plans.films.model import summarized
+from annals.plans.films.sql import INVALID_CHANGES
 from annals.plans.games.box_scores import ANONYMOUS_LINES
+from annals.plans.games.sql import LINES_WITHOUT_PLAYER
 from annals.plans.players.model import with_years_as_text
 from annals.runtime.session import SHUFFLE_PARTITIONS
 from annals.sources.inputs import read_input
 from annals.sources.tables import Table
 from annals.streaming import basketball, films, sql
 from annals.streaming.replay import replay
-from tests.plans.test_corrections import INVALID_CHANGES
 from tests.support import Interrupted, assert_matches_sql
 
 FINAL_TABLES = {
@@ -41,7 +42,7 @@ FLAT_VIEWS = {
 }
 QUARANTINES = {
     films.CreditHistory: (REJECTED_CHANGES, INVALID_CHANGES),
-    basketball.LatestLines: (ANONYMOUS_LINES, "FROM game_details WHERE player_id IS NULL"),
+    basketball.LatestLines: (ANONYMOUS_LINES, LINES_WITHOUT_PLAYER),
 }
 
 
