@@ -3,10 +3,8 @@
 Members are never paired within a group: everything passes through one aggregate per group, so a
 group costs as much as its size. Each pass is written to scratch space, which keeps plans short
 and lets a lost executor cost one pass at most. Joins read those written tables, so Spark can
-broadcast the small ones and split hot keys of the large ones.
-
-Both searches shrink the graph as they go, and would end in many passes over a handful of rows. Once
-a count shows that no more than ``finish_rows`` are left, one task does the rest exactly.
+broadcast the small ones and split hot keys of the large ones. The passes run until nothing is
+left, however many that takes.
 
 ``memberships`` has one or more rows per member and group, and no nulls. It is read several times,
 so it should be a plain scan.
@@ -14,32 +12,21 @@ so it should be a plain scan.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.operators.joins import join_null_safe, union_all
-from annals.runtime.scratch import materialize
-
-# Up to this many rows, one task costs less than another pass.
-FINISH_ROWS = 50_000
-# How many levels a search runs between dropping the members that it has reached.
-LEVELS_PER_SWEEP = 10
+from annals.runtime.scratch import materialize, materialize_counted
 
 
-def connected_members(
-    memberships: DataFrame, member: str, group: str, finish_rows: int = FINISH_ROWS
-) -> DataFrame:
+def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Each member with its ``component`` and that component's ``members`` and ``groups``.
 
     A component is named after its smallest member.
     """
     # Linking every member of a group to one of them, its hub, connects the group.
     hubs = materialize(memberships.groupBy(group).agg(F.min(member).alias("hub")), "hubs")
-    merged = _contract(_links(memberships.join(hubs, group), member, "hub"), finish_rows)
+    merged = connected_nodes(memberships.join(hubs, group), member, "hub")
 
     hosted = hubs.select(F.col("hub").alias(member), F.expr("1 AS groups"))
     everyone = memberships.select(member, F.expr("0 AS groups")).unionByName(hosted)
@@ -58,29 +45,62 @@ def connected_members(
     return join_null_safe(labelled.drop("groups"), components, ["label"], "inner").drop("label")
 
 
+def connected_nodes(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each ``node`` that is linked to another, with a ``label`` that its whole component shares.
+
+    The label is one of the component's nodes. Every pass merges each node into the lowest by hash
+    of itself and its neighbours. That removes a constant share of the nodes whatever the graph's
+    shape, so even a long chain needs only a logarithmic number of passes (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
+    """
+    merges = []
+    links, count = _links(pairs, one, other)
+    while count:
+        merge = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
+        merges.append(merge)
+        moved = links.join(merge.toDF("a", "into_a"), "a").join(merge.toDF("b", "into_b"), "b")
+        links, count = _links(moved, "into_a", "into_b")
+
+    # Follow the merges from the last and smallest back to the first.
+    resolved = merges.pop() if merges else links
+    for merge in reversed(merges):
+        followed = merge.join(resolved.toDF("into", "finally"), "into", "left")
+        resolved = followed.select("node", F.coalesce("finally", "into").alias("into"))
+    return resolved.toDF("node", "label")
+
+
 def member_distances(
-    memberships: DataFrame,
-    member: str,
-    group: str,
-    sources: DataFrame,
-    finish_rows: int = FINISH_ROWS,
+    memberships: DataFrame, member: str, group: str, sources: DataFrame
 ) -> DataFrame:
     """Each member that ``sources`` reach, with its ``distance`` in shared groups, however far.
 
-    ``via`` is the smallest member that shares a group with it and is one step nearer.
+    ``via`` is the smallest member that shares a group with it and is one step nearer. Groups of one
+    member are dropped at the start. Those already crossed are dropped whenever the distance has
+    doubled, so that a long thin tail of levels does not rewrite the unreachable part each time.
     """
-    remaining = memberships.select(member, group).toDF("member", "group")
+    remaining = _shared_groups(memberships.select(member, group).toDF("member", "group"))
     nobody = F.lit(None).cast(memberships.schema[member].dataType)
     levels = [sources.select(member, F.lit(0), nobody).toDF("member", "distance", "via")]
-    while not (level := _next_level(remaining, levels)).isEmpty():
+    swept = 0
+    while True:
+        level, count = materialize_counted(_next_level(remaining, levels), "level")
+        if not count:
+            return union_all(levels).withColumnRenamed("member", member)
+        if len(levels) > 2 * swept:
+            remaining = _without_groups_of(remaining, union_all(levels[swept:]))
+            swept = len(levels)
         levels.append(level)
-        if len(levels) % LEVELS_PER_SWEEP == 0:
-            passed = union_all(levels[-LEVELS_PER_SWEEP - 1 : -1])
-            remaining = materialize(remaining.join(passed, "member", "left_anti"), "unreached")
-            if remaining.count() <= finish_rows:
-                levels.append(_finish_distances(remaining, level))
-                break
-    return union_all(levels).withColumnRenamed("member", member)
+
+
+def _shared_groups(memberships: DataFrame) -> DataFrame:
+    spans = memberships.groupBy("group").agg(F.expr("min(member) < max(member) AS is_shared"))
+    shared = join_null_safe(memberships, spans.where("is_shared"), ["group"], "left_semi")
+    return materialize(shared.distinct(), "memberships")
+
+
+def _without_groups_of(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    crossed = memberships.join(members, "member", "left_semi").select("group").distinct()
+    return materialize(join_null_safe(memberships, crossed, ["group"], "left_anti"), "memberships")
 
 
 def _next_level(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -92,35 +112,12 @@ def _next_level(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
         .agg(F.lit(len(levels)).alias("distance"), F.expr("min(via) AS via"))
     )
     # A neighbour of the frontier that was reached before lies in one of the last two levels.
-    return materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti"), "level")
-
-
-def _contract(links: DataFrame, finish_rows: int) -> DataFrame:
-    """Each linked ``node`` and the one node ``into`` which its whole component is merged.
-
-    Every pass merges each node into the lowest by hash of itself and its neighbours. That removes
-    a constant share of the nodes whatever the graph's shape, so even a long chain needs only a
-    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
-    """
-    merges = []
-    while not merges or links.count() > finish_rows:
-        merge = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
-        merges.append(merge)
-        moved = links.join(merge.toDF("a", "into_a"), "a").join(merge.toDF("b", "into_b"), "b")
-        links = _links(moved, "into_a", "into_b")
-
-    # Follow the merges from the last and smallest back to the first.
-    resolved = _finish_components(links)
-    for merge in reversed(merges):
-        followed = merge.join(resolved.toDF("into", "finally"), "into", "left")
-        resolved = followed.select("node", F.coalesce("finally", "into").alias("into"))
-    return resolved
+    return neighbours.join(union_all(levels[-2:]), "member", "left_anti")
 
 
-def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
+def _links(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     ends = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(ends.where("a <> b").distinct(), "links")
+    return materialize_counted(ends.where("a <> b").distinct(), "links")
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -130,53 +127,3 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     lower = F.least(ranked("a"), ranked("b")).alias("lower")
     ends = links.select(F.expr("explode(array(a, b)) AS node"), lower)
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("into"))
-
-
-def _finish_components(few_links: DataFrame) -> DataFrame:
-    """The result of ``_contract`` for a counted, small remainder, by union-find in one task."""
-
-    # Nested, so that it travels with the job and executors need not have this package.
-    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node: object) -> object:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
-
-    return few_links.coalesce(1).mapInArrow(merge_all, few_links.schema).toDF("node", "into")
-
-
-def _finish_distances(few_memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The levels beyond ``frontier`` in a counted, small remainder, searched in one task."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups_of, members_of, distance_of = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            schema = batch.drop_columns("group").schema
-            for row in batch.to_pylist():
-                groups_of[row["member"]].append(row["group"])
-                members_of[row["group"]].append(row["member"])
-                if row["distance"] is not None:
-                    distance_of[row["member"]] = row["distance"]
-        level = list(distance_of)
-        while level:
-            via = {}
-            for near in sorted(level):
-                for far in (m for group in groups_of[near] for m in members_of.pop(group, ())):
-                    if far not in distance_of:
-                        distance_of[far], via[far] = distance_of[near] + 1, near
-            level = list(via)
-            columns = [level, [distance_of[far] for far in level], list(via.values())]
-            yield pa.record_batch(columns, schema=schema)
-
-    marked = few_memberships.join(frontier, "member", "left")
-    return marked.repartition(1).mapInArrow(search, frontier.schema)

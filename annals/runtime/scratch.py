@@ -27,6 +27,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, which the files' footers give."""
+    stored = materialize(rows, purpose)
+    return stored, stored.count()
+
+
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to scratch space, which keeps each partition and the order within it."""
     context = rows.sparkSession.sparkContext

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from random import Random
 
-import pytest
-
-from annals.operators import graph
 from annals.operators.graph import connected_members, member_distances
 from tests.support import assert_rows, frame
 
@@ -35,24 +32,22 @@ def search(rows, source):
     return found
 
 
-@pytest.mark.parametrize("finish_rows", [0, graph.FINISH_ROWS])
-def test_components(spark, finish_rows):
+def test_components(spark):
     rows, expected = memberships(chain_length=60), {}
     for smallest in sorted({member for member, _ in rows}):
         if smallest not in expected:
             circle = search(rows, smallest)
             clubs = {club for member, club in rows if member in circle}
             expected.update({m: (m, smallest, len(circle), len(clubs)) for m in circle})
-    components = connected_members(frame(spark, SCHEMA, rows), "member", "club", finish_rows)
+    components = connected_members(frame(spark, SCHEMA, rows), "member", "club")
     assert_rows(components, expected.values())
 
 
-@pytest.mark.parametrize("chain_length, finish_rows", [(7, 0), (300, graph.FINISH_ROWS)])
-def test_distances_beyond_a_sweep(spark, monkeypatch, chain_length, finish_rows):
-    monkeypatch.setattr(graph, "LEVELS_PER_SWEEP", 3)
-    rows = [*memberships(chain_length), (-1, 0), (-1, 1), (-2, 4), (-2, 5)]
+def test_distances_along_a_long_chain_beside_many_unreachable_members(spark):
+    rows = [*memberships(chain_length=35), (-1, 0), (-1, 1), (-2, 4), (-2, 5)]
+    strangers = [(member, member // 3) for member in range(30_000, 90_000)]
     source = frame(spark, "member int", [(0,)])
     assert_rows(
-        member_distances(frame(spark, SCHEMA, rows), "member", "club", source, finish_rows),
+        member_distances(frame(spark, SCHEMA, rows + strangers), "member", "club", source),
         [(member, *way) for member, way in search(rows, 0).items()],
     )
