@@ -8,7 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.runtime.sizes import is_bulk
+from annals.runtime.scratch import materialize_counted
+from annals.runtime.sizes import estimated_bytes, is_bulk
+
+# The most that ``lookup_table`` sends to every executor: rows, and their bytes as Parquet.
+BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,6 +38,16 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """The narrow side of a join to wide rows: written once, measured, and broadcast if small.
+
+    Beyond the bounds the join shuffles, and adaptive execution splits its hot keys.
+    """
+    stored, count = materialize_counted(rows, purpose)
+    is_small = count <= BROADCAST_ROWS and estimated_bytes(stored) <= BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns. Either may have hot keys."""
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
