@@ -117,6 +117,12 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the sum of each one's values."""
+    distinct, slots = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(slots, values, len(distinct))
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
     """The value of each wanted key, by binary search in the sorted ``keys``."""
     if not len(keys):

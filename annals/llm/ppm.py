@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import eight_bytes_at, flat_bytes, lists_from, look_up, ranges
+from annals.llm.batches import eight_bytes_at, flat_bytes, lists_from, look_up, ranges, sum_by
 from annals.llm.tallies import FREQUENT_ITEMS, Weights, count_items, sum_weights
 from annals.runtime.scratch import materialize
 from annals.runtime.sizes import parallelism
@@ -43,7 +43,7 @@ class PpmModel:
     leaves: DataFrame
 
 
-def fit_ppm(training: DataFrame, order: int = 5) -> PpmModel:
+def fit_ppm(training: DataFrame, order: int = 4) -> PpmModel:
     """Count every byte of every ``text``, with A-Z in lower case, after ``order`` bytes."""
     if not 2 <= order <= 6:
         raise ValueError("order must be between 2 and 6")
@@ -107,7 +107,7 @@ class _Level:
 
     @staticmethod
     def of(order: int, grams: np.ndarray, counts: np.ndarray) -> _Level:
-        return _Level(order, *_sum_by(grams, counts))
+        return _Level(order, *sum_by(grams, counts))
 
     def shortened(self) -> _Level:
         """The level above, whose contexts lack the oldest byte."""
@@ -119,7 +119,7 @@ class _Level:
     def context_sum(self, values: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """For each of ``grams``, the sum of ``values`` over the symbols that its context saw."""
         context = (1 << 8 * self.order) - 1
-        return look_up(*_sum_by(self.grams & context, values), grams & context, 0)
+        return look_up(*sum_by(self.grams & context, values), grams & context, 0)
 
 
 def _bits(grams: np.ndarray, levels: list[_Level]) -> np.ndarray:
@@ -146,11 +146,6 @@ def _bits(grams: np.ndarray, levels: list[_Level]) -> np.ndarray:
     return bits
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, slots = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(slots, values, len(distinct))
-
-
 def _grams(texts: pa.Array, order: int) -> pa.ListArray:
     """One gram per byte of each text, and one for its end."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))

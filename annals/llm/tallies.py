@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from annals.llm.batches import as_text, lists_from, offsets_of, per_text, record_of, slices
 from annals.runtime.scratch import materialize
 
-FREQUENT_ITEMS = 250_000
+FREQUENT_ITEMS = 500_000
 
 # Turns texts into one list of items each.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -42,8 +43,7 @@ def count_items(docs: DataFrame, split: Splitter, item_type: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch[0]):
-                counted = pc.value_counts(split(texts).flatten())
-                yield pa.record_batch(counted.flatten(), names=["item", "count"])
+                yield pa.record_batch(_counted(split(texts).flatten()), names=["item", "count"])
 
     partial = docs.select(as_text("text")).mapInArrow(count, f"item {item_type}, count bigint")
     return partial.groupBy("item").agg(F.sum("count").alias("count"))
@@ -108,14 +108,14 @@ def _local_sums(name: str) -> Column:
 
 
 def _local_weigher(split: Splitter, frequent: pa.Table) -> Callable[[pa.Array], pa.StructArray]:
-    listed = frequent["item"].combine_chunks()
+    find = _finder(frequent["item"].combine_chunks())
     weights = np.append(frequent["weight"].to_numpy(), 0.0)
 
     def weigh(texts: pa.Array) -> pa.StructArray:
         lists = split(texts)
         items, offsets = lists.flatten(), offsets_of(lists.value_lengths())
-        slots = pc.index_in(items, value_set=listed).fill_null(len(listed)).to_numpy()
-        rest = np.flatnonzero(slots == len(listed))
+        slots = find(items)
+        rest = np.flatnonzero(slots < 0)
         rest_offsets = np.searchsorted(rest, offsets)
         return record_of(
             items=np.diff(offsets),
@@ -125,3 +125,18 @@ def _local_weigher(split: Splitter, frequent: pa.Table) -> Callable[[pa.Array],
         )
 
     return weigh
+
+
+def _counted(items: pa.Array) -> list[pa.Array | np.ndarray]:
+    """The distinct items and their counts. Numbers are sorted much faster than they are hashed."""
+    if pa.types.is_integer(items.type):
+        return list(np.unique(items.to_numpy(), return_counts=True))
+    return pc.value_counts(items).flatten()
+
+
+def _finder(listed: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives each item's place among the listed ones, or -1."""
+    if pa.types.is_integer(listed.type):
+        index = pd.Index(listed.to_numpy())
+        return lambda items: index.get_indexer(items.to_numpy())
+    return lambda items: pc.index_in(items, value_set=listed).fill_null(-1).to_numpy()
