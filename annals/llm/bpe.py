@@ -32,6 +32,7 @@ from annals.llm.batches import (
 
 # How byte-level tokenizers cut a text into the words within which they merge.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SINGLE_WORD = r"\A ?\p{L}+\z"
 # The first UTF-8 bytes of all white space.
 _MAY_START_SPACE = bytes([*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 _NO_MERGE = np.iinfo(np.int32).max
@@ -126,21 +127,27 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Where a word starts whatever came before: at each text, and at a space before a non-space.
+    """Places where the word pattern cuts whatever the context, found without running it.
 
-    The chunks between such cuts repeat a lot, and the word pattern need only see each once.
+    These are the start of a text, the last of some white space, and the end of ASCII letters. The
+    chunks between them repeat a lot, and most are one word already.
     """
-    is_plain = np.ones(256, bool)
-    is_plain[[*_MAY_START_SPACE, *(token.encode()[0] for token in vocabulary.special_ids)]] = False
+    special = list("".join(vocabulary.special_ids).encode())
+    is_letter = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
+    ends_letters, ends_space = ~is_letter & (np.arange(256) < 0x80), np.ones(256, bool)
+    ends_letters[special] = False
+    ends_space[[*_MAY_START_SPACE, *(t.encode()[0] for t in vocabulary.special_ids)]] = False
+
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = is_plain[data[spaces + 1]]
-    is_cut[offsets] = True
+    is_cut[1:-1] = is_letter[data[:-1]] & ends_letters[data[1:]]
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    spaces = spaces[ends_space[data[spaces + 1]] & ~np.isin(spaces + 1, offsets)]
+    is_cut[spaces] = is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
 def _encode_distinct(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    words, words_per_chunk = _split_words(chunks, vocabulary)
+    words, words_per_chunk = _words(chunks, vocabulary)
     data, offsets = flat_bytes(words)
     symbols = vocabulary.byte_ids[data]
     word_of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
@@ -157,8 +164,17 @@ def _encode_distinct(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return lists_from(ids, np.searchsorted(word_of, offsets_of(words_per_chunk)))
 
 
-def _split_words(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, list[int]]:
+def _words(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
     """The words of all chunks, and how many each has. A special token is one word."""
+    is_mixed = ~pc.match_substring_regex(chunks, _SINGLE_WORD).to_numpy(zero_copy_only=False)
+    counts = np.ones(len(chunks), np.int64)
+    parts, counts[is_mixed] = _split_by_pattern(chunks.filter(is_mixed), vocabulary)
+    lengths = np.repeat(pc.binary_length(chunks).to_numpy(), counts)
+    lengths[np.repeat(is_mixed, counts)] = pc.binary_length(parts)
+    return texts_from(flat_bytes(chunks)[0], offsets_of(lengths)), counts
+
+
+def _split_by_pattern(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, list[int]]:
     find_words = regex.compile(WORD).findall
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
@@ -167,9 +183,9 @@ def _split_words(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, li
         has_special |= pc.match_substring(chunks, token).to_numpy(zero_copy_only=False)
 
     words, counts = [], []
-    for chunk, is_mixed in zip(chunks.to_numpy(zero_copy_only=False), has_special.tolist()):
+    for chunk, is_special in zip(chunks.to_numpy(zero_copy_only=False), has_special.tolist()):
         before = len(words)
-        if is_mixed:
+        if is_special:
             for index, part in enumerate(special.split(chunk)):
                 words += [part] if index % 2 else find_words(part)
         else:
