@@ -4,10 +4,10 @@ A chat service logs the whole history with every request, so one conversation ar
 the start of the next. A rolling hash names every prefix of every conversation. One whose full hash
 is also a proper prefix of some other falls to an anti-join, and what remains is maximal.
 
-All of it is DataFrame operations. Texts are shuffled once, for rendering; the collapse sees only
-digests. Hashes are aggregated before they are joined, so a common opening or a mass of copies is
-one row. Turns are handled in parts of consecutive turn numbers, so no task or row has to hold an
-endless conversation.
+All of it is DataFrame operations. The collapse sees only digests of the texts. Hashes are
+aggregated before they are joined, so a common opening or a mass of copies is one row. They roll
+over stretches of turn numbers, and rendering is in parts, so no task or row has to hold an endless
+conversation.
 
 The input has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are ignored. A row
 without an id belongs to no conversation. A null text is empty and a null role is ``unknown``.
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from annals.runtime.scratch import materialize
 
 TURNS_PER_PART = 1024
-_PART = ("conv_id", "part")
 _TURN_ORDER = ("turn", "role", "digest")
 _LAST = 2**63 - 1
 
@@ -57,71 +56,72 @@ def render_conversations(
 ) -> DataFrame:
     """``maximal_conversations`` with their ``text``, in one row per ``part``.
 
-    A part is the turn number divided by ``turns_per_part``, so an ordinary conversation is one row
-    with part 0, and a longer one is the texts of its parts in order. Texts are written verbatim.
+    A part has up to ``turns_per_part`` turns, so an ordinary conversation is one row with part 0,
+    and a longer one is the texts of its parts in order. Texts are written verbatim.
     """
     prefixes = _prefixes(turns, turns_per_part)
-    kept = prefixes.select(*_PART).distinct().join(_maximal(prefixes), "conv_id")
+    kept = prefixes.join(materialize(_maximal(prefixes), "maximal"), "conv_id")
     written = F.concat(
         F.lit(template.before), "role", F.lit(template.between), "text", F.lit(template.after)
     )
-    ordered = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, written.alias("written"))))
+    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part)).alias("part")
+    ordered = F.sort_array(F.collect_set(F.struct("position", written.alias("written"))))
     return (
-        _cleaned(turns, turns_per_part)
-        .join(materialize(kept, "maximal-parts"), list(_PART))
-        .groupBy(*_PART, "n_turns", "n_copies")
+        _cleaned(turns)
+        .join(kept, ["conv_id", *_TURN_ORDER])
+        .groupBy("conv_id", part, "n_turns", "n_copies")
         .agg(F.array_join(ordered["written"], "").alias("text"))
     )
 
 
-def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
+def _cleaned(turns: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("part"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text.alias("text"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
 
 
-def _prefixes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _prefixes(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
     """Per turn: its ``position`` from 1 and the 128-bit hash of the conversation up to it.
 
     The hash rolls by exclusive-or over the hashes of the turns. Each of those covers the turn's
     position, so order matters and equal turns do not cancel.
     """
-    distinct = _cleaned(turns, turns_per_part).drop("text").distinct()
-    numbered = _rolled(distinct, F.sum, lambda a, b: a + b, position=F.lit(1))
+    stretch = F.call_function("div", F.col("turn"), F.lit(turns_per_stretch))
+    distinct = _cleaned(turns).drop("text").withColumn("stretch", stretch).distinct()
+    numbered = _rolled(distinct, F.sum, lambda a, b: a + b, {"position": F.lit(1)})
     halves = {
         name: F.xxhash64(F.lit(name), "position", "role", "digest") for name in ("high", "low")
     }
-    hashed = _rolled(materialize(numbered, "turns"), F.bit_xor, lambda a, b: a.bitwiseXOR(b), **halves)
-    return materialize(hashed.select(*_PART, "position", "high", "low"), "prefixes")
+    return _rolled(numbered, F.bit_xor, lambda a, b: a.bitwiseXOR(b), halves)
 
 
 def _rolled(
     turns: DataFrame,
     total: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
-    **values: Column,
+    values: dict[str, Column],
 ) -> DataFrame:
-    """Add running totals over each conversation: that of the earlier parts and that of this one."""
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*_PART).orderBy(*_TURN_ORDER)
+    """Store the turns with running totals: those of the earlier stretches and of their own."""
+    stretches = Window.partitionBy("conv_id").orderBy("stretch")
+    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("conv_id", "stretch").orderBy(*_TURN_ORDER)
     carried = F.struct(*[F.zeroifnull(total(name).over(earlier)).alias(name) for name in values])
     carries = (
-        turns.groupBy(*_PART)
+        turns.groupBy("conv_id", "stretch")
         .agg(*[total(value).alias(name) for name, value in values.items()])
-        .select(*_PART, carried.alias("carried"))
+        .select("conv_id", "stretch", carried.alias("carried"))
     )
     running = {
         name: combine(F.col("carried")[name], total(value).over(within))
         for name, value in values.items()
     }
-    return turns.join(carries, list(_PART)).withColumns(running).drop("carried")
+    rolled = turns.join(carries, ["conv_id", "stretch"]).withColumns(running).drop("carried")
+    return materialize(rolled, "turns")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
