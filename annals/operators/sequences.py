@@ -32,7 +32,10 @@ def running_totals(timeline: Timeline, **measures: Column) -> DataFrame:
 
 def numbered(timeline: Timeline) -> DataFrame:
     """Add ``position``: the row's place among its key's rows, from 1."""
-    return running_totals(timeline, position=F.lit(1))
+    if not timeline.is_sliced:
+        return running_totals(timeline, position=F.lit(1))
+    small, large = timeline.split()
+    return numbered(small).unionByName(large)
 
 
 def count_once(timeline: Timeline, name: str, measure: Column) -> DataFrame:
@@ -58,7 +61,7 @@ def with_lookback(
     block_rows = max(large_key_rows(timeline.rows.sparkSession) // _BLOCKS_PER_LARGE_KEY, rows, 1)
     own_block = F.expr(f"position div {block_rows}")
     last_reader = F.expr(f"(position + {rows}) div {block_rows}")
-    copies = numbered(large).withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
+    copies = large.withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
     in_block = Window.partitionBy(*timeline.key, "_block").orderBy("position")
     computed = copies.withColumns(dict(columns(in_block))).where(F.col("_block") == own_block)
     return with_lookback(small, rows, columns).unionByName(computed.drop("_block"))

@@ -26,6 +26,11 @@ def large_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
 
 
+def may_have_large_keys(rows: DataFrame, weight: int = 1) -> bool:
+    """Whether the files behind ``rows`` are big enough to hold a large key. No job runs."""
+    return estimated_bytes(rows) * max(1, weight) >= _MIN_ROW_BYTES * large_key_rows(rows.sparkSession)
+
+
 def large_keys(
     rows: DataFrame, key: Sequence[str], event: str | None = None, weight: int = 1
 ) -> Column | None:
@@ -35,10 +40,10 @@ def large_keys(
     ``weight`` rows of work. Sizes are judged from a few rows picked evenly, which takes one narrow
     scan. The answer decides only where work runs, so a misjudged key cannot change a result.
     """
+    if not may_have_large_keys(rows, weight):
+        return None
     spark = rows.sparkSession
     min_rows = large_key_rows(spark) / max(1, weight)
-    if estimated_bytes(rows) < _MIN_ROW_BYTES * min_rows:
-        return None
     key_hash = F.xxhash64(*key)
     draw = F.rand(seed=0) if event is None else F.xxhash64(*key, event) / 2.0**64 + 0.5
     drawn = rows.select(key_hash.alias("key_hash"), draw.alias("draw"))

@@ -18,13 +18,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from annals.functions.conditions import or_zero
 from annals.functions.ordering import ascending
 from annals.operators.joins import join_null_safe
-from annals.operators.skew import large_keys
+from annals.operators.skew import large_keys, may_have_large_keys
 from annals.runtime.scratch import materialize
 from annals.runtime.sizes import parallelism
 
-_SLICE = "_slice"
+_SLICE, _PLACE = "_slice", "_place"
 # Slices are dealt to tasks by hash. Several per task even out the luck of that deal.
 _SLICES_PER_TASK = 3
 
@@ -55,25 +56,56 @@ class Timeline:
         is_large = large_keys(events if raw is None else raw, key, order[-1])
         return cls(events, tuple(key), tuple(order), is_large).over(events)
 
+    @classmethod
+    def of_reduced(
+        cls, events: DataFrame, raw: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> Timeline:
+        """Like ``of`` for events that are aggregated from ``raw`` rows, which are read only once.
+
+        Unless those are too few for any large key, the events are stored, then probed and sliced.
+        """
+        if not may_have_large_keys(raw):
+            return cls(events, tuple(key), tuple(order), None)
+        return cls.of_stored(materialize(events, "events"), key, order)
+
+    @classmethod
+    def of_stored(cls, events: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Like ``of`` for events that are a plain scan, and so cheap to read again."""
+        return cls(events, tuple(key), tuple(order), large_keys(events, key, order[-1]))._sliced()
+
     def over(self, events: DataFrame) -> Timeline:
         """A timeline of other rows with the same key and order columns and the same large keys."""
+        rows = materialize(events, "events") if self.is_sliced else events
+        return replace(self, rows=rows)._sliced()
+
+    def _sliced(self) -> Timeline:
         if not self.is_sliced:
-            return replace(self, rows=events)
-        ranges = _SLICES_PER_TASK * parallelism(events.sparkSession)
-        ranged = events.where(self.is_large).repartitionByRange(
-            ranges, *self.key, *ascending(*self.order)
+            return self
+        ranges = _SLICES_PER_TASK * parallelism(self.rows.sparkSession)
+        in_order = [*self.key, *ascending(*self.order)]
+        ranged = self.rows.where(self.is_large).repartitionByRange(ranges, *in_order)
+        placed = ranged.sortWithinPartitions(*in_order).withColumns(
+            {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
         )
         # Spark draws the bounds of the ranges at random. Once written, every reader and every
         # retried task sees the same slices.
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        small = events.where(~self.is_large)
+        sliced, small = materialize(placed, "slices"), self.rows.where(~self.is_large)
         return replace(self, rows=small.unionByName(sliced, allowMissingColumns=True))
 
-    def split(self) -> tuple[Timeline, Timeline]:
-        """The small and the large keys of a sliced timeline, each as a timeline of their own."""
-        small = self.rows.where(F.isnull(_SLICE)).drop(_SLICE)
+    def split(self) -> tuple[Timeline, DataFrame]:
+        """The small keys of a sliced timeline, and the rows of its large keys with ``position``.
+
+        Positions count a key's rows from 1. They take no window: only the sizes of the slices.
+        """
+        small = self.rows.where(F.isnull(_SLICE)).drop(_SLICE, _PLACE)
         large = self.rows.where(F.isnotnull(_SLICE))
-        return replace(self, rows=small, is_large=None), replace(self, rows=large)
+        sizes = large.groupBy(*self.key, _SLICE).agg(
+            F.count("*").alias("_rows"), F.min(_PLACE).alias("_first")
+        )
+        shift = or_zero(F.sum("_rows").over(self.earlier_slices)) + 1 - F.col("_first")
+        placed = self._carried(large.withColumn("position", F.col(_PLACE)), sizes, {"_shift": shift})
+        numbered = placed.withColumn("position", F.expr("position + _shift")).drop("_shift")
+        return replace(self, rows=small, is_large=None), numbered
 
     @property
     def is_sliced(self) -> bool:
@@ -114,12 +146,20 @@ class Timeline:
         """
         if not self.is_sliced:
             return local.withColumns(dict.fromkeys(carry, F.lit(None)))
+        # The slices are sorted and evaluated once. Their last rows are then read from the result.
         is_last = F.lead(F.lit(True)).over(self.in_slice).isNull()
-        last_rows = local.where(F.isnotnull(_SLICE)).withColumn("_last", is_last).where("_last")
-        carries = last_rows.select(
+        large = materialize(local.withColumn("_last", is_last).where(F.isnotnull(_SLICE)), "slices")
+        carried = self._carried(large, large.where("_last"), carry).drop("_last")
+        small = local.where(F.isnull(_SLICE)).drop(_SLICE, _PLACE)
+        return small.unionByName(carried, allowMissingColumns=True)
+
+    def _carried(
+        self, large: DataFrame, per_slice: DataFrame, carry: Mapping[str, Column]
+    ) -> DataFrame:
+        carries = per_slice.select(
             *self.key, _SLICE, *[value.alias(name) for name, value in carry.items()]
         )
         # There is a carry per range, and one more for each large key. The number of tasks bounds
         # both, so the broadcast does not grow with the data.
-        joined = join_null_safe(local, F.broadcast(carries), (*self.key, _SLICE), "left")
-        return joined.drop(_SLICE)
+        joined = join_null_safe(large, F.broadcast(carries), (*self.key, _SLICE), "left")
+        return joined.drop(_SLICE, _PLACE)

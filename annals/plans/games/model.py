@@ -82,13 +82,13 @@ def best_lines(details: DataFrame, player: str = "player_id") -> DataFrame:
 def team_timeline(details: DataFrame, games: DataFrame) -> Timeline:
     """Each team's ``team_games`` in order of play."""
     played = team_games(details, games, "game_date")
-    return Timeline.of(played, ["team_id"], GAME_ORDER, raw=details.where("team_id IS NOT NULL"))
+    return Timeline.of_reduced(played, details, ["team_id"], GAME_ORDER)
 
 
 def player_timeline(details: DataFrame, games: DataFrame, player: str = "player_id") -> Timeline:
     """Each player's ``best_lines`` in order of play."""
     lines = with_game(best_lines(details, player), games, "game_date")
-    return Timeline.of(lines, [player], GAME_ORDER, raw=details.where(F.isnotnull(player)))
+    return Timeline.of_reduced(lines, details, [player], GAME_ORDER)
 
 
 def decided_games(games: DataFrame) -> DataFrame:

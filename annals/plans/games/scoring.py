@@ -91,7 +91,7 @@ def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = details.where("player_id IS NOT NULL AND team_id IS NOT NULL")
     teams = listed.groupBy("player_id", "game_id").agg(F.expr("min(team_id) AS team_id"))
     dated = with_game(teams, games, "game_date").where("game_date IS NOT NULL")
-    timeline = Timeline.of(dated, ["player_id"], GAME_ORDER, raw=listed)
+    timeline = Timeline.of_reduced(dated, listed, ["player_id"], GAME_ORDER)
     return value_runs(timeline, ["team_id"]).selectExpr(
         "player_id",
         "run_no AS stint_no",
