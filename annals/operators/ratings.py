@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 # The fit ends when no log-strength moves by more than this.
 _TOLERANCE = 1e-10
-_MAX_STEPS = 500
+# An inner solve that stops early only makes the outer step less exact.
+_INNER_STEPS = 500
 
 
-def bradley_terry(sides: DataFrame, league: str, team: str, opponent: str, won: str) -> DataFrame:
+def bradley_terry(
+    sides: DataFrame, league: str, team: str, opponent: str, won: str, max_steps: int = 500
+) -> DataFrame:
     """Per league and team: ``games_played``, ``wins`` and ``strength``.
 
     ``sides`` has each game twice, once from each team's view. A team of strength a beats one of
     strength b with chance a / (a + b). Every team also has one win and one loss against a fixed
-    opponent of strength 1, which makes the solution unique and finite.
+    opponent of strength 1, which makes the solution unique and finite. The job fails if a league
+    has not settled after ``max_steps``.
 
     Spark reduces the games to one row per pair of teams that met. Only that table, whose size
     depends on a league's teams and not on its games, reaches the league's task.
@@ -31,7 +35,7 @@ def bradley_terry(sides: DataFrame, league: str, team: str, opponent: str, won:
     def solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
         """Conjugate gradients, which needs no matrix of all teams against all teams."""
         solution, residual, direction = np.zeros_like(target), target, target
-        for _ in range(_MAX_STEPS):
+        for _ in range(_INNER_STEPS):
             error = residual @ residual
             if error <= _TOLERANCE * (target @ target):
                 break
@@ -57,13 +61,13 @@ def bradley_terry(sides: DataFrame, league: str, team: str, opponent: str, won:
             )
 
         skill = np.zeros(len(teams))
-        for _ in range(_MAX_STEPS):
+        for _ in range(max_steps):
             step = newton_step(skill)
             longest = np.abs(step).max()
             # Shortening long steps keeps Newton's method from overshooting.
             skill += step / max(1.0, 2 * longest)
             if longest < _TOLERANCE:
-                break
-        return teams.assign(strength=np.exp(skill))
+                return teams.assign(strength=np.exp(skill))
+        raise ArithmeticError(f"the strengths of {teams[league][0]} did not settle")
 
     return meetings.groupBy(league).applyInPandas(fit, rated.schema)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from annals.errors import ConvergenceError
 from annals.functions.conditions import all_present
 from annals.plans.games.model import lines_with_game, read_box_scores
 from annals.runtime.scratch import materialize, scratch_folder
@@ -34,8 +35,13 @@ def season_rates(details: DataFrame, games: DataFrame) -> DataFrame:
     return seasons.where(F.col("minutes") >= MIN_MINUTES).drop("minutes")
 
 
-def learn_styles(rates: DataFrame, table: Table, styles: int = 4, seed: int = 1) -> None:
-    """Cluster the scaled rates and store each style's centre together with the scaling."""
+def learn_styles(
+    rates: DataFrame, table: Table, styles: int = 4, seed: int = 1, max_steps: int = 500
+) -> None:
+    """Cluster the scaled rates and store each style's centre together with the scaling.
+
+    Raises ``ConvergenceError``, and stores nothing, if the centres still move after ``max_steps``.
+    """
     moments = rates.agg(
         F.array(*map(F.avg, RATES)).alias("means"),
         F.array(*map(F.stddev_pop, RATES)).alias("deviations"),
@@ -45,7 +51,9 @@ def learn_styles(rates: DataFrame, table: Table, styles: int = 4, seed: int = 1)
         table.create()
         return
     points = rates.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-    fitted = KMeans(k=styles, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    fitted = KMeans(k=styles, seed=seed, maxIter=max_steps + 1, tol=5e-3).fit(points)
+    if fitted.summary.numIter > max_steps:
+        raise ConvergenceError(f"the styles did not settle in {max_steps} steps")
     centres = F.array(*[F.lit(centre.tolist()) for centre in fitted.clusterCenters()])
     table.replace(moments.select(F.posexplode(centres).alias("style", "centre"), "*"))
 

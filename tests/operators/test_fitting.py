@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from annals.operators.markov import project_population
 from annals.operators.ratings import bradley_terry
@@ -33,6 +34,13 @@ def test_expected_wins_equal_actual_wins(spark):
         assert expected[row.league, row.team] + imagined == pytest.approx(row.wins + 1, abs=1e-7)
 
 
+def test_a_fit_that_has_not_settled_fails(spark):
+    sides = [("east", 1, 2, 1), ("east", 2, 1, 0)] * 50
+    played = frame(spark, "league string, team int, opponent int, won int", sides)
+    with pytest.raises(PythonException, match="the strengths of east did not settle"):
+        bradley_terry(played, "league", "team", "opponent", "won", max_steps=2).collect()
+
+
 def test_a_population_follows_the_shares_and_a_state_without_steps_stays_put(spark):
     chain = frame(
         spark,
