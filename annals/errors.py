@@ -5,5 +5,5 @@ class IntegrityError(ValueError):
     """Data broke a declared rule. The table that it was meant for is unchanged."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """A second writer changed a table during a load, which was therefore not published."""
+class ConvergenceError(ArithmeticError):
+    """A fit used up its steps before it settled, so its result cannot be trusted."""

@@ -129,13 +129,27 @@ class FilmWarehouse:
         usable = late.where(F.isnotnull("actorid") & (F.col("year") >= self.first_year))
         earliest = usable.groupBy("actorid").agg(F.expr("min(year) AS restated_from"))
         affected = materialize(earliest, "restated")
-        their_credits = matching(credits, affected.select("actorid"))
+        self.restate_actors(matching(credits, affected.select("actorid")), affected)
+        return affected
+
+    def restate_actors(self, their_credits: DataFrame, affected: DataFrame) -> None:
+        """Rebuild the ``affected`` actors from ``restated_from`` on, given all their credits.
+
+        Stored rows that the credits no longer give are withdrawn.
+        """
+
+        def restate(table: PeriodTable, rebuild: Callable[..., DataFrame]) -> None:
+            if years := table.periods():
+                keys = affected.withColumn("current_year", F.explode(F.lit(years)))
+                keys = keys.where("current_year >= restated_from").drop("restated_from")
+                rows = restated_rows(rebuild(years, their_credits), affected)
+                table.upsert(rows, keys, years[0], years[-1])
+
         run_together(
             self.spark,
-            partial(self._restate_snapshots, their_credits, affected),
-            partial(self._restate_history, their_credits, affected),
+            partial(restate, self.actors, partial(self._snapshots_of, spec=self.careers)),
+            partial(restate, self.history, self._history_of),
         )
-        return affected
 
     def drift(self, credits: DataFrame) -> DataFrame:
         """The actors whose stored rows differ from a rebuild, with the first year that does.
@@ -153,16 +167,6 @@ class FilmWarehouse:
         )
         return wrong.groupBy("actorid").agg(F.expr("min(current_year) AS differs_from"))
 
-    def _restate_snapshots(self, credits: DataFrame, affected: DataFrame) -> None:
-        if years := self.actors.periods():
-            rebuilt = self._snapshots_of(years, credits, self.careers)
-            self.actors.upsert(restated_rows(rebuilt, affected), years[0], years[-1])
-
-    def _restate_history(self, credits: DataFrame, affected: DataFrame) -> None:
-        if years := self.history.periods():
-            rebuilt = self._history_of(years, credits)
-            self.history.upsert(restated_rows(rebuilt, affected), years[0], years[-1])
-
     def _snapshots_of(self, years: list[int], credits: DataFrame, spec: Cumulation) -> DataFrame:
         snapshots = cumulate_backfill(credits, spec, self.first_year, years[-1])
         return snapshots.where(F.col("current_year").isin(years))
@@ -177,6 +181,21 @@ def restated_rows(rows: DataFrame, affected: DataFrame) -> DataFrame:
     return rows.join(affected.toDF("restated_actorid", "restated_from"), touched, "left_semi")
 
 
+def rebuild_history(actors: PeriodTable, folder: str, as_of: int) -> HistoryTable:
+    """Store in ``folder`` the history as of a year, from stored snapshots and nothing else.
+
+    The film lists are not read. Raises ``IntegrityError`` if a year up to ``as_of`` is missing,
+    since every version would be cut there.
+    """
+    stored = actors.periods()
+    first = min([as_of, *stored])
+    if missing := [year for year in range(first, as_of + 1) if year not in stored]:
+        raise IntegrityError(f"cannot rebuild the history without the snapshots of {missing}")
+    history = HistoryTable(actors.spark, folder, ACTOR_HISTORY, VERSIONS)
+    history.backfill(actors.read(first, as_of), as_of)
+    return history
+
+
 def run_film_warehouse(
     spark: SparkSession,
     input_dir: str,

@@ -12,18 +12,36 @@ from annals.functions.conditions import all_of
 from annals.operators.grains import leaders
 from annals.operators.joins import union_all
 from annals.operators.sequences import best_stretches
-from annals.plans.games.model import POINTS_THRESHOLD, STRETCH_GAMES, read_box_scores, team_timeline
+from annals.operators.timeline import Timeline
+from annals.plans.games.model import (
+    GAME_ORDER,
+    POINTS_THRESHOLD,
+    STRETCH_GAMES,
+    read_box_scores,
+    with_team_name,
+)
 from annals.plans.games.scoring import FEATURED_PLAYER, streak_of_name
-from annals.plans.games.totals import GAME_TOTALS, GRAINS, game_totals
+from annals.plans.games.totals import (
+    GAME_TOTALS,
+    GRAINS,
+    IS_TEAM_GAME,
+    reduce_lines,
+    totals_by_grain,
+)
 from annals.plans.players.ledger import catch_up_ledger
 from annals.plans.players.model import LAST_SEASON
 from annals.runtime.concurrency import run_together
-from annals.runtime.scratch import scratch_folder
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.csv import export_once
-from annals.sources.inputs import check_inputs, read_input
+from annals.sources.inputs import check_inputs, pin_inputs, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
+INPUTS = ("players", "game_details", "games", "teams")
+TEAM_GAMES = TableSpec(
+    "team_games", "team_id bigint, game_id bigint, game_date date, won int, home_won int"
+)
+_ALL_GAMES = "all-games"
 ANSWER_SCHEMA = "question string, team_id bigint, player_id bigint, season int, answer bigint"
 # Holds one report for each choice of options.
 REPORT = TableSpec(
@@ -62,23 +80,27 @@ def run_league_report(
     """Check the inputs, store the ledger and the totals, and store, export and return the report.
 
     Outputs that are already finished in ``output_dir`` are kept, so a restart completes the rest
-    and a run with other options reuses the ledger and totals. New inputs need a new folder.
+    and a run with other options reuses the ledger and totals. Those describe the input files of the
+    first run, so changed inputs raise ``IntegrityError`` and need a new folder.
     """
-    check_inputs(spark, input_dir, "players", "game_details", "games", "teams")
+    check_inputs(spark, input_dir, *INPUTS)
+    pin_inputs(spark, input_dir, output_dir, *INPUTS)
     details, games = read_box_scores(spark, input_dir)
     players, teams = read_input(spark, input_dir, "players"), read_input(spark, input_dir, "teams")
+    totals, played = Table(spark, output_dir, GAME_TOTALS), Table(spark, output_dir, TEAM_GAMES)
 
-    totals = Table(spark, output_dir, GAME_TOTALS)
-    run_together(
-        spark,
-        lambda: catch_up_ledger(players, output_dir, last_season),
-        lambda: totals.replace(game_totals(details, games, teams), tag="all-games"),
-    )
+    def store_totals() -> None:
+        if not totals.has(_ALL_GAMES):
+            reduced = materialize(reduce_lines(details, games, "game_date"), "reduced-lines")
+            played.replace(reduced.where(IS_TEAM_GAME).where("team_id IS NOT NULL"), _ALL_GAMES)
+            totals.replace(with_team_name(totals_by_grain(reduced), teams), _ALL_GAMES)
+
+    run_together(spark, store_totals, lambda: catch_up_ledger(players, output_dir, last_season))
 
     report = Table(spark, output_dir, REPORT)
     chosen = {name: F.lit(value) for name, value in asdict(options).items()}
     if not report.has(options.tag):
-        found = answers(totals.read(), details, games, options)
+        found = answers(totals.read(), played.read(), details, games, options)
         report.append(found.withColumns(chosen), options.tag)
     is_chosen = all_of(F.col(name) == value for name, value in chosen.items())
     stored = report.read().where(is_chosen).drop(*chosen)
@@ -87,14 +109,19 @@ def run_league_report(
 
 
 def answers(
-    totals: DataFrame, details: DataFrame, games: DataFrame, options: ReportOptions
+    totals: DataFrame,
+    played: DataFrame,
+    details: DataFrame,
+    games: DataFrame,
+    options: ReportOptions,
 ) -> DataFrame:
     """The report's rows, in one partition: one for each of the five questions with an answer."""
     found = []
     for question, (grain, measure) in LEADER_QUESTIONS.items():
         leader = leaders(totals.where(F.col("grain") == grain), GRAINS[grain], measure)
         found.append(_answer(question, leader, measure))
-    stretches = best_stretches(team_timeline(details, games), options.stretch_games, F.col("won"))
+    timeline = Timeline.of_stored(played, ["team_id"], GAME_ORDER)
+    stretches = best_stretches(timeline, options.stretch_games, F.col("won"))
     found.append(_answer("best_90_game_stretch", leaders(stretches, ["team_id"], "total"), "total"))
     streak = streak_of_name(details, games, options.player_name, options.points_threshold)
     found.append(_answer("named_player_longest_streak", streak, "streak_length"))

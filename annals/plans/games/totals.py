@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.operators.grains import multi_grain_totals
-from annals.operators.joins import join_null_safe, narrowed
+from annals.operators.joins import join_null_safe, matching
 from annals.plans.games.model import (
     RESULT_COLUMNS,
     lines_with_game,
     read_box_scores,
-    team_games,
     with_team_name,
     with_wins,
 )
@@ -39,6 +38,7 @@ GAME_TOTALS = TableSpec(
     name="game_totals",
     schema=f"""{_GROUP_SCHEMA}, player_name string, team_name string, total_points bigint,
         total_player_wins bigint, total_team_wins bigint, total_home_wins bigint""",
+    upsert_key=("grain", "player_id"),
 )
 # A group's revision is 0 if only the first load had lines for it, and rises with each later one.
 RUNNING_TOTALS = TableSpec(
@@ -46,30 +46,47 @@ RUNNING_TOTALS = TableSpec(
     schema=f"""{_GROUP_SCHEMA}, total_points bigint, total_player_wins bigint,
         total_team_wins bigint, revision int""",
     upsert_key=GROUP,
+    bucket_by="player_id",
 )
-COUNTED_WINS = TableSpec("counted_wins", "team_id bigint, game_id bigint, home_won int")
-
+COUNTED_WINS = TableSpec(
+    "counted_wins", "team_id bigint, game_id bigint, won int, home_won int", bucket_by="game_id"
+)
+# The two kinds of rows that lines are reduced to.
+IS_SCORER, IS_TEAM_GAME = "grain = 'scorer'", "grain = 'team_game'"
 
-def won_games(details: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per team and game that it won, with ``home_won``."""
-    return team_games(details, games).where("won = 1")
 
+def reduce_lines(details: DataFrame, games: DataFrame, *game_columns: str) -> DataFrame:
+    """All that totals need of the lines, from one scan, one join and one aggregate.
 
-def totals_by_grain(details: DataFrame, games: DataFrame, wins: DataFrame) -> DataFrame:
-    """The totals of some lines at all ``GRAINS``, crediting the teams with ``wins``."""
-    finest = (
-        with_wins(lines_with_game(details, games, "season", *RESULT_COLUMNS))
-        .groupBy("player_id", "team_id", "season", "player_name")
-        .agg(F.expr("sum(pts) AS points"), F.expr("sum(won) AS player_wins"))
+    Scorer rows hold the ``points`` and ``player_wins`` of a player, team, season and spelling.
+    Team-game rows hold ``won``, ``home_won`` and the ``game_columns``. Every task reduces its own
+    lines first, so a huge game or team never gathers.
+    """
+    lines = with_wins(lines_with_game(details, games, "season", *game_columns, *RESULT_COLUMNS))
+    kinds = {
+        "scorer": ("player_id", "team_id", "season", "player_name"),
+        "team_game": ("team_id", "game_id", "won", "home_won", *game_columns),
+    }
+    reduced = multi_grain_totals(
+        lines.withColumn("player_win", F.col("won")),
+        kinds,
+        points=F.sum("pts"),
+        player_wins=F.sum("player_win"),
     )
-    # The wins join the lines' groups as rows without a player, which spares a join afterwards.
+    scored = {name: F.when(F.expr(IS_SCORER), F.col(name)) for name in ("points", "player_wins")}
+    return reduced.withColumns(scored)
+
+
+def totals_by_grain(reduced: DataFrame) -> DataFrame:
+    """The totals at all ``GRAINS`` from rows of ``reduce_lines``."""
+    # The team-games join the scorers' groups as rows without a player, which spares a join.
     totals = multi_grain_totals(
-        finest.unionByName(wins.select("team_id", "home_won"), allowMissingColumns=True),
+        reduced,
         GRAINS,
         player_name=F.max("player_name"),
         total_points=F.sum("points"),
         total_player_wins=F.sum("player_wins"),
-        team_wins=F.count("home_won"),
+        team_wins=F.expr("count_if(won = 1)"),
         home_wins=F.expr("count_if(home_won = 1)"),
     )
     with_lines = totals.where("total_player_wins IS NOT NULL")
@@ -85,7 +102,7 @@ def totals_by_grain(details: DataFrame, games: DataFrame, wins: DataFrame) -> Da
 
 def game_totals(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """The rows of ``GAME_TOTALS`` for all box scores."""
-    return with_team_name(totals_by_grain(details, games, won_games(details, games)), teams)
+    return with_team_name(totals_by_grain(reduce_lines(details, games)), teams)
 
 
 class RunningTotals:
@@ -102,22 +119,24 @@ class RunningTotals:
         """Add the lines of the load named ``tag``, once, however often this is called."""
         if self.totals.has(tag):
             return
-        games = narrowed(games, details.select("game_id"))
-        played = details.select("team_id", "game_id")
-        self.counted_wins.append_unseen(won_games(details, games), played, tag)
         unnamed = details.withColumn("player_name", F.lit(None).cast("string"))
-        added = totals_by_grain(unnamed, games, self.counted_wins.read_load(tag)).select(
+        their_games = matching(games, details.select("game_id"))
+        reduced = materialize(reduce_lines(unnamed, their_games), "reduced-lines")
+        wins = reduced.where("won = 1")
+        self.counted_wins.append_unseen(wins, wins.select("team_id", "game_id"), tag)
+        new_wins = self.counted_wins.read_load(tag)
+        counting = reduced.where(IS_SCORER).unionByName(new_wins, allowMissingColumns=True)
+        added = totals_by_grain(counting).select(
             *GROUP, *RUNNING_MEASURES, F.lit(len(self.totals.loads())).alias("revision")
         )
+        added = materialize(added, "added-totals")
 
         def plus_added(stored: DataFrame) -> DataFrame:
             sums = [F.sum(name).alias(name) for name in RUNNING_MEASURES]
             groups = stored.unionByName(added).groupBy(*GROUP)
             return groups.agg(*sums, F.expr("max(revision) AS revision"))
 
-        # Only the rows of these players can change, and those of the teams, whose player is null.
-        players = details.selectExpr("explode(array(player_id, NULL)) AS player_id")
-        self.totals.merge(players, plus_added, tag)
+        self.totals.merge(added.select(*GROUP), plus_added, tag)
 
 
 def game_totals_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +159,8 @@ def game_totals_increment(
     running = RunningTotals(spark, scratch_folder(spark, "totals"))
     running.add(details.where(~is_new), games, "earlier")
     before = running.totals.read()
-    # The new lines are read several times, so they are picked out of the whole table only once.
-    new = materialize(details.where(is_new).select(*LINE_COLUMNS), "new-lines")
-    running.add(new, games, "new")
-    after = running.totals.read().where("revision > 0")
+    running.add(details.where(is_new), games, "new")
+    after = running.totals.read_load("new")
 
     def side(totals: DataFrame, age: str) -> DataFrame:
         return totals.selectExpr(

@@ -7,6 +7,7 @@ its own, so a broken one never affects its neighbours and no file has to fit in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,9 @@ PLAYERS_FEED = Feed(
 FEEDS = {feed.name: feed for feed in (GAMES_FEED, BOX_SCORE_FEED, PLAYERS_FEED)}
 
 # Each game with the line that last set it, which is null for a game of the initial load.
-GAMES = TableSpec("games", f"{SCHEMAS['games']}, line_id bigint", primary_key=("game_id",))
+GAMES = TableSpec(
+    "games", f"{SCHEMAS['games']}, line_id bigint", primary_key=("game_id",), bucket_by="game_id"
+)
 
 
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -93,6 +96,12 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     return judged.select("line_id", *LINE_PLACE, "line", "reason", *values)
 
 
+def split_feed(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected lines of ``parse_feed``."""
+    parsed = parse_feed(lines, feed)
+    return parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+
+
 def load_feed(lines: DataFrame, feed: Feed, folder: str, strict: bool = False) -> None:
     """Append a feed's accepted records to their table and its rejected lines to the quarantine.
 
@@ -100,7 +109,7 @@ def load_feed(lines: DataFrame, feed: Feed, folder: str, strict: bool = False) -
     ``IntegrityError`` before anything is written.
     """
     spark, places = lines.sparkSession, lines.select(LINE_PLACE)
-    accepted, rejected = _split_feed(lines, feed)
+    accepted, rejected = split_feed(lines, feed)
     if strict and (first := rejected.orderBy("line_id").first()):
         raise IntegrityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
     run_together(
@@ -117,6 +126,12 @@ def store_games(games: DataFrame, folder: str) -> Table:
     return table
 
 
+def amended_games(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Rows of the games table after the feed's accepted ``records``."""
+    both = stored.unionByName(records.select(stored.columns))
+    return latest_per_key(both, GAMES.primary_key, ["line_id"])
+
+
 def upsert_games(lines: DataFrame, folder: str) -> None:
     """Upsert the games feed into the games table, quarantining rejected lines.
 
@@ -124,13 +139,10 @@ def upsert_games(lines: DataFrame, folder: str) -> None:
     therefore changes nothing.
     """
     spark, places = lines.sparkSession, lines.select(LINE_PLACE)
-    accepted, rejected = _split_feed(lines, GAMES_FEED)
-    # Written out, the lines are parsed once, and their size is that of this feed alone.
+    accepted, rejected = split_feed(lines, GAMES_FEED)
+    # Written out, the lines are parsed once.
     records = materialize(accepted.select(*GAMES_FEED.fields.names, "line_id"), "games")
-
-    def amended(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(records), GAMES.primary_key, ["line_id"])
-
+    amended = partial(amended_games, records=records)
     run_together(
         spark,
         lambda: Table(spark, folder, GAMES).merge(records.select("game_id"), amended),
@@ -166,11 +178,6 @@ def games_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.read().join(before, "game_id", "left").select(*values, origin.alias("origin"))
 
 
-def _split_feed(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_feed(lines, feed)
-    return parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-
-
 def _load_and_list(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = scratch_folder(spark, "intake")
     load_feed(read_input(spark, data_dir, "csv_lines"), feed, folder)

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.runtime.session import SHUFFLE_PARTITIONS
 
-# For a batch of this share of a table, taking the table whole costs less than finding its rows.
-BULK_SHARE = 0.25
 # Spark reports an unknown size as some fraction of the greatest long.
 _IMPLAUSIBLE_BYTES = 2**55
 
@@ -23,17 +21,6 @@ def estimated_bytes(rows: DataFrame) -> float:
     return size if size < _IMPLAUSIBLE_BYTES else math.inf
 
 
-def is_bulk(keys: DataFrame, table: DataFrame) -> bool:
-    """Whether a batch with these keys is known to be a good part of a table with those columns."""
-    table_bytes = estimated_bytes(table.select(keys.columns))
-    return table_bytes == 0 or BULK_SHARE * table_bytes <= estimated_bytes(keys) < math.inf
-
-
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a stage should be spread over."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-
-
-def useful_partitions(rows: DataFrame) -> int:
-    """The ``parallelism``, or fewer if each partition would get less than a megabyte of rows."""
-    return max(1, math.ceil(min(parallelism(rows.sparkSession), estimated_bytes(rows) / 2**20)))

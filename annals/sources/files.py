@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in listing.splitlines())
 
 
+def existing_children(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
+    """The paths of those of ``names`` that a folder holds."""
+    return [f"{folder}/{name}" for name in child_names(spark, folder) if name in names]
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _resolve(spark, location)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.errors import IntegrityError
+from annals.sources.files import child_names, create_marker
 
 SCHEMAS = {
     "actor_films": """
@@ -66,6 +67,21 @@ def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
         raise IntegrityError("; ".join(problems))
 
 
+def pin_inputs(spark: SparkSession, data_dir: str, output_dir: str, *names: str) -> None:
+    """Tie an output folder to the present files of some tables, by their names, sizes and times.
+
+    Raises ``IntegrityError`` if the folder is already tied to other files. No file is opened.
+    """
+    files = spark.read.format("binaryFile").load([input_path(data_dir, name) for name in names])
+    described = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    (version,) = files.selectExpr(f"hex(coalesce(bit_xor({described}), 0))").first()
+    pinned = child_names(spark, f"{output_dir}/_inputs")
+    if not pinned:
+        create_marker(spark, f"{output_dir}/_inputs/{version}")
+    elif pinned != [version]:
+        raise IntegrityError(f"{output_dir} was built from other input files; use a new folder")
+
+
 def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     try:
         stored = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)

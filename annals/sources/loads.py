@@ -18,21 +18,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.errors import ConcurrentWriteError
 from annals.operators.integrity import require_primary_key
 from annals.sources.files import child_names, create_marker
 
 CREATE, REPLACE, APPEND, UPSERT = "create", "replace", "append", "upsert"
+BUCKET = "key_bucket"
 _SCOPE = re.compile(r"[A-Za-z0-9.-]*")
-_LOAD_NAME = re.compile(rf"\d+_[a-z]+_{_SCOPE.pattern}_[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,9 @@ class TableSpec:
 
     With a ``primary_key``, a load is refused if that key is null or repeated in it, or if a column
     holds a value outside its ``labels``. An upsert replaces all the stored rows that share its
-    ``upsert_key``, by default the primary key. ``period`` is the partition column, if any.
+    ``upsert_key``, by default the primary key. Loads are partitioned by the column ``period``, or
+    into ``buckets`` by a hash of ``bucket_by``, so that a batch reads only those that it touches.
+    Neither may change once the table exists.
     """
 
     name: str
@@ -50,6 +51,8 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
     period: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 16
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -77,7 +80,7 @@ class Load(NamedTuple):
         return f"{self.number:06d}_{self.mode}_{self.scope}_{self.token}"
 
 
-class LoadFolder(ABC):
+class LoadFolder:
     """The folder ``<folder>/<spec.name>`` and the loads in it."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
@@ -98,35 +101,18 @@ class LoadFolder(ABC):
             self.publish(load)
 
     def publish(self, load: Load) -> None:
-        """Make a staged load part of the table, unless another was published in the meantime."""
-        if self._last_number() >= load.number:
-            raise ConcurrentWriteError(f"{self.spec.name} changed while {load.name} was written")
+        """Make a staged load part of the table."""
         create_marker(self.spark, f"{self.path}/_published/{load.name}")
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that no new reader needs, for whoever is in charge of removing old data.
-
-        These are the superseded loads, and the unpublished ones that a later load has overtaken.
-        """
-        newest = self._last_number()
-        names = [name for name in child_names(self.spark, self.path) if _LOAD_NAME.fullmatch(name)]
-        obsolete = set(map(Load.parse, names)).difference(self._live_loads())
-        return [
-            self._folder_of(load)
-            for load in sorted(obsolete)
-            if load.number <= newest and load.mode != CREATE
-        ]
-
-    @abstractmethod
-    def _live_loads(self) -> list[Load]:
-        """The published loads that still hold current rows, oldest first."""
-
     def _stage(self, rows: DataFrame, mode: str, scope: str) -> Load:
         """Write the declared columns of ``rows`` as a new load and audit it."""
         spec, load = self.spec, self._next_load(mode, scope)
         typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
-        writer = rows.selectExpr(*typed).write.options(**spec.write_options)
-        writer.parquet(self._folder_of(load), partitionBy=spec.period)
+        rows, partition = rows.selectExpr(*typed), spec.period
+        if spec.bucket_by:
+            # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
+            rows, partition = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET), BUCKET
+        rows.write.options(**spec.write_options).parquet(self._folder_of(load), partitionBy=partition)
         if spec.primary_key:
             # The audit reads back only keys and labels. It neither computes the rows a second time
             # nor shuffles their other columns.
@@ -137,10 +123,12 @@ class LoadFolder(ABC):
     def _next_load(self, mode: str, scope: str) -> Load:
         if not _SCOPE.fullmatch(scope):
             raise ValueError(f"a tag holds only letters, digits, dots and hyphens: {scope!r}")
-        return Load(self._last_number() + 1, mode, scope, uuid.uuid4().hex[:8])
+        last = max((load.number for load in self.loads()), default=0)
+        return Load(last + 1, mode, scope, uuid.uuid4().hex[:8])
 
-    def _last_number(self) -> int:
-        return max((load.number for load in self.loads()), default=0)
+    def _bucket(self) -> Column:
+        key = self.schema[self.spec.bucket_by]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(self.spec.buckets))
 
     def _folder_of(self, load: Load) -> str:
         return f"{self.path}/{load.name}"
@@ -148,7 +136,9 @@ class LoadFolder(ABC):
     def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
         if not folders:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
+        # A bucket is only a folder, whereas a period is also a column.
+        reader = self.spark.read.options(recursiveFileLookup=not self.spec.period, **options)
+        return reader.schema(self.schema).parquet(*folders)
 
     def _no_rows(self) -> DataFrame:
         # The limit lets the optimizer see that the frame is empty.

@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
-from annals.operators.joins import join_null_safe, matching, narrowed, union_all
-from annals.runtime.sizes import is_bulk
-from annals.sources.files import child_names
-from annals.sources.loads import APPEND, CREATE, REPLACE, UPSERT, Load, LoadFolder, TableSpec
-
-# Every append or upsert makes reading a little dearer. After this many, they are written as one.
-MAX_LIVE_LOADS = 24
+from annals.operators.joins import join_null_safe, union_all
+from annals.runtime.scratch import materialize
+from annals.sources.files import child_names, existing_children
+from annals.sources.loads import (
+    APPEND,
+    BUCKET,
+    CREATE,
+    REPLACE,
+    UPSERT,
+    Load,
+    LoadFolder,
+    TableSpec,
+)
 
 
 class Table(LoadFolder):
@@ -34,23 +40,35 @@ class Table(LoadFolder):
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows. Later writes do not change the returned frame.
 
-        ``among`` holds some columns of the upsert key. Stored rows that equal none of its rows are
-        then dropped at the scan.
+        ``among`` holds some columns of the upsert key. Only the buckets of its rows are then read,
+        and stored rows that equal none of them are dropped at the scan.
         """
+        live = {load: [self._folder_of(load)] for load in self._live_loads()}
+        if live and among is not None:
+            # Written out, the keys are computed once, and Spark knows whether to broadcast them.
+            among = materialize(among.distinct(), "keys")
+            if self.spec.bucket_by in among.columns:
+                buckets = among.select(self._bucket()).distinct().collect()
+                names = {f"{BUCKET}={number}" for (number,) in buckets}
+                live = {load: existing_children(self.spark, *live[load], names) for load in live}
 
         def scan(*loads: Load) -> DataFrame:
-            rows = self._scan([self._folder_of(load) for load in loads])
-            return rows if among is None else matching(rows, among)
+            rows = self._scan([folder for load in loads for folder in live[load]])
+            return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
 
-        live = self._live_loads()
-        if all(load.mode == APPEND for load in live[1:]):
+        if all(load.mode == APPEND for load in list(live)[1:]):
             return scan(*live)
-        return _overlay({load: scan(load) for load in live}, self.spec)
+        parts = {load: scan(load) for load in live}
+        return _overlay(parts, parts, self.spec)
 
     def read_load(self, tag: str) -> DataFrame:
         """The rows that the load with this tag brought."""
         return self._scan([self._folder_of(load) for load in self.loads() if load.scope == tag])
 
+    def stage(self, rows: DataFrame) -> Load:
+        """Write and audit the table's new content. Readers see it after ``publish``."""
+        return self._stage(rows, REPLACE, "")
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's whole content."""
         self._store(rows, REPLACE, tag)
@@ -64,7 +82,7 @@ class Table(LoadFolder):
 
         ``keys`` is the raw batch that the rows come from, cut to those columns.
         """
-        self.append(rows.join(narrowed(self.read(), keys), keys.columns, "left_anti"), tag)
+        self.append(rows.join(self.read(among=keys), keys.columns, "left_anti"), tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows in place of the stored ones with the same upsert key."""
@@ -77,30 +95,25 @@ class Table(LoadFolder):
     ) -> None:
         """Upsert a batch whose result depends on the stored rows.
 
-        ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets at least the stored
-        rows with those keys, and returns all that it got with the batch folded in. For a bulk batch
-        that is the whole table, which is then written anew.
+        ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets the stored rows with
+        those keys, and returns them with the batch folded in. No other row is written.
+        """
+        self.upsert(update(self.read(among=keys)), tag)
+
+    def compact(self) -> list[str]:
+        """Write the current rows as one load. Returns the folders that new readers do not need.
+
+        Every load makes reading a little dearer, so run this now and then, between batches.
         """
-        if self.is_bulk(keys):
-            self.replace(update(self.read()), tag)
-        else:
-            self.upsert(update(self.read(among=keys)), tag)
-
-    def is_bulk(self, keys: DataFrame) -> bool:
-        """Whether the table is new, or a batch with these keys is known to be a good part of it."""
-        live = [self._folder_of(load) for load in self._live_loads()]
-        return not live or is_bulk(keys, self._scan(live))
-
-    def compact(self) -> None:
-        """Write the current rows as one load, so that readers need no earlier one."""
+        superseded = self._live_loads()
+        if len(superseded) < 2:
+            return []
         self.replace(self.read())
+        return [self._folder_of(load) for load in superseded]
 
     def _store(self, rows: DataFrame, mode: str, tag: str) -> None:
-        if tag and self.has(tag):
-            return
-        if mode != REPLACE and len(self._live_loads()) >= MAX_LIVE_LOADS:
-            self.compact()
-        self.publish(self._stage(rows, mode, tag))
+        if not (tag and self.has(tag)):
+            self.publish(self._stage(rows, mode, tag))
 
     def _live_loads(self) -> list[Load]:
         loads = [load for load in self.loads() if load.mode != CREATE]
@@ -126,21 +139,24 @@ class PeriodTable(LoadFolder):
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """The rows of some periods, by default of all. No other period's files are listed."""
         wanted = self.periods() if first is None else _span(first, last)
-        parts = {
-            load: self._scan(folders, basePath=self._folder_of(load))
-            for load, periods in self._sources(wanted).items()
-            if (folders := self._partition_folders(load, periods))
+        sources = self._sources(wanted)
+        parts = {load: self._scan_periods(self._folder_of(load), sources[load]) for load in sources}
+        keys = {
+            load: self._scan_periods(self._keys_folder(load), sources[load])
+            for load in sources
+            if load.mode == UPSERT
         }
-        return _overlay(parts, self.spec).select(self.schema.names) if parts else self._no_rows()
+        rows = _overlay(parts, keys, self.spec) if parts else self._no_rows()
+        return rows.select(self.schema.names)
 
     def read_previous(self, period: int) -> DataFrame:
         """The rows that ``period`` builds on: those of the period before, none in a new table.
 
-        Raises ``IntegrityError`` if the table has other periods but not that one, because every
-        entity would then look new.
+        Raises ``IntegrityError`` if the table has any period, even ``period`` itself, but not the
+        one before, because every entity would then look new and lose its past.
         """
-        others = set(self.periods()) - {period}
-        if others and period - 1 not in others:
+        stored = self.periods()
+        if stored and period - 1 not in stored:
             raise IntegrityError(f"{self.spec.name}: cannot load {period} without {period - 1}")
         return self.read(period - 1)
 
@@ -152,12 +168,15 @@ class PeriodTable(LoadFolder):
         """Make ``rows`` the whole content of some periods."""
         self.publish(self.stage(rows, first, last))
 
-    def upsert(self, rows: DataFrame, first: int, last: int | None = None) -> None:
-        """Correct some entities in finished periods, writing only their rows."""
-        self.publish(self._stage_periods(rows, UPSERT, _span(first, last)))
+    def upsert(self, rows: DataFrame, keys: DataFrame, first: int, last: int | None = None) -> None:
+        """Correct finished periods: ``rows`` take the place of all stored rows with these ``keys``.
 
-    def _live_loads(self) -> list[Load]:
-        return sorted(self._sources(self.periods()))
+        ``keys`` has the columns of the upsert key, and covers the rows. A key without rows is gone.
+        """
+        load = self._stage_periods(rows, UPSERT, _span(first, last))
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in keys.columns]
+        keys.select(typed).write.parquet(self._keys_folder(load), partitionBy=self.spec.period)
+        self.publish(load)
 
     def _sources(self, periods: Iterable[int]) -> dict[Load, set[int]]:
         """The loads that hold current rows of some periods, each with those that it serves."""
@@ -180,14 +199,18 @@ class PeriodTable(LoadFolder):
         names = child_names(self.spark, self._folder_of(load))
         return [name for name in names if name.startswith(f"{self.spec.period}=")]
 
-    def _partition_folders(self, load: Load, periods: set[int]) -> list[str]:
+    def _keys_folder(self, load: Load) -> str:
+        return f"{self._folder_of(load)}.keys"
+
+    def _scan_periods(self, folder: str, periods: set[int]) -> DataFrame:
         wanted = {f"{self.spec.period}={period}" for period in periods}
-        folder = self._folder_of(load)
-        return [f"{folder}/{name}" for name in self._partitions(load) if name in wanted]
+        return self._scan(existing_children(self.spark, folder, wanted), basePath=folder)
 
 
-def _overlay(parts: Mapping[Load, DataFrame], spec: TableSpec) -> DataFrame:
-    """The rows of several loads, less those whose key a later upsert brings again.
+def _overlay(
+    parts: Mapping[Load, DataFrame], keys: Mapping[Load, DataFrame], spec: TableSpec
+) -> DataFrame:
+    """The rows of several loads, less those whose key is among the ``keys`` of a later upsert.
 
     This is an anti join with the upserted keys. While those are few, Spark broadcasts them and the
     bulk of the table is not shuffled.
@@ -199,7 +222,7 @@ def _overlay(parts: Mapping[Load, DataFrame], spec: TableSpec) -> DataFrame:
     key = spec.upsert_key or spec.primary_key
     rows = union_all(parts[load].withColumn("_load", F.lit(load.number)) for load in earlier)
     upserted = union_all(
-        parts[load].select(*key, F.lit(load.number).alias("_upsert")) for load in upserts
+        keys[load].select(*key, F.lit(load.number).alias("_upsert")) for load in upserts
     )
     kept = join_null_safe(rows, upserted.distinct(), key, "left_anti", F.expr("_upsert > _load"))
     return kept.drop("_load").unionByName(parts[newest])

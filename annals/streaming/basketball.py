@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annals.operators.joins import narrowed
+from annals.operators.joins import matching
 from annals.operators.sequences import longest_streak
 from annals.operators.states import activity_summary, states_as_of
 from annals.operators.timeline import Timeline
@@ -41,7 +41,6 @@ from annals.plans.players.model import (
 )
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import scratch_folder
-from annals.runtime.sizes import useful_partitions
 from annals.sources.inputs import read_input
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
@@ -84,7 +83,7 @@ class LatestLines(StreamJob):
     """
 
     source = "game_details"
-    output = TableSpec("live_box_scores", LINE_SCHEMA, upsert_key=LINE_KEY)
+    output = TableSpec("live_box_scores", LINE_SCHEMA, upsert_key=LINE_KEY, bucket_by="game_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         anonymous = Table(self.spark, self.folder, ANONYMOUS_LINES)
@@ -106,7 +105,11 @@ class ScoringStreaks(RederivingJob):
 
     source = "game_details"
     columns = ("player_id", "game_id", "pts")
-    seen = TableSpec("seen_lines", "player_id bigint, game_date date, game_id bigint, pts int")
+    seen = TableSpec(
+        "seen_lines",
+        "player_id bigint, game_date date, game_id bigint, pts int",
+        bucket_by="player_id",
+    )
     output = TableSpec(
         "scoring_streaks",
         """player_id bigint, games_played bigint, last_game_id bigint, longest_streak bigint,
@@ -118,12 +121,12 @@ class ScoringStreaks(RederivingJob):
     threshold: int = POINTS_THRESHOLD
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        games = narrowed(self.games, batch.select("game_id"))
+        games = matching(self.games, batch.select("game_id"))
         return with_game(best_lines(batch), games, "game_date")
 
     def derive(self, facts: DataFrame) -> DataFrame:
         best = facts.groupBy("player_id", *GAME_ORDER).agg(F.expr("max(pts) AS pts"))
-        timeline = Timeline.of(best, ["player_id"], GAME_ORDER, raw=facts)
+        timeline = Timeline.of_reduced(best, facts, ["player_id"], GAME_ORDER)
         return longest_streak(timeline, F.col("pts") > self.threshold).selectExpr(
             "player_id",
             "events AS games_played",
@@ -178,8 +181,7 @@ class TeamForm(StreamJob):
 
 def stream_player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all status rows in batches, and return each name's current retirement state."""
-    partitions = useful_partitions(read_input(spark, data_dir, PlayerStates.source))
-    job = PlayerStates(spark, scratch_folder(spark, "stream"), state_partitions=partitions)
+    job = PlayerStates(spark, scratch_folder(spark, "stream"))
     replay(job, data_dir)
     return with_years_as_text(job.table.read()).drop("year")
 

@@ -39,6 +39,7 @@ class ActorSnapshots(RederivingJob):
         "seen_credits",
         """actorid string, year int, actor string, film string, film_id string, votes int,
         rating float""",
+        bucket_by="actorid",
     )
     output = TableSpec("live_actors", ACTORS.schema, upsert_key=("actorid",))
 
@@ -57,7 +58,11 @@ class ActorHistory(RederivingJob):
 
     source = "actor_films"
     columns = ("actorid", "year", "rating")
-    seen = TableSpec("seen_actor_years", "actorid string, year int, total double, rated bigint")
+    seen = TableSpec(
+        "seen_actor_years",
+        "actorid string, year int, total double, rated bigint",
+        bucket_by="actorid",
+    )
     output = TableSpec(
         "live_actor_history",
         "actorid string, start_year int, end_year int, quality_class string, is_active boolean",
@@ -92,6 +97,7 @@ class CreditHistory(RederivingJob):
         "seen_changes",
         """actorid string, filmid string, changed_at timestamp_ntz, change_id bigint, op string,
         year int, rating float""",
+        bucket_by="filmid",
     )
     output = TableSpec(
         "credit_history",
@@ -113,7 +119,7 @@ class CreditHistory(RederivingJob):
         return latest_per_key(changes, [*CREDIT_KEY, "changed_at"], ["change_id"])
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        timeline = Timeline.of(self.reduce(facts), CREDIT_KEY, ["changed_at"], raw=facts)
+        timeline = Timeline.of_reduced(self.reduce(facts), facts, CREDIT_KEY, ["changed_at"])
         return value_runs(timeline, ["op", "year", "rating"]).selectExpr(
             "*", "run_start AS valid_from", "next.at AS valid_to", "next.value.op AS ended_by"
         )

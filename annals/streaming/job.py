@@ -15,7 +15,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from annals.errors import IntegrityError
 from annals.runtime.session import SHUFFLE_PARTITIONS, settings
+from annals.sources.files import child_names
 from annals.sources.inputs import SCHEMAS
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
@@ -54,6 +56,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Store the effect of a batch. Calling it again with the same tag must change nothing."""
 
+    def has_progress(self) -> bool:
+        """Whether the effect of any batch is stored."""
+        return any(load.scope.startswith("batch-") for load in self.table.loads())
+
     def read_files(self, landing: str, **options: object) -> DataFrame:
         """The Parquet files that land in a folder, as a stream with the declared schema."""
         # By default Spark skips files that are a week older than the newest one seen.
@@ -61,11 +67,18 @@ class StreamJob(ABC):
         return reader.schema(SCHEMAS[self.source]).parquet(landing)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume the job over any stream with the source's columns."""
+        """Start or resume the job over any stream with the source's columns.
+
+        Raises ``IntegrityError`` if batches are stored but their checkpoint is gone. Batch ids would
+        then start again at 0, and new rows would be skipped as replays.
+        """
+        checkpoint = f"{self.folder}/_checkpoints/{self.output.name}"
+        if self.has_progress() and not child_names(self.spark, f"{checkpoint}/offsets"):
+            raise IntegrityError(f"{self.output.name} holds batches, but {checkpoint} is missing")
         return (
             self.prepare(stream.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoints/{self.output.name}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch-{batch_id}"))
             .trigger(**trigger)
             .start()
@@ -100,6 +113,9 @@ class AggregatingJob(StreamJob):
         # the state store commits only when the batch is read.
         self.table.upsert(batch)
 
+    def has_progress(self) -> bool:
+        return bool(self.table.loads())
+
 
 class RederivingJob(StreamJob):
     """For a result that a late row can overturn, such as versions and streaks.
@@ -127,7 +143,7 @@ class RederivingJob(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.facts.append(self.reduce(batch), tag)
         touched = self.facts.read_load(tag).select(*self.output.upsert_key)
-        if self.facts.is_bulk(touched):
-            self.table.replace(self.derive(self.facts.read()), tag)
-        else:
-            self.table.upsert(self.derive(self.facts.read(among=touched)), tag)
+        self.table.upsert(self.derive(self.facts.read(among=touched)), tag)
+
+    def has_progress(self) -> bool:
+        return bool(self.facts.loads())

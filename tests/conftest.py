@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from annals.runtime import sizes
 from annals.runtime.session import build_session
 from annals.sources.inputs import SCHEMAS
 from tests.awkward import awkward_tables
@@ -36,13 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples: str) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples: str) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -59,9 +64,3 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def folder(tmp_path) -> str:
     """A new output folder. The space in its name checks that paths are handled as paths."""
     return str(tmp_path / "stored tables")
-
-
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treats every batch as small beside the table that it is merged into."""
-    monkeypatch.setattr(sizes, "BULK_SHARE", math.inf)

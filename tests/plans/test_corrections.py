@@ -15,7 +15,6 @@ from annals.sources.tables import Table
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_feeds_may_come_in_any_order_and_more_than_once(spark, awkward_dir, folder):
     changes = read_input(spark, awkward_dir, "actor_film_changes")
     store = CreditStore(spark, folder)

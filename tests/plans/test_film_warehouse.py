@@ -167,3 +167,15 @@ def test_history_files_hold_the_rows_in_the_order_of_their_names(spark, credits,
     places = [(row["actorid"], row["start_year"]) for row in rows]
     assert len(files) > 1 and places == sorted(places)
     assert [int(row["row_no"]) for row in rows] == list(range(1, len(rows) + 1))
+
+
+def test_a_yearly_load_cannot_wipe_the_only_stored_year(spark, small_dir, folder):
+    credits, warehouse = read_credits(spark, small_dir), FilmWarehouse(spark, folder)
+    warehouse.rebuild_year(credits, 2021)
+    warehouse.backfill_history(credits, 2021)
+    stored = files_in(folder)
+    with pytest.raises(IntegrityError, match="cannot load 2021 without 2020"):
+        warehouse.load_year(credits, 2021)
+    with pytest.raises(IntegrityError, match="cannot load 2021 without 2020"):
+        warehouse.load_history_year(2021)
+    assert files_in(folder) == stored

@@ -99,6 +99,15 @@ def test_a_restarted_report_keeps_the_ledger_and_totals(spark, awkward_dir, fold
     assert_matches_sql(tables["game_totals"].read(), awkward_dir, GAME_TOTALS_BY_GRAIN)
 
 
+def test_a_report_on_changed_inputs_is_refused(spark, league_dir, folder):
+    run_league_report(spark, league_dir, folder, ReportOptions("Ann"))
+    finished = files_in(folder)
+    write_inputs(Path(league_dir), games=[])
+    with pytest.raises(IntegrityError, match="other input files"):
+        run_league_report(spark, league_dir, folder, ReportOptions("Bo"))
+    assert files_in(folder) == finished
+
+
 def test_a_missing_input_writes_nothing(spark, tmp_path, folder):
     incomplete = write_inputs(tmp_path / "inputs", players=[], games=[], game_details=[])
     with pytest.raises(IntegrityError, match="teams"):
@@ -106,7 +115,6 @@ def test_a_missing_input_writes_nothing(spark, tmp_path, folder):
     assert not Path(folder).exists()
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_totals_survive_a_stop_between_their_two_tables_and_a_repeated_load(
     spark, awkward_dir, folder, monkeypatch
 ):
@@ -135,3 +143,13 @@ def test_the_ledger_refuses_to_skip_a_year(spark, awkward_dir, folder):
     ledger.seed(players, 1996)
     with pytest.raises(IntegrityError, match="cannot load 1998 without 1997"):
         ledger.load_year(players, 1998)
+
+
+def test_the_ledgers_only_year_can_be_seeded_again_but_not_loaded(spark, awkward_dir, folder):
+    players, ledger = read_input(spark, awkward_dir, "players"), PlayerLedger(spark, folder)
+    ledger.seed(players, 2000)
+    seeded = ledger.read()
+    with pytest.raises(IntegrityError, match="cannot load 2000 without 1999"):
+        ledger.load_year(players, 2000)
+    ledger.seed(players, 2000)
+    assert_rows(ledger.read(), seeded)

@@ -9,21 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from annals.catalog import QUERIES
+from annals.operators import timeline
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed
-from annals.operators.joins import matching, narrowed
+from annals.operators.joins import matching
 from annals.operators.scd import scd2_backfill, scd2_step
 from annals.operators.skew import LARGE_KEY_ROWS_SETTING
 from annals.operators.states import state_backfill
 from annals.plans.films.model import CAREERS, VERSIONS, actor_versions, read_credits, summarized
 from annals.plans.films.warehouse import FilmWarehouse
-from annals.plans.games.model import lines_with_game, with_game
+from annals.plans.games.model import lines_with_game, read_box_scores, with_game
+from annals.plans.games.totals import reduce_lines, totals_by_grain
 from annals.plans.players.model import RETIREMENT
 from annals.runtime.scratch import materialize
 from annals.runtime.session import settings
 from annals.sources.inputs import read_input
-from tests.support import executed_plan
+from tests.support import TINY_TASKS, executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "10000"}
 EAGER_SKEW_HANDLING = {
     **NO_BROADCASTS,
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -37,7 +40,7 @@ def shuffles(rows):
 
 
 def scans(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with settings(rows.sparkSession, WHOLE_PATHS):
         return [line for line in executed_plan(rows).splitlines() if "FileScan" in line]
 
 
@@ -120,14 +123,29 @@ def test_leaders_are_chosen_before_the_shuffle(spark, small_dir):
     assert columns_read(top_scorer) == {"team_id", "player_id", "player_name", "pts"}
 
 
-def test_only_a_small_batch_narrows_the_table_that_it_joins(spark):
-    def ids(count):
-        return materialize(spark.range(count, numPartitions=1), "test")
-
-    table = ids(200_000)
-    assert narrowed(table, ids(100_000)) is table
-    few = narrowed(table, ids(3))
-    assert "BroadcastHashJoin" in executed_plan(few) and few.count() == 3
+def test_totals_take_one_scan_of_the_lines_and_one_join_to_games(spark, small_dir):
+    with settings(spark, NO_BROADCASTS):
+        totals = totals_by_grain(reduce_lines(*read_box_scores(spark, small_dir)))
+        assert len(scans(totals)) == 2 and shuffles(totals) == 5
+        assert re.findall("Join|Window", executed_plan(totals)) == ["Join"]
+
+
+@pytest.mark.parametrize("name", ["team_rolling_wins", "scoring_streak_ids"])
+def test_a_sliced_timeline_scans_the_lines_once_and_sorts_each_slice_for_one_window(
+    spark, awkward_dir, monkeypatch, name
+):
+    steps = []
+    monkeypatch.setattr(
+        timeline, "materialize", lambda rows, purpose: steps.append(rows) or materialize(rows, purpose)
+    )
+    with settings(spark, {**TINY_TASKS, **WHOLE_PATHS, "spark.sql.shuffle.partitions": "64"}):
+        steps.append(QUERIES[name](spark, awkward_dir))
+        read = [scan for step in steps for scan in scans(step)]
+        plans = "".join(map(executed_plan, steps))
+    assert sum("game_details" in scan for scan in read) == 1
+    by_slice_or_block = r"Sort \[\w+_id#\w+ ASC NULLS FIRST, _(?:slice|block)#\w+ ASC NULLS FIRST,"
+    sorts = re.findall(rf"{by_slice_or_block}(?:.*\n)+?.*FileScan.*", plans)
+    assert sum("_slice:int" in sort for sort in sorts) == 1
 
 
 def test_a_hot_game_is_split_over_tasks(spark, hot_lines):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from annals.errors import ConcurrentWriteError, IntegrityError
-from annals.runtime.scratch import materialize
-from annals.sources import tables
+from annals.errors import IntegrityError
 from annals.sources.loads import TableSpec
 from annals.sources.tables import PeriodTable, Table
 from tests.support import assert_rows, files_in, frame
@@ -33,6 +34,11 @@ def keyed(spark, folder):
     return Table(spark, folder, KEYED)
 
 
+@pytest.fixture
+def bucketed(spark, folder):
+    return Table(spark, folder, replace(KEYED, bucket_by="id"))
+
+
 def test_a_created_table_is_empty_and_stores_its_schema(spark, yearly):
     yearly.create()
     yearly.create()
@@ -72,14 +78,6 @@ def test_a_failed_or_unpublished_write_is_invisible(spark, yearly, rows):
     assert_rows(yearly.read(), [(1, 1, "a")])
 
 
-def test_the_slower_of_two_writers_is_refused(yearly, rows):
-    slower = yearly.stage(rows((1, 1, "a")), 1)
-    yearly.replace(rows((2, 1, "b")), 1)
-    with pytest.raises(ConcurrentWriteError):
-        yearly.publish(slower)
-    assert_rows(yearly.read(), [(2, 1, "b")])
-
-
 def test_one_period_is_replaced_and_read_alone(yearly, rows, folder):
     yearly.replace(rows((1, -1, "a"), (1, 0, "a"), (1, 1, "a")), -1, 2)
     before = files_in(folder)
@@ -95,15 +93,17 @@ def test_one_period_is_replaced_and_read_alone(yearly, rows, folder):
 def test_a_period_cannot_be_skipped(yearly, rows):
     assert yearly.read_previous(5).isEmpty()
     yearly.replace(rows((1, 5, "a")), 5)
-    assert yearly.read_previous(5).isEmpty()
+    with pytest.raises(IntegrityError, match="cannot load 5 without 4"):
+        yearly.read_previous(5)
     assert_rows(yearly.read_previous(6), [(1, 5, "a")])
     with pytest.raises(IntegrityError, match="cannot load 7 without 6"):
         yearly.read_previous(7)
 
 
 def test_a_correction_holds_until_its_period_is_replaced(yearly, rows):
-    yearly.replace(rows((1, 1, "a"), (2, 1, "a"), (1, 2, "a")), 1, 2)
-    yearly.upsert(rows((1, 1, "b"), (3, 2, "b")), 1, 2)
+    yearly.replace(rows((1, 1, "a"), (2, 1, "a"), (5, 1, "a"), (1, 2, "a")), 1, 2)
+    keys = rows((1, 1), (3, 2), (5, 1)).drop("label")
+    yearly.upsert(rows((1, 1, "b"), (3, 2, "b")), keys, 1, 2)
     yearly.replace(rows((4, 2, "a")), 2)
     assert_rows(yearly.read(), [(1, 1, "b"), (2, 1, "a"), (4, 2, "a")])
 
@@ -121,27 +121,36 @@ def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
     assert_rows(before.select("label").distinct(), [("old",)])
 
 
-def test_a_small_batch_is_merged_alone_and_a_bulk_one_rewrites_the_table(spark, keyed):
+def test_a_batch_of_any_size_writes_only_its_own_keys(spark, bucketed):
     def add_a_year(count, tag):
-        batch = materialize(spark.range(count).selectExpr("int(id) AS id", "1 AS year"), "test")
+        batch = spark.range(count).selectExpr("int(id) AS id", "1 AS year")
 
         def added(stored):
             both = stored.drop("label").union(batch).groupBy("id")
             return both.agg(F.sum("year").alias("year"), F.lit("a").alias("label"))
 
-        keyed.merge(batch.select("id"), added, tag)
+        bucketed.merge(batch.select("id"), added, tag)
 
     add_a_year(50_000, "first")
     add_a_year(3, "small")
-    add_a_year(40_000, "bulk")
-    assert [keyed.read_load(tag).count() for tag in ("small", "bulk")] == [3, 50_000]
-    assert_rows(keyed.read().groupBy("year").count(), [(3, 3), (2, 39_997), (1, 10_000)])
+    add_a_year(40_000, "large")
+    assert [bucketed.read_load(tag).count() for tag in ("small", "large")] == [3, 40_000]
+    assert_rows(bucketed.read().groupBy("year").count(), [(3, 3), (2, 39_997), (1, 10_000)])
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, bucketed, rows):
+    bucketed.replace(rows(*[(number, 1, "old") for number in (None, *range(500))]))
+    bucketed.upsert(rows(*[(number, 2, "new") for number in range(100)]))
+    for key, expected in [(7, (7, 2, "new")), (300, (300, 1, "old")), (None, (None, 1, "old"))]:
+        found = bucketed.read(among=frame(spark, "id bigint", [(key,)]))
+        assert len(set(re.findall(r"key_bucket=\d+", " ".join(found.inputFiles())))) == 1
+        assert_rows(found, [expected])
 
 
-def test_a_tagged_write_happens_once_even_after_compaction(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 2)
+def test_a_tagged_write_happens_once_even_after_compaction(keyed, rows):
     keyed.upsert(rows((1, 1, "first"), (2, 1, "first")), tag="one")
     keyed.upsert(rows((1, 2, "second")), tag="two")
+    assert len(keyed.compact()) == 2 and keyed.compact() == []
     keyed.append(rows((3, 3, "third")), tag="three")
     keyed.upsert(rows((1, 1, "first")), tag="one")
 
@@ -150,17 +159,6 @@ def test_a_tagged_write_happens_once_even_after_compaction(keyed, rows, monkeypa
     assert_rows(keyed.read_load("three"), [(3, 3, "third")])
 
 
-def test_superseded_and_overtaken_loads_are_obsolete_but_a_running_one_is_not(yearly, rows):
-    yearly.replace(rows((1, 1, "a"), (1, 2, "a")), 1, 2)
-    superseded = yearly.stage(rows((2, 2, "a")), 2)
-    yearly.publish(superseded)
-    overtaken = yearly.stage(rows((3, 2, "a")), 2)
-    yearly.replace(rows((4, 2, "a")), 2)
-    yearly.stage(rows((5, 3, "a")), 3)
-    expected = [f"{yearly.path}/{load.name}" for load in (superseded, overtaken)]
-    assert yearly.obsolete_folders() == expected
-
-
 def test_labels_and_upserts_need_a_key(spark, folder, rows):
     with pytest.raises(ValueError, match="primary key"):
         TableSpec("labelled", SCHEMA, labels=YEARLY.labels)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from annals.errors import IntegrityError
 from annals.plans.films.corrections import REJECTED_CHANGES
 from annals.plans.films.model import summarized
 from annals.plans.films.sql import INVALID_CHANGES
@@ -68,7 +70,6 @@ def assert_final(job, data_dir):
         assert_matches_sql(Table(job.spark, job.folder, spec).read(), data_dir, expected)
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("job_type", FINAL_TABLES)
 def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, folder, monkeypatch, job_type
@@ -101,7 +102,29 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     assert_final(run(), awkward_dir)
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("job_type", FINAL_TABLES)
+def test_a_batch_rewrites_only_the_rows_that_it_touches(spark, small_dir, tmp_path, folder, job_type):
+    job, landing = new_job(job_type, spark, folder, small_dir), tmp_path / "landing"
+    few = 3.5 / pq.read_metadata(f"{small_dir}/{job.source}.parquet").num_rows
+    for first, last in [(few, 1), (0, few)]:
+        land(small_dir, job.source, landing, first, last)
+        job.catch_up(job.read_files(str(landing)))
+    assert [load.mode for load in job.table.loads()] == ["upsert", "upsert"]
+    most, rest = (spark.read.parquet(f"{job.table.path}/{load.name}") for load in job.table.loads())
+    assert 0 < rest.count() < most.count() / 4
+    assert_final(job, small_dir)
+
+
+@pytest.mark.parametrize("job_type", [films.ActorHistory, films.LoadLateness, basketball.TeamForm])
+def test_a_job_that_lost_its_checkpoint_is_refused(spark, small_dir, tmp_path, folder, job_type):
+    job, landing = job_type(spark, folder), tmp_path / "landing"
+    land(small_dir, job.source, landing, 0, 0.5)
+    job.catch_up(job.read_files(str(landing)))
+    restored = copytree(folder, tmp_path / "restored", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(IntegrityError, match="is missing"):
+        job_type(spark, str(restored)).catch_up(job.read_files(str(landing)))
+
+
 def test_the_history_is_right_after_every_batch(spark, small_dir, tmp_path, folder):
     job, landing = films.ActorHistory(spark, folder), tmp_path / "actor_films.parquet"
     arrived = sql.STREAM_ACTORS_SCD.replace("actor_films", f"'{landing}/*.parquet'")
