@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from annals.sources.csv import read_csv_by_header
-from annals.sources.inputs import SCHEMAS, input_path
+from annals.errors import IntegrityError
+from annals.operators.joins import union_all
+from annals.runtime.concurrency import run_together
+from annals.sources.csv import LineBreaks, read_csv_by_header
+from annals.sources.files import child_names
+from annals.sources.inputs import SCHEMAS, input_path, read_input
 
 # The columns that the film warehouse and the league report need. A file may lack the others.
 REQUIRED_COLUMNS = {
@@ -25,14 +32,75 @@ REQUIRED_COLUMNS = {
     "player_seasons": ("player_name", "season"),
     "players_scd": ("player_name", "start_season", "end_season"),
 }
+LEAGUE_TABLES = ("players", "players_scd", "player_seasons", "games", "game_details", "teams")
+
+# Each value adds its number modulo this prime to a control sum, which therefore cannot overflow.
+CONTROL_MODULUS = 1_000_003
+_CONTROL_NUMBERS = {
+    "string": "length({0})",
+    "date": "unix_date({0})",
+    "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {0})",
+}
 
 
-def import_csv(spark: SparkSession, table: str, csv_path: str, data_dir: str) -> None:
+def import_csv(
+    spark: SparkSession,
+    table: str,
+    csv_path: str,
+    data_dir: str,
+    line_breaks: LineBreaks = LineBreaks.NONE,
+) -> None:
     """Store CSV files with a header as an input table, which must not exist yet.
 
     Any unreadable record fails the import. Rows without a ``loaded_at`` count as arriving now.
     """
-    rows = read_csv_by_header(spark, csv_path, SCHEMAS[table], REQUIRED_COLUMNS[table])
+    rows = read_csv_by_header(spark, csv_path, SCHEMAS[table], REQUIRED_COLUMNS[table], line_breaks)
     if "loaded_at" in rows.columns:
         rows = rows.withColumn("loaded_at", F.coalesce("loaded_at", F.localtimestamp()))
     rows.write.parquet(input_path(data_dir, table))
+
+
+def import_league(
+    spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: LineBreaks = LineBreaks.NONE
+) -> DataFrame:
+    """Make an input folder of the six basketball tables, and return their ``control_totals``.
+
+    ``csv_dir`` holds each as ``<name>.csv``, one file or a folder of files, with all its declared
+    columns. Every header is checked before anything is written. A table that is already finished
+    is kept, so a rerun changes nothing and a restart does the rest.
+    """
+    delivered = child_names(spark, csv_dir)
+    if absent := [name for name in LEAGUE_TABLES if f"{name}.csv" not in delivered]:
+        raise IntegrityError(f"{csv_dir} lacks the tables {absent}")
+    writes = []
+    for name in LEAGUE_TABLES:
+        columns, path = StructType.fromDDL(SCHEMAS[name]).names, input_path(data_dir, name)
+        rows = read_csv_by_header(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], columns, line_breaks)
+        stored = child_names(spark, path)
+        if "_SUCCESS" in stored:
+            continue
+        if any(not child.startswith("_") for child in stored):
+            raise IntegrityError(f"{path} holds files of an unfinished or foreign table")
+        writes.append(partial(rows.write.parquet, path, mode="append"))
+    run_together(spark, *writes)
+    return union_all(
+        control_totals(read_input(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in LEAGUE_TABLES
+    )
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Per column: its rows, nulls, distinct values and ``control_sum``, to compare with the sender.
+
+    A value's number is itself, a text's length, or the days or microseconds since 1970.
+    """
+
+    def totals(name: str, kind: str) -> str:
+        number = _CONTROL_NUMBERS.get(kind, "bigint({0})").format(name)
+        return f"""struct(
+            '{name}' AS column_name, count(*) AS row_count, count_if({name} IS NULL) AS null_count,
+            count(DISTINCT {name}) AS distinct_count,
+            coalesce(sum(pmod({number}, {CONTROL_MODULUS})), 0) AS control_sum)"""
+
+    columns = F.array(*[F.expr(totals(name, kind)) for name, kind in rows.dtypes])
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

@@ -7,10 +7,19 @@ kept, and an empty field is null whereas ``""`` is the empty text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from annals.errors import IntegrityError
 from annals.sources.files import child_names
@@ -24,14 +33,37 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_BREAK_ESCAPES = {"\n": r"\n", "\r": r"\r"}
+# A cast alone would take a bare year, or a date with anything after it.
+_SPELLINGS = {
+    "date": r"\A *\d{4}-\d\d-\d\d([ T]00:00:00(\.0+)?)? *\z",
+    "timestamp_ntz": r"\A *\d{4}-\d\d-\d\d",
+}
+
+
+class LineBreaks(Enum):
+    """How a file holds line breaks within its texts."""
 
+    # There are none, so a file of any size is read by many tasks.
+    NONE = "none"
+    # They are written \n and \r, and a backslash is doubled. Such a file is split too.
+    ESCAPED = "escaped"
+    # They stand within quotes. Records then span lines, and each file is read by one task.
+    QUOTED = "quoted"
 
-def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
+
+def write_csv(
+    rows: DataFrame, folder: str, compression: str = "none", escape_breaks: bool = False
+) -> None:
     """Write one file with a header per partition into ``folder``, which must not exist.
 
-    The names of the files follow the order of the partitions.
+    The names of the files follow the order of the partitions. Line breaks within texts are
+    ``LineBreaks.QUOTED``, or with ``escape_breaks`` ``LineBreaks.ESCAPED``.
     """
     flat = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if _is_nested(f)})
+    if escape_breaks:
+        texts = [name for name, kind in flat.dtypes if kind == "string"]
+        flat = flat.withColumns({name: _escaped(_column(name)) for name in texts})
     flat.write.options(**_DIALECT, lineSep="\n", compression=compression).csv(folder)
 
 
@@ -51,50 +83,115 @@ def export_once(rows: DataFrame, folder: str, name: str) -> str:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header or record that does not fit the DDL fails the job.
+    """Read what ``write_csv`` wrote by default. A header or record that does not fit fails the job.
 
-    Records may span lines, so each file is read by one task.
+    That holds for every field, also those that the caller does not select. Records may span lines,
+    so each file, being one task's output, is read by one task.
     """
     fields = StructType.fromDDL(schema)
-    flat = StructType([StructField(f.name, StringType()) if _is_nested(f) else f for f in fields])
-    # Spark reads any text equal to nullValue as null. Left at its default, that includes "".
-    never_in_data = uuid.uuid4().hex
-    rows = _strict_reader(spark).csv(folder, flat, lineSep="\n", nullValue=never_in_data)
-    strictly = {"mode": "FAILFAST"}
-    return rows.withColumns(
-        {f.name: F.from_json(f.name, f.dataType, strictly) for f in fields if _is_nested(f)}
-    )
+    nested = [field for field in fields if _is_nested(field)]
+    flat = StructType([StructField(f.name, StringType()) if f in nested else f for f in fields])
+    rows = _strict_reader(spark, LineBreaks.QUOTED).csv(folder, flat, lineSep="\n")
+    return _read_in_full(rows.withColumns({field.name: _from_json(field) for field in nested}))
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: str, required: tuple[str, ...] = ()
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    required: Sequence[str] = (),
+    line_breaks: LineBreaks = LineBreaks.NONE,
 ) -> DataFrame:
     """Read files from elsewhere into a flat schema, finding its columns by name in any case.
 
     Further columns are dropped. A declared column that the header lacks is null, unless it is
-    ``required``, which raises ``IntegrityError``. A value of the wrong type fails the job.
+    ``required``. That raises ``IntegrityError`` at once, as do files whose headers differ. A record
+    with a value of the wrong type, or with too few or too many, fails the job.
     """
-    texts = _strict_reader(spark).csv(path)
-    header = {name.lower(): name for name in texts.columns}
+    if len(headers := _first_lines(spark, path).limit(2).collect()) != 1:
+        raise IntegrityError(f"{path} has {'several different headers' if headers else 'no header'}")
+    texts = _read_in_full(_strict_reader(spark, line_breaks).csv(path))
+    header = {name.lower(): _column(name) for name in texts.columns}
     if missing := [name for name in required if name not in header]:
         raise IntegrityError(f"{path} lacks the columns {missing}")
+    absent = F.lit(None).cast("string")
+    fields = StructType.fromDDL(schema)
+    typed = [_typed(header.get(f.name, absent), f, line_breaks).alias(f.name) for f in fields]
+    return texts.select(typed)
+
+
+def _strict_reader(spark: SparkSession, line_breaks: LineBreaks) -> DataFrameReader:
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=line_breaks is LineBreaks.QUOTED,
+        enforceSchema=False,
+        enableDateTimeParsingFallback=False,
+        mode="FAILFAST",
+        # Spark reads any text equal to this as null. Left at its default, that includes "".
+        nullValue=uuid.uuid4().hex,
+    )
+
+
+def _read_in_full(rows: DataFrame) -> DataFrame:
+    """The same rows behind a filter that needs every column, so that none goes unparsed."""
+    nulls = sum(_column(name).isNull().cast("int") for name in rows.columns)
+    return rows.where(nulls >= 0)
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct first lines of the files. Only the first block of each is read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
+    return numbered.groupBy("file_path").agg(F.min_by("value", "n")).drop("file_path").distinct()
+
+
+def _from_json(field: StructField) -> Column:
+    """A nested value. Spark would skip an entry's unknown keys, so those are looked for here."""
+    value = F.from_json(field.name, field.dataType, {"mode": "FAILFAST"})
+    entry = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
+    if not isinstance(entry, StructType):
+        return value
+    entries = F.from_json(field.name, "array<map<string, string>>")
+    if entry is field.dataType:
+        entries = F.array(F.from_json(field.name, "map<string, string>"))
+    keys = F.flatten(F.transform(F.array_compact(entries), lambda found: F.map_keys(found)))
+    fits = F.isnull(field.name) | (F.size(F.array_except(keys, F.lit(entry.names))) == 0)
+    return F.when(fits, value).otherwise(F.raise_error(f"{field.name} does not fit its schema"))
+
+
+def _typed(text: Column, field: StructField, line_breaks: LineBreaks) -> Column:
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return _unescaped(text) if line_breaks is LineBreaks.ESCAPED else text
+    if isinstance(kind, IntegralType):
+        # Many tools write a column of integers as 12.0 once it has a missing value.
+        value = F.regexp_replace(text, r"\.0+$", "").try_cast(kind)
+    else:
+        value = text.try_cast(kind)
+    if spelling := _SPELLINGS.get(kind.simpleString()):
+        value = F.when(text.rlike(spelling), value)
+    failure = F.raise_error(F.format_string(f"{field.name} '%s' is no {kind.simpleString()}", text))
+    return F.when((text != "") & value.isNull(), failure).otherwise(value)
+
+
+def _escaped(text: Column) -> Column:
+    for plain, escape in {"\\": "\\\\", **_BREAK_ESCAPES}.items():
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    return text
+
 
-    def typed(field: StructField) -> Column:
-        if field.name not in header:
-            return F.lit(None).cast(field.dataType)
-        text, type_name = texts[header[field.name]], field.dataType.simpleString()
-        if isinstance(field.dataType, IntegralType):
-            # Many tools write a column of integers as 12.0 once it has a missing value.
-            text = F.regexp_replace(text, r"\.0+$", "")
-        value = text.try_cast(field.dataType)
-        failure = F.raise_error(F.format_string(f"{field.name} '%s' is no {type_name}", text))
-        return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)
+def _unescaped(text: Column) -> Column:
+    def with_breaks(piece: Column) -> Column:
+        for plain, escape in _BREAK_ESCAPES.items():
+            piece = F.replace(piece, F.lit(escape), F.lit(plain))
+        return piece
 
-    return texts.select([typed(field).alias(field.name) for field in StructType.fromDDL(schema)])
+    pieces = F.transform(F.split(text, r"\\\\"), with_breaks)
+    return F.when(text.contains("\\"), F.array_join(pieces, "\\")).otherwise(text)
 
 
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def _is_nested(field: StructField) -> bool:
