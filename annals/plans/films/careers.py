@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.operators.cumulative import period_compress
-from annals.plans.films.model import CAREERS, in_scope, read_credits
+from annals.plans.films.model import CAREERS, FIRST_YEAR, LAST_YEAR, in_scope, read_credits
 
 
-def actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_career_summary(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per actor: the career's span and breaks, the best film and the vote-weighted rating.
 
     The best film has the highest rating, then the most votes, then the smallest id.
     """
-    credits = in_scope(read_credits(spark, data_dir)).selectExpr(
+    credits = in_scope(read_credits(spark, data_dir), first_year, last_year).selectExpr(
         "*",
         "struct(-rating, votes IS NULL, -bigint(votes), film_id) AS rank",
         "if(rating IS NOT NULL AND votes > 0, votes, NULL) AS weight",
@@ -42,12 +44,14 @@ def actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def film_cast_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_cast_prior_class(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per film and year: its cast by the class held the year before, its debuts and comebacks.
 
     A film's own rating never enters its row, so the counts can serve to predict that rating.
     """
-    credits = in_scope(read_credits(spark, data_dir))
+    credits = in_scope(read_credits(spark, data_dir), first_year, last_year)
     career = Window.partitionBy("actorid").orderBy("year")
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)
     standing = period_compress(credits, CAREERS.without_items()).select(

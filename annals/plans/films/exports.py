@@ -9,7 +9,15 @@ from pyspark.sql.types import StructType
 from annals.functions.labels import checked_label
 from annals.functions.lists import total
 from annals.operators.numbering import sorted_and_numbered
-from annals.plans.films.model import ACTORS, QUALITY, actor_snapshot, actor_versions, read_credits
+from annals.plans.films.model import (
+    ACTORS,
+    FIRST_YEAR,
+    LAST_YEAR,
+    QUALITY,
+    actor_snapshot,
+    actor_versions,
+    read_credits,
+)
 from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.csv import read_csv, write_csv
 
@@ -38,13 +46,15 @@ def export_history(versions: DataFrame, folder: str) -> None:
     write_csv(sorted_and_numbered(rows, ["actorid", "start_year"], "row_no"), folder)
 
 
-def actors_compressed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_compressed_export(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Export the latest snapshot and describe each actor from the exported files.
 
     The counts of null titles and of title characters show that the lists came back whole.
     """
     folder = scratch_folder(spark, "actors-export")
-    export_snapshot(actor_snapshot(read_credits(spark, data_dir)), folder)
+    export_snapshot(actor_snapshot(read_credits(spark, data_dir), last_year, first_year), folder)
     return import_snapshot(spark, folder).select(
         "actorid",
         "actor",
@@ -57,9 +67,11 @@ def actors_compressed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def actors_scd_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_scd_ordered_export(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Export the actor history in one total order and return it as read back."""
     folder = scratch_folder(spark, "history-export")
-    versions = actor_versions(read_credits(spark, data_dir)).drop("actor")
+    versions = actor_versions(read_credits(spark, data_dir), last_year, first_year).drop("actor")
     export_history(materialize(versions, "versions"), folder)
     return read_csv(spark, folder, HISTORY_EXPORT_SCHEMA)

@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 
 from annals.operators.markov import project_population
 from annals.operators.scd import scd2_expand
-from annals.plans.films.model import LAST_YEAR, VERSIONS, actor_spans, actor_versions, read_credits
+from annals.plans.films.model import (
+    FIRST_YEAR,
+    LAST_YEAR,
+    VERSIONS,
+    actor_spans,
+    actor_versions,
+    read_credits,
+)
 
 STATE = VERSIONS.tracked
 
 
-def quality_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_class_census(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per year and state: its actors, those who entered or debuted, and the mean years held."""
-    versions = actor_versions(read_credits(spark, data_dir))
+    versions = actor_versions(read_credits(spark, data_dir), last_year, first_year)
     is_first = F.lag("start_year").over(VERSIONS.in_order).isNull()
     # Versions with the same state and bounds are counted together before years are expanded.
     alike = versions.withColumn("is_first", is_first).groupBy(*STATE, "start_year", "end_year")
@@ -31,9 +40,11 @@ def quality_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_class_transitions(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per pair of states: the moves between them, their share, and the years spent before."""
-    exits = _exits(actor_versions(read_credits(spark, data_dir)))
+    exits = _exits(actor_versions(read_credits(spark, data_dir), last_year, first_year))
     return exits.where("target IS NOT NULL").selectExpr(
         "source.quality_class AS from_class",
         "source.is_active AS from_active",
@@ -46,11 +57,17 @@ def quality_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_class_forecast(spark: SparkSession, data_dir: str, years_ahead: int = 10) -> DataFrame:
+def quality_class_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    years_ahead: int = 10,
+) -> DataFrame:
     """The expected actors per state in each coming year, as a Markov chain without newcomers."""
     # A span of n years makes n - 1 yearly steps that stay. It then makes one to the span after
     # it, or else is part of the present population.
-    chain = _exits(actor_spans(read_credits(spark, data_dir))).selectExpr(
+    chain = _exits(actor_spans(read_credits(spark, data_dir), last_year, first_year)).selectExpr(
         "source",
         """inline(array(
             (source AS target, years - spans AS steps, if(target IS NULL, spans, 0) AS members),
@@ -58,7 +75,7 @@ def quality_class_forecast(spark: SparkSession, data_dir: str, years_ahead: int
     )
     forecast = project_population(chain.where("target IS NOT NULL"), years_ahead)
     return forecast.selectExpr(
-        f"{LAST_YEAR} + ahead AS forecast_year", "state.*", "expected AS expected_actors"
+        f"{last_year:d} + ahead AS forecast_year", "state.*", "expected AS expected_actors"
     )
 
 

@@ -23,11 +23,13 @@ COUNTED_STATES = {
 }
 
 
-def player_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_growth_accounting(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_SEASON, last_year: int = LAST_SEASON
+) -> DataFrame:
     """Per season: the players in each state, the active ones, and the share retained."""
     players = read_input(spark, data_dir, "players")
     state = F.col(RETIREMENT.state)
-    ledger = state_backfill(players, RETIREMENT, FIRST_SEASON, LAST_SEASON)
+    ledger = state_backfill(players, RETIREMENT, first_year, last_year)
     years = ledger.groupBy("year").agg(
         *[F.count_if(state == label).alias(name) for name, label in COUNTED_STATES.items()],
         F.expr("count_if(last_active_year = year) AS active"),
@@ -36,12 +38,14 @@ def player_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.withColumn("retention", F.try_divide("continued", active_before))
 
 
-def player_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_cohort_retention(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_SEASON, last_year: int = LAST_SEASON
+) -> DataFrame:
     """Per debut season and later season: who is active, and who has never missed one."""
-    followed = _careers(spark, data_dir).selectExpr(
+    followed = _careers(spark, data_dir, first_year, last_year).selectExpr(
         "active_in",
         "active_in[0] AS cohort_year",
-        f"posexplode(sequence(active_in[0], {LAST_SEASON})) AS (years_since, season)",
+        f"posexplode(sequence(active_in[0], {last_year:d})) AS (years_since, season)",
     )
     cohorts = followed.groupBy("cohort_year", "years_since").agg(
         F.expr("count(*) AS cohort_size"),
@@ -52,16 +56,18 @@ def player_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.selectExpr("*", "active / cohort_size AS retention")
 
 
-def player_career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_career_survival(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_SEASON, last_year: int = LAST_SEASON
+) -> DataFrame:
     """The Kaplan-Meier curve of career lengths, breaks included.
 
     Careers that reach the last season are censored. Those that were already running in the first
     season are left out, because their start is unknown.
     """
-    careers = _careers(spark, data_dir).where(f"array_min(active_in) > {FIRST_SEASON}")
-    lengths = careers.groupBy(
+    careers = _careers(spark, data_dir, first_year, last_year)
+    lengths = careers.where(F.array_min("active_in") > first_year).groupBy(
         F.expr("array_max(active_in) - array_min(active_in) + 1 AS length"),
-        F.expr(f"array_max(active_in) < {LAST_SEASON} AS is_over"),
+        F.expr(f"array_max(active_in) < {last_year:d} AS is_over"),
     ).agg(F.expr("count(*) AS careers"))
     lived = lengths.selectExpr("*", "explode(sequence(1, length)) AS seasons")
     table = lived.groupBy("seasons").agg(
@@ -73,12 +79,14 @@ def player_career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("survival", F.product(surviving).over(Window.orderBy("seasons")))
 
 
-def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_comebacks(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_SEASON, last_year: int = LAST_SEASON
+) -> DataFrame:
     """Every return from retirement: the seasons missed, and those played before and from then on.
 
     These are the ledger's 'Returned from Retirement' rows, described by the break that they end.
     """
-    seasons = _careers(spark, data_dir).selectExpr(
+    seasons = _careers(spark, data_dir, first_year, last_year).selectExpr(
         "player_name", "active_in", "posexplode(active_in) AS (seasons_before, season)"
     )
     return seasons.selectExpr(
@@ -90,7 +98,7 @@ def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("seasons_missed > 0")
 
 
-def _careers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _careers(spark: SparkSession, data_dir: str, first_year: int, last_year: int) -> DataFrame:
     """Each name that was ever active, with its active seasons in order as ``active_in``."""
     active = read_input(spark, data_dir, "players").where("is_active")
-    return activity_summary(active, RETIREMENT, FIRST_SEASON, LAST_SEASON)
+    return activity_summary(active, RETIREMENT, first_year, last_year)
