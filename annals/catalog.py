@@ -7,15 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.plans.films import careers as film_careers
-from annals.plans.films import corrections, costars, exports, history, snapshots, trends
+from annals.plans.films import bitemporal, corrections, costars, exports, history
+from annals.plans.films import snapshots, star, trends
 from annals.plans.films import estimates as film_estimates
 from annals.plans.games import box_scores, form, leaders, report, scoring, standings, totals
 from annals.plans.games import careers as game_careers
 from annals.plans.games import estimates as game_estimates
-from annals.plans.intake import feeds
+from annals.plans.intake import feeds, rollover
 from annals.plans.models import actor_class, home_win, retirement, styles
 from annals.plans.players import cohorts, contracts, ledger, rosters, status_history
 from annals.plans.quality import audits
+from annals.plans.reports import publication
 from annals.plans.retail import engagement, tiers
 from annals.streaming import basketball as live_basketball
 from annals.streaming import films as live_films
@@ -34,12 +36,16 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         snapshots.film_warehouse_run,
         history.actor_change_runs,
         history.actors_scd_backfill,
+        history.actors_scd_from_snapshots,
         history.actors_scd_increment,
         history.actors_scd_change_feed,
         history.actors_scd_delta,
         exports.actors_compressed_export,
         exports.actors_scd_ordered_export,
         corrections.actor_films_merge_changes,
+        corrections.film_corrections_run,
+        star.film_star_schema_load,
+        bitemporal.actors_bitemporal_history,
     ),
     "Film analysis": (
         film_careers.actor_career_summary,
@@ -47,6 +53,7 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         trends.quality_class_census,
         trends.quality_class_transitions,
         trends.quality_class_forecast,
+        publication.history_reports_run,
         costars.costar_components,
         costars.costar_distance,
         film_estimates.approx_cumulative_actors,
@@ -66,6 +73,7 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         contracts.players_scd_repair,
         contracts.players_scd_as_of,
         contracts.points_by_contract,
+        contracts.player_career_timeline,
         rosters.roster_turnover,
         rosters.player_name_linkage,
     ),
@@ -104,6 +112,7 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         feeds.game_details_csv_load,
         feeds.players_csv_load,
         feeds.games_csv_upsert,
+        rollover.season_rollover_run,
         audits.key_violations,
         audits.domain_violations,
         audits.orphan_references,

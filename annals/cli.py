@@ -12,23 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.catalog import BY_SUBJECT, QUERIES, STREAM_JOBS
 from annals.errors import IntegrityError
-from annals.plans.films.corrections import CreditStore
-from annals.plans.films.model import FIRST_YEAR, read_credits
-from annals.plans.films.warehouse import FilmWarehouse, run_film_warehouse
+from annals.plans.films.corrections import CreditStore, correct_warehouse, start_warehouse
+from annals.plans.films.model import FIRST_YEAR, LAST_YEAR, read_credits
+from annals.plans.films.star import FilmStar
+from annals.plans.films.warehouse import FilmWarehouse, rebuild_history, run_film_warehouse
 from annals.plans.games.model import POINTS_THRESHOLD, STRETCH_GAMES, read_box_scores
 from annals.plans.games.report import ReportOptions, run_league_report
 from annals.plans.games.totals import RunningTotals
 from annals.plans.intake.feeds import FEEDS, load_feed, store_games, upsert_games
-from annals.plans.intake.tables import REQUIRED_COLUMNS, import_csv
+from annals.plans.intake.rollover import LeagueWarehouse
+from annals.plans.intake.tables import REQUIRED_COLUMNS, import_csv, import_league
 from annals.plans.models.actor_class import run_rating_model
 from annals.plans.models.home_win import run_home_win_model
 from annals.plans.models.retirement import run_retirement_model
 from annals.plans.models.styles import run_style_model
 from annals.plans.players.ledger import catch_up_ledger
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
+from annals.plans.reports.publication import publish_reports
 from annals.runtime.session import build_session
-from annals.sources.csv import write_csv
+from annals.sources.csv import LineBreaks, write_csv
 from annals.sources.inputs import check_inputs, loaded_since, read_input
+from annals.sources.tables import Table
 from annals.views import register_views, stored_tables
 
 log = logging.getLogger(__name__)
@@ -61,7 +65,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
     """Store CSV files with a header as a table of an input folder."""
-    import_csv(spark, args.table, args.csv_path, args.input_dir)
+    import_csv(spark, args.table, args.csv_path, args.input_dir, LineBreaks(args.line_breaks))
+
+
+def _import_league(spark: SparkSession, args: Namespace) -> None:
+    """Make an input folder of the six basketball tables' CSV files, and give control totals."""
+    _deliver(import_league(spark, args.csv_dir, args.input_dir, LineBreaks(args.line_breaks)), args)
 
 
 def _film_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -70,6 +79,25 @@ def _film_warehouse(spark: SparkSession, args: Namespace) -> None:
     run_film_warehouse(spark, args.input_dir, args.output_dir, args.target_year, **options)
 
 
+def _rebuild_history(spark: SparkSession, args: Namespace) -> None:
+    """Store the actor history as of a year from the stored snapshots alone."""
+    actors = FilmWarehouse(spark, args.output_dir, lean=args.lean).actors
+    rebuild_history(actors, args.output_dir, args.as_of)
+
+
+def _film_star(spark: SparkSession, args: Namespace) -> None:
+    """Bring the star schema of credits, films and actor versions up to a year."""
+    check_inputs(spark, args.input_dir, "actor_films")
+    credits = read_credits(spark, args.input_dir)
+    FilmStar(spark, args.output_dir).catch_up(credits, args.target_year, args.first_year)
+
+
+def _history_reports(spark: SparkSession, args: Namespace) -> None:
+    """Store the eight film and player history reports, and give their control totals."""
+    years = tuple(args.film_years), tuple(args.player_years)
+    _deliver(publish_reports(spark, args.input_dir, args.output_dir, *years), args)
+
+
 def _restate_films(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored snapshots and history for credits that arrived late."""
     check_inputs(spark, args.input_dir, "actor_films")
@@ -95,7 +123,13 @@ def _correct_credits(spark: SparkSession, args: Namespace) -> None:
     store = CreditStore(spark, args.output_dir)
     if not store.credits.loads():
         store.initialize(read_input(spark, args.input_dir, "actor_films"))
-    store.apply(read_input(spark, args.input_dir, "actor_film_changes"))
+    changes = read_input(spark, args.input_dir, "actor_film_changes")
+    if args.warehouse_year is None:
+        store.apply(changes)
+    else:
+        warehouse = FilmWarehouse(spark, args.output_dir, args.first_year, args.lean)
+        start_warehouse(store, warehouse, args.warehouse_year)
+        log.info("restated %d actors", correct_warehouse(store, warehouse, changes).count())
 
 
 def _player_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +160,14 @@ def _upsert_games(spark: SparkSession, args: Namespace) -> None:
     upsert_games(read_input(spark, args.input_dir, "csv_lines"), args.output_dir)
 
 
+def _roll_over(spark: SparkSession, args: Namespace) -> None:
+    """Apply a season's delivery to the stored league, storing that first if new."""
+    check_inputs(spark, args.input_dir, "csv_lines")
+    league = LeagueWarehouse(spark, args.output_dir)
+    league.initialize(args.input_dir, args.season - 1)
+    _deliver(league.roll_over(read_input(spark, args.input_dir, "csv_lines"), args.season), args)
+
+
 def _add_totals(spark: SparkSession, args: Namespace) -> None:
     """Add the box scores of an input folder to the running totals, once per tag."""
     check_inputs(spark, args.input_dir, "game_details", "games")
@@ -169,11 +211,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of superseded and abandoned loads, which may be removed."""
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write each keyed table as one load, and print the folders that may then be removed."""
     for table in stored_tables(spark, args.output_dir).values():
-        for folder in table.obsolete_folders():
-            print(folder)
+        if isinstance(table, Table):
+            for folder in table.compact():
+                print(folder)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -243,8 +286,19 @@ def build_parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result; else its top is shown")
     result.add_argument("--format", choices=("parquet", "csv", "csv.gz"), default="parquet")
+    dialect = ArgumentParser(add_help=False)
+    dialect.add_argument(
+        "--line-breaks",
+        choices=[kind.value for kind in LineBreaks],
+        default=LineBreaks.NONE.value,
+        help="how texts hold line breaks; with 'quoted', a file cannot be split over tasks",
+    )
+
+    job = command("import-league", _import_league, dialect, result)
+    job.add_argument("csv_dir")
+    job.add_argument("input_dir")
 
-    job = command("import-csv", _import_csv)
+    job = command("import-csv", _import_csv, dialect)
     job.add_argument("table", choices=REQUIRED_COLUMNS)
     job.add_argument("csv_path")
     job.add_argument("input_dir")
@@ -257,7 +311,23 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--late-from", required=True, help="the earliest loaded_at of a late credit")
 
     command("verify-films", _verify_films, folders, warehouse)
-    command("correct-credits", _correct_credits, folders)
+
+    job = command("rebuild-history", _rebuild_history)
+    job.add_argument("output_dir")
+    job.add_argument("--as-of", type=int, required=True)
+    job.add_argument("--lean", action="store_true", help="read the snapshots without film lists")
+
+    job = command("correct-credits", _correct_credits, folders, warehouse)
+    job.add_argument("--warehouse-year", type=int, help="also keep snapshots and history to this year")
+
+    job = command("film-star", _film_star, folders)
+    job.add_argument("--target-year", type=int, required=True)
+    job.add_argument("--first-year", type=int, default=FIRST_YEAR)
+
+    job = command("history-reports", _history_reports, folders, result)
+    years = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
+    job.add_argument("--film-years", **years, default=(FIRST_YEAR, LAST_YEAR))
+    job.add_argument("--player-years", **years, default=(FIRST_SEASON, LAST_SEASON))
 
     job = command("player-ledger", _player_ledger, folders)
     job.add_argument("--target-year", type=int, required=True)
@@ -275,6 +345,9 @@ def build_parser() -> ArgumentParser:
 
     command("upsert-games", _upsert_games, folders)
 
+    job = command("roll-over", _roll_over, folders, result)
+    job.add_argument("--season", type=int, required=True)
+
     job = command("add-totals", _add_totals, folders)
     job.add_argument("--tag", required=True, help="names the delivery, such as 2023-01-15")
 
@@ -299,5 +372,5 @@ def build_parser() -> ArgumentParser:
     job.add_argument("statement")
     job.add_argument("folders", nargs="+")
 
-    command("obsolete", _obsolete).add_argument("output_dir")
+    command("compact", _compact).add_argument("output_dir")
     return parser

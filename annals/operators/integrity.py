@@ -56,6 +56,27 @@ def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
     return signed.groupBy(columns).agg(F.expr("sum(surplus) AS surplus")).where("surplus <> 0")
 
 
+def changed_rows(
+    before: DataFrame, after: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The keys whose ``values`` differ between two states of a table, null equalling null.
+
+    Gives ``change_kind`` ('inserted', 'deleted' or 'updated') and each value as ``old_*`` and
+    ``new_*``. The key must be unique on both sides.
+    """
+
+    def side(rows: DataFrame, age: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(age))
+
+    kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    pairs = side(before, "old").join(side(after, "new"), "key", "full")
+    return pairs.where("NOT old <=> new").selectExpr(
+        "key.*",
+        f"{kind} AS change_kind",
+        *[f"{age}.{name} AS {age}_{name}" for name in values for age in ("old", "new")],
+    )
+
+
 def require_labels(rows: DataFrame, labels: Mapping[str, Sequence[object]], table: str) -> None:
     """Raise ``IntegrityError``, naming the value, if a column holds one outside its labels."""
     if found := domain_violations(rows, labels).orderBy("column_name", "bad_value").first():

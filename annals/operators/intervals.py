@@ -7,11 +7,12 @@ reduced to distinct bounds before any per-entity work, which the calendar then b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.functions.conditions import all_present
+from annals.functions.conditions import all_of, all_present
 from annals.operators.latest import latest_per_key
 from annals.operators.scd import Versioning, merge_adjacent
 
@@ -90,6 +91,39 @@ def resolve_overlaps(history: DataFrame, spec: Versioning, precedence: Sequence[
     return merge_adjacent(ruled, spec)
 
 
+def combine_histories(spec: Versioning, **histories: DataFrame) -> DataFrame:
+    """Spans that are cut wherever any of several histories changes, and that some history covers.
+
+    Each history is free of overlaps and has the key, the bounds and its values. Those come back as
+    a struct under the history's name, which is null where it has a gap.
+    """
+    start, end = F.col(spec.start).cast("bigint"), F.col(spec.end).cast("bigint")
+    edges = []
+    for name, history in histories.items():
+        values = F.struct(*history.drop(*spec.key, spec.start, spec.end).columns)
+        # Where one version opens as another closes, the greater struct is the one with values.
+        holding = F.struct(F.when(F.col("_edge") == start, values).alias("values"))
+        both_ends = history.withColumn("_edge", F.explode(F.array(start, end + 1)))
+        edges.append(both_ends.select(*spec.key, "_edge", holding.alias(name)))
+    all_edges = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), edges)
+    cuts = all_edges.groupBy(*spec.key, "_edge").agg(*[F.max(name).alias(name) for name in histories])
+
+    in_order = Window.partitionBy(*spec.key).orderBy("_edge")
+    spans = cuts.withColumns(
+        {
+            "_until": F.lead("_edge").over(in_order) - 1,
+            **{name: F.last(name, ignorenulls=True).over(in_order)["values"] for name in histories},
+        }
+    )
+    period_type = next(iter(histories.values())).schema[spec.start].dataType
+    return spans.where(~all_of(map(F.isnull, histories))).select(
+        *spec.key,
+        F.col("_edge").cast(period_type).alias(spec.start),
+        F.col("_until").cast(period_type).alias(spec.end),
+        *histories,
+    )
+
+
 def join_version_in_force(facts: DataFrame, history: DataFrame, spec: Versioning) -> DataFrame:
     """Add to each fact the version that covers its period, or nulls.
 

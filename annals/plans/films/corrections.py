@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.conditions import all_present
+from annals.operators.integrity import changed_rows
+from annals.operators.joins import matching
 from annals.operators.latest import latest_per_key
+from annals.plans.films.model import LAST_YEAR, VERSIONS, as_credits
+from annals.plans.films.warehouse import FilmWarehouse
 from annals.runtime.concurrency import run_together
-from annals.runtime.scratch import scratch_folder
+from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
@@ -20,7 +26,10 @@ OPERATIONS = ("upsert", "delete")
 # Each credit with its latest change, which is null until there is one. A deleted credit keeps its
 # row, so that an older upsert that is delivered afterwards cannot bring it back.
 CREDITS = TableSpec(
-    "credits", f"{SCHEMAS['actor_film_changes']}, is_initial boolean", upsert_key=CREDIT_KEY
+    "credits",
+    f"{SCHEMAS['actor_film_changes']}, is_initial boolean",
+    upsert_key=CREDIT_KEY,
+    bucket_by="actorid",
 )
 REJECTED_CHANGES = TableSpec("rejected_changes", SCHEMAS["actor_film_changes"])
 
@@ -68,13 +77,50 @@ class CreditStore:
             lambda: self.rejected.append_unseen(invalid, invalid.select("change_id")),
         )
 
-    def current(self) -> DataFrame:
-        """The credits that exist now. Their ``origin`` is 'kept', 'updated' or 'inserted'."""
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The credits that exist now, of all actors or of those ``among``.
+
+        Their ``origin`` is 'kept', 'updated' or 'inserted'.
+        """
         origin = "if(op IS NULL, 'kept', if(is_initial, 'updated', 'inserted'))"
-        existing = self.credits.read().where("op IS DISTINCT FROM 'delete'")
+        existing = self.credits.read(among).where("op IS DISTINCT FROM 'delete'")
         return existing.selectExpr(*CREDIT_KEY, *CREDIT_VALUES, f"{origin} AS origin")
 
 
+def start_warehouse(store: CreditStore, warehouse: FilmWarehouse, year: int) -> None:
+    """Backfill the snapshots and the history from the stored credits, unless they have ``year``."""
+    credits = as_credits(store.current())
+    loads = {warehouse.actors: warehouse.backfill, warehouse.history: warehouse.backfill_history}
+    due = [load for table, load in loads.items() if year not in table.periods()]
+    run_together(warehouse.spark, *[partial(load, credits, year) for load in due])
+
+
+def correct_warehouse(store: CreditStore, warehouse: FilmWarehouse, changes: DataFrame) -> DataFrame:
+    """Apply a feed to the stored credits, and restate the actors that it names. Returns those.
+
+    Their snapshots and versions then equal a rebuild; those of an actor without credits are gone.
+    No other actor's rows are written. After a stop, or twice over, the result is the same.
+    """
+    store.apply(changes)
+    named = materialize(changes.where(is_valid_change()).select("actorid").distinct(), "restated")
+    their_credits = materialize(as_credits(store.current(among=named)), "credits")
+    affected = named.withColumn("restated_from", F.lit(warehouse.first_year))
+    warehouse.restate_actors(their_credits, affected)
+    return named
+
+
+def film_corrections_run(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """Build the warehouse, carry the corrections through it, and list the versions that changed."""
+    folder = scratch_folder(spark, "films")
+    store, warehouse = CreditStore(spark, folder), FilmWarehouse(spark, folder)
+    store.initialize(read_input(spark, data_dir, "actor_films"))
+    start_warehouse(store, warehouse, year)
+    before = warehouse.history.read(year)
+    named = correct_warehouse(store, warehouse, read_input(spark, data_dir, "actor_film_changes"))
+    sides = [matching(history, named) for history in (before, warehouse.history.read(year))]
+    return changed_rows(*sides, ["actorid", "start_year"], ["end_year", *VERSIONS.tracked])
+
+
 def actor_films_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the credits, apply the feed of corrections, and return the credits that remain."""
     store = CreditStore(spark, scratch_folder(spark, "credits"))

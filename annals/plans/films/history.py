@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.operators.joins import union_all
@@ -10,13 +10,14 @@ from annals.operators.scd import (
     change_run_ids,
     scd2_change_feed,
     scd2_close_and_open,
+    scd2_copies,
     scd2_expand,
     scd2_extend_unchanged,
     scd2_new_keys,
     scd2_split,
 )
-from annals.plans.films.model import LAST_YEAR, VERSIONS, actor_spans, actor_versions, read_credits
-from annals.plans.films.warehouse import FilmWarehouse
+from annals.plans.films.model import FIRST_YEAR, LAST_YEAR, VERSIONS, actor_spans, read_credits
+from annals.plans.films.warehouse import FilmWarehouse, rebuild_history
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import materialize, scratch_folder
 
@@ -33,6 +34,21 @@ def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YE
     return warehouse.history.read(as_of)
 
 
+def actors_scd_from_snapshots(spark: SparkSession, data_dir: str, last_year: int = 2022) -> DataFrame:
+    """Store all snapshots, and from those alone the histories as of their last two years.
+
+    ``streak_identifier`` numbers an actor's versions within each history from 0.
+    """
+    folder = scratch_folder(spark, "films")
+    warehouse = FilmWarehouse(spark, folder)
+    warehouse.backfill(read_credits(spark, data_dir), last_year)
+    for as_of in (last_year - 1, last_year):
+        rebuild_history(warehouse.actors, folder, as_of)
+    in_order = Window.partitionBy("actorid", "current_year").orderBy("start_year")
+    number = (F.row_number().over(in_order) - 1).cast("bigint")
+    return warehouse.history.read().withColumn("streak_identifier", number)
+
+
 def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Merge a stored snapshot into the history stored the year before.
 
@@ -76,15 +92,19 @@ def actors_scd_delta(spark: SparkSession, data_dir: str, year: int = LAST_YEAR)
     )
 
 
-def actor_change_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_change_runs(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Every snapshot with the values of the year before, a change flag and its run's number."""
-    snapshots = scd2_expand(actor_spans(read_credits(spark, data_dir)), VERSIONS)
+    spans = actor_spans(read_credits(spark, data_dir), last_year, first_year)
+    snapshots = scd2_expand(spans, VERSIONS)
     runs = change_run_ids(snapshots.select("actorid", "current_year", *VERSIONS.tracked), VERSIONS)
     return runs.withColumnRenamed("run_id", "streak_identifier")
 
 
 def _merge_inputs(credits: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
     """The versions open in the year before, and the snapshot of ``year`` without its lists."""
-    open_versions, _ = scd2_split(actor_versions(credits, year - 1), VERSIONS, year - 1)
-    latest_spans = actor_spans(credits, year).where(F.col("end_year") == year)
+    spans = materialize(actor_spans(credits, year), "spans")
+    open_versions, _ = scd2_split(scd2_copies(spans, VERSIONS, [year - 1]), VERSIONS, year - 1)
+    latest_spans = spans.where(F.col("end_year") == year)
     return open_versions, latest_spans.withColumnRenamed("end_year", "current_year")

@@ -160,6 +160,82 @@ SELECT e.actorid, e.filmid, e.actor, e.film, e.year, e.votes, e.rating,
 FROM edits e LEFT JOIN base b USING (actorid, filmid) WHERE op = 'upsert'
 """
 
+_SNAPSHOTS_TO_2022 = WAREHOUSE.replace("range(1970, 2022)", "range(1970, 2023)")
+ACTORS_SCD_FROM_SNAPSHOTS = f"""
+SELECT *, row_number() OVER (PARTITION BY actorid, current_year ORDER BY start_year) - 1
+           AS streak_identifier
+FROM (
+    ({ACTORS_SCD_BACKFILL})
+    UNION ALL (WITH {_SNAPSHOTS_TO_2022} SELECT *, 2022 AS current_year FROM versions)
+)
+"""
+
+FILM_CORRECTIONS_RUN = f"""
+WITH no_changes AS (SELECT * FROM actor_film_changes WHERE false),
+starting AS (
+    WITH actor_film_changes AS (SELECT * FROM no_changes) SELECT * FROM ({ACTOR_FILMS_MERGE_CHANGES})
+),
+corrected AS ({ACTOR_FILMS_MERGE_CHANGES}),
+o AS (WITH actor_films AS (SELECT * FROM starting), {WAREHOUSE} SELECT * FROM versions),
+n AS (WITH actor_films AS (SELECT * FROM corrected), {WAREHOUSE} SELECT * FROM versions)
+SELECT actorid, start_year,
+       CASE WHEN o.end_year IS NULL THEN 'inserted' WHEN n.end_year IS NULL THEN 'deleted'
+            ELSE 'updated' END AS change_kind,
+       o.end_year AS old_end_year, n.end_year AS new_end_year,
+       o.quality_class AS old_quality_class, n.quality_class AS new_quality_class,
+       o.is_active AS old_is_active, n.is_active AS new_is_active
+FROM o FULL JOIN n USING (actorid, start_year)
+WHERE (o.end_year, o.quality_class, o.is_active)
+    IS DISTINCT FROM (n.end_year, n.quality_class, n.is_active)
+"""
+
+FILM_STAR_SCHEMA_LOAD = f"""
+WITH {WAREHOUSE},
+keyed AS (SELECT *, row_number() OVER (ORDER BY start_year, actorid) AS actor_key FROM versions),
+films AS (
+    SELECT filmid, row_number() OVER (ORDER BY min(year), filmid) AS film_key
+    FROM credits WHERE filmid IS NOT NULL GROUP BY filmid
+)
+SELECT actor_key, coalesce(film_key, 0) AS film_key, c.actorid, filmid, year, votes, rating,
+       quality_class, start_year, end_year
+FROM credits c
+LEFT JOIN films USING (filmid)
+JOIN keyed v ON v.actorid = c.actorid AND year BETWEEN start_year AND end_year
+"""
+
+# The whole history once for every year of knowledge, then runs by differences of row numbers.
+ACTORS_BITEMPORAL_HISTORY = f"""
+WITH known_years AS (
+    SELECT actorid, k, year, avg(rating::DOUBLE) AS mean
+    FROM actor_films JOIN range(1970, 2024) AS knowledge(k) ON greatest(year, year(loaded_at)) <= k
+    WHERE actorid IS NOT NULL AND year BETWEEN 1970 AND 2021 GROUP BY ALL
+),
+known_snapshots AS (
+    SELECT actorid, k, y, bool_or(year = y) AS is_active,
+           arg_max({_BAND.format("mean")}, year) FILTER (mean IS NOT NULL) AS quality_class
+    FROM (SELECT *, unnest(generate_series(year, least(k, 2021))) AS y FROM known_years)
+    GROUP BY ALL
+),
+believed AS (
+    SELECT actorid, k, quality_class, is_active, min(y)::INT AS start_year,
+           nullif(max(y), least(k, 2021))::INT AS end_year
+    FROM (
+        SELECT *, y - row_number() OVER (
+            PARTITION BY actorid, k, quality_class, is_active ORDER BY y) AS island
+        FROM known_snapshots
+    )
+    GROUP BY actorid, k, quality_class, is_active, island
+)
+SELECT actorid, start_year, end_year, quality_class, is_active,
+       min(k)::INT AS known_from, max(k)::INT AS known_to
+FROM (
+    SELECT *, k - row_number() OVER (
+        PARTITION BY actorid, start_year, end_year, quality_class, is_active ORDER BY k) AS island
+    FROM believed
+)
+GROUP BY actorid, start_year, end_year, quality_class, is_active, island
+"""
+
 QUALITY_CLASS_CENSUS = f"""
 WITH {WAREHOUSE},
 debuts AS (SELECT actorid, min(year) AS debut FROM credits GROUP BY actorid)

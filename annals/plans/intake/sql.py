@@ -1,5 +1,7 @@
 """The feed loads' results in DuckDB SQL. Each matches a whole line against one pattern."""
 
+from annals.plans.games.sql import GAME_TOTALS_BY_GRAIN
+
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _FLAG = """CASE WHEN lower(trim({0}, ' ')) IN ('true', 't', 'yes', 'y', '1') THEN true
                 WHEN lower(trim({0}, ' ')) IN ('false', 'f', 'no', 'n', '0') THEN false END"""
@@ -74,3 +76,32 @@ SELECT *, if(game_id IN (SELECT game_id FROM games), 'updated', 'inserted') AS o
 UNION ALL
 SELECT DISTINCT *, 'unchanged' FROM games ANTI JOIN different USING (game_id)
 """
+
+SEASON_ROLLOVER_RUN = f"""
+WITH all_games AS (SELECT * EXCLUDE (origin) FROM ({GAMES_CSV_UPSERT})),
+all_lines AS (
+    SELECT * FROM game_details
+    UNION ALL BY NAME SELECT * FROM ({PARSED_BOX_SCORE_LINES}) WHERE accepted
+),
+o AS ({GAME_TOTALS_BY_GRAIN}),
+n AS (
+    WITH games AS (SELECT * FROM all_games), game_details AS (SELECT * FROM all_lines)
+    SELECT * FROM ({GAME_TOTALS_BY_GRAIN})
+),
+sides AS (
+    SELECT grain, player_id, team_id, season, count(*) AS present, bool_or(is_new) AS in_new,
+           max(total_points) FILTER (NOT is_new) AS old_points,
+           max(total_points) FILTER (is_new) AS new_points,
+           max(total_player_wins) FILTER (NOT is_new) AS old_player_wins,
+           max(total_player_wins) FILTER (is_new) AS new_player_wins,
+           max(total_team_wins) FILTER (NOT is_new) AS old_team_wins,
+           max(total_team_wins) FILTER (is_new) AS new_team_wins
+    FROM (SELECT *, false AS is_new FROM o UNION ALL SELECT *, true FROM n) GROUP BY ALL
+)
+SELECT * EXCLUDE (present, in_new),
+       CASE WHEN present = 2 THEN 'updated' WHEN in_new THEN 'inserted' ELSE 'deleted' END
+           AS change_kind
+FROM sides
+WHERE (old_points, old_player_wins, old_team_wins)
+    IS DISTINCT FROM (new_points, new_player_wins, new_team_wins)
+"""

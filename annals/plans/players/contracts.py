@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.lists import comma_separated
 from annals.operators.intervals import (
     audit_spans,
+    combine_histories,
     has_valid_bounds,
     join_version_in_force,
     resolve_overlaps,
 )
-from annals.operators.scd import Versioning, scd2_rewind
+from annals.operators.scd import Versioning, merge_adjacent, scd2_rewind
 from annals.plans.games.model import lines_with_game, read_box_scores
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import scratch_folder
@@ -34,6 +38,13 @@ REPAIRED_CONTRACTS = TableSpec(
         contract_type string""",
 )
 REJECTED_CONTRACTS = TableSpec("rejected_contracts", SCHEMAS["players_scd"])
+CAREER_TIMELINE = TableSpec(
+    name="career_timeline",
+    schema="""
+        player_id bigint, start_season int, end_season int, under_contract boolean,
+        contract_type string, court_role string, team_ids string""",
+    primary_key=("player_id", "start_season"),
+)
 
 
 def ruling_contracts(delivered: DataFrame) -> DataFrame:
@@ -54,6 +65,30 @@ def store_repaired_contracts(delivered: DataFrame, folder: str) -> Table:
     return repaired
 
 
+def career_timeline(delivered: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Contracts and rosters as one history per player. A season with neither is a gap."""
+    seasons = rosters.where("season IS NOT NULL AND team_id IS NOT NULL").groupBy(
+        "player_id", F.col("season").alias("start_season"), F.col("season").alias("end_season")
+    )
+    teams = seasons.agg(comma_separated(F.sort_array(F.collect_set("team_id"))).alias("team_ids"))
+    spans = combine_histories(CONTRACTS, contract=ruling_contracts(delivered), roster=teams)
+    values = {
+        "under_contract": F.isnotnull("contract"),
+        "contract_type": F.col("contract.contract_type"),
+        "court_role": F.col("contract.court_role"),
+        "team_ids": F.coalesce("roster.team_ids", F.lit("")),
+    }
+    return merge_adjacent(spans.withColumns(values), replace(CONTRACTS, tracked=tuple(values)))
+
+
+def player_career_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each player's history of contract, role and teams, cut at every change."""
+    table = Table(spark, scratch_folder(spark, "contracts"), CAREER_TIMELINE)
+    inputs = [read_input(spark, data_dir, name) for name in ("players_scd", "player_seasons")]
+    table.replace(career_timeline(*inputs))
+    return table.read()
+
+
 def players_scd_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered span with broken bounds, repeats, an overlap or a gap before it."""
     return audit_spans(read_input(spark, data_dir, "players_scd"), CONTRACTS)

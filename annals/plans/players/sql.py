@@ -111,6 +111,28 @@ FROM (
 GROUP BY player_id, court_role, contract_type, island
 """
 
+PLAYER_CAREER_TIMELINE = f"""
+WITH {_RULING},
+rosters AS (
+    SELECT player_id, season, array_to_string(list_sort(list(DISTINCT team_id)), ',') AS team_ids
+    FROM player_seasons WHERE season IS NOT NULL AND team_id IS NOT NULL GROUP BY ALL
+),
+seasons AS (
+    SELECT player_id, season, ruling.season IS NOT NULL AS under_contract, contract_type, court_role,
+           coalesce(team_ids, '') AS team_ids
+    FROM ruling FULL JOIN rosters USING (player_id, season)
+)
+SELECT player_id, min(season) AS start_season, max(season) AS end_season, under_contract,
+       contract_type, court_role, team_ids
+FROM (
+    SELECT *, season - row_number() OVER (
+        PARTITION BY player_id, under_contract, contract_type, court_role, team_ids
+        ORDER BY season) AS island
+    FROM seasons
+)
+GROUP BY player_id, under_contract, contract_type, court_role, team_ids, island
+"""
+
 INVALID_VERSIONS = "SELECT * FROM players_scd WHERE (start_season <= end_season) IS NOT TRUE"
 
 PLAYERS_SCD_AS_OF = """

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from annals.catalog import STREAM_JOBS
+from annals.plans.films.bitemporal import KNOWN_HISTORY
 from annals.plans.films.corrections import CREDITS, REJECTED_CHANGES
 from annals.plans.films.model import ACTORS, ACTOR_HISTORY, LEAN_ACTORS
+from annals.plans.films.star import ACTOR_DIMENSION, CREDIT_FACTS, FILM_DIMENSION
 from annals.plans.films.warehouse import UNUSABLE_CREDITS
 from annals.plans.games.box_scores import ANONYMOUS_LINES, CLEAN_LINES
 from annals.plans.games.careers import PLAYER_CAREERS
-from annals.plans.games.report import REPORT
-from annals.plans.games.totals import GAME_TOTALS
+from annals.plans.games.report import REPORT, TEAM_GAMES
+from annals.plans.games.totals import COUNTED_WINS, GAME_TOTALS
 from annals.plans.intake.feeds import FEEDS, GAMES
-from annals.plans.players.contracts import REJECTED_CONTRACTS, REPAIRED_CONTRACTS
+from annals.plans.intake.rollover import LEAGUE_LINES, LEAGUE_STATUSES, LEAGUE_TEAMS, MOVED_TOTALS
+from annals.plans.players.contracts import CAREER_TIMELINE, REJECTED_CONTRACTS, REPAIRED_CONTRACTS
 from annals.plans.players.model import LEDGER
 from annals.plans.players.status_history import STATUS_HISTORY
+from annals.plans.reports.publication import REPORT_TABLES
 from annals.sources.files import child_names
 from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.loads import TableSpec
 from annals.sources.tables import PeriodTable, Table
+from annals.streaming.job import RederivingJob
 
 STORED_TABLES: dict[str, TableSpec] = {
     spec.name: spec
@@ -30,19 +35,32 @@ STORED_TABLES: dict[str, TableSpec] = {
         UNUSABLE_CREDITS,
         CREDITS,
         REJECTED_CHANGES,
+        KNOWN_HISTORY,
+        ACTOR_DIMENSION,
+        FILM_DIMENSION,
+        CREDIT_FACTS,
         LEDGER,
         STATUS_HISTORY,
         REPAIRED_CONTRACTS,
         REJECTED_CONTRACTS,
+        CAREER_TIMELINE,
         PLAYER_CAREERS,
         GAMES,
         CLEAN_LINES,
         ANONYMOUS_LINES,
         GAME_TOTALS,
+        COUNTED_WINS,
+        TEAM_GAMES,
         REPORT,
+        LEAGUE_LINES,
+        LEAGUE_STATUSES,
+        LEAGUE_TEAMS,
+        MOVED_TOTALS,
+        *REPORT_TABLES.values(),
         *[feed.records for feed in FEEDS.values()],
         *[feed.quarantine for feed in FEEDS.values()],
         *[job.output for job in STREAM_JOBS.values()],
+        *[job.seen for job in STREAM_JOBS.values() if issubclass(job, RederivingJob)],
     )
 }
 

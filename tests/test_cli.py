@@ -59,17 +59,16 @@ def test_the_report_builds_on_a_ledger_that_lags(annals, spark, small_dir, folde
     assert annals("player-ledger", small_dir, folder, "--target-year", 2021) == 0
     assert annals("league-report", small_dir, folder, "--player", "Vorlan Ketheby") == 0
     assert "named_player_longest_streak" in capsys.readouterr().out
-    assert register_views(spark, folder) == ["game_totals", "league_report", "player_ledger"]
+    stored = ["game_totals", "league_report", "player_ledger", "team_games"]
+    assert register_views(spark, folder) == stored
     assert_rows(spark.sql("SELECT min(year), max(year) FROM player_ledger"), [(1996, 2022)])
 
-    stored_tables(spark, folder)["game_totals"].compact()
-    assert annals("obsolete", folder) == 0
-    (obsolete,) = capsys.readouterr().out.splitlines()
-    assert obsolete.startswith(f"{folder}/game_totals/000001_replace")
 
-
-def test_correct_credits(annals, spark, small_dir, folder):
+def test_correct_credits_and_compact_them(annals, spark, small_dir, folder, capsys):
     assert annals("correct-credits", small_dir, folder) == 0
+    assert annals("compact", folder) == 0
+    superseded = re.findall(r"/credits/\d+_([a-z]+)", capsys.readouterr().out)
+    assert superseded == ["replace", "upsert"]
     assert_matches_sql(CreditStore(spark, folder).current(), small_dir, ACTOR_FILMS_MERGE_CHANGES)
 
 

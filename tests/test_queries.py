@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -12,12 +13,22 @@ from annals.plans.games import sql as games_sql
 from annals.plans.intake import sql as intake_sql
 from annals.plans.players import sql as players_sql
 from annals.plans.quality import sql as quality_sql
+from annals.plans.reports import sql as reports_sql
 from annals.plans.retail import sql as retail_sql
 from annals.runtime.session import settings
 from annals.streaming import sql as streaming_sql
 from tests.support import TINY_TASKS, assert_matches_sql
 
-MODULES = (films_sql, games_sql, intake_sql, players_sql, quality_sql, retail_sql, streaming_sql)
+MODULES = (
+    films_sql,
+    games_sql,
+    intake_sql,
+    players_sql,
+    quality_sql,
+    reports_sql,
+    retail_sql,
+    streaming_sql,
+)
 SQL = {
     name: getattr(module, name.upper())
     for name in QUERIES
@@ -67,16 +78,18 @@ def comparisons(spark, request):
 
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    started = {}
     with ThreadPoolExecutor(max_workers=8) as pool:
-        return {
-            (name, data): pool.submit(compare, name, request.getfixturevalue(data))
-            for name, data in cases
-        }
+        for name, data in cases:
+            with suppress(pytest.skip.Exception):
+                started[name, data] = pool.submit(compare, name, request.getfixturevalue(data))
+    return started
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(comparisons, name, data):
+def test_query_matches_its_sql(comparisons, request, name, data):
+    request.getfixturevalue(data)
     comparisons[name, data].result()
 
 
