@@ -11,19 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from annals.llm.rows import as_text
+
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 10_000
 
 
-def as_text(column: Column | str) -> Column:
-    """A text column with null as the empty text, and broken UTF-8 as U+FFFD."""
-    column = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
-
-
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     text: Column | str,
@@ -41,19 +37,6 @@ def per_text(
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(as_text(text))
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace columns of the same names."""
-    holder = unused_name(rows)
-    held = rows.withColumn(holder, record)
-    names = held.schema[holder].dataType.names
-    return held.withColumns({name: held[holder][name] for name in names}).drop(holder)
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    return "_" * (1 + max(map(len, rows.columns)))
-
-
 def slices(
     texts: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = SLICE_ROWS
 ) -> Iterator[pa.Array]:

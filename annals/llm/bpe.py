@@ -27,8 +27,8 @@ from annals.llm.batches import (
     per_text,
     record_of,
     texts_from,
-    with_fields,
 )
+from annals.llm.rows import with_fields
 
 # How byte-level tokenizers cut a text into the words within which they merge.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

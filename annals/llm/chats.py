@@ -6,7 +6,7 @@ is also a proper prefix of some other falls to an anti-join, and what remains is
 
 All of it is DataFrame operations. The collapse sees only digests of the texts. Hashes are
 aggregated before they are joined, so a common opening or a mass of copies is one row. They roll
-over stretches of turn numbers, and rendering is in parts, so no task or row has to hold an endless
+along a ``Timeline``, and rendering is in parts, so no task or row has to hold an endless
 conversation.
 
 The input has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are ignored. A row
@@ -18,12 +18,13 @@ agree between snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annals.operators.sequences import numbered, running_totals
+from annals.operators.timeline import Timeline
 from annals.runtime.scratch import materialize
 
 TURNS_PER_PART = 1024
@@ -43,12 +44,12 @@ class Template:
 CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The conversations that are the start of no longer one: ``conv_id``, ``n_turns``, ``n_copies``.
 
     Of equal conversations, the one with the smallest id stands for all ``n_copies``.
     """
-    return _maximal(_prefixes(turns, turns_per_part))
+    return _maximal(_prefixes(turns))
 
 
 def render_conversations(
@@ -59,7 +60,7 @@ def render_conversations(
     A part has up to ``turns_per_part`` turns, so an ordinary conversation is one row with part 0,
     and a longer one is the texts of its parts in order. Texts are written verbatim.
     """
-    prefixes = _prefixes(turns, turns_per_part)
+    prefixes = _prefixes(turns)
     kept = prefixes.join(materialize(_maximal(prefixes), "maximal"), "conv_id")
     written = F.concat(
         F.lit(template.before), "role", F.lit(template.between), "text", F.lit(template.after)
@@ -85,43 +86,21 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
+def _prefixes(turns: DataFrame) -> DataFrame:
     """Per turn: its ``position`` from 1 and the 128-bit hash of the conversation up to it.
 
-    The hash rolls by exclusive-or over the hashes of the turns. Each of those covers the turn's
-    position, so order matters and equal turns do not cancel.
+    The hash rolls as the sum of the turns' hashes. Each of those covers the turn's position, so
+    order matters.
     """
-    stretch = F.call_function("div", F.col("turn"), F.lit(turns_per_stretch))
-    distinct = _cleaned(turns).drop("text").withColumn("stretch", stretch).distinct()
-    numbered = _rolled(distinct, F.sum, lambda a, b: a + b, {"position": F.lit(1)})
+    distinct = _cleaned(turns).drop("text").distinct()
+    stored = materialize(distinct.withColumn("turn_id", F.xxhash64(*_TURN_ORDER)), "turns")
+    timeline = Timeline.of_stored(stored, ["conv_id"], [*_TURN_ORDER, "turn_id"])
     halves = {
-        name: F.xxhash64(F.lit(name), "position", "role", "digest") for name in ("high", "low")
+        name: F.xxhash64(F.lit(name), "position", "role", "digest").cast("decimal(20)")
+        for name in ("high", "low")
     }
-    return _rolled(numbered, F.bit_xor, lambda a, b: a.bitwiseXOR(b), halves)
-
-
-def _rolled(
-    turns: DataFrame,
-    total: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-    values: dict[str, Column],
-) -> DataFrame:
-    """Store the turns with running totals: those of the earlier stretches and of their own."""
-    stretches = Window.partitionBy("conv_id").orderBy("stretch")
-    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("conv_id", "stretch").orderBy(*_TURN_ORDER)
-    carried = F.struct(*[F.zeroifnull(total(name).over(earlier)).alias(name) for name in values])
-    carries = (
-        turns.groupBy("conv_id", "stretch")
-        .agg(*[total(value).alias(name) for name, value in values.items()])
-        .select("conv_id", "stretch", carried.alias("carried"))
-    )
-    running = {
-        name: combine(F.col("carried")[name], total(value).over(within))
-        for name, value in values.items()
-    }
-    rolled = turns.join(carries, ["conv_id", "stretch"]).withColumns(running).drop("carried")
-    return materialize(rolled, "turns")
+    prefixes = running_totals(timeline.over(numbered(timeline)), **halves)
+    return materialize(prefixes.drop("turn_id"), "prefixes")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

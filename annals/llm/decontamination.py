@@ -28,9 +28,8 @@ from annals.llm.batches import (
     ranges,
     record_of,
     texts_from,
-    unused_name,
 )
-from annals.operators.joins import lookup_table
+from annals.llm.rows import join_keys, keyed_texts
 from annals.runtime.scratch import materialize
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
@@ -107,11 +106,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window, one_in)
-    name = unused_name(docs)
-    dropped = found.where("contaminated").select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(lookup_table(dropped, "contaminated"), key == F.col(name), "left_anti")
+    found = find_contamination(keyed_texts(docs), benchmark, window, one_in)
+    return join_keys(docs, found.where("contaminated"), "left_anti")
 
 
 def _item_marks(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[_Scheme]]:

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.batches import (
-    as_text,
     flat_bytes,
     lists_from,
     look_up,
@@ -31,6 +30,7 @@ from annals.llm.batches import (
     slices,
     words_of,
 )
+from annals.llm.rows import as_text
 from annals.llm.tallies import most_frequent
 from annals.runtime.scratch import materialize
 

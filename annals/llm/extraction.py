@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.llm.batches import as_text, per_text, unused_name
+from annals.llm.batches import per_text
 from annals.llm.markup import Container, Page, read_page
+from annals.llm.rows import as_text, unused_name
 from annals.operators.joins import lookup_table
 
 # The share of its children's scores that a plain wrapper gets.

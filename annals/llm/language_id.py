@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import flat_bytes, per_text, record_of, slices, with_fields
+from annals.llm.batches import flat_bytes, per_text, record_of, slices
+from annals.llm.rows import with_fields
 from annals.llm.sampling import sample_per_class
 from annals.runtime.scratch import materialize
 

@@ -30,8 +30,8 @@ FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo related replies reply respond share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Classes with these first words describe an element's state or topic, not what it is.
-MODIFIERS = frozenset("category has is no tag with without".split())
+# Names with these words describe an element's state or topic, not what it is.
+MODIFIERS = frozenset("category free has is no tag with without".split())
 # A path keeps the innermost steps only, so deep nesting costs no more than shallow.
 PATH_STEPS = 8
 
@@ -95,7 +95,7 @@ class _Reader:
         self.current = Container("", ("page",), None)
         self.containers, self.blocks = [self.current], []
         self.open_tags = Counter()
-        self.frames = set()
+        self.frames, self.headline_of = set(), None
         self.pieces, self.link_chars, self.in_link = [], 0, False
 
     def add_text(self, raw: str) -> None:
@@ -121,14 +121,17 @@ class _Reader:
             self.containers.append(self.current)
             self.open_tags[tag] += 1
         if tag == "h1":
-            self.current.has_headline = True
-        if tag == "main" or (tag == "h1" and self.current.tag == "article"):
+            # Of an article's own header, the headline is kept.
+            is_heading = self.current.tag == "header" and self.current.parent.tag == "article"
+            self.headline_of = self.current.parent if is_heading else self.current
+            self.headline_of.has_headline = True
+        if tag in ("main", "h1"):
             self._keep_frame()
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        if tag in self.open_tags and self.open_tags[tag]:
+        if self.open_tags.get(tag):
             self._end_block()
             self.in_link, closed = False, None
             while closed != tag:
@@ -140,8 +143,7 @@ class _Reader:
     def finish(self) -> Page:
         self._end_block()
         for container in self.containers[1:]:
-            is_marked = container.is_furniture and container not in self.frames
-            container.is_furniture = is_marked or container.parent.is_furniture
+            container.is_furniture |= container.parent.is_furniture
         return Page(
             [container for container in self.containers if not container.is_furniture],
             [block for block in self.blocks if not block[0].is_furniture],
@@ -149,20 +151,20 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.blocks.append((self.current, text))
-            self.current.chars += len(text)
-            self.current.link_chars += min(self.link_chars, len(text))
-        self.pieces, self.link_chars = [], 0
+            owner = self.headline_of or self.current
+            self.blocks.append((owner, text))
+            owner.chars += len(text)
+            owner.link_chars += min(self.link_chars, len(text))
+        self.pieces, self.link_chars, self.headline_of = [], 0, None
 
     def _keep_frame(self) -> None:
-        """What encloses the main element or a headed article is no furniture, whatever its name."""
-        container = self.current.parent
+        """What encloses the main element is no furniture. Around a headline, only a tag can say so."""
+        container, is_main = self.current.parent, self.current.tag == "main"
         while container and container not in self.frames:
-            if container.tag not in FURNITURE_TAGS - {"form"} or self.current.tag == "main":
-                self.frames.add(container)
-                container = container.parent
-            else:
-                break
+            self.frames.add(container)
+            if is_main or container.tag == "form" or container.tag not in FURNITURE_TAGS:
+                container.is_furniture = False
+            container = container.parent
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
@@ -181,7 +183,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     names = classes + roles + (ids if tag in CONTAINER_TAGS else [])
     is_furniture = (
         tag in FURNITURE_TAGS
-        or any(not FURNITURE_WORDS.isdisjoint(name) and name[0] not in MODIFIERS for name in names)
+        or any(FURNITURE_WORDS.intersection(name) and MODIFIERS.isdisjoint(name) for name in names)
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(values.get("style", "")))

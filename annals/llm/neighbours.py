@@ -127,6 +127,16 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int, **options: int) -> float:
+    """The share of the true ``k`` nearest that ``search`` finds with these options; 1 without any.
+
+    The truth comes from comparing each query with every vector, so keep the queries few.
+    """
+    found = search(index, queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    true = search(index, queries, k, patience=2**40).join(found, ["query_id", "vec_id"], "left")
+    return true.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+
+
 class _Shard:
     """One row of the index, unpacked. Its vectors are in the order of their ids."""
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import as_text, unused_name
+from annals.llm.rows import as_text, unused_name
 from annals.llm.spans import find_all, let, replace_spans
 from annals.operators.joins import lookup_table
 from annals.runtime.scratch import materialize, materialize_counted

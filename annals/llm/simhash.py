@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import per_text, unused_name
+from annals.llm.batches import per_text
+from annals.llm.rows import join_keys, keyed_texts
 from annals.operators.graph import connected_nodes
 from annals.operators.joins import lookup_table
 from annals.runtime.scratch import materialize, materialize_counted
@@ -71,18 +72,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     A document is told by its id and text. Of several rows that repeat both, one stays.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, radius)
+    groups = near_duplicates(keyed_texts(docs), shingle_words, radius)
     verdicts = groups.groupBy("doc_id").agg(
-        F.expr("bool_and(doc_id <=> component_id) AS stays"), F.expr("count(*) > 1 AS repeats")
+        F.expr("bool_and(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats")
     )
-    # Only the exceptions are listed, so that the texts can usually stay where they lie.
-    name = unused_name(docs)
-    verdicts = materialize(verdicts.where("repeats OR NOT stays"), "duplicates")
-    listed = lookup_table(verdicts.select(F.col("doc_id").alias(name)), "duplicates")
-    repeated = lookup_table(verdicts.where("stays").select(F.col("doc_id").alias(name)), "repeats")
-    once = docs.join(repeated, key == F.col(name), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(listed, key == F.col(name), "left_anti").unionByName(once)
+    exceptions = materialize(verdicts.where("repeats OR NOT stays"), "duplicates")
+    repeated = join_keys(docs, exceptions.where("stays"), "left_semi")
+    return join_keys(docs, exceptions, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def components(

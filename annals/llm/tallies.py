@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import as_text, lists_from, offsets_of, per_text, record_of, slices
+from annals.llm.batches import lists_from, offsets_of, per_text, record_of, slices
+from annals.llm.rows import as_text
 from annals.runtime.scratch import materialize
 
 FREQUENT_ITEMS = 500_000

@@ -2,7 +2,7 @@
 
 A character model is learnt from the labelled texts and restores them. Words and word stems that
 are much more frequent in the toxic ones become the terms of a sparse logistic regression. Terms
-can only add to a score, so padding a text with harmless words hides nothing by their choice.
+can only raise a score, so no friendly word cancels an insult.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.batches import lists_from, offsets_of, per_text, record_of, unused_name, words_of
+from annals.llm.batches import lists_from, offsets_of, per_text, record_of, words_of
 from annals.llm.deobfuscation import CharacterModel, fit_characters, restore_words, restored
+from annals.llm.rows import unused_name
 from annals.llm.sampling import sample_per_class
 from annals.llm.tallies import count_items
 from annals.operators.joins import lookup_table

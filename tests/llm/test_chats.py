@@ -7,18 +7,21 @@ from random import Random
 import pytest
 
 from annals.llm.chats import Template, maximal_conversations, render_conversations
+from annals.runtime.session import settings
 from tests.llm.support import with_clashes
-from tests.support import assert_rows, frame
+from tests.support import TINY_TASKS, assert_rows, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TERSE = Template("", ":", ";")
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 1024])
-def test_maximal_conversations_against_comparing_all(spark, turns_per_part):
+@pytest.mark.parametrize("task_size", [{}, TINY_TASKS], ids=["whole", "sliced"])
+def test_maximal_conversations_against_comparing_all(spark, task_size):
     random = Random(1)
     said = [("user", "Hi"), ("assistant", "Hi"), ("user", "Bye")]
     logged = [random.choices(said, k=random.randint(1, 6)) for _ in range(300)]
+    endless = random.choices(said, k=900)
+    logged += [endless[:-1], endless, endless[:30]]
     rows = [
         (conv_id, (conv_id % 3 + 1) * place - 2, *turn)
         for conv_id, turns in enumerate(logged)
@@ -30,7 +33,8 @@ def test_maximal_conversations_against_comparing_all(spark, turns_per_part):
         if not any(other[: len(turns)] == turns != other for other in logged)
     }
     turns = frame(spark, TURNS, random.sample(rows, len(rows)) + rows[:50])
-    assert_rows(maximal_conversations(turns, turns_per_part), expected)
+    with settings(spark, task_size):
+        assert_rows(maximal_conversations(turns), expected)
 
 
 def test_only_the_last_snapshot_is_rendered(spark):
