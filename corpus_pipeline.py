@@ -38,9 +38,10 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with markers in place of personal data and ``n_chars`` counted anew."""
-    masked = pii.redact(docs.select(DOCUMENT_COLUMNS))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, with markers in place of personal data. A new length goes to ``n_chars``."""
+    masked = pii.redact(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("old_length")))
+    n_chars = F.expr("if(length(text) <> old_length, length(text), n_chars)")
+    return masked.withColumn("n_chars", n_chars).drop("old_length")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
