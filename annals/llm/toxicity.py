@@ -28,6 +28,9 @@ THRESHOLD = 0.5
 STEM_LENGTHS = (4, 5, 6, 7)
 # How many times more frequent a term must be in toxic texts than in others.
 _MIN_LIFT = 8.0
+# Few labels can be explained by rare words as well as by insults. A term's weight therefore has
+# the more leeway the more evidence there is for it: half at about ten sightings in toxic texts.
+_FAIR_EVIDENCE, _FULL_LEEWAY = 30.0, 3.0
 _RIDGE = 0.05
 _TOLERANCE = 1e-3
 
@@ -44,23 +47,24 @@ class ToxicityModel:
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of the documents that have a label. Rival labels count as toxic."""
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(lookup_table(known, "labels"), "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", "text")
+    return texts.join(lookup_table(known, "labels"), "doc_id").drop("doc_id")
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_terms: int = 5000, texts_per_class: int = 10_000, penalty: float = 0.1
+    labelled: DataFrame, max_terms: int = 5000, texts_per_class: int = 10_000, penalty: float = 0.01
 ) -> ToxicityModel:
     """Learn ``toxic``, 0 or 1, from ``text``. Rows with another or a null label are ignored.
 
     Characters and terms are counted over all rows. The regression is fitted to at most
-    ``texts_per_class`` distinct texts of each class, with ``penalty`` per unit of a term's weight.
+    ``texts_per_class`` distinct texts of each class, with ``penalty`` on the terms' weights.
     Without any toxic example every text scores below the threshold.
     """
     usable = labelled.where("toxic IN (0, 1)")
     characters = fit_characters(usable)
     plain = usable.select("toxic", restored("text", characters).alias("text"))
     plain = materialize(plain, "restored-texts")
-    terms = _telling_terms(plain, max_terms)
+    terms, evidence = _telling_terms(plain, max_terms)
 
     def describe(texts: pa.Array) -> pa.ListArray:
         words = words_of(texts)
@@ -70,11 +74,13 @@ def fit_toxicity(
     sample = sample_per_class(plain, "toxic", texts_per_class)
     examples = sample.select("toxic", "rank", features.alias("features")).toArrow()
     examples = examples.sort_by([("toxic", "ascending"), ("rank", "ascending")])
+    leeway = _FULL_LEEWAY / (1 + (_FAIR_EVIDENCE / evidence) ** 2)
     weights = _fit_weights(
-        examples["features"].combine_chunks(), examples["toxic"].to_numpy(), len(terms), penalty
+        examples["features"].combine_chunks(), examples["toxic"].to_numpy(), leeway, penalty
     )
     is_used = weights[: len(terms)] > 0
-    return ToxicityModel(characters, terms.filter(is_used), weights[np.append(is_used, [True, True])])
+    used_weights = weights[np.append(is_used, [True, True])]
+    return ToxicityModel(characters, terms.filter(is_used), used_weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -97,8 +103,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(docs, model, name).where(F.col(name) < threshold).drop(name)
 
 
-def _telling_terms(plain: DataFrame, max_terms: int) -> pa.Array:
-    """The words and stems whose counts in toxic texts are the least likely to be chance."""
+def _telling_terms(plain: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The words and stems with the most evidence of marking toxic texts, and that evidence."""
     classes = [
         count_items(plain.where(F.col("toxic") == toxic), words_of, "string").select(
             "item",
@@ -123,10 +129,12 @@ def _telling_terms(plain: DataFrame, max_terms: int) -> pa.Array:
         .groupBy("term")
         .agg(*sums)
         .where((F.col("in_toxic") >= 2) & ((lift >= _MIN_LIFT) | (F.col("in_clean") == 0)))
-        .orderBy(F.desc(F.col("in_toxic") * F.log1p(lift)), "term")
+        .withColumn("evidence", F.col("in_toxic") * F.log1p(lift))
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
+        .toArrow()
     )
-    return terms.toArrow()["term"].combine_chunks()
+    return terms["term"].combine_chunks(), terms["evidence"].to_numpy()
 
 
 def _features(words: pa.DictionaryArray, offsets: np.ndarray, terms: pa.Array) -> pa.ListArray:
@@ -168,14 +176,16 @@ class _Matrix:
 
 
 def _fit_weights(
-    features: pa.ListArray, toxic: np.ndarray, terms: int, penalty: float
+    features: pa.ListArray, toxic: np.ndarray, leeway: np.ndarray, penalty: float
 ) -> np.ndarray:
     """Logistic regression with non-negative, penalised term weights, by coordinate descent.
 
     Each step minimises a quadratic model of the loss and is halved until the loss falls. A weak
     prior holds all weights near zero and the intercept near -2, so the optimum always exists.
+    Prior and penalty measure each term's weight in units of its ``leeway``.
     """
-    matrix = _Matrix(features)
+    matrix, terms, units = _Matrix(features), len(leeway), np.append(leeway, [1, 1])
+    matrix.values = matrix.values * units[matrix.slots]
     by_slot = np.argsort(matrix.slots, kind="stable")
     bounds = offsets_of(np.bincount(matrix.slots, minlength=terms + 2))[1:-1]
     signed = matrix.values * (2 * toxic - 1)[matrix.rows]
@@ -205,7 +215,7 @@ def _fit_weights(
         is_free = (weights != 0) | (pull > penalty) | (np.arange(terms + 2) >= terms)
         loss = 1 + np.logaddexp(0, -margins).sum() + penalty * weights[:terms].sum()
         if sum(map(improve, np.roll(np.flatnonzero(is_free), 2))) < _TOLERANCE * loss:
-            return weights
+            return weights * units
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
