@@ -257,7 +257,8 @@ def _byte_letters() -> list[str]:
 def _is_plain_byte_level(config: dict) -> bool:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    extras = [config["normalizer"], splitter.get("add_prefix_space"), *map(model.get, model_options)]
+    extras = [config["normalizer"], splitter.get("add_prefix_space")]
+    extras += map(model.get, model_options)
     for token in config["added_tokens"]:
         extras += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
     kinds = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)

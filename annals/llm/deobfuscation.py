@@ -78,7 +78,8 @@ class CharacterModel:
         for length in range(1, ORDER + 1):
             reaching = np.flatnonzero(grams >> _SYMBOL_BITS * (length - 1))
             ends = grams[reaching] & (1 << _SYMBOL_BITS * length) - 1
-            seen, total = (look_up(self.grams, self.counts, g, 0) for g in (ends, ends >> _SYMBOL_BITS))
+            seen = look_up(self.grams, self.counts, ends, 0)
+            total = look_up(self.grams, self.counts, ends >> _SYMBOL_BITS, 0)
             prior = _PRIOR_STRENGTH * probability[reaching]
             probability[reaching] = (seen + prior) / (total + _PRIOR_STRENGTH)
         return -np.log(probability)[slots]
@@ -158,7 +159,7 @@ def _read(tokens: pa.Array, model: CharacterModel) -> pa.ListArray:
 
 
 class _Lattice:
-    """Position i has ``arcs[i]`` arcs, found from ``first_arcs[i]`` in ``readings`` and ``prices``."""
+    """Position i has ``arcs[i]`` arcs, from ``first_arcs[i]`` in ``readings`` and ``prices``."""
 
     def __init__(self, written: np.ndarray, offsets: np.ndarray) -> None:
         repeats = np.zeros(len(written) + 1, bool)

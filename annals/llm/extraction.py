@@ -86,7 +86,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     winners = host_paths(pages) if winners is None else winners
     name = unused_name(pages)
     site = lookup_table(winners.select(F.struct("host", "paths").alias(name)), "host-paths")
-    text = F.arrow_udf(extract, "string").asNondeterministic()(as_text("html"), F.col(name)["paths"])
+    main_text = F.arrow_udf(extract, "string").asNondeterministic()
+    text = main_text(as_text("html"), F.col(name)["paths"])
     joined = pages.join(site, host_of("url") == F.col(name)["host"], "left")
     return joined.withColumn("text", text).drop(name)
 

@@ -158,7 +158,7 @@ class _Reader:
         self.pieces, self.link_chars, self.headline_of = [], 0, None
 
     def _keep_frame(self) -> None:
-        """What encloses the main element is no furniture. Around a headline, only a tag can say so."""
+        """No name makes furniture of what encloses a headline, and no tag either around main."""
         container, is_main = self.current.parent, self.current.tag == "main"
         while container and container not in self.frames:
             self.frames.add(container)
@@ -176,8 +176,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in FURNITURE_TAGS
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, ids, roles = (
-        [[word.lower() for word in _NAME_WORD.findall(name)] for name in values.get(key, "").split()]
-        for key in ("class", "id", "role")
+        [_words(name) for name in values.get(key, "").split()] for key in ("class", "id", "role")
     )
     # The id of a heading or paragraph is an anchor, often made from its own words.
     names = classes + roles + (ids if tag in CONTAINER_TAGS else [])
@@ -190,3 +189,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     )
     step = ".".join([tag, *sorted({"-".join(name) for name in classes or ids if name})])
     return step, is_furniture and tag != "main"
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]

@@ -78,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     )
     exceptions = materialize(verdicts.where("repeats OR NOT stays"), "duplicates")
     repeated = join_keys(docs, exceptions.where("stays"), "left_semi")
-    return join_keys(docs, exceptions, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
+    once = repeated.dropDuplicates(["doc_id", "text"])
+    return join_keys(docs, exceptions, "left_anti").union(once)
 
 
 def components(
@@ -95,8 +96,9 @@ def components(
     tiles = _tiles(firsts, _lane_masks(count / lane_size, radius), tile_size)
     labels = connected_nodes(_links(tiles, radius), "a", "b").toDF("fingerprint", "label")
 
-    labelled = firsts.join(labels, "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "labels")
+    label = F.coalesce("label", "fingerprint")
+    labelled = firsts.join(labels, "fingerprint", "left").withColumn("label", label)
+    labelled = materialize(labelled, "labels")
     names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = labelled.join(materialize(names, "component-names"), "label")
     return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -113,10 +115,10 @@ def _lane_masks(lanes_needed: float, radius: int) -> list[int]:
 def _tiles(distinct: DataFrame, lane_masks: list[int], tile_size: int) -> DataFrame:
     """The ``members`` of each tile. A ``lane`` and ``population`` has as many tiles as it needs."""
     lanes = F.array_distinct(F.array(*[F.col("fingerprint").bitwiseAND(m) for m in lane_masks]))
-    placed = distinct.select(
-        "fingerprint", F.explode(lanes).alias("lane"), F.bit_count("fingerprint").alias("population")
-    )
-    slots = placed.groupBy("lane", "population").agg(F.ceil(F.count("*") / tile_size).alias("slots"))
+    population = F.bit_count("fingerprint").alias("population")
+    placed = distinct.select("fingerprint", F.explode(lanes).alias("lane"), population)
+    needed = F.ceil(F.count("*") / tile_size).alias("slots")
+    slots = placed.groupBy("lane", "population").agg(needed)
     tiles = (
         placed.join(lookup_table(slots, "tile-counts"), ["lane", "population"])
         .groupBy("lane", "population", F.pmod(F.xxhash64("fingerprint"), "slots").alias("slot"))

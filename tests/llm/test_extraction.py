@@ -57,7 +57,7 @@ def test_a_host_overrules_a_page_whose_remarks_outweigh_its_article(spark):
     usual = [blog_page(n, text, prose(random, 5)) for n, text in enumerate(articles)]
     remarks = prose(random, 200)
     odd, empty = blog_page(8, "Short news", remarks), blog_page(9, "", remarks)
-    rows = [(n, f"https://Blog.example:80/{n}", html) for n, html in enumerate([*usual, odd, empty])]
+    rows = [(n, f"http://Blog.example:80/{n}", html) for n, html in enumerate([*usual, odd, empty])]
     found = extract_main_text(frame(spark, PAGES, [*rows, (10, "https://other.example", odd)]))
     assert_rows(found.select("page_id", "text"), enumerate([*articles, "Short news", "", remarks]))
 

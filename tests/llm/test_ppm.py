@@ -35,7 +35,8 @@ def test_code_lengths_are_exact_however_many_grams_are_joined(spark, order, freq
 @pytest.mark.parametrize("context", [b"\xff\xff\xff\xff", b"sken", b"zzen", b"zzzz"])
 def test_exclusion_leaves_probabilities_that_add_up_to_one(context):
     trie = plain.ppm_trie(TRAINING, 4)
-    assert sum(plain.ppm_probability(trie, context, byte) for byte in range(256)) == pytest.approx(1)
+    chances = [plain.ppm_probability(trie, context, byte) for byte in range(256)]
+    assert sum(chances) == pytest.approx(1)
 
 
 def test_without_training_every_byte_of_a_very_long_text_costs_eight_bits(spark):

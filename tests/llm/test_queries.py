@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from annals.llm import queries, sql
+from annals.llm.__main__ import QUERIES, main
 from annals.llm.tables import read_table
 from tests.llm import plain
 from tests.llm.support import write_corpus
@@ -41,7 +42,8 @@ def test_query_matches_its_sql(spark, medium_dir, query, statement, learnt):
 def test_nearest_embeddings(spark, medium_dir, table):
     vectors = dict(table("embeddings").collect())
     true = plain.nearest(vectors, [n for n in vectors if n % 20 == 0], 20)
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, medium_dir).collect()}
+    pairs = queries.nearest_embeddings(spark, medium_dir).select("query_id", "vec_id")
+    found = set(pairs.collect())
     assert sum((query, other) in found for query, _, other, _ in true) >= 0.95 * len(true)
 
 
@@ -97,8 +99,8 @@ def test_document_toxicity(spark, medium_dir, table):
     assert all(abs(toxic - share) <= 0.1 for toxic, share in by_label.collect())
 
 
-@pytest.mark.parametrize(
-    "query", [queries.nearest_embeddings, queries.document_likelihoods, queries.document_languages]
-)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+@pytest.mark.usefixtures("tokenizer_file")
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_command_turns_empty_tables_into_an_empty_result(spark, tmp_path, folder, name):
+    main([name, write_corpus(tmp_path), folder])
+    assert spark.read.parquet(folder).isEmpty()

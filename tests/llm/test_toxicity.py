@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from annals.llm import deobfuscation
-from annals.llm.deobfuscation import restore_words, restored
+from annals.llm.deobfuscation import _advance, _arcs, restore_words, restored
 from annals.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, with_labels
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, rant, with_clashes
 from tests.support import assert_rows, frame
@@ -56,11 +55,11 @@ def test_the_search_finds_the_cheapest_of_all_paths(model, token):
         for word in words_of(path):
             state = np.array([ord(" ")])
             for letter in f"{word} ":
-                state, bits = deobfuscation._advance(state, np.array([ord(letter)]), model.characters)
-                total += bits[0]
+                state, nats = _advance(state, np.array([ord(letter)]), model.characters)
+                total += nats[0]
         return total
 
-    arcs = [deobfuscation._arcs(c, int(c == before)).items() for before, c in zip(f" {token}", token)]
+    arcs = [_arcs(c, int(c == before)).items() for before, c in zip(f" {token}", token)]
     words, _ = restore_words(pa.array([token]), model.characters)
     assert words.to_pylist() == words_of(min(product(*arcs), key=price))
 
