@@ -11,12 +11,15 @@ into an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm import decontamination, pii, queries, simhash, toxicity
 from annals.llm.tables import COLUMNS, read_table
 from annals.runtime.scratch import materialize
+from annals.runtime.session import build_session
 
 DOCUMENT_COLUMNS = list(COLUMNS["documents"])
 
@@ -27,7 +30,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group: that with the smallest id, once even if it is repeated."""
+    """Of each SimHash group, the document with the smallest id, once even if it is repeated."""
     return simhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, radius=3)
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input_dir).write.parquet(args.output)
