@@ -318,7 +318,7 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--lean", action="store_true", help="read the snapshots without film lists")
 
     job = command("correct-credits", _correct_credits, folders, warehouse)
-    job.add_argument("--warehouse-year", type=int, help="also keep snapshots and history to this year")
+    job.add_argument("--warehouse-year", type=int, help="also keep the warehouse up to this year")
 
     job = command("film-star", _film_star, folders)
     job.add_argument("--target-year", type=int, required=True)

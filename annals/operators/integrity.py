@@ -68,7 +68,7 @@ def changed_rows(
     def side(rows: DataFrame, age: str) -> DataFrame:
         return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(age))
 
-    kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    kind = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
     pairs = side(before, "old").join(side(after, "new"), "key", "full")
     return pairs.where("NOT old <=> new").selectExpr(
         "key.*",

@@ -106,7 +106,8 @@ def combine_histories(spec: Versioning, **histories: DataFrame) -> DataFrame:
         both_ends = history.withColumn("_edge", F.explode(F.array(start, end + 1)))
         edges.append(both_ends.select(*spec.key, "_edge", holding.alias(name)))
     all_edges = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), edges)
-    cuts = all_edges.groupBy(*spec.key, "_edge").agg(*[F.max(name).alias(name) for name in histories])
+    holdings = [F.max(name).alias(name) for name in histories]
+    cuts = all_edges.groupBy(*spec.key, "_edge").agg(*holdings)
 
     in_order = Window.partitionBy(*spec.key).orderBy("_edge")
     spans = cuts.withColumns(

@@ -28,7 +28,8 @@ def large_key_rows(spark: SparkSession) -> int:
 
 def may_have_large_keys(rows: DataFrame, weight: int = 1) -> bool:
     """Whether the files behind ``rows`` are big enough to hold a large key. No job runs."""
-    return estimated_bytes(rows) * max(1, weight) >= _MIN_ROW_BYTES * large_key_rows(rows.sparkSession)
+    min_bytes = _MIN_ROW_BYTES * large_key_rows(rows.sparkSession)
+    return estimated_bytes(rows) * max(1, weight) >= min_bytes
 
 
 def large_keys(

@@ -103,7 +103,8 @@ class Timeline:
             F.count("*").alias("_rows"), F.min(_PLACE).alias("_first")
         )
         shift = or_zero(F.sum("_rows").over(self.earlier_slices)) + 1 - F.col("_first")
-        placed = self._carried(large.withColumn("position", F.col(_PLACE)), sizes, {"_shift": shift})
+        placed = large.withColumn("position", F.col(_PLACE))
+        placed = self._carried(placed, sizes, {"_shift": shift})
         numbered = placed.withColumn("position", F.expr("position + _shift")).drop("_shift")
         return replace(self, rows=small, is_large=None), numbered
 

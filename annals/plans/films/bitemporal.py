@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from annals.operators.cumulative import cumulate_spans
 from annals.operators.scd import Versioning, merge_adjacent
-from annals.plans.films.model import CAREERS, FIRST_YEAR, LAST_YEAR, VERSIONS, in_scope, read_credits
+from annals.plans.films.model import (
+    CAREERS,
+    FIRST_YEAR,
+    LAST_YEAR,
+    VERSIONS,
+    in_scope,
+    read_credits,
+)
 from annals.runtime.scratch import scratch_folder
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
@@ -47,9 +54,9 @@ def known_history(credits: DataFrame, first: int, last: int, known_through: int)
     careers = replace(CAREERS, key=_STATE_OF_KNOWLEDGE, carry=())
     spans = cumulate_spans(ratings, careers, first, last, VERSIONS.start, VERSIONS.end)
     versions = merge_adjacent(spans, replace(VERSIONS, key=_STATE_OF_KNOWLEDGE, carry=()))
-    has_ended = F.col("end_year") < F.least("known_from", F.lit(last))
+    end = F.when(F.col("end_year") < F.least("known_from", F.lit(last)), F.col("end_year"))
     begun = versions.where("start_year <= known_from")
-    return merge_adjacent(begun.withColumn("end_year", F.when(has_ended, F.col("end_year"))), _BELIEFS)
+    return merge_adjacent(begun.withColumn("end_year", end), _BELIEFS)
 
 
 def as_known_in(history: DataFrame, year: int) -> DataFrame:
@@ -67,7 +74,8 @@ def actors_bitemporal_history(
 ) -> DataFrame:
     """Store and return every actor version with the years in which it was believed."""
     table = Table(spark, scratch_folder(spark, "films"), KNOWN_HISTORY)
-    table.replace(known_history(read_credits(spark, data_dir), first_year, last_year, known_through))
+    credits = read_credits(spark, data_dir)
+    table.replace(known_history(credits, first_year, last_year, known_through))
     return table.read()
 
 

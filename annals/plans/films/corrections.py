@@ -95,7 +95,9 @@ def start_warehouse(store: CreditStore, warehouse: FilmWarehouse, year: int) ->
     run_together(warehouse.spark, *[partial(load, credits, year) for load in due])
 
 
-def correct_warehouse(store: CreditStore, warehouse: FilmWarehouse, changes: DataFrame) -> DataFrame:
+def correct_warehouse(
+    store: CreditStore, warehouse: FilmWarehouse, changes: DataFrame
+) -> DataFrame:
     """Apply a feed to the stored credits, and restate the actors that it names. Returns those.
 
     Their snapshots and versions then equal a rebuild; those of an actor without credits are gone.

@@ -34,7 +34,9 @@ def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YE
     return warehouse.history.read(as_of)
 
 
-def actors_scd_from_snapshots(spark: SparkSession, data_dir: str, last_year: int = 2022) -> DataFrame:
+def actors_scd_from_snapshots(
+    spark: SparkSession, data_dir: str, last_year: int = 2022
+) -> DataFrame:
     """Store all snapshots, and from those alone the histories as of their last two years.
 
     ``streak_identifier`` numbers an actor's versions within each history from 0.

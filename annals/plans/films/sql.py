@@ -173,7 +173,8 @@ FROM (
 FILM_CORRECTIONS_RUN = f"""
 WITH no_changes AS (SELECT * FROM actor_film_changes WHERE false),
 starting AS (
-    WITH actor_film_changes AS (SELECT * FROM no_changes) SELECT * FROM ({ACTOR_FILMS_MERGE_CHANGES})
+    WITH actor_film_changes AS (SELECT * FROM no_changes)
+    SELECT * FROM ({ACTOR_FILMS_MERGE_CHANGES})
 ),
 corrected AS ({ACTOR_FILMS_MERGE_CHANGES}),
 o AS (WITH actor_films AS (SELECT * FROM starting), {WAREHOUSE} SELECT * FROM versions),

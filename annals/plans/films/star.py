@@ -43,7 +43,9 @@ FILM_DIMENSION = TableSpec(
     "dim_film", "film_key bigint, filmid string, first_year int", primary_key=("film_key",)
 )
 CREDIT_FACTS = TableSpec(
-    "fact_credit", "actor_key bigint, film_key bigint, votes int, rating float, year int", period="year"
+    name="fact_credit",
+    schema="actor_key bigint, film_key bigint, votes int, rating float, year int",
+    period="year",
 )
 _CLASSES = replace(CAREERS, carry=(), items=None)
 _CLASS_VERSIONS = replace(VERSIONS, carry=())
@@ -69,9 +71,9 @@ class FilmStar:
             unknown = unknown.selectExpr("id AS film_key", "NULL AS filmid", "NULL AS first_year")
             self.films.append(unknown, "unknown")
             versions = actor_versions(credits, target_year, first_year)
-            self._load(in_scope(credits, first_year, target_year), versions, first_year, target_year)
+            self._load(credits, versions, first_year, target_year)
         for year in range(self.facts.last_period() + 1, target_year + 1):
-            self._load(in_scope(credits, year, year), self._open_versions(credits, year), year, year)
+            self._load(credits, self._open_versions(credits, year), year, year)
 
     def credits(self) -> DataFrame:
         """Every stored credit with its film and the actor version in force."""
@@ -89,7 +91,8 @@ class FilmStar:
         return scd2_step(previous, snapshot, _CLASS_VERSIONS, year).where(F.col("end_year") == year)
 
     def _load(self, credits: DataFrame, versions: DataFrame, first: int, last: int) -> None:
-        credits, tag = credits.withColumnRenamed("film_id", "filmid"), f"{first}..{last}"
+        credits = in_scope(credits, first, last).withColumnRenamed("film_id", "filmid")
+        tag = f"{first}..{last}"
         run_together(
             self.spark,
             lambda: self._load_actors(versions, first, tag),

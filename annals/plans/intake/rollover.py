@@ -144,7 +144,8 @@ class LeagueWarehouse:
             game_totals(now, amended_games(old_games, game_records), teams),
             game_totals(earlier, old_games, teams).withColumns({m: -F.col(m) for m in measures}),
         ]
-        by_team = union_all(parts).where("grain = 'team'").groupBy(*GROUP, "player_name", "team_name")
+        team_rows = union_all(parts).where("grain = 'team'")
+        by_team = team_rows.groupBy(*GROUP, "player_name", "team_name")
         return players.unionByName(by_team.agg(*[F.sum(name).alias(name) for name in measures]))
 
 
@@ -164,5 +165,6 @@ def _unseen(records: DataFrame, table: Table) -> DataFrame:
 
 
 def _padded(rows: DataFrame, table: Table) -> DataFrame:
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name not in rows.columns}
-    return rows.withColumns(absent).select(table.schema.names)
+    absent = [field for field in table.schema if field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return rows.withColumns(nulls).select(table.schema.names)

@@ -75,7 +75,8 @@ def import_league(
     writes = []
     for name in LEAGUE_TABLES:
         columns, path = StructType.fromDDL(SCHEMAS[name]).names, input_path(data_dir, name)
-        rows = read_csv_by_header(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], columns, line_breaks)
+        files = f"{csv_dir}/{name}.csv"
+        rows = read_csv_by_header(spark, files, SCHEMAS[name], columns, line_breaks)
         stored = child_names(spark, path)
         if "_SUCCESS" in stored:
             continue
@@ -84,7 +85,7 @@ def import_league(
         writes.append(partial(rows.write.parquet, path, mode="append"))
     run_together(spark, *writes)
     return union_all(
-        control_totals(read_input(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        control_totals(read_input(spark, data_dir, name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in LEAGUE_TABLES
     )
 

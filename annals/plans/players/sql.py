@@ -118,8 +118,8 @@ rosters AS (
     FROM player_seasons WHERE season IS NOT NULL AND team_id IS NOT NULL GROUP BY ALL
 ),
 seasons AS (
-    SELECT player_id, season, ruling.season IS NOT NULL AS under_contract, contract_type, court_role,
-           coalesce(team_ids, '') AS team_ids
+    SELECT player_id, season, ruling.season IS NOT NULL AS under_contract, contract_type,
+           court_role, coalesce(team_ids, '') AS team_ids
     FROM ruling FULL JOIN rosters USING (player_id, season)
 )
 SELECT player_id, min(season) AS start_season, max(season) AS end_season, under_contract,

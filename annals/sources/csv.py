@@ -109,7 +109,7 @@ def read_csv_by_header(
     with a value of the wrong type, or with too few or too many, fails the job.
     """
     if len(headers := _first_lines(spark, path).limit(2).collect()) != 1:
-        raise IntegrityError(f"{path} has {'several different headers' if headers else 'no header'}")
+        raise IntegrityError(f"{path} has {'different headers' if headers else 'no header'}")
     texts = _read_in_full(_strict_reader(spark, line_breaks).csv(path))
     header = {name.lower(): _column(name) for name in texts.columns}
     if missing := [name for name in required if name not in header]:
@@ -141,8 +141,9 @@ def _read_in_full(rows: DataFrame) -> DataFrame:
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
     """The distinct first lines of the files. Only the first block of each is read."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
-    return numbered.groupBy("file_path").agg(F.min_by("value", "n")).drop("file_path").distinct()
+    place = F.monotonically_increasing_id().alias("place")
+    files = lines.select("_metadata.file_path", "value", place).groupBy("file_path")
+    return files.agg(F.min_by("value", "place")).drop("file_path").distinct()
 
 
 def _from_json(field: StructField) -> Column:

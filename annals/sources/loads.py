@@ -111,8 +111,10 @@ class LoadFolder:
         rows, partition = rows.selectExpr(*typed), spec.period
         if spec.bucket_by:
             # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
-            rows, partition = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET), BUCKET
-        rows.write.options(**spec.write_options).parquet(self._folder_of(load), partitionBy=partition)
+            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            partition = BUCKET
+        writer = rows.write.options(**spec.write_options)
+        writer.parquet(self._folder_of(load), partitionBy=partition)
         if spec.primary_key:
             # The audit reads back only keys and labels. It neither computes the rows a second time
             # nor shuffles their other columns.

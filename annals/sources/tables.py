@@ -54,7 +54,9 @@ class Table(LoadFolder):
 
         def scan(*loads: Load) -> DataFrame:
             rows = self._scan([folder for load in loads for folder in live[load]])
-            return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
+            if among is None:
+                return rows
+            return join_null_safe(rows, among, among.columns, "left_semi")
 
         if all(load.mode == APPEND for load in list(live)[1:]):
             return scan(*live)
@@ -95,8 +97,8 @@ class Table(LoadFolder):
     ) -> None:
         """Upsert a batch whose result depends on the stored rows.
 
-        ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets the stored rows with
-        those keys, and returns them with the batch folded in. No other row is written.
+        ``keys`` is the batch, cut to columns of the upsert key. ``update`` gets the stored rows
+        with those keys, and returns them with the batch folded in. No other row is written.
         """
         self.upsert(update(self.read(among=keys)), tag)
 

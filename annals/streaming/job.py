@@ -69,8 +69,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job over any stream with the source's columns.
 
-        Raises ``IntegrityError`` if batches are stored but their checkpoint is gone. Batch ids would
-        then start again at 0, and new rows would be skipped as replays.
+        Raises ``IntegrityError`` if batches are stored but their checkpoint is gone. Batch ids
+        would then start again at 0, and new rows would be skipped as replays.
         """
         checkpoint = f"{self.folder}/_checkpoints/{self.output.name}"
         if self.has_progress() and not child_names(self.spark, f"{checkpoint}/offsets"):

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import pytest
+from datetime import datetime
 
-from annals.plans.films.corrections import CreditStore
+from annals.plans.films.corrections import CreditStore, correct_warehouse, start_warehouse
+from annals.plans.films.model import as_credits
 from annals.plans.films.sql import ACTOR_FILMS_MERGE_CHANGES, INVALID_CHANGES
+from annals.plans.films.warehouse import FilmWarehouse
 from annals.plans.games.box_scores import ANONYMOUS_LINES, store_clean_lines
 from annals.plans.games.sql import LINES_WITHOUT_PLAYER
 from annals.plans.players.contracts import REJECTED_CONTRACTS, store_repaired_contracts
 from annals.plans.players.sql import INVALID_VERSIONS
-from annals.sources.inputs import read_input
+from annals.sources.inputs import SCHEMAS, read_input
 from annals.sources.tables import Table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def test_feeds_may_come_in_any_order_and_more_than_once(spark, awkward_dir, folder):
@@ -36,3 +38,19 @@ def test_contracts_with_broken_bounds_are_set_aside_whole(spark, awkward_dir, fo
     store_repaired_contracts(read_input(spark, awkward_dir, "players_scd"), folder)
     rejected = Table(spark, folder, REJECTED_CONTRACTS).read()
     assert_matches_sql(rejected, awkward_dir, INVALID_VERSIONS)
+
+
+def test_corrections_reach_the_warehouse_and_withdraw_what_no_longer_holds(spark, folder):
+    moment = datetime(2024, 1, 1)
+    credits = [(None, who, None, 2019, 1, "f", 9.0, moment) for who in ("gone", "moved", "kept")]
+    changes = [
+        {"change_id": 1, "changed_at": moment, "op": "delete", "actorid": "gone", "filmid": "f"},
+        (2, moment, "upsert", None, "moved", None, 2021, 1, "f", 5.0),
+    ]
+    store, warehouse = CreditStore(spark, folder), FilmWarehouse(spark, folder, first_year=2019)
+    store.initialize(frame(spark, SCHEMAS["actor_films"], credits))
+    start_warehouse(store, warehouse, 2021)
+    for _ in range(2):
+        correct_warehouse(store, warehouse, frame(spark, SCHEMAS["actor_film_changes"], changes))
+    assert warehouse.drift(as_credits(store.current())).isEmpty()
+    assert_rows(warehouse.actors.read().groupBy("actorid").count(), [("moved", 1), ("kept", 3)])

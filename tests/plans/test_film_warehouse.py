@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from annals.errors import IntegrityError
 from annals.operators.cumulative import cumulate_backfill
 from annals.operators.scd import scd2_backfill
+from annals.plans.films.bitemporal import as_known_in, known_history
 from annals.plans.films.exports import export_history, export_snapshot, import_snapshot
 from annals.plans.films.history import actors_scd_increment
 from annals.plans.films.model import CAREERS, VERSIONS, actor_snapshot, actor_versions, read_credits
-from annals.plans.films.warehouse import FilmWarehouse, run_film_warehouse
+from annals.plans.films.warehouse import FilmWarehouse, rebuild_history, run_film_warehouse
 from annals.runtime.session import settings
 from annals.sources.inputs import loaded_since, read_input
 from annals.sources.loads import LoadFolder
@@ -179,3 +180,19 @@ def test_a_yearly_load_cannot_wipe_the_only_stored_year(spark, small_dir, folder
     with pytest.raises(IntegrityError, match="cannot load 2021 without 2020"):
         warehouse.load_history_year(2021)
     assert files_in(folder) == stored
+
+
+def test_the_history_is_rebuilt_from_unbroken_snapshots_only(spark, credits, folder, tmp_path):
+    warehouse = FilmWarehouse(spark, folder, FIRST)
+    warehouse.backfill(credits, 2019)
+    warehouse.rebuild_year(credits, 2021)
+    history = rebuild_history(warehouse.actors, str(tmp_path / "elsewhere"), 2018)
+    assert_rows(history.read(), actor_versions(credits, 2018, FIRST))
+    with pytest.raises(IntegrityError, match=r"without the snapshots of \[2020\]"):
+        rebuild_history(warehouse.actors, folder, 2021)
+
+
+def test_a_past_history_is_reproduced_in_spite_of_late_credits(credits):
+    history = known_history(credits, FIRST, 2021, 2023)
+    believed = as_known_in(history, 2020).fillna({"end_year": 2020})
+    assert_rows(believed, actor_versions(credits.where(~loaded_since("2021-01-01")), 2020, FIRST))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from annals.errors import IntegrityError
 from annals.plans.intake import sql
@@ -17,12 +19,12 @@ from annals.plans.intake.feeds import (
     store_games,
     upsert_games,
 )
-from annals.plans.intake.tables import import_csv
+from annals.plans.intake.tables import LEAGUE_TABLES, import_csv, import_league
 from annals.plans.quality.audits import domain_violations
 from annals.sources.csv import write_csv
-from annals.sources.inputs import check_inputs, read_input
+from annals.sources.inputs import SCHEMAS, check_inputs, read_input
 from annals.sources.tables import Table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, files_in
 
 
 @pytest.fixture
@@ -85,6 +87,34 @@ def test_an_imported_table_equals_the_one_that_was_exported(spark, small_dir, tm
     assert_rows(details, imported.where("loaded_at IS NOT NULL AND remark IS NULL"))
 
 
+def test_the_league_import_checks_all_headers_first_and_resumes(spark, tmp_path, folder):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+
+    def deliver(name, *records, columns=slice(None)):
+        header = ",".join(StructType.fromDDL(SCHEMAS[name]).names[columns])
+        (delivery / f"{name}.csv").write_text("\n".join([header, *records]))
+
+    for name in LEAGUE_TABLES:
+        deliver(name)
+    deliver("teams", columns=slice(2))
+    with pytest.raises(IntegrityError, match="lacks the columns .'city'."):
+        import_league(spark, str(delivery), folder)
+    assert files_in(folder) == {}
+
+    deliver("teams", '7,"",NULL', ",,")
+    deliver("games", "1,2020-01-02 or so,2019,7,8,1")
+    with pytest.raises(PySparkException, match="is no date"):
+        import_league(spark, str(delivery), folder)
+    deliver("games", "1,1970-01-03,2019,7,8,1")
+    totals = import_league(spark, str(delivery), folder).where("column_name = 'game_date_est'")
+    assert_rows(totals, [("games", "game_date_est", 1, 0, 1, 2)])
+    finished = files_in(folder)
+    import_league(spark, str(delivery), folder)
+    assert files_in(folder) == finished
+    assert_rows(read_input(spark, folder, "teams"), [(7, "", "NULL"), (None, None, None)])
+
+
 def test_the_strict_label_audit_names_an_unknown_label(spark, awkward_dir, empty_dir):
     assert domain_violations(spark, empty_dir, strict=True).isEmpty()
     with pytest.raises(IntegrityError, match="players_scd: unknown label '' .* of contract_type"):

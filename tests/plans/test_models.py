@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from annals.errors import ConvergenceError
 from annals.plans.films.model import read_credits
 from annals.plans.games.model import read_box_scores
 from annals.plans.models import sql
@@ -124,3 +125,10 @@ def test_styles_are_tight_and_apply_to_new_seasons(spark, medium_dir, folder):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == styles).mean() >= 0.97
     assert ((points - centres[styles]) ** 2).sum() <= 0.4 * (points**2).sum()
+
+
+def test_styles_that_have_not_settled_are_not_stored(spark, small_dir, folder):
+    table = Table(spark, folder, STYLES)
+    with pytest.raises(ConvergenceError):
+        learn_styles(season_rates(*read_box_scores(spark, small_dir)), table, max_steps=1)
+    assert not table.loads()

@@ -135,9 +135,12 @@ def test_a_sliced_timeline_scans_the_lines_once_and_sorts_each_slice_for_one_win
     spark, awkward_dir, monkeypatch, name
 ):
     steps = []
-    monkeypatch.setattr(
-        timeline, "materialize", lambda rows, purpose: steps.append(rows) or materialize(rows, purpose)
-    )
+
+    def recorded(rows, purpose):
+        steps.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(timeline, "materialize", recorded)
     with settings(spark, {**TINY_TASKS, **WHOLE_PATHS, "spark.sql.shuffle.partitions": "64"}):
         steps.append(QUERIES[name](spark, awkward_dir))
         read = [scan for step in steps for scan in scans(step)]

@@ -11,10 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from annals.errors import IntegrityError
-from annals.sources.csv import export_once, read_csv, read_csv_by_header, write_csv
+from annals.runtime.session import settings
+from annals.sources.csv import LineBreaks, export_once, read_csv, read_csv_by_header, write_csv
 from tests.support import assert_rows, frame
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)
+PIECES = ["", "n", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "NULL", "\U0001f3c0"]
+TEXTS = [None, *{"".join(parts) for parts in product(PIECES, repeat=3)}]
 
 
 def csv_file(tmp_path: Path, content: str) -> str:
@@ -24,10 +27,8 @@ def csv_file(tmp_path: Path, content: str) -> str:
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_any_text_survives_flat_and_nested(spark, folder, compression):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "NULL", "\U0001f3c0"]
-    texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
     schema = "first string, list array<struct<text: string>>, last string"
-    rows = [(text, [(text,)], text) for text in texts] + [("a", None, "b"), ("a", [], "b")]
+    rows = [(text, [(text,)], text) for text in TEXTS] + [("a", None, "b"), ("a", [], "b")]
     write_csv(frame(spark, schema, rows), folder, compression)
     assert_rows(read_csv(spark, folder, schema), rows)
 
@@ -48,6 +49,33 @@ def test_a_record_or_header_that_does_not_fit_fails_the_job(spark, tmp_path, con
         read_csv(spark, csv_file(tmp_path, content), "n int, list array<int>").collect()
 
 
+@pytest.mark.parametrize(
+    "record", ['a,"[{""wrong"":1}]",1', 'a,"[{""n"":""x""}]",1', "a,[1],1", "a,[],many", "a,[],1,2"]
+)
+def test_a_misfit_fails_even_in_a_field_that_is_not_selected(spark, tmp_path, record):
+    path = csv_file(tmp_path, f"name,entries,count\n{record}\n")
+    rows = read_csv(spark, path, "name string, entries array<struct<n: int>>, count int")
+    with pytest.raises(JOB_FAILURES):
+        rows.select("name").collect()
+
+
+def test_one_file_with_escaped_line_breaks_is_read_by_many_tasks(spark, folder):
+    schema, rows = "first string, last string", [(text, text) for text in TEXTS]
+    write_csv(frame(spark, schema, rows).coalesce(1), folder, escape_breaks=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_csv_by_header(spark, folder, schema, line_breaks=LineBreaks.ESCAPED)
+        assert found.rdd.getNumPartitions() > 4
+        assert_rows(found, rows)
+
+
+def test_records_that_span_lines_have_to_be_asked_for(spark, tmp_path):
+    path = csv_file(tmp_path, 'n,note\n1,"two\nlines"\n')
+    with pytest.raises(JOB_FAILURES):
+        read_csv_by_header(spark, path, "note string").collect()
+    found = read_csv_by_header(spark, path, "note string", line_breaks=LineBreaks.QUOTED)
+    assert_rows(found, [("two\nlines",)])
+
+
 def test_an_export_passes_over_a_half_written_attempt_and_keeps_a_finished_one(spark, folder):
     half_written = Path(folder, "report-0000")
     half_written.mkdir(parents=True)

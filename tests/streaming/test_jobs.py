@@ -103,7 +103,7 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
 
 
 @pytest.mark.parametrize("job_type", FINAL_TABLES)
-def test_a_batch_rewrites_only_the_rows_that_it_touches(spark, small_dir, tmp_path, folder, job_type):
+def test_a_batch_writes_only_the_rows_that_it_touches(spark, small_dir, tmp_path, folder, job_type):
     job, landing = new_job(job_type, spark, folder, small_dir), tmp_path / "landing"
     few = 3.5 / pq.read_metadata(f"{small_dir}/{job.source}.parquet").num_rows
     for first, last in [(few, 1), (0, few)]:
