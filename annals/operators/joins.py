@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.runtime.scratch import materialize_counted
+from annals.runtime.scratch import materialize
 from annals.runtime.sizes import estimated_bytes
 
 # The most that ``lookup_table`` sends to every executor: rows, and their bytes as Parquet.
@@ -43,9 +43,13 @@ def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     Beyond the bounds the join shuffles, and adaptive execution splits its hot keys.
     """
-    stored, count = materialize_counted(rows, purpose)
-    is_small = count <= BROADCAST_ROWS and estimated_bytes(stored) <= BROADCAST_BYTES
-    return F.broadcast(stored) if is_small else stored
+    stored = materialize(rows, purpose)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a written table is within both bounds, by its files' sizes and row counts."""
+    return estimated_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

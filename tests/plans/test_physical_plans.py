@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from annals.catalog import QUERIES
-from annals.operators import timeline
+from annals.operators import joins, timeline
 from annals.operators.cumulative import cumulate_backfill, cumulate_seed
 from annals.operators.joins import matching
 from annals.operators.scd import scd2_backfill, scd2_step
@@ -151,6 +151,16 @@ def test_a_sliced_timeline_scans_the_lines_once_and_sorts_each_slice_for_one_win
     assert sum("_slice:int" in sort for sort in sorts) == 1
 
 
+def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, hot_lines, monkeypatch):
+    def is_broadcast(count):
+        games = joins.lookup_table(spark.range(count).toDF("game_id"), "test")
+        return "Broadcast" in executed_plan(hot_lines.join(games, "game_id"))
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    with settings(spark, NO_BROADCASTS):
+        assert is_broadcast(10) and not is_broadcast(11)
+
+
 def test_a_hot_game_is_split_over_tasks(spark, hot_lines):
     games = spark.range(60_000).selectExpr("id AS game_id", "int(id % 27) AS season")
     with settings(spark, EAGER_SKEW_HANDLING):
