@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.rows import as_text, unused_name
 from annals.llm.spans import find_all, let, replace_spans
-from annals.operators.joins import lookup_table
+from annals.operators.joins import fits_broadcast, lookup_table
 from annals.runtime.scratch import materialize, materialize_counted
 
 DISCOVERED = "identifier"
@@ -227,13 +227,11 @@ def _specific_edges(mentions: DataFrame, texts: DataFrame, settings: Bootstrappi
         .where(F.col("instances") >= settings.min_support)
         .withColumn("phrase_hash", F.xxhash64(F.split("phrase", " ")))
     )
-    patterns = lookup_table(patterns, "candidate-patterns")
-    occurrences = (
-        _phrase_hashes(texts)
-        .join(patterns, "phrase_hash", "left_semi")
-        .groupBy("phrase_hash")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    patterns, phrases = materialize(patterns, "candidate-patterns"), _phrase_hashes(texts)
+    if fits_broadcast(patterns):
+        # Other phrases then need not be counted. Either way, only counts are shuffled.
+        phrases = phrases.join(F.broadcast(patterns), "phrase_hash", "left_semi")
+    occurrences = phrases.groupBy("phrase_hash").agg(F.count("*").alias("occurrences"))
     specific = occurrences.join(patterns, "phrase_hash").where(
         F.col("mentions") >= settings.min_specificity * F.col("occurrences")
     )

@@ -146,7 +146,7 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
                 yield pa.record_batch(list(ends), names=["a", "b"])
 
     named = tiles.select(F.struct("lane", "population", "slot"), "members")
-    # The names are dealt out before the members are attached, which spreads the work evenly.
+    # Names weigh little but stand for much work, so Spark would not spread them by itself.
     pairs = (
         _tile_pairs(tiles, radius)
         .repartition(parallelism(tiles.sparkSession), "one", "other")

@@ -3,13 +3,13 @@
 _LOWERED = """
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 
-# All of ``document_likelihoods`` but the columns that come from PPM.
+# All of ``document_likelihoods`` but the columns that come from PPM. DuckDB has no CRC-32.
 UNIGRAM_LIKELIHOODS = rf"""
 WITH folds AS (
     SELECT *, xor(4294967295, list_reduce(
         [ascii(digit)::BIGINT FOR digit IN string_split(doc_id::VARCHAR, '')],
-        (crc, byte) -> list_reduce(
-            range(8), (rest, step) -> xor(rest >> 1, (rest & 1) * 3988292384), xor(crc, byte)),
+        lambda crc, byte: list_reduce(
+            range(8), lambda rest, step: xor(rest >> 1, (rest & 1) * 3988292384), xor(crc, byte)),
         4294967295)) % 5 = 1 AS held_out
     FROM documents
 ),

@@ -9,6 +9,8 @@ import pytest
 import corpus_pipeline
 from annals.llm.bpe import decode, load_vocabulary
 from annals.llm.tables import COLUMNS, read_table
+from annals.operators import joins
+from annals.runtime.session import settings
 from tests.llm.support import prose, rant, with_clashes, write_corpus
 from tests.support import assert_rows
 
@@ -38,8 +40,12 @@ def corpus_dir(spark, tmp_path_factory):
     )
 
 
-def test_what_is_left_decodes_to_the_clean_texts(spark, corpus_dir, tokenizer_file):
-    tokens = corpus_pipeline.run(spark, corpus_dir)
+def test_even_without_broadcasts_the_clean_texts_are_left(
+    spark, corpus_dir, tokenizer_file, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tokens = corpus_pipeline.run(spark, corpus_dir)
     assert_rows(
         decode(tokens, load_vocabulary(tokenizer_file)).select("doc_id", "decoded"),
         [*[(n, text or "") for n, text in CLEAN.items()], (305, "sken [EMAIL] udaf")],
