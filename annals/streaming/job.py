@@ -64,6 +64,10 @@ class StreamJob(ABC):
         """The Parquet files that land in a folder, as a stream with the declared schema."""
         # By default Spark skips files that are a week older than the newest one seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", **options)
+        # While it looks for partition folders, Spark reads a file whose name has brackets, braces
+        # or wildcards once for every file of the batch. So it looks only if there are any.
+        is_flat = not any("=" in name for name in child_names(self.spark, landing))
+        reader = reader.option("recursiveFileLookup", is_flat)
         return reader.schema(SCHEMAS[self.source]).parquet(landing)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:

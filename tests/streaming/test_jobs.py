@@ -106,8 +106,9 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
 def test_a_batch_writes_only_the_rows_that_it_touches(spark, small_dir, tmp_path, folder, job_type):
     job, landing = new_job(job_type, spark, folder, small_dir), tmp_path / "landing"
     few = 3.5 / pq.read_metadata(f"{small_dir}/{job.source}.parquet").num_rows
-    for first, last in [(few, 1), (0, few)]:
-        land(small_dir, job.source, landing, first, last)
+    for delivery in [[(0, 0.5), (0.5 + few, 1)], [(0.5, 0.5 + few)]]:
+        for first, last in delivery:
+            land(small_dir, job.source, landing, first, last)
         job.catch_up(job.read_files(str(landing)))
     assert [load.mode for load in job.table.loads()] == ["upsert", "upsert"]
     most, rest = (spark.read.parquet(f"{job.table.path}/{load.name}") for load in job.table.loads())
