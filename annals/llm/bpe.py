@@ -132,6 +132,7 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) ->
     These are the start of a text, the last of some white space, and the end of ASCII letters. The
     chunks between them repeat a lot, and most are one word already.
     """
+    # No cut may fall within a special token, or shorten the white space before one.
     special = list("".join(vocabulary.special_ids).encode())
     is_letter = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
     ends_letters, ends_space = ~is_letter & (np.arange(256) < 0x80), np.ones(256, bool)
@@ -260,6 +261,7 @@ def _is_plain_byte_level(config: dict) -> bool:
     extras = [config["normalizer"], splitter.get("add_prefix_space")]
     extras += map(model.get, model_options)
     for token in config["added_tokens"]:
-        extras += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
+        extras += [token["single_word"], token["lstrip"], token["rstrip"]]
+        extras += [token["content"].isalpha(), regex.search(r"\s", token["content"])]
     kinds = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
     return kinds == ("BPE", "ByteLevel", True) and not any(extras)

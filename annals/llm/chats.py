@@ -45,7 +45,7 @@ CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n")
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The conversations that start no longer one: ``conv_id``, ``n_turns`` and ``n_copies``.
+    """The conversations that no other one continues: ``conv_id``, ``n_turns`` and ``n_copies``.
 
     Of equal conversations, the one with the smallest id stands for all ``n_copies``.
     """

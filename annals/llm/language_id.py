@@ -153,7 +153,8 @@ def _fit_contests(
             .groupBy("contest", "pair")
             .applyInArrow(fit, "contest bigint, pair bigint, weights array<float>")
         )
-        for number, _, weights in sorted(machines.collect()):
+        in_order = machines.toArrow().sort_by("pair")
+        for number, weights in zip(in_order["contest"].to_pylist(), in_order["weights"].to_numpy()):
             fitted[number].append(weights)
     return [
         Contest(tuple(contest), np.array(fitted[number], np.float32).reshape(-1, FEATURES))

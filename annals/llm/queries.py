@@ -101,7 +101,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text: the words that it shares with benchmark items in windows of 13, and the verdict."""
+    """Per text: the words that it shares with benchmark items in windows of 13, and if too many."""
     found = decontamination.find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )

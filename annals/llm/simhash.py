@@ -73,10 +73,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     A document is told by its id and text. Of several rows that repeat both, one stays.
     """
     groups = near_duplicates(keyed_texts(docs), shingle_words, radius)
-    verdicts = groups.groupBy("doc_id").agg(
+    fates = groups.groupBy("doc_id").agg(
         F.expr("bool_and(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats")
     )
-    exceptions = materialize(verdicts.where("repeats OR NOT stays"), "duplicates")
+    exceptions = materialize(fates.where("repeats OR NOT stays"), "duplicates")
     repeated = join_keys(docs, exceptions.where("stays"), "left_semi")
     once = repeated.dropDuplicates(["doc_id", "text"])
     return join_keys(docs, exceptions, "left_anti").union(once)

@@ -21,7 +21,9 @@ from annals.llm.batches import lists_from, offsets_of, per_text, record_of, slic
 from annals.llm.rows import as_text
 from annals.runtime.scratch import materialize
 
+# Together these bound the bytes that are sent to every task.
 FREQUENT_ITEMS = 500_000
+_LONGEST_FREQUENT_ITEM = 64
 
 # Turns texts into one list of items each.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -71,8 +73,9 @@ def sum_weights(docs: DataFrame, frequent: int = FREQUENT_ITEMS, **named: Weight
     A struct holds the number of the text's ``items``, how many of them are ``known`` to the table,
     and the ``total`` of their weights. The texts are read once and never shuffled.
     """
+    is_short = F.octet_length(F.col("item").cast("string")) <= _LONGEST_FREQUENT_ITEM
     weighers = {
-        name: _local_weigher(weights.split, most_frequent(weights.table, frequent))
+        name: _local_weigher(weights.split, most_frequent(weights.table.where(is_short), frequent))
         for name, weights in named.items()
     }
     fields = [
@@ -110,6 +113,7 @@ def _local_sums(name: str) -> Column:
 
 def _local_weigher(split: Splitter, frequent: pa.Table) -> Callable[[pa.Array], pa.StructArray]:
     find = _finder(frequent["item"].combine_chunks())
+    # An item that is not found gets the last weight.
     weights = np.append(frequent["weight"].to_numpy(), 0.0)
 
     def weigh(texts: pa.Array) -> pa.StructArray:

@@ -26,6 +26,7 @@ from annals.runtime.scratch import materialize
 THRESHOLD = 0.5
 # Inflected forms share their first letters. Such a stem is written with a hyphen after it.
 STEM_LENGTHS = (4, 5, 6, 7)
+_LONGEST_TERM = 64
 # How many times more frequent a term must be in toxic texts than in others.
 _MIN_LIFT = 8.0
 # Few labels can be explained by rare words as well as by insults. A term's weight therefore has
@@ -125,7 +126,7 @@ def _telling_terms(plain: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarr
     lift = F.col("in_toxic") / expected
     terms = (
         words.withColumn("term", F.explode(F.array("item", *stems)))
-        .where("term IS NOT NULL")
+        .where(F.length("term") <= _LONGEST_TERM)
         .groupBy("term")
         .agg(*sums)
         .where((F.col("in_toxic") >= 2) & ((lift >= _MIN_LIFT) | (F.col("in_clean") == 0)))

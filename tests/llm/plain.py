@@ -106,7 +106,7 @@ def rule_spans(text: str | None) -> list[tuple[int, int, str]]:
 
 
 def overlaps(docs: Iterable[tuple], items: Iterable[tuple], window: int = 13) -> list[tuple]:
-    """Each document's id, words, hit words, item ids and verdict."""
+    """Each document's id, words, hit words, item ids, and whether it is contaminated."""
 
     def words_of(text: str | None) -> tuple[bytes, ...]:
         return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)))

@@ -30,6 +30,8 @@ SINGLE_PAGES = {
     "</div></p><DIV><P>Stray</B> ends</DIV></div><script>never closed": "Stray ends",
     "<form><nav>Menu</nav><main><p>All in a form</p></main></form>": "All in a form",
     "<div><h1>Head</h1><div class=body><p>Body text</p></div></div>": "Head Body text",
+    "<article><header><h1>Head</h1>By Ann</header><p>Text</article>": "Head Text",
+    "<div class=sidebar-left><div class=post><h1>Head</h1>Text</div></div>": "Head Text",
     "<article><section>A long part</section><section>B</section></article>": "A long part B",
     f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;</p>": "� A",
     "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
