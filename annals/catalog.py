@@ -7,10 +7,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.plans.films import careers as film_careers
-from annals.plans.films import bitemporal, corrections, costars, exports, history
-from annals.plans.films import snapshots, star, trends
+from annals.plans.films import (
+    bitemporal,
+    corrections,
+    costars,
+    exports,
+    history,
+    snapshots,
+    star,
+    trends,
+)
 from annals.plans.films import estimates as film_estimates
-from annals.plans.games import box_scores, form, leaders, report, scoring, standings, totals
+from annals.plans.games import (
+    box_scores,
+    form,
+    leaders,
+    report,
+    scoring,
+    standings,
+    teammates,
+    totals,
+)
 from annals.plans.games import careers as game_careers
 from annals.plans.games import estimates as game_estimates
 from annals.plans.intake import feeds, rollover
@@ -89,6 +106,7 @@ BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         leaders.scoring_leaders_by_grain,
         game_careers.player_season_cumulation,
         game_careers.player_scoring_class_history,
+        teammates.teammate_pair_records,
         standings.season_standings,
         standings.team_strength_ratings,
         game_estimates.approx_players_by_grain,

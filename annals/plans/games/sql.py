@@ -363,3 +363,21 @@ FROM (
 )
 GROUP BY ROLLUP (season)
 """
+
+TEAMMATE_PAIR_RECORDS = f"""
+WITH {GAME_VIEWS},
+played AS (
+    SELECT *, count(*) OVER career AS games, sum(won) OVER career AS wins
+    FROM (
+        SELECT game_id, team_id, player_id, won, max(pts) AS pts FROM lines
+        WHERE team_id IS NOT NULL AND player_id IS NOT NULL AND lines.pts IS NOT NULL GROUP BY ALL
+    )
+    WINDOW career AS (PARTITION BY team_id, player_id)
+)
+SELECT team_id, a.player_id AS player_a, b.player_id AS player_b, count(*) AS games_together,
+       sum(a.won)::BIGINT AS wins_together, sum(a.pts::BIGINT + b.pts)::BIGINT AS points_together,
+       max(a.games) - count(*) AS games_a_only, (max(a.wins) - sum(a.won))::BIGINT AS wins_a_only,
+       max(b.games) - count(*) AS games_b_only, (max(b.wins) - sum(a.won))::BIGINT AS wins_b_only
+FROM played a JOIN played b USING (game_id, team_id)
+WHERE a.player_id < b.player_id GROUP BY 1, 2, 3
+"""

@@ -64,6 +64,26 @@ def test_the_report_builds_on_a_ledger_that_lags(annals, spark, small_dir, folde
     assert_rows(spark.sql("SELECT min(year), max(year) FROM player_ledger"), [(1996, 2022)])
 
 
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("correct-credits --warehouse-year 1971", "actor_history"),
+        ("film-star --target-year 1971", "fact_credit"),
+        ("history-reports --film-years 2000 2001", "quality_class_census"),
+        ("roll-over --season 1997", "moved_totals"),
+    ],
+)
+def test_a_job_stores_its_tables_even_if_empty(annals, spark, empty_dir, folder, command, table):
+    name, *options = command.split()
+    assert annals(name, empty_dir, folder, *options) == 0
+    assert stored_tables(spark, folder)[table].read().isEmpty()
+
+
+def test_missing_files_and_snapshots_end_with_status_one(annals, tmp_path, folder):
+    assert annals("import-league", tmp_path, folder) == 1
+    assert annals("rebuild-history", folder, "--as-of", 2020) == 1
+
+
 def test_correct_credits_and_compact_them(annals, spark, small_dir, folder, capsys):
     assert annals("correct-credits", small_dir, folder) == 0
     assert annals("compact", folder) == 0
