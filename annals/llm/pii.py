@@ -8,7 +8,7 @@ exposes identifiers that no rule knows, and those expose further contexts (Agich
 "Snowball", 2000; Pantel and Pennacchiotti, "Espresso", 2006).
 
 All of it is DataFrame operations. The graph has one edge per distinct pattern and instance, so
-copies of a text neither sway it nor burden a task. Null texts are empty throughout.
+copies of a text add no support and burden no task. Null texts are empty throughout.
 """
 
 from __future__ import annotations
@@ -54,6 +54,10 @@ class Bootstrapping:
     min_confidence: float = 0.5
     min_specificity: float = 0.3
 
+    def __post_init__(self) -> None:
+        if self.rounds < 1:
+            raise ValueError("bootstrapping takes at least one round; rule_spans needs none")
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -127,7 +131,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     """
     texts = docs.select(as_text("text").alias("text"))
     mentions = materialize(_mentions(texts), "mentions")
-    discovered = bootstrap(mentions, texts, settings)[1].where("NOT is_seed")
+    discovered = _spread_trust(mentions, texts, settings)[1].where("NOT is_seed")
 
     name = unused_name(docs)
     added = (
@@ -157,7 +161,16 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFr
     return found.select(F.col(held).withField("text", text).alias(held)).select(f"{held}.*")
 
 
-def bootstrap(
+def trusted_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+    """The contexts that ``find_personal_data`` relies on, for a person to look through.
+
+    Each has its ``side`` of the instance, its ``phrase``, its ``support`` and its ``confidence``.
+    """
+    texts = docs.select(as_text("text").alias("text"))
+    return _spread_trust(materialize(_mentions(texts), "mentions"), texts, settings)[0]
+
+
+def _spread_trust(
     mentions: DataFrame, texts: DataFrame, settings: Bootstrapping
 ) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the known instances, each with its ``confidence``."""

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from annals.llm.pii import Bootstrapping, find_personal_data, redact, rule_spans
+from annals.llm.pii import Bootstrapping, find_personal_data, redact, rule_spans, trusted_patterns
 from tests.llm import plain
 from tests.llm.support import DOCS, ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows, executed_plan, frame
@@ -55,6 +55,13 @@ def test_trust_spreads_from_the_seeds_but_not_through_common_words(spark, rounds
     assert len(spans) - len(discovered) == 60
 
 
+def test_the_first_patterns_are_as_good_as_their_share_of_seeds(spark):
+    assert_rows(
+        trusted_patterns(documents(spark, CORPUS * 2), Bootstrapping(rounds=1)),
+        [("before", "to", 30, 30 / 36), ("before", "write to", 30, 30 / 36)],
+    )
+
+
 def test_redaction_changes_nothing_else(spark):
     cases = {
         "﻿😀 a@b.co﻿, 10.0.0.1": "﻿😀 [EMAIL]﻿, [IP]",
