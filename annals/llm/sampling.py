@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.operators.joins import lookup_table
+from annals.runtime.scratch import materialize
 
 
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct whole texts of each class: ``label``, ``text`` and ``rank``.
 
     The texts with the lowest hashes are taken, so ids, row order and copies make no difference.
-    A cut-off on the hash comes first, so that only about twice the sample is ever shuffled.
+    Only hashes are ranked, and only those under a cut-off that leaves about twice the sample.
     """
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
-    sizes = rows.groupBy(label).agg(F.approx_count_distinct("text").alias("class_size"))
-    drawn = (
-        rows.select(label, "text")
-        .join(lookup_table(sizes, "class-sizes"), label)
-        .where(draw * F.col("class_size") <= 2 * limit + 20)
-        .select(label, "text")
+    drawn = rows.select(label, "text", F.xxhash64("text").alias("draw"))
+    draws = materialize(drawn.drop("text"), "draws")
+    sizes = draws.groupBy(label).agg(F.approx_count_distinct("draw").alias("class_size"))
+    chosen = (
+        draws.join(lookup_table(sizes, "class-sizes"), label)
+        .where((F.col("draw") / 2.0**64 + 0.5) * F.col("class_size") <= 2 * limit + 20)
+        .select(label, "draw")
         .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy("draw")))
+        .where(F.col("rank") <= limit)
     )
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, "text"))
-    return drawn.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return drawn.join(lookup_table(chosen, "sample"), [label, "draw"]).drop("draw").distinct()
