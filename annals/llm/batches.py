@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.rows import as_text
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 10_000
 
 
@@ -47,6 +47,8 @@ def slices(
         fitting = int(np.searchsorted(offsets, offsets[start] + slice_bytes, "right")) - 1 - start
         count = min(max(fitting, 1), slice_rows)
         yield texts.slice(start, count)
+        # Workers outlive their tasks, and Arrow would keep the most that any slice needed.
+        pa.default_memory_pool().release_unused()
         start += count
 
 

@@ -24,6 +24,8 @@ from annals.runtime.scratch import materialize
 # Together these bound the bytes that are sent to every task.
 FREQUENT_ITEMS = 500_000
 _LONGEST_FREQUENT_ITEM = 64
+# The larger a slice, the more of its items are counted together.
+_SLICE_BYTES = 4 * 2**20
 
 # Turns texts into one list of items each.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -45,7 +47,7 @@ def count_items(docs: DataFrame, split: Splitter, item_type: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch[0]):
+            for texts in slices(batch[0], _SLICE_BYTES):
                 yield pa.record_batch(_counted(split(texts).flatten()), names=["item", "count"])
 
     partial = docs.select(as_text("text")).mapInArrow(count, f"item {item_type}, count bigint")
@@ -87,6 +89,7 @@ def sum_weights(docs: DataFrame, frequent: int = FREQUENT_ITEMS, **named: Weight
         lambda texts: record_of(**{name: weigh(texts) for name, weigh in weighers.items()}),
         "text",
         ", ".join(fields),
+        _SLICE_BYTES,
     )
     # Ids may be null or repeated. Row numbers are neither, and stay put once they are written.
     row = F.monotonically_increasing_id().alias("row")
