@@ -45,8 +45,8 @@ class PpmModel:
 
 def fit_ppm(training: DataFrame, order: int = 4) -> PpmModel:
     """Count every byte of every ``text``, with A-Z in lower case, after ``order`` bytes."""
-    if not 2 <= order <= 6:
-        raise ValueError("order must be between 2 and 6")
+    if not 3 <= order <= 6:
+        raise ValueError("order must be between 3 and 6")
     leaves = count_items(training, partial(_grams, order=order), "bigint")
     return PpmModel(order, materialize(leaves, "trie"))
 
@@ -74,29 +74,40 @@ def _code_lengths(docs: DataFrame, model: PpmModel) -> Weights:
     """The bits that each distinct gram of the texts costs."""
     order = model.order
     split = partial(_grams, order=order)
-    wanted = count_items(docs, split, "bigint")
+    # A branch is all contexts that end in the same three bytes. It holds distinct grams only, so
+    # the alphabet bounds its size however frequent those bytes are.
+    branch = F.shiftright("item", 8 * (order - 3)).bitwiseAND(0xFFFFFF)
+    bundle = F.pmod(F.xxhash64(branch), F.lit(8 * parallelism(docs.sparkSession)))
+    wanted = materialize(count_items(docs, split, "bigint"), "grams").withColumn("bundle", bundle)
 
-    # Contexts of no or one byte are shared by all branches. They have at most 256 * 256 counts.
-    last_pair = F.shiftright("item", 8 * (order - 1)).alias("item")
-    pairs = model.leaves.groupBy(last_pair).agg(F.sum("count").alias("count")).toArrow()
-    trunk = _Level.of(1, pairs["item"].to_numpy(), pairs["count"].to_numpy())
+    # Each bundle of branches gets a copy of the two-byte contexts that it grows from.
+    forks = wanted.select("bundle", F.shiftright(branch, 8).alias("context")).distinct()
+    shared = _nodes(model, 2).withColumn("context", F.col("item").bitwiseAND(0xFFFF))
+    nodes = model.leaves.withColumns({"bundle": bundle, "is_leaf": F.lit(True)}).unionByName(
+        shared.join(forks, "context").drop("context").withColumn("is_leaf", F.lit(False))
+    )
+    # All branches share the contexts of no or one byte, which have at most 256 * 256 counts.
+    trunk = _Level.of_table(1, _nodes(model, 1).toArrow())
 
-    def price(grams: pa.Table, leaves: pa.Table) -> pa.Table:
-        levels = [_Level.of(order, leaves["item"].to_numpy(), leaves["count"].to_numpy())]
-        while levels[-1].order > 2:
+    def price(grams: pa.Table, held: pa.Table) -> pa.Table:
+        levels = [_Level.of_table(order, held.filter(held["is_leaf"]))]
+        while levels[-1].order > 3:
             levels.append(levels[-1].shortened())
+        levels.append(_Level.of_table(2, held.filter(pc.invert(held["is_leaf"]))))
         bits = _bits(grams["item"].to_numpy(), [*levels, trunk, trunk.shortened()])
         return grams.select(["item", "count"]).append_column("weight", pa.array(bits))
 
-    # A branch is all contexts that end in the same two bytes. It holds distinct grams only, so its
-    # size is bounded by the alphabet however frequent those two bytes are.
-    branch = F.shiftright("item", 8 * (order - 2)).bitwiseAND(0xFFFF)
-    bundle = F.pmod(F.xxhash64(branch), F.lit(8 * parallelism(docs.sparkSession)))
-    sides = [rows.withColumn("bundle", bundle).groupBy("bundle") for rows in (wanted, model.leaves)]
-    priced = sides[0].cogroup(sides[1]).applyInArrow(price, "item long, count long, weight double")
+    bundles = wanted.groupBy("bundle").cogroup(materialize(nodes, "nodes").groupBy("bundle"))
+    priced = bundles.applyInArrow(price, "item bigint, count bigint, weight double")
     return Weights(split, materialize(priced, "code-lengths"))
 
 
+def _nodes(model: PpmModel, order: int) -> DataFrame:
+    """The grams and counts of a shorter order than the model's."""
+    gram = F.shiftright("item", 8 * (model.order - order)).alias("item")
+    return model.leaves.groupBy(gram).agg(F.sum("count").alias("count"))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The trie's nodes with contexts of ``order`` bytes, as sorted grams and their counts."""
@@ -106,12 +117,12 @@ class _Level:
     counts: np.ndarray
 
     @staticmethod
-    def of(order: int, grams: np.ndarray, counts: np.ndarray) -> _Level:
-        return _Level(order, *sum_by(grams, counts))
+    def of_table(order: int, nodes: pa.Table) -> _Level:
+        return _Level(order, *sum_by(nodes["item"].to_numpy(), nodes["count"].to_numpy()))
 
     def shortened(self) -> _Level:
         """The level above, whose contexts lack the oldest byte."""
-        return _Level.of(self.order - 1, self.grams >> 8, self.counts)
+        return _Level(self.order - 1, *sum_by(self.grams >> 8, self.counts))
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         return look_up(self.grams, self.counts, grams, 0)

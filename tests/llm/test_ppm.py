@@ -22,7 +22,7 @@ SCORED = [
 ]
 
 
-@pytest.mark.parametrize("order, frequent", [(2, 10**6), (4, 50), (6, 0)])
+@pytest.mark.parametrize("order, frequent", [(3, 10**6), (4, 50), (6, 0)])
 def test_code_lengths_are_exact_however_many_grams_are_joined(spark, order, frequent):
     model, trie = fit_ppm(documents(spark, TRAINING), order), plain.ppm_trie(TRAINING, order)
     docs = with_clashes(frame(spark, DOCS, SCORED), "row sums item count code total")
