@@ -4,9 +4,9 @@ A chat service logs the whole history with every request, so one conversation ar
 the start of the next. A rolling hash names every prefix of every conversation. One whose full hash
 is also a proper prefix of some other falls to an anti-join, and what remains is maximal.
 
-All of it is DataFrame operations. The collapse sees only digests of the texts. Hashes are
-aggregated before they are joined, so a common opening or a mass of copies is one row. They roll
-along a ``Timeline``, and rendering is in parts, so no task or row has to hold an endless
+All of it is DataFrame operations. The collapse sees only digests, and the texts are shuffled once.
+Hashes are aggregated before they are joined, so a common opening or a mass of copies is one row.
+They roll along a ``Timeline``, and rendering is in parts, so no task or row has to hold an endless
 conversation.
 
 The input has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are ignored. A row
@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annals.operators.joins import lookup_table
 from annals.operators.sequences import numbered, running_totals
 from annals.operators.timeline import Timeline
 from annals.runtime.scratch import materialize
@@ -61,17 +62,23 @@ def render_conversations(
     and a longer one is the texts of its parts in order. Texts are written verbatim.
     """
     prefixes = _prefixes(turns)
-    kept = prefixes.join(materialize(_maximal(prefixes), "maximal"), "conv_id")
+    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part))
+    placed = prefixes.select("conv_id", *_TURN_ORDER, part.alias("part"))
+    kept = placed.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
+    # Few turns lie beyond the first part, so the texts usually learn their part without a shuffle.
+    later = lookup_table(placed.where("part > 0"), "later-turns")
+
     written = F.concat(
         F.lit(template.before), "role", F.lit(template.between), "text", F.lit(template.after)
     )
-    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part)).alias("part")
-    ordered = F.sort_array(F.collect_set(F.struct("position", written.alias("written"))))
+    ordered = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, written.alias("written"))))
     return (
         _cleaned(turns)
-        .join(kept, ["conv_id", *_TURN_ORDER])
-        .groupBy("conv_id", part, "n_turns", "n_copies")
+        .join(later, ["conv_id", *_TURN_ORDER], "left")
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.array_join(ordered["written"], "").alias("text"))
+        .join(materialize(kept, "maximal-parts"), ["conv_id", "part"])
+        .select("conv_id", "part", "n_turns", "n_copies", "text")
     )
 
 
@@ -82,7 +89,7 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
+        F.unhex(F.left(F.sha2(text, 256), F.lit(32))).alias("digest"),
     )
 
 
