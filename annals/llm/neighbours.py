@@ -89,14 +89,14 @@ def build_index(
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int, patience: int = 256, block_size: int = 1024
+    index: PermutationIndex, queries: DataFrame, k: int, patience: int = 256, block_size: int = 8192
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding`` too, and no query finds its own id. The score is
     the inner product in double precision, and ties go to the smaller id. In every shard, reranking
     goes on until ``patience`` candidates in a row have changed nothing, to the last if need be.
-    Queries meet the shards in blocks of about ``block_size``.
+    Queries meet the shards in blocks of about ``block_size``, and each block needs its own copy.
     """
     if k < 1 or patience < 1:
         raise ValueError("k and patience must be positive")
