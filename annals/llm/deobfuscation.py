@@ -86,7 +86,12 @@ class CharacterModel:
 
 
 def fit_characters(docs: DataFrame, max_grams: int = 500_000) -> CharacterModel:
-    """Count over the plainly written words of every ``text``, and keep the most frequent grams."""
+    """Count over the plainly written words of every ``text``, and keep the most frequent grams.
+
+    Tasks count only the longest gram that ends at each character; the shorter ones are sums of
+    those. ``max_grams`` bounds what is sent to every task, and a rarer gram is priced by its
+    shorter ends. Null and empty texts add nothing, and repeated ones count again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +99,16 @@ def fit_characters(docs: DataFrame, max_grams: int = 500_000) -> CharacterModel:
                 yield from _count_grams(pc.value_counts(_tokens(texts)[0])).to_batches()
 
     partial = docs.select(as_text("text")).mapInArrow(count, "gram bigint, count bigint")
-    counts = partial.groupBy("gram").agg(F.sum("count").alias("count"))
+    total = F.sum("count").alias("count")
+    # The empty end, gram 0, counts all symbols.
+    ends = [F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * n) - 1) for n in range(ORDER + 1)]
+    counts = (
+        partial.groupBy("gram")
+        .agg(total)
+        .withColumn("gram", F.explode(F.array_distinct(F.array(*ends))))
+        .groupBy("gram")
+        .agg(total)
+    )
     kept = most_frequent(materialize(counts, "character-grams"), max_grams).sort_by("gram")
     return CharacterModel(kept["gram"].to_numpy(), kept["count"].to_numpy())
 
@@ -259,18 +273,16 @@ def _least_by(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(counted: pa.StructArray) -> pa.Table:
-    """The grams of the counted tokens that are all letters. Gram 0 counts all symbols."""
+    """The longest gram up to each letter and the end of those counted tokens that are words."""
     words, counts = counted.filter(pc.utf8_is_alpha(counted.field(0))).flatten()
     letters, offsets = _code_points(pc.binary_join_element_wise("", words, "", " "))
     symbols, lengths = _symbols(letters), np.diff(offsets)
     weights, place = np.repeat(counts.to_numpy(), lengths), ranges(np.zeros_like(lengths), lengths)
-    tables = [pa.table({"gram": [0], "count": [weights[place > 0].sum()]})]
     grams = np.zeros(len(symbols), np.int64)
     for back in range(ORDER):
-        grams |= np.roll(symbols, back) << _SYMBOL_BITS * back
-        is_whole = place >= max(back, 1)
-        tables.append(pa.table({"gram": grams[is_whole], "count": weights[is_whole]}))
-    grouped = pa.concat_tables(tables).group_by("gram", use_threads=False)
+        grams |= np.where(place >= back, np.roll(symbols, back), 0) << _SYMBOL_BITS * back
+    predicted = pa.table({"gram": grams[place > 0], "count": weights[place > 0]})
+    grouped = predicted.group_by("gram", use_threads=False)
     return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
 

@@ -130,7 +130,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """The model of ``document_toxicity``, which a fifth of the labels is kept from."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(0, of=5))
     docs = read_table(spark, data_dir, "documents")
-    return toxicity.fit_toxicity(toxicity.with_labels(docs, labels))
+    return toxicity.fit_toxicity(toxicity.with_labels(docs, labels), corpus=docs)
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Toxicity of texts, judged after their disguised words have been restored.
 
-A character model is learnt from the labelled texts and restores them. Words and word stems that
-are much more frequent in the toxic ones become the terms of a sparse logistic regression. Terms
-can only raise a score, so no friendly word cancels an insult.
+A character model is learnt from the whole corpus and restores the labelled texts. Words and word
+stems that are much more frequent in the toxic ones become the terms of a sparse logistic
+regression. Terms can only raise a score, so no friendly word cancels an insult.
 """
 
 from __future__ import annotations
@@ -53,16 +53,21 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_terms: int = 5000, texts_per_class: int = 10_000, penalty: float = 0.01
+    labelled: DataFrame,
+    corpus: DataFrame | None = None,
+    max_terms: int = 5000,
+    texts_per_class: int = 10_000,
+    penalty: float = 0.01,
 ) -> ToxicityModel:
     """Learn ``toxic``, 0 or 1, from ``text``. Rows with another or a null label are ignored.
 
-    Characters and terms are counted over all rows. The regression is fitted to at most
+    Characters need no labels, and are counted over every ``text`` of ``corpus``, by default of
+    ``labelled``. Terms are counted over all labelled rows. The regression is fitted to at most
     ``texts_per_class`` distinct texts of each class, with ``penalty`` on the terms' weights.
     Without any toxic example every text scores below the threshold.
     """
     usable = labelled.where("toxic IN (0, 1)")
-    characters = fit_characters(usable)
+    characters = fit_characters(usable if corpus is None else corpus)
     plain = usable.select("toxic", restored("text", characters).alias("text"))
     plain = materialize(plain, "restored-texts")
     terms, evidence = _telling_terms(plain, max_terms)

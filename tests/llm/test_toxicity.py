@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from annals.llm.deobfuscation import _advance, _arcs, restore_words, restored
+from annals.llm.deobfuscation import ORDER, _advance, _arcs, fit_characters, restore_words, restored
 from annals.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, with_labels
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, rant, with_clashes
 from tests.support import assert_rows, frame
@@ -45,6 +46,27 @@ def test_disguises_are_undone(spark, model):
     assert_rows(found, enumerate(DISGUISES.values()))
 
 
+def test_the_character_model_counts_every_gram_of_every_plain_word(spark):
+    texts = [prose(Random(4), 300), "a banana", "a banana", "b4nana 12", "", None]
+    expected = Counter()
+    for word in filter(str.isalpha, " ".join(filter(None, texts)).split()):
+        for end in range(2, len(word) + 3):
+            expected.update(f" {word} "[end - n : end] for n in range(min(end, ORDER) + 1))
+
+    def spelt(gram):
+        return spelt(gram // 4096) + chr(gram % 4096) if gram else ""
+
+    characters = fit_characters(documents(spark, texts))
+    assert dict(zip(map(spelt, characters.grams.tolist()), characters.counts)) == expected
+
+
+def test_unlabelled_texts_teach_how_words_are_spelt(spark):
+    corpus = documents(spark, ["lilac villa"] * 50)
+    model = fit_toxicity(frame(spark, LABELLED, [(0, "sken udaf")]), corpus)
+    words, _ = restore_words(pa.array(["l1l4c v111a"]), model.characters)
+    assert words.to_pylist() == ["lilac", "villa"]
+
+
 @pytest.mark.parametrize("token", ["1d10t", "s7u-p1d", "m0rr0n!", "3n.5k*", "lo$$er", "x1y2z"])
 def test_the_search_finds_the_cheapest_of_all_paths(model, token):
     def words_of(path):
