@@ -28,6 +28,7 @@ from annals.llm.batches import per_text
 from annals.llm.rows import join_keys, keyed_texts
 from annals.operators.graph import connected_nodes
 from annals.operators.joins import lookup_table
+from annals.operators.skew import look_up
 from annals.runtime.scratch import materialize, materialize_counted
 from annals.runtime.sizes import parallelism
 
@@ -87,7 +88,8 @@ def components(
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
 
-    ``tile_size`` and ``lane_size`` divide the work and never change the result.
+    ``tile_size`` and ``lane_size`` divide the work and never change the result. A mass of exact
+    or near copies that is too large for one task gets its name where its rows lie.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"radius must be between 0 and {BITS - 1}")
@@ -100,8 +102,8 @@ def components(
     labelled = firsts.join(labels, "fingerprint", "left").withColumn("label", label)
     labelled = materialize(labelled, "labels")
     names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(materialize(names, "component-names"), "label")
-    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = look_up(labelled, materialize(names, "component-names"), "label")
+    return look_up(signed, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def _lane_masks(lanes_needed: float, radius: int) -> list[int]:

@@ -8,6 +8,9 @@ from random import Random
 import pytest
 
 from annals.llm.simhash import components, drop_near_duplicates, fingerprint, near_duplicates
+from annals.operators.skew import LARGE_KEY_ROWS_SETTING
+from annals.runtime.scratch import materialize
+from annals.runtime.session import settings
 from tests.llm import plain
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame
@@ -47,6 +50,20 @@ def test_no_tiling_loses_a_link(spark, radius, tiling):
     )
 
 
+def test_masses_of_exact_and_near_copies_are_named_where_they_lie(spark, capsys):
+    random = Random(5)
+    prints = [random.getrandbits(64) for _ in range(400)]
+    prints += [prints[0] ^ (1 << a) ^ (1 << b) for a, b in combinations(range(30), 2)]
+    prints += prints[1:2] * 500
+    names = plain.hamming_components(dict(enumerate(prints)), 3)
+    rows = frame(spark, "doc_id bigint, fingerprint bigint", enumerate(map(signed, prints)))
+    with settings(spark, {LARGE_KEY_ROWS_SETTING: 50, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = components(materialize(rows, "fingerprints")).drop("fingerprint")
+        found.explain()
+        assert capsys.readouterr().out.count("BroadcastHashJoin") >= 2
+        assert_rows(found, names.items())
+
+
 @pytest.fixture
 def copies(spark):
     text, other = prose(Random(3), 4000), prose(Random(4), 50)
