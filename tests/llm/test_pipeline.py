@@ -12,7 +12,7 @@ from annals.llm.tables import COLUMNS, read_table
 from annals.operators import joins
 from annals.runtime.session import settings
 from tests.llm.support import prose, rant, with_clashes, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 RANDOM = Random(1)
 ITEM, LONG = prose(RANDOM, 20), prose(RANDOM, 5000)
@@ -62,6 +62,17 @@ def test_a_stage_drops_its_own_cases_only_and_returns_documents(spark, corpus_di
     assert all(row.n_chars == len(row.text) for row in rows if row.text)
 
 
+@pytest.mark.usefixtures("tokenizer_file")
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_null_ids_stay_and_only_deduplication_drops_a_repeated_row(spark, corpus_dir, name, stage):
+    texts = [(None, None), (None, CLEAN[0]), (1, CLEAN[1]), (1, CLEAN[2]), (2, LONG), (2, LONG)]
+    schema = ", ".join(map(" ".join, COLUMNS["documents"].items()))
+    docs = frame(spark, schema, [(*row, None, None, None) for row in texts])
+    kept = stage(spark, with_clashes(docs, "old_length ids decoded n_tokens"), corpus_dir)
+    expected = texts[:-1] if name == "near_dedup" else texts
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, _ in expected])
+
+
 @pytest.mark.usefixtures("tokenizer_file")
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
