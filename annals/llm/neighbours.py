@@ -31,9 +31,11 @@ from annals.runtime.scratch import materialize, materialize_counted
 _BANDS_PER_DOUBLING = 4
 # A direction this close to a pivot would only repeat it.
 _SAME_DIRECTION = 0.99
+# A posting takes three bytes. Shards are dealt by hash, so their rows need room to spare.
+MAX_PREFIX, MAX_SHARD_SIZE = 2**7, 2**14
 _SHARD_SCHEMA = """
-    shard bigint, vec_ids array<bigint>, vectors array<double>,
-    file_bounds array<bigint>, posted_rows array<int>, posted_places array<smallint>"""
+    shard bigint, vec_ids array<bigint>, vectors {vector_type},
+    file_bounds array<bigint>, posted_rows array<smallint>, posted_places array<tinyint>"""
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,10 @@ def build_index(
     """Index every ``embedding`` under its ``vec_id`` by its ``prefix`` nearest pivots.
 
     Up to ``pivots`` well-spread directions are chosen from at most ``sample_size`` vectors.
+    Vectors of single precision are stored as such, and widened only to be scored.
     """
+    if not (1 <= prefix <= MAX_PREFIX and 1 <= shard_size <= MAX_SHARD_SIZE):
+        raise ValueError(f"prefix must be 1 to {MAX_PREFIX}, and shard_size 1 to {MAX_SHARD_SIZE}")
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
     banded = _usable(vectors).withColumn("band", F.rint(_BANDS_PER_DOUBLING * F.log2(length)))
     banded = materialize(banded, "vectors")
@@ -76,15 +81,16 @@ def build_index(
         rows, places = np.divmod(np.argsort(nearest, kind="stable"), prefix)
         arrays = {
             "vec_ids": members["vec_id"].to_numpy(),
-            "vectors": matrix.ravel(),
+            "vectors": pa.array(matrix.ravel(), members["embedding"].type.value_type),
             "file_bounds": offsets_of(np.bincount(nearest, minlength=len(chosen))),
-            "posted_rows": rows.astype(np.int32),
-            "posted_places": places.astype(np.int16),
+            "posted_rows": pa.array(rows, pa.int16()),
+            "posted_places": pa.array(places, pa.int8()),
         }
         packed = {name: lists_from(a, np.array([0, len(a)])) for name, a in arrays.items()}
         return pa.table({"shard": members["shard"][:1], **packed})
 
-    shards = banded.withColumn("shard", shard).groupBy("shard").applyInArrow(post, _SHARD_SCHEMA)
+    schema = _SHARD_SCHEMA.format(vector_type=_vector_type(banded))
+    shards = banded.withColumn("shard", shard).groupBy("shard").applyInArrow(post, schema)
     return PermutationIndex(chosen, prefix, materialize(shards, "index"), shard_count)
 
 
@@ -147,7 +153,7 @@ class _Shard:
         self.ids = unpacked("vec_ids")
         self.vectors = unpacked("vectors").reshape(-1, dimensions)
         inner_bounds = unpacked("file_bounds")[1:-1]
-        self.posted_rows = np.split(unpacked("posted_rows"), inner_bounds)
+        self.posted_rows = np.split(unpacked("posted_rows").astype(np.intp), inner_bounds)
         self.posted_places = np.split(unpacked("posted_places"), inner_bounds)
 
     def footrule(self, nearest: np.ndarray) -> np.ndarray:
@@ -155,11 +161,11 @@ class _Shard:
         prefix = len(nearest)
         rows = [self.posted_rows[pivot] for pivot in nearest]
         places = np.concatenate([self.posted_places[pivot] for pivot in nearest])
-        own_places = np.repeat(np.arange(prefix, dtype=np.int16), list(map(len, rows)))
-        # Orders without a common pivot are farthest apart. Each common one takes off this much.
-        savings = 2.0 * (prefix - np.maximum(places, own_places))
+        own_places = np.repeat(np.arange(prefix, dtype=np.int8), list(map(len, rows)))
+        # Orders without a common pivot are farthest apart. Each common one takes off twice this.
+        savings = float(prefix) - np.maximum(places, own_places)
         farthest = prefix * (prefix + 1)
-        distances = farthest - np.bincount(np.concatenate(rows), savings, len(self.ids))
+        distances = farthest - 2 * np.bincount(np.concatenate(rows), savings, len(self.ids))
         return distances.astype(np.min_scalar_type(farthest))
 
     def rerank(
@@ -177,8 +183,14 @@ class _Shard:
         return candidates[best], scores[best]
 
 
+def _vector_type(vectors: DataFrame) -> str:
+    [(_, given)] = vectors.select("embedding").dtypes
+    return given if given == "array<float>" else "array<double>"
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    embedding = F.col("embedding").cast(_vector_type(vectors))
+    typed = vectors.select(F.col("vec_id").cast("long"), embedding)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     has_direction = F.exists("embedding", lambda x: x != 0)
     usable = typed.where(F.col("vec_id").isNotNull() & is_finite & has_direction)

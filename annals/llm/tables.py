@@ -24,6 +24,10 @@ COLUMNS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a corpus table, cast to their declared types. Others are ignored."""
-    stored = spark.read.parquet(input_path(data_dir, name))
-    return stored.select(*[F.col(column).cast(kind) for column, kind in COLUMNS[name].items()])
+    """The declared columns of a corpus table, cast to their declared types. Others are ignored.
+
+    Vectors of single precision are left so, since widening would only double their size.
+    """
+    stored = spark.read.parquet(input_path(data_dir, name)).select(*COLUMNS[name])
+    to_cast = [column for column, kind in stored.dtypes if kind != "array<float>"]
+    return stored.withColumns({c: F.col(c).cast(COLUMNS[name][c]) for c in to_cast})

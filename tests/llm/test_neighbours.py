@@ -54,6 +54,23 @@ def test_the_footrule_alone_puts_true_neighbours_first(spark):
     assert measure_recall(index, queries, k=20, patience=1) == pytest.approx(recall)
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    matrix = np.random.default_rng(2).normal(size=(40, 8)).astype(np.float32).astype(float)
+    rows = frame(spark, "vec_id bigint, embedding array<float>", enumerate(matrix.tolist()))
+    index = build_index(rows)
+    assert dict(index.shards.dtypes)["vectors"] == "array<float>"
+    found = search(index, rows, k=39).collect()
+    assert len(found) == 40 * 39
+    for row in found:
+        assert row.score == pytest.approx(matrix[row.query_id] @ matrix[row.vec_id], abs=1e-13)
+
+
+@pytest.mark.parametrize("options", [{"prefix": 129}, {"shard_size": 20_000}, {"prefix": 0}])
+def test_sizes_that_postings_cannot_hold_are_refused(spark, options):
+    with pytest.raises(ValueError, match="prefix must be"):
+        build_index(frame(spark, VECTORS, [(1, [1.0])]), **options)
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     usable = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
