@@ -30,8 +30,22 @@ from annals.llm.batches import (
 )
 from annals.llm.rows import with_fields
 
+# The code points of the letters and digits that came after Unicode 16.0. The ``tokenizers`` library
+# follows that version and takes them for signs, whereas ``regex`` knows them.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER = regex.sub(r"\s*(\w+)", lambda found: chr(int(found[1], 16)), _AFTER_UNICODE_16)
+_LETTER, _DIGIT = rf"[\p{{L}}--[{_NEWER}]]", rf"[\p{{N}}--[{_NEWER}]]"
 # How byte-level tokenizers cut a text into the words within which they merge.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD = (
+    r"(?V1)'s|'t|'re|'ve|'m|'ll|'d"
+    rf"| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+"
+)
 _SINGLE_WORD = r"\A ?\p{L}+\z"
 # The first UTF-8 bytes of all white space.
 _MAY_START_SPACE = bytes([*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])

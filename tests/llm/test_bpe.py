@@ -7,9 +7,10 @@ from pathlib import Path
 from random import Random
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
-from annals.llm.bpe import decode, encode, load_vocabulary, round_trip
+from annals.llm.bpe import WORD, decode, encode, load_vocabulary, round_trip
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -40,6 +41,23 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(spark, vocabulary, librar
     )
 
 
+def test_every_character_is_a_letter_digit_or_sign_as_in_the_library(library):
+    planes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    text = "".join(f"a{chr(code)}1" for code in planes)
+    expected = [bounds for _, bounds in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert [word.span() for word in regex.finditer(WORD, text)] == expected
+
+
+def test_recent_letters_and_digits_get_the_librarys_ids(spark, vocabulary, library):
+    # The first two came with Unicode 16.0 and the others after it.
+    recent = "\u1c89\U00010d40\u088f\U00011de0\U000323b0"
+    texts = [f"it{character}'s 1{character}'ll {character}" for character in recent]
+    assert_rows(
+        encode(documents(spark, texts), vocabulary).drop("text"),
+        [(n, library.encode(text).ids) for n, text in enumerate(texts)],
+    )
+
+
 def test_encoding_keeps_repeated_rows_and_other_columns(spark, vocabulary):
     docs = with_clashes(frame(spark, DOCS, [(None, "Hello world")] * 2), "ids decoded")
     assert_rows(
