@@ -115,7 +115,9 @@ class _Reader:
         if (inside == "p" and ends_block and tag != "br") or inside == tag == "li":
             self.close(inside)
 
-        if (tag in CONTAINER_TAGS or is_furniture) and not attributes.endswith("/"):
+        # Within a tracked element of its name, an element's end tag would be taken for that one's.
+        is_nested = tag != "p" and self.open_tags.get(tag)
+        if (tag in CONTAINER_TAGS or is_furniture or is_nested) and not attributes.endswith("/"):
             path = (*self.current.path[1 - PATH_STEPS :], step)
             self.current = Container(tag, path, self.current, is_furniture)
             self.containers.append(self.current)

@@ -33,6 +33,8 @@ SINGLE_PAGES = {
     "<article><header><h1>Head</h1>By Ann</header><p>Text</article>": "Head Text",
     "<div class=sidebar-left><div class=post><h1>Head</h1>Text</div></div>": "Head Text",
     "<article><section>A long part</section><section>B</section></article>": "A long part B",
+    "<article>Up <span class=ad><span>Buy</span> now</span> down</article>": "Up down",
+    "<article>Text<ol><li class=comment><ul><li>Yes</li></ul>Signed</li></ol></article>": "Text",
     f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;</p>": "� A",
     "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
     "<article>" + "<p>many words</p>" * 100_000: " ".join(["many words"] * 100_000),
