@@ -1,28 +1,30 @@
 """The main text of web pages, from the containers that each host's pages agree on.
 
 Every page scores its own containers and votes for the path of the best. Spark adds up the votes
-per host, and the pages are read again with their host's winning paths. So a page whose comments
-or notices outweigh its article is still cut where its sister pages are.
+per host, and each page is read again at the best-supported of its own paths. So a page whose
+comments or notices outweigh its article is still cut where its sister pages are.
 
-Pages are never grouped by host. Votes are summed before they are shuffled, and the winners are
-one small row per host.
+Pages are never grouped by host. Votes are summed before they are shuffled, and every winning path
+is a row of its own, so a host can have any number of them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.batches import per_text
 from annals.llm.markup import Container, Page, read_page
 from annals.llm.rows import as_text, unused_name
 from annals.operators.joins import lookup_table
+from annals.runtime.scratch import materialize
 
+MIN_SUPPORT = 0.25
 # The share of its children's scores that a plain wrapper gets.
 _INHERITED = 0.5
 # A container with more than this share of its text in links is a menu.
@@ -36,36 +38,14 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def host_paths(pages: DataFrame, min_support: float = 0.25, per_host: int = 32) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the best first, from all ``url`` and ``html``.
+def host_paths(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """One row for each ``host`` and winning ``path``, with its ``support``, from all the pages.
 
     A path's support is its votes over the pages that have it, plus one, so each template of a host
     can have its winner. Equal texts vote once, which disarms both copies of a page and a notice
-    that every page repeats. A page with none of the ``per_host`` winners decides for itself.
+    that every page repeats. A page with none of its host's winners decides for itself.
     """
-
-    def vote(htmls: pa.Array) -> pa.Array:
-        return pa.array([_ballot(read_page(html)) for html in htmls.to_pylist()], _BALLOT)
-
-    ballot = per_text(vote, "html", "array<struct<path string, vote double, content bigint>>")
-    hosted = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
-    contents = (
-        hosted.select("host", ballot.alias("ballot"))
-        .select("host", F.inline("ballot"))
-        .groupBy("host", "path", "content")
-        .agg(F.max("vote").cast("decimal(7, 6)").alias("vote"), F.count("*").alias("pages"))
-    )
-    support = (F.sum("vote") / (F.sum("pages") + 1)).alias("support")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("support"), "path"))
-    return (
-        contents.groupBy("host", "path")
-        .agg(support)
-        .where(F.col("support") >= min_support)
-        .withColumn("place", place)
-        .where(F.col("place") <= per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
-    )
+    return _winners(_ballots(pages), min_support)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -80,22 +60,66 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, paths in batches:
             pairs = zip(htmls, paths.to_pylist())
-            texts = [_main_text(read_page(html.as_py()), won or ()) for html, won in pairs]
+            texts = [_main_text(read_page(html.as_py()), agreed) for html, agreed in pairs]
             yield pa.array(texts, pa.string())
 
-    winners = host_paths(pages) if winners is None else winners
+    ballots = materialize(_ballots(pages), "ballots")
+    overruled = _overruled(ballots, _winners(ballots, MIN_SUPPORT) if winners is None else winners)
     name = unused_name(pages)
-    site = lookup_table(winners.select(F.struct("host", "paths").alias(name)), "host-paths")
+    overruled = lookup_table(overruled.select(F.struct("*").alias(name)), "overruled-pages")
     main_text = F.arrow_udf(extract, "string").asNondeterministic()
-    text = main_text(as_text("html"), F.col(name)["paths"])
-    joined = pages.join(site, host_of("url") == F.col(name)["host"], "left")
-    return joined.withColumn("text", text).drop(name)
+    text = main_text(as_text("html"), F.col(name)["path"])
+    same_page = [host_of("url") == F.col(name)["host"], _html_key() == F.col(name)["html_key"]]
+    return pages.join(overruled, same_page, "left").withColumn("text", text).drop(name)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """The ``host``, ``html_key`` and ``ballot`` of every page that has a host."""
+
+    def vote(htmls: pa.Array) -> pa.Array:
+        return pa.array([_ballot(read_page(html)) for html in htmls.to_pylist()], _BALLOT)
+
+    ballot = per_text(vote, "html", "array<struct<path string, vote double, content bigint>>")
+    hosted = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
+    return hosted.select("host", _html_key().alias("html_key"), ballot.alias("ballot"))
+
+
+def _winners(ballots: DataFrame, min_support: float) -> DataFrame:
+    return (
+        ballots.select("host", F.inline("ballot"))
+        .groupBy("host", "path", "content")
+        .agg(F.max("vote").cast("decimal(7, 6)").alias("vote"), F.count("*").alias("pages"))
+        .groupBy("host", "path")
+        .agg((F.sum("vote") / (F.sum("pages") + 1)).alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The best-supported ``path`` of each distinct page that would itself choose another.
+
+    The other pages need no row. While the overruled ones are few, no page is shuffled.
+    """
+    return (
+        ballots.withColumn("own", F.col("ballot")[0]["path"])
+        .select("host", "html_key", "own", F.explode("ballot.path").alias("path"))
+        .join(lookup_table(winners, "host-paths"), ["host", "path"])
+        .groupBy("host", "html_key", "own")
+        .agg(F.min(F.struct(-F.col("support"), "path"))["path"].alias("path"))
+        .where("path <> own")
+        .drop("own")
+    )
+
+
+def _html_key() -> Column:
+    return F.unhex(F.sha2(as_text("html"), 256))
 
 
 def _ballot(page: Page) -> list[tuple[str, float, int]]:
     """Every path of the page, with its vote and a hash of the text that it was voted for.
 
-    The best path gets a whole vote, and the best one apart from it a part in proportion.
+    The best path comes first and gets a whole vote. The best one apart from it gets a part in
+    proportion.
     """
     scores = _path_scores(page)
     best = max(scores, key=scores.get)
@@ -109,15 +133,14 @@ def _ballot(page: Page) -> list[tuple[str, float, int]]:
         (">".join(path), score / scores[best], xxhash.xxh32_intdigest(_text(page, path).encode()))
         if score and path in favoured
         else (">".join(path), 0.0, 0)
-        for path, score in scores.items()
+        for path, score in sorted(scores.items(), key=lambda scored: scored[0] != best)
     ]
 
 
-def _main_text(page: Page, winners: Sequence[str]) -> str:
+def _main_text(page: Page, agreed: str | None) -> str:
     scores = _path_scores(page)
     present = {">".join(path): path for path in scores}
-    agreed = next((present[path] for path in winners if path in present), None)
-    return _text(page, agreed or max(scores, key=scores.get))
+    return _text(page, max(scores, key=scores.get) if agreed is None else present[agreed])
 
 
 def _path_scores(page: Page) -> dict[tuple[str, ...], float]:

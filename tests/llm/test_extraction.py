@@ -72,4 +72,20 @@ def test_each_template_of_a_host_has_its_winner_and_a_repeated_text_has_none(spa
     posts = [blog_page(n, prose(random, 60), terms) for n in range(20)]
     recipes = [f"<table><td id=recipe-{n}>{prose(random, 30)}</td></table>" for n in range(3)]
     pages = frame(spark, PAGES, [(1, "//site.example/", html) for html in posts + recipes])
-    assert_rows(host_paths(pages), [("site.example", ["page>table>td.recipe", "page>div.c.n"])])
+    ranked = host_paths(pages).orderBy("support", ascending=False).select("host", "path").collect()
+    assert ranked == [("site.example", "page>table>td.recipe"), ("site.example", "page>div.c.n")]
+
+
+def test_a_host_overrules_pages_of_every_one_of_its_many_templates(spark):
+    random = Random(3)
+    rows, articles = [], []
+    for template in range(50):
+        usual = [(prose(random, 60), prose(random, 5)) for _ in range(3)]
+        for article, remarks in [*usual, ("Short news", prose(random, 200))]:
+            html = blog_page(f" tag-{'x' * template}", article, remarks)
+            rows.append((len(rows), "http://blog.example/", html))
+            articles.append(article)
+    pages = frame(spark, PAGES, rows)
+    assert_rows(extract_main_text(pages).select("page_id", "text"), enumerate(articles))
+    later = extract_main_text(frame(spark, PAGES, rows[3::4] * 2), host_paths(pages))
+    assert_rows(later.select("text"), [("Short news",)] * 100)
