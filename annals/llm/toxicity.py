@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.batches import lists_from, offsets_of, per_text, record_of, words_of
@@ -55,7 +55,6 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_toxicity(
     labelled: DataFrame,
     corpus: DataFrame | None = None,
-    max_terms: int = 5000,
     texts_per_class: int = 10_000,
     penalty: float = 0.01,
 ) -> ToxicityModel:
@@ -64,20 +63,21 @@ def fit_toxicity(
     Characters need no labels, and are counted over every ``text`` of ``corpus``, by default of
     ``labelled``. Terms are counted over all labelled rows. The regression is fitted to at most
     ``texts_per_class`` distinct texts of each class, with ``penalty`` on the terms' weights.
+    Every telling term of those texts takes part; no other could earn a weight.
     Without any toxic example every text scores below the threshold.
     """
     usable = labelled.where("toxic IN (0, 1)")
     characters = fit_characters(usable if corpus is None else corpus)
     plain = usable.select("toxic", restored("text", characters).alias("text"))
     plain = materialize(plain, "restored-texts")
-    terms, evidence = _telling_terms(plain, max_terms)
+    sample = materialize(sample_per_class(plain, "toxic", texts_per_class), "training-texts")
+    terms, evidence = _telling_terms(plain, sample)
 
     def describe(texts: pa.Array) -> pa.ListArray:
         words = words_of(texts)
         return _features(pc.dictionary_encode(words.values), words.offsets.to_numpy(), terms)
 
     features = per_text(describe, "text", "array<struct<slot bigint, value double>>")
-    sample = sample_per_class(plain, "toxic", texts_per_class)
     examples = sample.select("toxic", "rank", features.alias("features")).toArrow()
     examples = examples.sort_by([("toxic", "ascending"), ("rank", "ascending")])
     leeway = _FULL_LEEWAY / (1 + (_FAIR_EVIDENCE / evidence) ** 2)
@@ -109,8 +109,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(docs, model, name).where(F.col(name) < threshold).drop(name)
 
 
-def _telling_terms(plain: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The words and stems with the most evidence of marking toxic texts, and that evidence."""
+def _telling_terms(plain: DataFrame, sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The words and stems that mark toxic texts in ``plain``, and the evidence for each.
+
+    Weights are never negative, so that of a term in no toxic text of ``sample`` would stay zero.
+    Such terms are left in Spark, which bounds the result by the sample and changes no model.
+    """
     classes = [
         count_items(plain.where(F.col("toxic") == toxic), words_of, "string").select(
             "item",
@@ -123,26 +127,32 @@ def _telling_terms(plain: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarr
     sums = F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean")
     toxic_words, clean_words = words.agg(*sums).first()
 
-    stems = [
-        F.when(F.length("item") >= length, F.concat(F.left("item", F.lit(length)), F.lit("-")))
-        for length in STEM_LENGTHS
-    ]
+    sampled = count_items(sample.where("toxic = 1"), words_of, "string")
     expected = (F.col("in_clean") + 0.5) * ((toxic_words or 0) + 1) / ((clean_words or 0) + 1)
     lift = F.col("in_toxic") / expected
     terms = (
-        words.withColumn("term", F.explode(F.array("item", *stems)))
+        words.withColumn("term", _terms_of("item"))
         .where(F.length("term") <= _LONGEST_TERM)
         .groupBy("term")
         .agg(*sums)
         .where((F.col("in_toxic") >= 2) & ((lift >= _MIN_LIFT) | (F.col("in_clean") == 0)))
+        .join(sampled.select(_terms_of("item").alias("term")).distinct(), "term", "left_semi")
         .withColumn("evidence", F.col("in_toxic") * F.log1p(lift))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
     return terms["term"].combine_chunks(), terms["evidence"].to_numpy()
 
 
+def _terms_of(word: str) -> Column:
+    """A row for the word and one for each stem, which is null if the word is too short for it."""
+    stems = [
+        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("-")))
+        for length in STEM_LENGTHS
+    ]
+    return F.explode(F.array(word, *stems))
+
+
 def _features(words: pa.DictionaryArray, offsets: np.ndarray, terms: pa.Array) -> pa.ListArray:
     """Per text, sparse: the log count of each term, then its log length, then a constant 1."""
     distinct, slots = words.dictionary, words.indices.to_numpy()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
@@ -103,6 +103,17 @@ def test_odd_texts_stay_and_a_long_one_is_read_to_its_end(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_a_rare_insult_counts_beside_thousands_of_commoner_terms(spark):
+    random = Random(5)
+    common = ["".join(start) + "orux" for start in permutations("bcdfghjk", 4)]
+    rows = [(1, " ".join(random.sample(common, len(common)))) for _ in range(20)]
+    rows += [(1, f"{prose(random, 60)} zywavop") for _ in range(15)]
+    rows += [(0, prose(random, 60)) for _ in range(600)]
+    model = fit_toxicity(frame(spark, LABELLED, rows))
+    clean = prose(random, 60)
+    assert_rows(drop_toxic(documents(spark, [clean, f"{clean} zywavop"]), model), [(0, clean)])
+
+
 @pytest.mark.parametrize("training", [[], [(0, "all is well")] * 3])
 def test_without_a_toxic_example_nothing_is_toxic(spark, training):
     model = fit_toxicity(frame(spark, LABELLED, training))
