@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from annals.llm.rows import as_text, unused_name
 from annals.llm.spans import find_all, let, replace_spans
 from annals.operators.joins import fits_broadcast, lookup_table
-from annals.runtime.scratch import materialize, materialize_counted
+from annals.runtime.scratch import materialize
 
 DISCOVERED = "identifier"
 
@@ -42,20 +43,20 @@ class Rule:
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """When a pattern is trusted, and for how many ``rounds`` trust may spread from the seeds.
+    """When a pattern is trusted. Trust spreads until it settles, unless ``rounds`` sets an end.
 
     A pattern needs ``min_support`` distinct known instances, and a mean confidence of its
     instances, with one more counted as unknown, of ``min_confidence``. At least ``min_specificity``
     of all occurrences of its words must be next to an instance, which rules out "the" or "of".
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.3
 
     def __post_init__(self) -> None:
-        if self.rounds < 1:
+        if self.rounds is not None and self.rounds < 1:
             raise ValueError("bootstrapping takes at least one round; rule_spans needs none")
 
 
@@ -173,26 +174,33 @@ def trusted_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping())
 def _spread_trust(
     mentions: DataFrame, texts: DataFrame, settings: Bootstrapping
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the known instances, each with its ``confidence``."""
+    """The trusted patterns and the known instances, each with its ``confidence``.
+
+    Confidences only rise, stay below one and count to nine decimals, so they settle, and have done
+    so once their total stands still. A pass that adds no pattern is not yet the end: confidences
+    that still rise can lift another over the threshold later.
+    """
     edges = _specific_edges(mentions, texts, settings)
     seeds = mentions.where("is_seed").select("instance", F.lit(1.0).alias("confidence"), "is_seed")
-    known = seeds.distinct()
-    for _ in range(settings.rounds):
-        # Decimals add up to the same total in any order, so the thresholds act repeatably.
-        evidence = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
+    known, before = seeds.distinct(), None
+    # Decimals add up to the same total in any order, so the thresholds act repeatably.
+    evidence = F.sum(F.col("confidence").cast("decimal(10, 9)"))
+    for _ in islice(count(), settings.rounds):
         patterns = (
             edges.join(known.drop("is_seed"), "instance", "left")
             .groupBy("side", "phrase")
             .agg(
                 F.count("confidence").alias("support"),
-                (evidence / (F.count("*") + 1)).alias("confidence"),
+                (evidence.cast("double") / (F.count("*") + 1)).alias("confidence"),
             )
             .where(F.col("support") >= settings.min_support)
             .where(F.col("confidence") >= settings.min_confidence)
         )
-        patterns, trusted = materialize_counted(patterns, "patterns")
-        if not trusted:
+        patterns = materialize(patterns, "patterns")
+        trusted, total = patterns.agg(F.count("*"), evidence).first()
+        if not trusted or (trusted, total) == before:
             break
+        before = trusted, total
         vouched = edges.join(patterns, ["side", "phrase"]).select(seeds.columns)
         known = seeds.unionByName(vouched).groupBy("instance", "is_seed")
         known = materialize(known.agg(F.max("confidence").alias("confidence")), "instances")

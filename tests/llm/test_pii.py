@@ -55,6 +55,19 @@ def test_trust_spreads_from_the_seeds_but_not_through_common_words(spark, rounds
     assert len(spans) - len(discovered) == 60
 
 
+def test_trust_reaches_the_end_of_a_long_chain_of_contexts(spark):
+    # Made-up handles. Each context is trusted only once the one before it has gained confidence.
+    known = [f"user{n}@mail.example" for n in range(64)]
+    texts, expected, marker = [], [], "[EMAIL]"
+    for context in ("contact", "login", "alias", "account"):
+        handles = [f"{context}_{n}" for n in range(len(known) // 2)]
+        texts += [f"{context} {instance}" for instance in known + handles]
+        expected += [f"{context} {marker}"] * len(known)
+        expected += [f"{context} [IDENTIFIER]"] * len(handles)
+        known, marker = handles, "[IDENTIFIER]"
+    assert_rows(redact(documents(spark, texts)), enumerate(expected))
+
+
 def test_the_first_patterns_are_as_good_as_their_share_of_seeds(spark):
     assert_rows(
         trusted_patterns(documents(spark, CORPUS * 2), Bootstrapping(rounds=1)),
