@@ -104,11 +104,11 @@ class LoadFolder:
         """Make a staged load part of the table."""
         create_marker(self.spark, f"{self.path}/_published/{load.name}")
 
-    def _stage(self, rows: DataFrame, mode: str, scope: str) -> Load:
-        """Write the declared columns of ``rows`` as a new load and audit it."""
+    def _stage(self, rows: DataFrame, mode: str, scope: str, *extra: str) -> Load:
+        """Write the declared columns and any ``extra`` expressions as a new load and audit it."""
         spec, load = self.spec, self._next_load(mode, scope)
         typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
-        rows, partition = rows.selectExpr(*typed), spec.period
+        rows, partition = rows.selectExpr(*typed, *extra), spec.period
         if spec.bucket_by:
             # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
             rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
@@ -135,13 +135,15 @@ class LoadFolder:
     def _folder_of(self, load: Load) -> str:
         return f"{self.path}/{load.name}"
 
-    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], schema: StructType | None = None, **options: str
+    ) -> DataFrame:
         if not folders:
-            return self._no_rows()
+            return self._no_rows(schema)
         # A bucket is only a folder, whereas a period is also a column.
         reader = self.spark.read.options(recursiveFileLookup=not self.spec.period, **options)
-        return reader.schema(self.schema).parquet(*folders)
+        return reader.schema(schema or self.schema).parquet(*folders)
 
-    def _no_rows(self) -> DataFrame:
+    def _no_rows(self, schema: StructType | None = None) -> DataFrame:
         # The limit lets the optimizer see that the frame is empty.
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.createDataFrame([], schema or self.schema).limit(0)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from annals.errors import IntegrityError
 from annals.operators.joins import join_null_safe, union_all
@@ -26,6 +27,8 @@ from annals.sources.loads import (
     TableSpec,
 )
 
+WITHDRAWN = "is_withdrawn"
+
 
 class Table(LoadFolder):
     """A table that is replaced whole, appended to, or upserted by key.
@@ -142,13 +145,12 @@ class PeriodTable(LoadFolder):
         """The rows of some periods, by default of all. No other period's files are listed."""
         wanted = self.periods() if first is None else _span(first, last)
         sources = self._sources(wanted)
-        parts = {load: self._scan_periods(self._folder_of(load), sources[load]) for load in sources}
-        keys = {
-            load: self._scan_periods(self._keys_folder(load), sources[load])
-            for load in sources
-            if load.mode == UPSERT
+        stored = {load: self._scan_periods(load, periods) for load, periods in sources.items()}
+        parts = {
+            load: rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN) if load.mode == UPSERT else rows
+            for load, rows in stored.items()
         }
-        rows = _overlay(parts, keys, self.spec) if parts else self._no_rows()
+        rows = _overlay(parts, stored, self.spec) if parts else self._no_rows()
         return rows.select(self.schema.names)
 
     def read_previous(self, period: int) -> DataFrame:
@@ -174,10 +176,18 @@ class PeriodTable(LoadFolder):
         """Correct finished periods: ``rows`` take the place of all stored rows with these ``keys``.
 
         ``keys`` has the columns of the upsert key, and covers the rows. A key without rows is gone.
+        It is stored as one row that ``is_withdrawn`` and is otherwise null. So the current rows are
+        those of each key's latest load that are not withdrawn.
         """
-        load = self._stage_periods(rows, UPSERT, _span(first, last))
+        spec, periods = self.spec, _span(first, last)
+        load = self._stage_periods(rows, UPSERT, periods, f"false AS {WITHDRAWN}")
+        written = self._scan_periods(load, periods)
         typed = [F.col(name).cast(self.schema[name].dataType) for name in keys.columns]
-        keys.select(typed).write.parquet(self._keys_folder(load), partitionBy=self.spec.period)
+        gone = join_null_safe(keys.select(typed), written, keys.columns, "left_anti").distinct()
+        gone = gone.withColumn(WITHDRAWN, F.lit(True))
+        withdrawals = self._no_rows().unionByName(gone, allowMissingColumns=True)
+        writer = withdrawals.write.options(**spec.write_options)
+        writer.parquet(self._folder_of(load), mode="append", partitionBy=spec.period)
         self.publish(load)
 
     def _sources(self, periods: Iterable[int]) -> dict[Load, set[int]]:
@@ -190,8 +200,8 @@ class PeriodTable(LoadFolder):
                 wanted -= served
         return sources
 
-    def _stage_periods(self, rows: DataFrame, mode: str, periods: range) -> Load:
-        load = self._stage(rows, mode, f"{periods[0]}..{periods[-1]}")
+    def _stage_periods(self, rows: DataFrame, mode: str, periods: range, *extra: str) -> Load:
+        load = self._stage(rows, mode, f"{periods[0]}..{periods[-1]}", *extra)
         expected = {f"{self.spec.period}={period}" for period in periods}
         if strays := [name for name in self._partitions(load) if name not in expected]:
             raise IntegrityError(f"{self.spec.name}: {strays[0]} lies outside {load.scope}")
@@ -201,12 +211,15 @@ class PeriodTable(LoadFolder):
         names = child_names(self.spark, self._folder_of(load))
         return [name for name in names if name.startswith(f"{self.spec.period}=")]
 
-    def _keys_folder(self, load: Load) -> str:
-        return f"{self._folder_of(load)}.keys"
-
-    def _scan_periods(self, folder: str, periods: set[int]) -> DataFrame:
+    def _scan_periods(self, load: Load, periods: Iterable[int]) -> DataFrame:
+        folder, schema = self._folder_of(load), self.schema
+        if load.mode == UPSERT:
+            # Ignoring withdrawals that lie in a folder of their own would bring their rows back.
+            if child_names(self.spark, f"{folder}.keys"):
+                raise IntegrityError(f"{folder} has an outdated layout; replace its periods")
+            schema = StructType([*schema]).add(WITHDRAWN, "boolean")
         wanted = {f"{self.spec.period}={period}" for period in periods}
-        return self._scan(existing_children(self.spark, folder, wanted), basePath=folder)
+        return self._scan(existing_children(self.spark, folder, wanted), schema, basePath=folder)
 
 
 def _overlay(

@@ -108,6 +108,33 @@ def test_a_correction_holds_until_its_period_is_replaced(yearly, rows):
     assert_rows(yearly.read(), [(1, 1, "b"), (2, 1, "a"), (4, 2, "a")])
 
 
+def test_a_plain_query_for_the_latest_load_of_each_key_sees_withdrawals(spark, yearly, rows):
+    yearly.replace(rows((1, 1, "a"), (2, 1, "a"), (3, 1, "a"), (4, 1, "a"), (1, 2, "a")), 1, 2)
+    yearly.upsert(rows(), rows((2, 1), (3, 1)).drop("label"), 1, 2)
+    yearly.upsert(rows((1, 1, "b"), (3, 1, "b")), rows((1, 1), (3, 1), (1, 2)).drop("label"), 1, 2)
+
+    loads = " UNION ALL ".join(
+        f"SELECT id, year, label, {'is_withdrawn' if load.mode == 'upsert' else 'false'} AS gone, "
+        f"{load.number} AS number FROM parquet.`{yearly.path}/{load.name}`"
+        for load in yearly.loads()
+    )
+    latest = F.expr("number = max(number) OVER (PARTITION BY id, year)")
+    plain = spark.sql(loads).withColumn("latest", latest).where("latest AND NOT gone")
+    current = [(1, 1, "b"), (3, 1, "b"), (4, 1, "a")]
+    assert_rows(plain.select("id", "year", "label"), current)
+    assert_rows(yearly.read(), current)
+
+
+def test_withdrawals_outside_their_load_are_refused_until_the_period_is_replaced(yearly, rows):
+    yearly.replace(rows((1, 1, "a")), 1)
+    yearly.upsert(rows(), rows().drop("label"), 1)
+    rows((1, 1)).drop("label").write.parquet(f"{yearly.path}/{yearly.loads()[-1].name}.keys")
+    with pytest.raises(IntegrityError, match="outdated layout"):
+        yearly.read()
+    yearly.replace(rows((2, 1, "a")), 1)
+    assert_rows(yearly.read(), [(2, 1, "a")])
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
     keyed.replace(rows((1, 1, "old"), (1, 2, "old"), (2, 1, "old"), (None, 1, "old")))
     before = keyed.read()
