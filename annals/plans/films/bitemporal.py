@@ -23,6 +23,7 @@ from annals.plans.films.model import (
     read_credits,
 )
 from annals.runtime.scratch import scratch_folder
+from annals.runtime.sizes import tasks_for
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -50,7 +51,9 @@ def known_history(credits: DataFrame, first: int, last: int, known_through: int)
     A history is derived only for the years in which it can have changed. Credits are first reduced
     to one row per actor, year and year of arrival, so the calendar bounds all work on an actor.
     """
-    ratings = _ratings_as_known(in_scope(credits, first, last), known_through)
+    rated = in_scope(credits, first, last).select("actorid", "year", "rating", "loaded_at")
+    tasks = tasks_for(rated, weight=known_through - first + 1)
+    ratings = _ratings_as_known(rated, known_through, tasks)
     careers = replace(CAREERS, key=_STATE_OF_KNOWLEDGE, carry=())
     spans = cumulate_spans(ratings, careers, first, last, VERSIONS.start, VERSIONS.end)
     versions = merge_adjacent(spans, replace(VERSIONS, key=_STATE_OF_KNOWLEDGE, carry=()))
@@ -79,7 +82,7 @@ def actors_bitemporal_history(
     return table.read()
 
 
-def _ratings_as_known(credits: DataFrame, known_through: int) -> DataFrame:
+def _ratings_as_known(credits: DataFrame, known_through: int, tasks: int) -> DataFrame:
     """Per state of knowledge and year with credits: the mean rating of those known by then."""
     arrivals = (
         credits.withColumn("known", F.greatest("year", F.year("loaded_at")))
@@ -87,6 +90,8 @@ def _ratings_as_known(credits: DataFrame, known_through: int) -> DataFrame:
         .groupBy("actorid", "year", "known")
         .agg(F.expr("sum(rating) AS total"), F.expr("count(rating) AS rated"))
     )
+    # The rows multiply after this last shuffle, so Spark must not size its tasks by their bytes.
+    arrivals = arrivals.repartition(tasks, "actorid")
     # Knowledge changes when credits arrive, and a year later, when the actor may turn out idle.
     actors = arrivals.groupBy("actorid").agg(
         F.expr("collect_list(struct(year, known, total, rated)) AS arrivals"),

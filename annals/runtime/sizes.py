@@ -10,6 +10,8 @@ from annals.runtime.session import SHUFFLE_PARTITIONS
 
 # Spark reports an unknown size as some fraction of the greatest long.
 _IMPLAUSIBLE_BYTES = 2**55
+# The compressed bytes that one task should take. Narrow rows need some twenty times as much memory.
+TASK_BYTES = 16 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> float:
@@ -24,3 +26,11 @@ def estimated_bytes(rows: DataFrame) -> float:
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a stage should be spread over."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(rows: DataFrame, weight: int) -> int:
+    """The tasks for a stage that makes up to ``weight`` rows of each scanned row."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if math.isinf(size):
+        return parallelism(spark)
+    return max(math.ceil(size * weight / TASK_BYTES), spark.sparkContext.defaultParallelism)
