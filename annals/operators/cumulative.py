@@ -117,17 +117,21 @@ def cumulate_backfill(
     one task makes all snapshots of an entity. ``spread_busy`` first scans the keys for entities
     that are too busy for that, and gives each of their snapshots a task of its own.
     """
-    periods, is_busy = last - first + 1, None
-    if spec.items and spread_busy:
-        is_busy = large_keys(facts, spec.key, weight=periods)
-    if is_busy is None:
+    if not (spec.items and spread_busy):
         return _backfill_per_entity(facts, spec, first, last)
+    periods = last - first + 1
+    is_busy = large_keys(facts, spec.key, weight=periods)
+    # Grouping listed facts by period does not shrink them, so they go straight to their entity.
+    calm_facts = facts if is_busy is None else facts.where(~is_busy)
+    calm = _backfill_per_entity(calm_facts.repartition(*spec.key), spec, first, last)
+    if is_busy is None:
+        return calm
 
     later_periods = F.explode(F.sequence(spec.period, F.lit(last)))
     copies = _compress(facts.where(is_busy), spec, first, last).withColumn("_as_of", later_periods)
     tasks = max(periods, parallelism(facts.sparkSession))
     busy = _fold(copies.repartition(tasks, *spec.key, "_as_of"), spec)
-    return busy.unionByName(_backfill_per_entity(facts.where(~is_busy), spec, first, last))
+    return busy.unionByName(calm)
 
 
 def cumulate_spans(

@@ -15,7 +15,7 @@ from annals.plans.films.model import LAST_YEAR, VERSIONS, as_credits
 from annals.plans.films.warehouse import FilmWarehouse
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import materialize, scratch_folder
-from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.inputs import SCHEMAS, read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -30,6 +30,7 @@ CREDITS = TableSpec(
     f"{SCHEMAS['actor_film_changes']}, is_initial boolean",
     upsert_key=CREDIT_KEY,
     bucket_by="actorid",
+    gather_buckets=False,
 )
 REJECTED_CHANGES = TableSpec("rejected_changes", SCHEMAS["actor_film_changes"])
 
@@ -111,6 +112,7 @@ def correct_warehouse(
     return named
 
 
+@sized_by("actor_films", "actor_film_changes")
 def film_corrections_run(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Build the warehouse, carry the corrections through it, and list the versions that changed."""
     folder = scratch_folder(spark, "films")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,17 +139,26 @@ class FilmWarehouse:
         Stored rows that the credits no longer give are withdrawn.
         """
 
-        def restate(table: PeriodTable, rebuild: Callable[..., DataFrame]) -> None:
+        def snapshots(years: list[int]) -> DataFrame:
+            # The first year travels with the credits, so the film lists pass through no join.
+            since = affected.groupBy("actorid").agg(F.expr("min(restated_from) AS restated_from"))
+            credits = their_credits.join(since, "actorid")
+            spec = replace(self.careers, carry=(*self.careers.carry, "restated_from"))
+            return self._snapshots_of(years, credits, spec).where("current_year >= restated_from")
+
+        def versions(years: list[int]) -> DataFrame:
+            return restated_rows(self._history_of(years, their_credits), affected)
+
+        def restate(table: PeriodTable, rebuild: Callable[[list[int]], DataFrame]) -> None:
             if years := table.periods():
                 keys = affected.withColumn("current_year", F.explode(F.lit(years)))
                 keys = keys.where("current_year >= restated_from").drop("restated_from")
-                rows = restated_rows(rebuild(years, their_credits), affected)
-                table.upsert(rows, keys, years[0], years[-1])
+                table.upsert(rebuild(years), keys, years[0], years[-1])
 
         run_together(
             self.spark,
-            partial(restate, self.actors, partial(self._snapshots_of, spec=self.careers)),
-            partial(restate, self.history, self._history_of),
+            partial(restate, self.actors, snapshots),
+            partial(restate, self.history, versions),
         )
 
     def drift(self, credits: DataFrame) -> DataFrame:

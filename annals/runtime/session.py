@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,6 +25,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_writes: Counter[SparkSession] = Counter()
+_counting_writes = Lock()
+
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``DEFAULTS``, and ``overrides`` on top of them."""
@@ -43,3 +49,26 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 64) -> Iterator[None]:
+    """Let a task keep a file open per output folder, instead of sorting its rows by folder.
+
+    Beyond ``open_files`` Spark sorts the rest. The setting lasts until the last of the writes that
+    run side by side has ended. A session that has its own value keeps it.
+    """
+    with _counting_writes:
+        is_counted = spark in _writes or spark.conf.get(OPEN_FILES, None) is None
+        if is_counted:
+            spark.conf.set(OPEN_FILES, open_files)
+            _writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_counted:
+            with _counting_writes:
+                _writes[spark] -= 1
+                if not _writes[spark]:
+                    del _writes[spark]
+                    spark.conf.unset(OPEN_FILES)

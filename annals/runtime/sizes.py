@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,15 @@ from annals.runtime.session import SHUFFLE_PARTITIONS
 _IMPLAUSIBLE_BYTES = 2**55
 # The compressed bytes that one task should take. Narrow rows need some twenty times as much memory.
 TASK_BYTES = 16 * 2**20
+# A high guess at how much larger rows are in a shuffle or a broadcast than as Parquet.
+_UNPACKED = 8
+
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OPEN_BYTES = "spark.sql.files.openCostInBytes"
+_PLANNED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def estimated_bytes(rows: DataFrame) -> float:
@@ -34,3 +44,39 @@ def tasks_for(rows: DataFrame, weight: int) -> int:
     if math.isinf(size):
         return parallelism(spark)
     return max(math.ceil(size * weight / TASK_BYTES), spark.sparkContext.defaultParallelism)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The greatest ``estimated_bytes`` that Spark broadcasts unasked; negative for none."""
+    return _setting(spark, _PLANNED_BROADCAST, 10 * 2**20)
+
+
+def session_for(spark: SparkSession, input_bytes: float) -> SparkSession:
+    """A session like ``spark`` in which more input makes more tasks instead of larger ones.
+
+    Spark sizes tasks and broadcasts by compressed bytes, which for narrow rows means many millions
+    of them in one sort or hash table. The tighter bounds live in a session of their own, so they
+    still hold when a lazy result is run, and affect no other job. Bounds that are already tighter
+    are kept. Input that fits in one task needs none, and gets ``spark`` itself.
+    """
+    if not TASK_BYTES < input_bytes < math.inf:
+        return spark
+    bounds = {SCAN_BYTES: TASK_BYTES, SHUFFLE_BYTES: TASK_BYTES, _OPEN_BYTES: TASK_BYTES // 32}
+    sized = {name: min(bound, _setting(spark, name, bound)) for name, bound in bounds.items()}
+    needed = math.ceil(input_bytes * _UNPACKED / TASK_BYTES)
+    sized[INITIAL_PARTITIONS] = max(needed, _setting(spark, INITIAL_PARTITIONS, parallelism(spark)))
+    sized[_PLANNED_BROADCAST] = broadcast_bytes(spark) // _UNPACKED
+    sized[_MEASURED_BROADCAST] = _setting(spark, _MEASURED_BROADCAST, broadcast_bytes(spark))
+
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | sized).items():
+        session.conf.set(name, value)
+    return session
+
+
+def _setting(spark: SparkSession, name: str, default: int) -> int:
+    """A setting that is a whole number, or a size such as '8m'."""
+    value = spark.conf.get(name, None) or str(default)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

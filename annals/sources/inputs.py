@@ -5,12 +5,18 @@ An input folder holds each table as ``<name>.parquet``, either one file or a fol
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from contextlib import suppress
+from functools import wraps
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.errors import IntegrityError
+from annals.runtime.sizes import estimated_bytes, session_for
 from annals.sources.files import child_names, create_marker
 
 SCHEMAS = {
@@ -51,6 +57,28 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def sized_by(*names: str) -> Callable[[Callable], Callable]:
+    """Run a job in the ``session_for`` the size of these input tables.
+
+    The job's first two parameters are the session and the input folder.
+    """
+
+    def decorate(job: Callable) -> Callable:
+        @wraps(job)
+        def sized(*args: object, **kwargs: object) -> object:
+            call = inspect.signature(job).bind(*args, **kwargs)
+            spark, data_dir, *others = call.args
+            size = 0
+            # A missing table is for the job itself to report.
+            with suppress(AnalysisException):
+                size = sum(estimated_bytes(read_input(spark, data_dir, name)) for name in names)
+            return job(session_for(spark, size), data_dir, *others, **call.kwargs)
+
+        return sized
+
+    return decorate
+
+
 def loaded_since(moment: str) -> Column:
     """True for the input rows that arrived on or after an ISO date or time."""
     return F.col("loaded_at") >= F.lit(moment).cast("timestamp_ntz")

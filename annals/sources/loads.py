@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.operators.integrity import require_primary_key
+from annals.runtime.session import unsorted_writes
 from annals.sources.files import child_names, create_marker
 
 CREATE, REPLACE, APPEND, UPSERT = "create", "replace", "append", "upsert"
 BUCKET = "key_bucket"
 _SCOPE = re.compile(r"[A-Za-z0-9.-]*")
+# Every open file buffers one row group, so a task that writes many needs small ones.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class TableSpec:
     holds a value outside its ``labels``. An upsert replaces all the stored rows that share its
     ``upsert_key``, by default the primary key. Loads are partitioned by the column ``period``, or
     into ``buckets`` by a hash of ``bucket_by``, so that a batch reads only those that it touches.
-    Neither may change once the table exists.
+    Neither may change once the table exists. ``gather_buckets`` gives a bucket few files, for the
+    price of one more shuffle of every load.
     """
 
     name: str
@@ -54,6 +58,7 @@ class TableSpec:
     bucket_by: str | None = None
     buckets: int = 16
     write_options: Mapping[str, str] = field(default_factory=dict)
+    gather_buckets: bool = True
 
     def __post_init__(self) -> None:
         if self.labels and not self.primary_key:
@@ -110,11 +115,11 @@ class LoadFolder:
         typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
         rows, partition = rows.selectExpr(*typed, *extra), spec.period
         if spec.bucket_by:
-            # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
-            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-            partition = BUCKET
-        writer = rows.write.options(**spec.write_options)
-        writer.parquet(self._folder_of(load), partitionBy=partition)
+            rows, partition = rows.withColumn(BUCKET, self._bucket()), BUCKET
+            if spec.gather_buckets:
+                # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
+                rows = rows.hint("rebalance", BUCKET)
+        self._write(rows, load, partition)
         if spec.primary_key:
             # The audit reads back only keys and labels. It neither computes the rows a second time
             # nor shuffles their other columns.
@@ -122,6 +127,14 @@ class LoadFolder:
             require_primary_key(written, spec.primary_key, spec.labels, spec.name)
         return load
 
+    def _write(
+        self, rows: DataFrame, load: Load, partition: str | None, mode: str | None = None
+    ) -> None:
+        row_groups = {"parquet.block.size": _ROW_GROUP_BYTES} if partition else {}
+        writer = rows.write.options(**{**row_groups, **self.spec.write_options})
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self._folder_of(load), mode=mode, partitionBy=partition)
+
     def _next_load(self, mode: str, scope: str) -> Load:
         if not _SCOPE.fullmatch(scope):
             raise ValueError(f"a tag holds only letters, digits, dots and hyphens: {scope!r}")

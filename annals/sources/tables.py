@@ -186,8 +186,7 @@ class PeriodTable(LoadFolder):
         gone = join_null_safe(keys.select(typed), written, keys.columns, "left_anti").distinct()
         gone = gone.withColumn(WITHDRAWN, F.lit(True))
         withdrawals = self._no_rows().unionByName(gone, allowMissingColumns=True)
-        writer = withdrawals.write.options(**spec.write_options)
-        writer.parquet(self._folder_of(load), mode="append", partitionBy=spec.period)
+        self._write(withdrawals, load, spec.period, "append")
         self.publish(load)
 
     def _sources(self, periods: Iterable[int]) -> dict[Load, set[int]]:

@@ -2,12 +2,59 @@
 
 from __future__ import annotations
 
+import pytest
+
+from annals.catalog import QUERIES
 from annals.plans.films.bitemporal import known_history
 from annals.plans.films.model import read_credits
 from annals.runtime import sizes
-from tests.support import assert_matches_sql
+from annals.runtime.session import settings
+from annals.sources.inputs import read_input
+from tests.support import assert_matches_sql, assert_rows
 from tests.test_queries import SQL
 
+LARGEST_INPUTS = {
+    "film_corrections_run": "actor_films",
+}
+
+
+@pytest.fixture
+def outgrown(spark, awkward_dir, monkeypatch):
+    """Shrinks tasks until an input table needs two, and gives their size."""
+
+    def shrink(table):
+        size = sizes.estimated_bytes(read_input(spark, awkward_dir, table))
+        monkeypatch.setattr(sizes, "TASK_BYTES", size * 2 // 3)
+        return sizes.TASK_BYTES
+
+    return shrink
+
+
+@pytest.mark.parametrize("name", LARGEST_INPUTS)
+def test_a_large_input_runs_in_bounded_tasks(spark, awkward_dir, outgrown, name):
+    plain = None if name in SQL else QUERIES[name](spark, awkward_dir)
+    task_bytes = outgrown(LARGEST_INPUTS[name])
+    result = QUERIES[name](spark, awkward_dir)
+    conf = result.sparkSession.conf
+    assert conf.get(sizes.SCAN_BYTES) == conf.get(sizes.SHUFFLE_BYTES) == str(task_bytes)
+    if plain is None:
+        assert_matches_sql(result, awkward_dir, SQL[name])
+    else:
+        # Learnt styles may be numbered in any order.
+        assert_rows(result.drop("style"), plain)
+
+
+def test_shuffles_grow_with_the_input_and_the_callers_settings_stay(spark):
+    with settings(spark, {sizes.SCAN_BYTES: "2m", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        small, large = (sizes.session_for(spark, n * sizes.TASK_BYTES).conf for n in (100, 600))
+        assert spark.conf.getAll == before
+    partitions = [int(conf.get(sizes.INITIAL_PARTITIONS)) for conf in (small, large)]
+    assert partitions[1] == 6 * partitions[0]
+    assert large.get(sizes.SCAN_BYTES) == str(2 * 2**20)
+    assert large.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert sizes.session_for(spark, sizes.TASK_BYTES) is spark
+
 
 def test_known_history_is_spread_by_the_rows_that_it_makes(spark, awkward_dir, monkeypatch):
     credits = read_credits(spark, awkward_dir).select("actorid", "year", "rating", "loaded_at")

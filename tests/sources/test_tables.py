@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
+from annals.runtime.session import OPEN_FILES, unsorted_writes
 from annals.sources.loads import TableSpec
 from annals.sources.tables import PeriodTable, Table
 from tests.support import assert_rows, files_in, frame
@@ -196,3 +197,21 @@ def test_labels_and_upserts_need_a_key(spark, folder, rows):
 def test_a_tag_cannot_name_another_folder(keyed, rows):
     with pytest.raises(ValueError, match="tag"):
         keyed.append(rows((1, 1, "a")), tag="../elsewhere")
+
+
+def test_rows_reach_their_periods_without_a_sort(spark, folder):
+    table = PeriodTable(spark, folder, TableSpec("unaudited", SCHEMA, period="year"))
+    table.replace(spark.range(100).selectExpr("id", "id % 5 AS year", "'a' AS label"), 0, 4)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(table.read().groupBy("year").count(), [(year, 20) for year in range(5)])
+
+
+def test_overlapping_writes_stay_unsorted_until_the_last_has_ended(spark):
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            assert spark.conf.get(OPEN_FILES) == "64"
+        assert spark.conf.get(OPEN_FILES) == "64"
+    assert spark.conf.get(OPEN_FILES, None) is None
