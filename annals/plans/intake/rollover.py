@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
 from annals.operators.integrity import changed_rows
-from annals.operators.joins import matching, union_all
-from annals.plans.games.totals import GAME_TOTALS, GROUP, game_totals
+from annals.operators.joins import join_null_safe, lookup_table, matching, union_all
+from annals.plans.games.totals import GAME_TOTALS, GROUP, LINE_COLUMNS, game_totals
 from annals.plans.intake.feeds import (
     BOX_SCORE_FEED,
     FEEDS,
@@ -31,7 +31,7 @@ from annals.plans.players.ledger import PlayerLedger, catch_up_ledger
 from annals.plans.players.model import LAST_SEASON
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import materialize, scratch_folder
-from annals.sources.inputs import SCHEMAS, check_inputs, read_input
+from annals.sources.inputs import SCHEMAS, check_inputs, read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -47,6 +47,7 @@ MOVED_TOTALS = TableSpec(
     old_team_wins bigint, new_team_wins bigint""",
 )
 _COMPARED = {f"total_{name}": name for name in ("points", "player_wins", "team_wins")}
+_COUNTED = (*LINE_COLUMNS, "player_name")
 _INITIAL = "initial"
 
 
@@ -125,30 +126,41 @@ class LeagueWarehouse:
     def _touched_totals(self, game_records: DataFrame, new_lines: DataFrame) -> DataFrame:
         """All rows of the teams, and of the players in an amended game or one with new lines.
 
-        A player's groups may vanish, so they are derived again. A team's cannot, so its row only
-        trades what the touched games gave before for what they give now.
+        A stored row trades what the touched games gave before for what they give now. Only a line
+        that changes its season can leave a group, which may then vanish or lose its name. So only
+        the players of such lines are derived again from their whole careers.
         """
-        teams, stored_lines = self.teams.read(), self.lines.read()
+        teams, stored = self.teams.read(), self.totals.read()
+        stored_lines, new_lines = self.lines.read().select(*_COUNTED), new_lines.select(*_COUNTED)
         touched = game_records.select("game_id").union(new_lines.select("game_id"))
-        earlier = materialize(matching(stored_lines, touched).drop("remark"), "touched-lines")
-        now = earlier.unionByName(new_lines.drop("remark"))
-
-        careers = matching(stored_lines, now.select("player_id")).unionByName(new_lines)
-        games = amended_games(self.games.read(), game_records).drop("line_id")
-        players = game_totals(careers, games, teams).where("grain <> 'team'")
+        earlier = materialize(_lines_of(stored_lines, touched), "touched-lines")
+        now = earlier.unionByName(new_lines)
+        old_games = materialize(self.games.read(among=touched), "touched-games")
+        new_games = amended_games(old_games, game_records)
 
         measures = [*_COMPARED, "total_home_wins"]
-        old_games = self.games.read(among=touched)
         parts = [
-            self.totals.read(),
-            game_totals(now, amended_games(old_games, game_records), teams),
+            stored.where("grain = 'team'"),
+            matching(stored.where("grain <> 'team'"), now.select("player_id")),
+            game_totals(now, new_games, teams),
             game_totals(earlier, old_games, teams).withColumns({m: -F.col(m) for m in measures}),
         ]
-        team_rows = union_all(parts).where("grain = 'team'")
-        by_team = team_rows.groupBy(*GROUP, "player_name", "team_name")
-        return players.unionByName(by_team.agg(*[F.sum(name).alias(name) for name in measures]))
+        names = [F.max(name).alias(name) for name in ("player_name", "team_name")]
+        sums = [F.sum(name).alias(name) for name in measures]
+        traded = union_all(parts).groupBy(*GROUP).agg(*names, *sums)
+
+        rescheduled = join_null_safe(new_games, old_games, ["game_id", "season"], "left_anti")
+        movers = matching(earlier, rescheduled.select("game_id")).select("player_id").distinct()
+        movers = materialize(movers, "moved-players")
+        careers = _lines_of(stored_lines.unionByName(new_lines), movers)
+        games = amended_games(self.games.read(), game_records).drop("line_id")
+        is_player = F.expr("grain <> 'team'")
+        derived = game_totals(careers, games, teams).where(is_player)
+        kept = join_null_safe(traded, movers, ["player_id"], "left_anti", is_player)
+        return kept.unionByName(derived)
 
 
+@sized_by("game_details", "players", "csv_lines")
 def season_rollover_run(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON + 1
 ) -> DataFrame:
@@ -158,6 +170,11 @@ def season_rollover_run(
     return warehouse.roll_over(read_input(spark, data_dir, "csv_lines"), season)
 
 
+def _lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines of some games or players, picked where they lie unless those are too many."""
+    return join_null_safe(lines, lookup_table(keys.distinct(), "keys"), keys.columns, "left_semi")
+
+
 def _unseen(records: DataFrame, table: Table) -> DataFrame:
     """Those accepted records that the table lacks, as its rows."""
     delivered = table.read().where("file_name IS NOT NULL")

@@ -8,6 +8,7 @@ import pytest
 
 from annals.errors import IntegrityError
 from annals.plans.games.totals import game_totals
+from annals.plans.intake import rollover
 from annals.plans.intake.rollover import LeagueWarehouse
 from annals.sources.inputs import read_input
 from annals.views import stored_tables
@@ -59,3 +60,32 @@ def test_an_amended_game_moves_earlier_lines_once(spark, tmp_path, folder, monke
     assert_rows(league.ledger.read(2023).select("yearly_active_state"), [("Retired",)])
     quarantine = stored_tables(spark, folder)["games_quarantine"].read()
     assert_rows(quarantine.select("line"), [("not a game",)])
+
+
+def test_only_a_change_of_season_totals_a_career_again(spark, tmp_path, folder, monkeypatch):
+    amendments = ["1,2022-11-01,2022,7,8,0", "3,2023-11-01,2023,7,8,1"]
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        games=[(game, date(2022, 11, game), 2022, 7, 8, 1) for game in (1, 2, 3, 4)],
+        game_details=[
+            (1, 7, None, 10, "Ann", None),
+            (2, 7, None, 10, "Anne", 4),
+            (3, 7, None, None, "Zed", 5),
+            (4, 7, None, None, "Bo", None),
+        ],
+        teams=[(7, "Owls"), (8, "Elks")],
+        players=[("Ann", 2022, True)],
+        csv_lines=[(n, "games", "games", n, line) for n, line in enumerate(amendments, 2)],
+    )
+    league, totalled = LeagueWarehouse(spark, folder), set()
+    league.initialize(inputs, 2022)
+
+    def recorded(lines, games, teams):
+        totalled.update(line.game_id for line in lines.collect())
+        return game_totals(lines, games, teams)
+
+    monkeypatch.setattr(rollover, "game_totals", recorded)
+    league.roll_over(read_input(spark, inputs, "csv_lines"), 2023)
+    assert totalled == {1, 3, 4}
+    rebuilt = game_totals(league.lines.read(), league.games.read(), league.teams.read())
+    assert_rows(league.totals.read(), rebuilt)
