@@ -17,7 +17,7 @@ from annals.plans.films.model import (
 from annals.plans.films.warehouse import FilmWarehouse, restated_rows, run_film_warehouse
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import scratch_folder
-from annals.sources.inputs import loaded_since
+from annals.sources.inputs import loaded_since, sized_by
 
 
 def actor_year_compress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ def actors_yearly_load(spark: SparkSession, data_dir: str, year: int = LAST_YEAR
     return summarized(warehouse.actors.read(year))
 
 
+@sized_by("actor_films")
 def actors_backfill(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:

@@ -184,3 +184,7 @@ def test_matching_splits_a_hot_key_between_two_aggregates_on_it(spark, hot_lines
         counted = kept.groupBy("game_id").agg(F.count("*"), F.max("payload"))
         assert sorted(row[:2] for row in counted.collect()) == [(0, 20_000), (1, 1)]
     assert "skew=true" in executed_plan(counted)
+
+
+def test_listed_credits_are_shuffled_once(spark, awkward_dir):
+    assert shuffles(cumulate_backfill(read_credits(spark, awkward_dir), CAREERS, 1970, 2021)) == 1

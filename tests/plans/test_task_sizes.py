@@ -16,6 +16,7 @@ from tests.test_queries import SQL
 LARGEST_INPUTS = {
     "film_corrections_run": "actor_films",
     "season_rollover_run": "game_details",
+    "actors_backfill": "actor_films",
 }
 
 
