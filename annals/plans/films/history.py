@@ -20,6 +20,7 @@ from annals.plans.films.model import FIRST_YEAR, LAST_YEAR, VERSIONS, actor_span
 from annals.plans.films.warehouse import FilmWarehouse, rebuild_history
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import materialize, scratch_folder
+from annals.sources.inputs import sized_by
 
 
 def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
@@ -34,6 +35,7 @@ def actors_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YE
     return warehouse.history.read(as_of)
 
 
+@sized_by("actor_films")
 def actors_scd_from_snapshots(
     spark: SparkSession, data_dir: str, last_year: int = 2022
 ) -> DataFrame:

@@ -17,6 +17,7 @@ LARGEST_INPUTS = {
     "film_corrections_run": "actor_films",
     "season_rollover_run": "game_details",
     "actors_backfill": "actor_films",
+    "actors_scd_from_snapshots": "actor_films",
 }
 
 
