@@ -18,6 +18,7 @@ LARGEST_INPUTS = {
     "season_rollover_run": "game_details",
     "actors_backfill": "actor_films",
     "actors_scd_from_snapshots": "actor_films",
+    "film_warehouse_run": "actor_films",
 }
 
 
