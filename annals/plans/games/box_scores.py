@@ -18,7 +18,7 @@ from annals.plans.games.model import (
 )
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import scratch_folder
-from annals.sources.inputs import SCHEMAS, read_input
+from annals.sources.inputs import SCHEMAS, read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -80,6 +80,7 @@ def enrich_outcomes(
     )
 
 
+@sized_by("game_details")
 def game_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the latest line per game and player, and how often it was delivered."""
     details = read_input(spark, data_dir, "game_details")
@@ -93,6 +94,7 @@ def player_game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_outcomes(details, games, teams, line_no=F.col("_metadata.row_index"))
 
 
+@sized_by("game_details")
 def team_game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every team in the box scores: its date, venue, opponent, points and result.
 

@@ -12,6 +12,7 @@ from annals.operators.scd import Versioning, merge_adjacent
 from annals.plans.games.model import read_box_scores, with_game
 from annals.plans.players.model import FIRST_SEASON, LAST_SEASON
 from annals.runtime.scratch import scratch_folder
+from annals.sources.inputs import sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import PeriodTable
 
@@ -70,6 +71,7 @@ def store_player_careers(
     return careers
 
 
+@sized_by("game_details")
 def player_season_cumulation(
     spark: SparkSession, data_dir: str, first: int = FIRST_SEASON, last: int = LAST_SEASON
 ) -> DataFrame:
@@ -96,6 +98,7 @@ def player_season_cumulation(
     )
 
 
+@sized_by("game_details")
 def player_scoring_class_history(
     spark: SparkSession, data_dir: str, first: int = FIRST_SEASON, last: int = LAST_SEASON
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from annals.functions.sketches import distinct_sketch, merged_estimate, percentiles
 from annals.operators.grains import multi_grain_totals
 from annals.plans.games.model import lines_with_game, read_box_scores
+from annals.sources.inputs import sized_by
 
 REACH_GRAINS = {
     "team_season": ("team_id", "season"),
@@ -18,6 +19,7 @@ REACH_GRAINS = {
 SKETCH_ERROR = 0.0125
 
 
+@sized_by("game_details")
 def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and estimated distinct players and games per team, season, both, and overall.
 
@@ -39,6 +41,7 @@ def approx_players_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized_by("game_details")
 def approx_season_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the players' season points, per season and over all seasons."""
     details, games = read_box_scores(spark, data_dir)

@@ -19,10 +19,12 @@ from annals.plans.games.model import (
     team_games,
     team_timeline,
 )
+from annals.sources.inputs import sized_by
 
 FORM_DAYS = 90
 
 
+@sized_by("game_details")
 def team_rolling_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every team, with its result and the wins of the last 90 games up to it."""
     timeline = team_timeline(*read_box_scores(spark, data_dir))
@@ -32,6 +34,7 @@ def team_rolling_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized_by("game_details")
 def best_90_game_stretch(
     spark: SparkSession, data_dir: str, length: int = STRETCH_GAMES
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def best_90_game_stretch(
     return best_team_per_mode(best, "wins")
 
 
+@sized_by("game_details")
 def best_stretch_per_team(
     spark: SparkSession, data_dir: str, length: int = STRETCH_GAMES
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def best_stretch_per_team(
     )
 
 
+@sized_by("game_details")
 def team_wins_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and day of play: its games and wins that day and over the trailing 90 days."""
     played = team_games(*read_box_scores(spark, data_dir), "game_date")
@@ -78,6 +83,7 @@ def team_wins_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized_by("game_details")
 def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winning streak of every team: its ends, its length, and if it runs or set a record."""
     timeline = team_timeline(*read_box_scores(spark, data_dir))

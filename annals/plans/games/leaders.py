@@ -17,7 +17,7 @@ from annals.plans.games.model import (
     team_games,
     with_team_name,
 )
-from annals.sources.inputs import read_input
+from annals.sources.inputs import read_input, sized_by
 
 BOARDS = {
     "season": ("player_id", "season"),
@@ -34,6 +34,7 @@ def best_team_per_mode(teams: DataFrame, name: str) -> DataFrame:
     return modes.withColumn("place", place).where("place = 1").select("wins_mode", "team_id", name)
 
 
+@sized_by("game_details")
 def top_team_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team that won the most games, once counting all wins and once home wins only."""
     played = team_games(*read_box_scores(spark, data_dir))
@@ -43,6 +44,7 @@ def top_team_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("wins_mode", "team_id", "team_name", "total_team_wins")
 
 
+@sized_by("game_details")
 def top_player_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player who scored the most points for one team."""
     return _top_scorer(read_input(spark, data_dir, "game_details"), "team_id")
@@ -54,6 +56,7 @@ def top_player_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_scorer(lines_with_game(details, games, "season"), "season")
 
 
+@sized_by("game_details")
 def scoring_leaders_by_grain(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The top scorers of every season, of every team and of all time. Ties lengthen a board."""
     details, games = read_box_scores(spark, data_dir)

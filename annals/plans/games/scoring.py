@@ -19,6 +19,7 @@ from annals.plans.games.model import (
     read_box_scores,
     with_game,
 )
+from annals.sources.inputs import sized_by
 
 FEATURED_PLAYER = "Vorlan Ketheby"
 
@@ -30,6 +31,7 @@ def streak_of_name(details: DataFrame, games: DataFrame, name: str, threshold: i
     return longest.select("player_name", "streak_id", "streak_length", "largest_group")
 
 
+@sized_by("game_details")
 def named_player_longest_streak(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +45,7 @@ def named_player_longest_streak(
     return streak_of_name(*read_box_scores(spark, data_dir), name, threshold)
 
 
+@sized_by("game_details")
 def scoring_streak_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game of every player, with its streak above 10 points and that streak's length."""
     timeline = player_timeline(*read_box_scores(spark, data_dir))
@@ -69,6 +72,7 @@ def longest_streak_per_player(
     )
 
 
+@sized_by("game_details")
 def player_best_scoring_stretch(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """Each player's highest-scoring stretch of ``length`` games, the earliest of equals."""
     timeline = player_timeline(*read_box_scores(spark, data_dir))
@@ -82,6 +86,7 @@ def player_best_scoring_stretch(spark: SparkSession, data_dir: str, length: int
     )
 
 
+@sized_by("game_details")
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of a player's dated games with one team, and the team that came next.
 

@@ -9,7 +9,7 @@ from annals.operators import integrity
 from annals.operators.joins import union_all
 from annals.operators.latest import latest_per_key
 from annals.plans.games.model import RESULT_COLUMNS, distinct_games, read_box_scores
-from annals.sources.inputs import read_input
+from annals.sources.inputs import read_input, sized_by
 
 KEYS = {
     "actor_films": ("actorid", "filmid"),
@@ -81,6 +81,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(report(check, *link) for check, link in LINKS.items())
 
 
+@sized_by("game_details")
 def game_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games whose result is missing or disagrees with the latest lines of their box score.
 

@@ -41,7 +41,7 @@ from annals.plans.players.model import (
 )
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import scratch_folder
-from annals.sources.inputs import read_input
+from annals.sources.inputs import read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 from annals.streaming.job import AggregatingJob, RederivingJob, StreamJob
@@ -186,6 +186,7 @@ def stream_player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_years_as_text(job.table.read()).drop("year")
 
 
+@sized_by("game_details")
 def stream_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores in batches, and return the points and wins at three grains."""
     job = GameTotals(spark, scratch_folder(spark, "stream"), read_input(spark, data_dir, "games"))

@@ -19,6 +19,7 @@ LARGEST_INPUTS = {
     "actors_backfill": "actor_films",
     "actors_scd_from_snapshots": "actor_films",
     "film_warehouse_run": "actor_films",
+    "approx_season_points_quantiles": "game_details",
 }
 
 
