@@ -20,6 +20,7 @@ LARGEST_INPUTS = {
     "actors_scd_from_snapshots": "actor_films",
     "film_warehouse_run": "actor_films",
     "approx_season_points_quantiles": "game_details",
+    "career_points_record": "game_details",
 }
 
 
