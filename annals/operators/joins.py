@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.runtime.scratch import materialize
-from annals.runtime.sizes import estimated_bytes
+from annals.runtime.sizes import broadcast_bytes, estimated_bytes
 
 # The most that ``lookup_table`` sends to every executor: rows, and their bytes as Parquet.
 BROADCAST_ROWS = 2_000_000
@@ -55,3 +55,26 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns. Either may have hot keys."""
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, coarse: str | None
+) -> DataFrame:
+    """A null-safe 'left_semi' or 'left_anti' join of stored ``rows`` to stored ``keys``.
+
+    Two large tables may still have few values of ``coarse``, one of several ``on`` columns, in
+    common. Those are then broadcast, and only the rows that hold one of them are shuffled.
+    """
+    is_large = min(map(estimated_bytes, (rows, keys))) > broadcast_bytes(rows.sparkSession)
+    shared = None
+    if is_large and coarse in on and len(on) > 1:
+        values = matching(rows.select(coarse).distinct(), keys.select(coarse))
+        shared = materialize(values, "shared-keys")
+    if shared is None or not fits_broadcast(shared):
+        return join_null_safe(rows, keys.distinct(), on, how)
+
+    def narrowed(side: DataFrame, kind: str = "left_semi") -> DataFrame:
+        return join_null_safe(side, F.broadcast(shared), [coarse], kind)
+
+    joined = join_null_safe(narrowed(rows), narrowed(keys).distinct(), on, how)
+    return joined if how == "left_semi" else joined.unionByName(narrowed(rows, "left_anti"))

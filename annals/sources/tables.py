@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.errors import IntegrityError
-from annals.operators.joins import join_null_safe, union_all
+from annals.operators.joins import filter_by_keys, join_null_safe, union_all
 from annals.runtime.scratch import materialize
 from annals.sources.files import child_names, existing_children
 from annals.sources.loads import (
@@ -59,7 +59,7 @@ class Table(LoadFolder):
             rows = self._scan([folder for load in loads for folder in live[load]])
             if among is None:
                 return rows
-            return join_null_safe(rows, among, among.columns, "left_semi")
+            return filter_by_keys(rows, among, among.columns, "left_semi", self.spec.bucket_by)
 
         if all(load.mode == APPEND for load in list(live)[1:]):
             return scan(*live)
@@ -226,20 +226,22 @@ def _overlay(
 ) -> DataFrame:
     """The rows of several loads, less those whose key is among the ``keys`` of a later upsert.
 
-    This is an anti join with the upserted keys. While those are few, Spark broadcasts them and the
-    bulk of the table is not shuffled.
+    The older half of the loads is anti-joined to the upserted keys of the newer half, and so on
+    within each half. No load meets its own keys, so where loads overlap little, the bulk of the
+    table is not shuffled.
     """
-    *earlier, newest = loads = sorted(parts)
-    upserts = [load for load in loads[1:] if load.mode == UPSERT]
-    if not upserts:
-        return union_all(parts.values())
     key = spec.upsert_key or spec.primary_key
-    rows = union_all(parts[load].withColumn("_load", F.lit(load.number)) for load in earlier)
-    upserted = union_all(
-        keys[load].select(*key, F.lit(load.number).alias("_upsert")) for load in upserts
-    )
-    kept = join_null_safe(rows, upserted.distinct(), key, "left_anti", F.expr("_upsert > _load"))
-    return kept.drop("_load").unionByName(parts[newest])
+
+    def current(loads: list[Load]) -> DataFrame:
+        if not any(load.mode == UPSERT for load in loads[1:]):
+            return union_all(parts[load] for load in loads)
+        half = (len(loads) + 1) // 2
+        older, newer = current(loads[:half]), loads[half:]
+        if upserted := [keys[load].select(*key) for load in newer if load.mode == UPSERT]:
+            older = filter_by_keys(older, union_all(upserted), key, "left_anti", spec.bucket_by)
+        return older.unionByName(current(newer))
+
+    return current(sorted(parts))
 
 
 def _span(first: int, last: int | None) -> range:

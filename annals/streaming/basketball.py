@@ -83,7 +83,13 @@ class LatestLines(StreamJob):
     """
 
     source = "game_details"
-    output = TableSpec("live_box_scores", LINE_SCHEMA, upsert_key=LINE_KEY, bucket_by="game_id")
+    output = TableSpec(
+        "live_box_scores",
+        LINE_SCHEMA,
+        upsert_key=LINE_KEY,
+        bucket_by="game_id",
+        gather_buckets=False,
+    )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         anonymous = Table(self.spark, self.folder, ANONYMOUS_LINES)
@@ -194,6 +200,7 @@ def stream_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().drop("revision")
 
 
+@sized_by("game_details")
 def stream_game_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all box scores in batches, and return the latest line per game and player."""
     job = LatestLines(spark, scratch_folder(spark, "stream"))

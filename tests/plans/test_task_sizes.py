@@ -21,6 +21,7 @@ LARGEST_INPUTS = {
     "film_warehouse_run": "actor_films",
     "approx_season_points_quantiles": "game_details",
     "career_points_record": "game_details",
+    "stream_game_details_upsert": "game_details",
 }
 
 

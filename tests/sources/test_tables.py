@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from annals.errors import IntegrityError
-from annals.runtime.session import OPEN_FILES, unsorted_writes
+from annals.runtime.session import OPEN_FILES, settings, unsorted_writes
 from annals.sources.loads import TableSpec
 from annals.sources.tables import PeriodTable, Table
-from tests.support import assert_rows, files_in, frame
+from tests.support import assert_rows, executed_plan, files_in, frame
 
 SCHEMA = "id int, year int, label string"
 YEARLY = TableSpec("yearly", SCHEMA, ("id", "year"), labels={"label": ("a", "b")}, period="year")
@@ -215,3 +215,19 @@ def test_overlapping_writes_stay_unsorted_until_the_last_has_ended(spark):
             assert spark.conf.get(OPEN_FILES) == "64"
         assert spark.conf.get(OPEN_FILES) == "64"
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+@pytest.mark.parametrize("few_shared", [True, False])
+def test_large_loads_meet_only_where_they_overlap(spark, folder, rows, monkeypatch, few_shared):
+    monkeypatch.setattr("annals.operators.joins.BROADCAST_ROWS", 10 if few_shared else 0)
+    table = Table(spark, folder, replace(KEYED, upsert_key=("id", "year"), bucket_by="id"))
+    table.upsert(rows((1, 1, "a"), (1, 2, "a"), (2, 1, "a"), (None, 1, "a"), (None, 2, "a")))
+    table.upsert(rows((1, 1, "b"), (3, 1, "b")))
+    table.upsert(rows((3, 1, "c"), (None, 1, "c")))
+    untouched = [(1, 2, "a"), (2, 1, "a"), (None, 2, "a")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = table.read()
+        assert re.search("BroadcastHashJoin .* LeftAnti", executed_plan(current)) or not few_shared
+        assert_rows(current, [*untouched, (1, 1, "b"), (3, 1, "c"), (None, 1, "c")])
+        keys = frame(spark, "id int, year int", [(1, 1), (None, 1), (2, 2)])
+        assert_rows(table.read(among=keys), [(1, 1, "b"), (None, 1, "c")])
