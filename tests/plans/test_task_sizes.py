@@ -22,6 +22,7 @@ LARGEST_INPUTS = {
     "approx_season_points_quantiles": "game_details",
     "career_points_record": "game_details",
     "stream_game_details_upsert": "game_details",
+    "cluster_player_seasons": "game_details",
 }
 
 
