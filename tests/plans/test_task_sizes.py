@@ -23,6 +23,7 @@ LARGEST_INPUTS = {
     "career_points_record": "game_details",
     "stream_game_details_upsert": "game_details",
     "cluster_player_seasons": "game_details",
+    "player_game_outcomes": "game_details",
 }
 
 
