@@ -24,6 +24,7 @@ LARGEST_INPUTS = {
     "stream_game_details_upsert": "game_details",
     "cluster_player_seasons": "game_details",
     "player_game_outcomes": "game_details",
+    "points_by_contract": "game_details",
 }
 
 
