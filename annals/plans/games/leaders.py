@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.operators.grains import leaderboards, leaders, multi_grain_totals
+from annals.operators.joins import lookup_table
 from annals.plans.games.model import (
     WIN_MODES,
     lines_with_game,
@@ -50,10 +51,16 @@ def top_player_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_scorer(read_input(spark, data_dir, "game_details"), "team_id")
 
 
+@sized_by("game_details")
 def top_player_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player who scored the most points in one season."""
     details, games = read_box_scores(spark, data_dir)
-    return _top_scorer(lines_with_game(details, games, "season"), "season")
+    # Names are most of a line's bytes, so only the leader's pass through the join to the games.
+    key = ["player_id", "season"]
+    seasons = lines_with_game(details, games, "season").groupBy(*key)
+    best = leaders(seasons.agg(F.expr("sum(pts) AS points")), key, "points").select("player_id")
+    own_lines = details.join(lookup_table(best, "leader"), "player_id", "left_semi")
+    return _top_scorer(lines_with_game(own_lines, games, "season"), "season")
 
 
 @sized_by("game_details")

@@ -188,3 +188,9 @@ def test_matching_splits_a_hot_key_between_two_aggregates_on_it(spark, hot_lines
 
 def test_listed_credits_are_shuffled_once(spark, awkward_dir):
     assert shuffles(cumulate_backfill(read_credits(spark, awkward_dir), CAREERS, 1970, 2021)) == 1
+
+
+def test_only_the_season_leaders_names_are_shuffled(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = executed_plan(QUERIES["top_player_in_season"](spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\(game_id(.*\n)+.*Broadcast.* LeftSemi", plan)

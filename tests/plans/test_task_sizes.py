@@ -25,6 +25,7 @@ LARGEST_INPUTS = {
     "cluster_player_seasons": "game_details",
     "player_game_outcomes": "game_details",
     "points_by_contract": "game_details",
+    "top_player_in_season": "game_details",
 }
 
 
