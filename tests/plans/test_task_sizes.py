@@ -26,6 +26,7 @@ LARGEST_INPUTS = {
     "player_game_outcomes": "game_details",
     "points_by_contract": "game_details",
     "top_player_in_season": "game_details",
+    "longest_streak_per_player": "game_details",
 }
 
 
