@@ -27,6 +27,7 @@ LARGEST_INPUTS = {
     "points_by_contract": "game_details",
     "top_player_in_season": "game_details",
     "longest_streak_per_player": "game_details",
+    "orphan_references": "game_details",
 }
 
 
