@@ -28,6 +28,7 @@ LARGEST_INPUTS = {
     "top_player_in_season": "game_details",
     "longest_streak_per_player": "game_details",
     "orphan_references": "game_details",
+    "teammate_pair_records": "game_details",
 }
 
 
