@@ -19,7 +19,7 @@ from annals.plans.games.model import (
     with_wins,
 )
 from annals.runtime.scratch import materialize, scratch_folder
-from annals.sources.inputs import loaded_since, read_input
+from annals.sources.inputs import loaded_since, read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -147,6 +147,7 @@ def game_totals_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@sized_by("game_details")
 def game_totals_increment(
     spark: SparkSession, data_dir: str, new_from: str = "2022-01-01"
 ) -> DataFrame:

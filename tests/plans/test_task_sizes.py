@@ -29,6 +29,7 @@ LARGEST_INPUTS = {
     "longest_streak_per_player": "game_details",
     "orphan_references": "game_details",
     "teammate_pair_records": "game_details",
+    "game_totals_increment": "game_details",
 }
 
 
