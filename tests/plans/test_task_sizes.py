@@ -30,6 +30,7 @@ LARGEST_INPUTS = {
     "orphan_references": "game_details",
     "teammate_pair_records": "game_details",
     "game_totals_increment": "game_details",
+    "game_totals_by_grain": "game_details",
 }
 
 
