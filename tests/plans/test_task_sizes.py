@@ -31,6 +31,7 @@ LARGEST_INPUTS = {
     "teammate_pair_records": "game_details",
     "game_totals_increment": "game_details",
     "game_totals_by_grain": "game_details",
+    "stream_scoring_streaks": "game_details",
 }
 
 
