@@ -33,7 +33,7 @@ from annals.plans.players.model import LAST_SEASON
 from annals.runtime.concurrency import run_together
 from annals.runtime.scratch import materialize, scratch_folder
 from annals.sources.csv import export_once
-from annals.sources.inputs import check_inputs, pin_inputs, read_input
+from annals.sources.inputs import check_inputs, pin_inputs, read_input, sized_by
 from annals.sources.loads import TableSpec
 from annals.sources.tables import Table
 
@@ -70,6 +70,7 @@ class ReportOptions:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]
 
 
+@sized_by("game_details", "players")
 def run_league_report(
     spark: SparkSession,
     input_dir: str,

@@ -32,6 +32,7 @@ LARGEST_INPUTS = {
     "game_totals_increment": "game_details",
     "game_totals_by_grain": "game_details",
     "stream_scoring_streaks": "game_details",
+    "league_report_run": "game_details",
 }
 
 
